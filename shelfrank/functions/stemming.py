@@ -44,11 +44,7 @@ STEP_2 = {
     "biliti": "ble",
 }
 STEP_3 = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
-STEP_4 = {
-    **dict.fromkeys("al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize".split(), ""),
-    "sion": "s",
-    "tion": "t",
-}
+STEP_4 = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), "")
 
 # Conditions on a reversed stem. Its measure is the number of vowel-consonant sequences in it.
 _VOWEL = "[aeiouy]"
@@ -57,6 +53,7 @@ _HAS_VOWEL = f"{_CONSONANT}*+{_VOWEL}"
 _MEASURE_ABOVE_0 = f"{_VOWEL}*+{_CONSONANT}++{_VOWEL}"
 _MEASURE_ABOVE_1 = f"{_MEASURE_ABOVE_0}++{_CONSONANT}++{_VOWEL}"
 _SHORT_SYLLABLE = rf"[^aeiouywxY\t]{_VOWEL}{_CONSONANT}"
+_S_OR_T_BEFORE_ION = "(?:(?<!noi)|(?=[st]))"
 
 
 def _suffix_passes(table: Mapping[str, str], condition: str = "") -> list[tuple[str, str]]:
@@ -96,7 +93,7 @@ _PASSES = (
     _STEP_1C,
     *_suffix_passes(STEP_2, _MEASURE_ABOVE_0),
     *_suffix_passes(STEP_3, _MEASURE_ABOVE_0),
-    *_suffix_passes(STEP_4, _MEASURE_ABOVE_1),
+    *_suffix_passes(STEP_4, _S_OR_T_BEFORE_ION + _MEASURE_ABOVE_1),
     _STEP_5A,
     _STEP_5B,
 )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.text import words
 from shelfrank.functions.vectors import or_zeros
+from shelfrank.operators.lsa import repeated_rows, text_projections
 from shelfrank.operators.partitioning import with_ids
 from shelfrank.operators.svd import truncated_svd
 from shelfrank.sources.reports import small_table
@@ -100,8 +101,8 @@ def text_ppmi(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def count_based_vectors(ppmi: DataFrame, vocabulary: DataFrame, size: int, scratch: Scratch) -> DataFrame:
-    """word and embedding: each word's `pair_ppmi` row in its leading directions (Levy and Goldberg, 2014)."""
+def ppmi_word_vectors(ppmi: DataFrame, vocabulary: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """word and embedding: each word's `pair_ppmi` row in the leading directions (Levy and Goldberg, 2014)."""
     entries = ppmi.where(F.col("ppmi") > 0).select("word_id", "context_id", "ppmi").toDF("row", "column", "value")
     vectors = truncated_svd(scratch.keep(entries), size, seed=0, scratch=scratch).projections
     return vocabulary.join(vectors.withColumnRenamed("id", "word_id"), "word_id", "left").select(
@@ -109,6 +110,13 @@ def count_based_vectors(ppmi: DataFrame, vocabulary: DataFrame, size: int, scrat
     )
 
 
+def ppmi_text_vectors(ppmi: DataFrame, encoded: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """text_key and embedding: each text's `text_ppmi` row in the leading directions, repeats counting."""
+    entries = repeated_rows(ppmi.where(F.col("ppmi") > 0), "word_id", "ppmi")
+    decomposition = truncated_svd(scratch.keep(entries), size, seed=0, scratch=scratch)
+    return text_projections(decomposition, encoded).toDF("text_key", "embedding")
+
+
 def coverage(texts: DataFrame, model_words: DataFrame) -> DataFrame:
     """Per corpus field, how many of its words and texts a word model knows."""
     known, copies = F.col("known").isNotNull(), F.col("copies")

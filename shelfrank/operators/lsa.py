@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.kernels.arrays import to_matrix
 from shelfrank.operators.partitioning import top_per_group
-from shelfrank.operators.svd import truncated_svd
+from shelfrank.operators.svd import Decomposition, truncated_svd
 from shelfrank.sources.reports import small_table
 from shelfrank.sources.store import Scratch
 
@@ -19,29 +19,32 @@ COMPONENTS = 100
 SEED = 2019
 
 
-class LatentSpace:
-    """Fits one field of the `tfidf` tables. Its results can be read for as long as `scratch` exists.
+def repeated_rows(weights: DataFrame, column: str, value: str) -> DataFrame:
+    """Matrix entries in which each text_id, scaled by the root of its copies, stands for all of them.
 
-    A text with c copies enters the matrix once, scaled by the root of c. That leaves singular values and
-    directions exactly as they are with c equal rows.
+    That leaves singular values and directions exactly as they are with one row per copy.
     """
+    return weights.select("text_id", column, F.col(value) * F.sqrt("copies")).toDF("row", "column", "value")
+
+
+def text_projections(decomposition: Decomposition, texts: DataFrame) -> DataFrame:
+    """text_key and vector of a single copy of each text in a matrix of `repeated_rows`."""
+    rows = decomposition.projections.withColumnRenamed("id", "text_id").join(texts, "text_id")
+    return rows.select("text_key", F.transform("vector", lambda x: x / F.sqrt("copies")).alias("vector"))
+
 
-    def __init__(
-        self, docs: DataFrame, weights: DataFrame, field: str, scratch: Scratch, components: int = COMPONENTS
-    ):
+class LatentSpace:
+    """Fits one field of the `tfidf` tables. Its results can be read for as long as `scratch` exists."""
+
+    def __init__(self, docs: DataFrame, weights: DataFrame, field: str, scratch: Scratch, components: int = COMPONENTS):
         self.field = field
         self._docs = docs.where(F.col("field") == field)
-        entries = weights.where(F.col("field") == field).select(
-            F.col("text_id").alias("row"),
-            F.col("term_id").alias("column"),
-            (F.col("weight") * F.sqrt("copies")).alias("value"),
-        )
+        entries = repeated_rows(weights.where(F.col("field") == field), "term_id", "weight")
         self._svd = truncated_svd(entries, components, SEED, scratch)
 
     def text_vectors(self) -> DataFrame:
         """text_key and vector of every text that has terms."""
-        rows = self._svd.projections.withColumnRenamed("id", "text_id").join(self._docs, "text_id")
-        return rows.select("text_key", F.transform("vector", lambda x: x / F.sqrt("copies")).alias("vector"))
+        return text_projections(self._svd, self._docs)
 
     def concepts(self, terms: DataFrame, term_count: int = 10) -> DataFrame:
         """Each component's singular value, share of the field's energy and heaviest terms."""

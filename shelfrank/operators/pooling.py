@@ -15,7 +15,7 @@ from shelfrank.functions.vectors import constant_array, dot
 from shelfrank.kernels.arrays import contiguous, row_cosines, to_lists, to_matrix, unit_rows
 from shelfrank.kernels.lexicon import Lexicon
 from shelfrank.kernels.transport import movers_distances
-from shelfrank.operators.assemble import ROW_KEY, combined_text
+from shelfrank.operators.assemble import ROW_KEY, combined_text, stack_fields
 from shelfrank.operators.partitioning import shard_count
 from shelfrank.operators.reduction import sum_batches
 from shelfrank.session import BROADCAST_BYTES, SHARD_ENTRIES
@@ -141,6 +141,18 @@ def without_zero_vectors(frame: DataFrame) -> DataFrame:
     return frame.where(F.exists("embedding", lambda x: x != 0))
 
 
+def with_stand_ins(vectors: WordVectors, processed: DataFrame) -> WordVectors:
+    """The vectors, plus a pseudo-random one for every other word of the rows' five texts.
+
+    A stand-in depends only on its word's spelling. It is nearly orthogonal to all other vectors, so a
+    model number or rare name that the model lacks still matches itself and nothing else.
+    """
+    used = stack_fields(processed, fields()).select(F.explode(words(F.col("text"))).alias("word")).distinct()
+    stand_in = F.transform(F.sequence(F.lit(1), F.lit(vectors.size)), lambda axis: F.xxhash64("word", axis) / 2.0**63)
+    unknown = used.join(vectors.table, "word", "left_anti").withColumn("embedding", stand_in)
+    return WordVectors(vectors.table.unionByName(unknown), vectors.size, vectors.unit_length)
+
+
 def smoothly_weighted(
     vectors: WordVectors, texts: DataFrame, word_counts: DataFrame, smoothing: float = 0.001
 ) -> WordVectors:

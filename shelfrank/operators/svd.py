@@ -131,7 +131,7 @@ def _whitening(gram: np.ndarray) -> np.ndarray:
     Very weak directions are only strengthened, not dropped, so the next iteration can still resolve them.
     """
     strengths, axes = np.linalg.eigh(gram)
-    return axes / np.sqrt(np.maximum(strengths, _NEGLIGIBLE * strengths[-1] or 1))
+    return axes / np.sqrt(np.maximum(strengths, np.finfo(float).eps * strengths[-1] or 1))
 
 
 def _strongest(projection_gram: np.ndarray, direction_gram: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:

@@ -126,6 +126,8 @@ def _search_cells(probes: DataFrame, items: DataFrame, count: int, decimals: int
 
 
 def _search_tile(probes: pa.Table, items: pa.Table, count: int, decimals: int) -> pa.Table:
+    if not (probes.num_rows and items.num_rows):
+        return pa.table({})
     items = items.sort_by("item")
     targets, count = unit_rows(to_matrix(items["item_embedding"])), min(count, items.num_rows)
     found = []

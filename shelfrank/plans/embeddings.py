@@ -17,6 +17,7 @@ from shelfrank.operators.partitioning import salted_join
 from shelfrank.plans.stages import rows, vectors
 from shelfrank.plans.workspace import Workspace
 from shelfrank.session import concurrently
+from shelfrank.sources.schemas import SAVED_VECTORS
 from shelfrank.sources.store import Scratch
 
 _TEXT = (*ROW_KEY, "field")
@@ -85,7 +86,7 @@ def ppmi_word_vectors(spark: SparkSession, data_dir: str, size: int = 100) -> Da
     workspace = Workspace.open(spark, data_dir)
 
     def build() -> DataFrame:
-        return corpus.count_based_vectors(vectors.word_ppmi(workspace), vectors.vocabulary(workspace), size, scratch)
+        return corpus.ppmi_word_vectors(vectors.word_ppmi(workspace), vectors.vocabulary(workspace), size, scratch)
 
     with Scratch(spark) as scratch:
         return workspace.stage(f"ppmi_{size}_model", rows.JUDGED, build, corpus.WINDOW, corpus.MIN_COUNT)
@@ -98,6 +99,21 @@ def text_word_ppmi(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_corpus_text(workspace, weights, "inner").select(*_TEXT, "word", "word_count", "ppmi")
 
 
+def ppmi_text_vectors(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
+    """A vector for every corpus text from its words' weights alone, an alternative to paragraph training."""
+    workspace = Workspace.open(spark, data_dir)
+
+    def build() -> DataFrame:
+        encoded = vectors.encoded_corpus(workspace)
+        weights = corpus.text_ppmi(encoded, vectors.vocabulary(workspace))
+        return corpus.ppmi_text_vectors(weights, encoded, size, scratch)
+
+    with Scratch(spark) as scratch:
+        model = workspace.stage(f"text_ppmi_{size}_model", rows.JUDGED, build, corpus.MIN_COUNT)
+    texts = _per_corpus_text(workspace, model, "left")
+    return texts.select(*_TEXT, or_zeros(F.col("embedding"), size).alias("embedding"))
+
+
 def pooled_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's five texts as the mean of their words' unit vectors in the saved model."""
     workspace = Workspace.open(spark, data_dir)
@@ -120,6 +136,16 @@ def saved_vector_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.saved_vector_table(Workspace.open(spark, data_dir))
 
 
+def open_vocabulary_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's cosine features with a stand-in vector for each word that the model lacks."""
+    workspace = Workspace.open(spark, data_dir)
+    processed, saved = rows.processed(workspace), vectors.saved_vectors(workspace)
+    table = workspace.stage(
+        "open_vocabulary", (*rows.JUDGED, SAVED_VECTORS), lambda: pooling.with_stand_ins(saved, processed).table
+    )
+    return pooling.cosine_features(processed, pooling.WordVectors(table, saved.size))
+
+
 def word_movers_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each search's words must move in the saved model's space to become the product's text."""
     workspace = Workspace.open(spark, data_dir)

@@ -29,6 +29,12 @@ def read_csv(spark: SparkSession, path: str, schema: str, encoding: str = DEFAUL
     )
 
 
+def write_csv(frame: DataFrame, path: str, encoding: str = "UTF-8") -> None:
+    """Write CSV files into a new folder, in the form that `read_csv` reads and with texts untrimmed."""
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    frame.write.csv(path, encoding=encoding, header=True, escape='"', **untrimmed)
+
+
 class Dataset:
     """Opens each table as `NAME.parquet`, a file or a folder of files.
 
