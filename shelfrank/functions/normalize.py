@@ -5,11 +5,15 @@ All rules are case-sensitive and run in the order listed, each as one left-to-ri
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfrank.functions.binding import let
+
+Rules = Sequence[tuple[str, str]]
+
 # Spellings of each unit of measure after a digit, and the one spelling that replaces them.
 UNIT_SPELLINGS = (
     ("inches|inch|in|'", "in. "),
@@ -66,18 +70,28 @@ STRICT_PATTERNS = (
 )
 
 
-def replace_patterns(text: Column, rules: Iterable[tuple[str, str]]) -> Column:
+def _rewrite(text: Column, rules: Rules, replace: Callable[[Column, Column, Column], Column]) -> Column:
+    """Chain the rules inside a lambda, where Spark calls its precompiled routine for each of them.
+
+    Outside one, it would generate a single method for the whole chain, too large for the JVM to compile.
+    """
+
+    def chain(value: Column) -> Column:
+        for old, new in rules:
+            value = replace(value, F.lit(old), F.lit(new))
+        return value
+
+    return let(text, chain)
+
+
+def replace_patterns(text: Column, rules: Rules) -> Column:
     """Apply (regular expression, replacement) rules one after the other."""
-    for pattern, replacement in rules:
-        text = F.regexp_replace(text, pattern, replacement)
-    return text
+    return _rewrite(text, rules, F.regexp_replace)
 
 
-def replace_literals(text: Column, rules: Iterable[tuple[str, str]]) -> Column:
+def replace_literals(text: Column, rules: Rules) -> Column:
     """Apply (literal string, replacement) rules one after the other."""
-    for literal, replacement in rules:
-        text = F.replace(text, F.lit(literal), F.lit(replacement))
-    return text
+    return _rewrite(text, rules, F.replace)
 
 
 def normalize_units(text: Column) -> Column:
@@ -86,9 +100,19 @@ def normalize_units(text: Column) -> Column:
     A spelling also matches at the start of a longer word, so '5 volts' becomes '5 volt. olts'.
     Searches and product texts are rewritten alike, so they still match each other.
     """
-    decimals = (r"([0-9]) *\. *([0-9])", "$1.$2")
-    units = ((rf"([0-9]) *(?:{spellings})\.?", f"$1{unit}") for spellings, unit in UNIT_SPELLINGS)
-    return replace_patterns(text, (decimals, *units))
+    *rules, hours = ((rf"([0-9]) *(?:{spellings})\.?", f"$1{unit}") for spellings, unit in UNIT_SPELLINGS)
+    any_spelling = "|".join(spellings for spellings, _ in UNIT_SPELLINGS)
+
+    def rewrite_start(piece: Column) -> Column:
+        choice = F.when(~F.left(piece, F.lit(1)).between("0", "9"), piece)
+        for pattern, replacement in rules:
+            choice = choice.when(piece.rlike(rf"\A{pattern}"), F.regexp_replace(piece, rf"\A{pattern}", replacement))
+        return choice.otherwise(piece)
+
+    # Only the rule for hours can swallow a digit. The others never touch each other's matches, so one
+    # scan that cuts the text before every measure does the work of one scan per rule.
+    pieces = F.split(F.regexp_replace(text, r"([0-9]) *\. *([0-9])", "$1.$2"), f"(?=[0-9] *+(?:{any_spelling}))")
+    return F.regexp_replace(F.array_join(F.transform(pieces, rewrite_start), ""), *hours)
 
 
 def clean_markup(text: Column, strict: bool = False) -> Column:

@@ -4,8 +4,8 @@ The text is reversed, which turns "a suffix whose stem meets a condition" into "
 a look-ahead". Each step of the algorithm is then a regular-expression pass over the whole text, so
 stemming needs no Python worker, no explode and no shuffle, and works unchanged on streams.
 
-While the passes run, `;` marks the end of a token that is being stemmed, `!` the end of one that
-has just lost -ed or -ing, and `Y` is a y that acts as a consonant.
+While the passes run, a space stands before the last letter of each reversed token. `#` shields a token
+that is too short to stem, `!` marks one that has just lost -ed or -ing, and `Y` is a consonant y.
 """
 
 from __future__ import annotations
@@ -48,11 +48,11 @@ STEP_4 = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ion ou i
 
 # Conditions on a reversed stem. Its measure is the number of vowel-consonant sequences in it.
 _VOWEL = "[aeiouy]"
-_CONSONANT = r"[^aeiouy\t]"
+_CONSONANT = "[^aeiouy !]"
 _HAS_VOWEL = f"{_CONSONANT}*+{_VOWEL}"
 _MEASURE_ABOVE_0 = f"{_VOWEL}*+{_CONSONANT}++{_VOWEL}"
 _MEASURE_ABOVE_1 = f"{_MEASURE_ABOVE_0}++{_CONSONANT}++{_VOWEL}"
-_SHORT_SYLLABLE = rf"[^aeiouywxY\t]{_VOWEL}{_CONSONANT}"
+_SHORT_SYLLABLE = f"[^aeiouywxY !]{_VOWEL}{_CONSONANT}"
 _S_OR_T_BEFORE_ION = "(?:(?<!noi)|(?=[st]))"
 
 
@@ -71,23 +71,26 @@ def _suffix_passes(table: Mapping[str, str], condition: str = "") -> list[tuple[
         longer = (other for other in table if other != suffix and other.endswith(suffix))
         guards = "".join(f"(?!{other[::-1]})" for other in longer)
         alternatives[appended].append(f"{guards}{dropped[::-1]}(?={kept[::-1]}{condition})")
+    last_letters = "".join(sorted({suffix[-1] for suffix in table}))
     return [
-        (f";(?:{'|'.join(alternatives[appended])})", f";{appended[::-1]}")
+        (f" (?=[{last_letters}])(?:{'|'.join(alternatives[appended])})", f" {appended[::-1]}")
         for appended in sorted(alternatives, reverse=True)
     ]
 
 
-_MARKING = ((r"(^|[aeiouy\t])y", "$1Y"), (r"[^\t]{3,}+", "$0;"))
+_CONSONANT_Y = ("(^|[aeiouy ])y", "$1Y")
+_SHIELD_SHORT = (" (?=[sY][^ ]?(?![^ ]))", " #")
 _STEP_1B = (
-    (f";(?:de(?!e)|gni)(?={_HAS_VOWEL})", "!"),
-    (f";d(?=ee{_MEASURE_ABOVE_0})", ";"),
-    (f"!(?=ta|lb|zi|(?!{_MEASURE_ABOVE_1}){_SHORT_SYLLABLE})", ";e"),
-    (r"!(?:([^aeiouylsz\t])(?=\1))?", ";"),
+    (f" (?:de(?!e)|gni)(?={_HAS_VOWEL})", "!"),
+    (f" d(?=ee{_MEASURE_ABOVE_0})", " "),
+    (f"!(?=ta|lb|zi|(?!{_MEASURE_ABOVE_1}){_SHORT_SYLLABLE})", " e"),
+    (r"!(?:([^aeiouylsz])(?=\1))?", " "),
 )
-_STEP_1C = (f";[yY](?={_HAS_VOWEL})", ";i")
-_STEP_5A = (f";e(?={_MEASURE_ABOVE_1}|(?!{_SHORT_SYLLABLE}){_MEASURE_ABOVE_0})", ";")
-_STEP_5B = (f";l(?=l)(?={_MEASURE_ABOVE_1})", ";")
+_STEP_1C = (f" [yY](?={_HAS_VOWEL})", " i")
+_STEP_5A = (f" e(?={_MEASURE_ABOVE_1}|(?!{_SHORT_SYLLABLE}){_MEASURE_ABOVE_0})", " ")
+_STEP_5B = (f" l(?=l)(?={_MEASURE_ABOVE_1})", " ")
 _PASSES = (
+    _SHIELD_SHORT,
     *_suffix_passes(STEP_1A),
     *_STEP_1B,
     _STEP_1C,
@@ -99,12 +102,12 @@ _PASSES = (
 )
 
 
-def porter_stem(tokens: Column) -> Column:
-    """Stem one token, or many separated by tabs.
+def stem_tokens(text: Column) -> Column:
+    """Stem every token of a text whose tokens are separated by spaces.
 
-    Tokens may hold a-z, 0-9, '.', '/', '-' and spaces; all but the vowels count as consonants.
-    Tokens of fewer than three characters stay as they are.
+    Tokens may hold a-z, 0-9 and ./-_ and all but the vowels count as consonants. Tokens of fewer than
+    three characters stay as they are.
     """
-    reversed_tokens = F.reverse(replace_patterns(tokens, _MARKING))
-    stems = F.reverse(replace_patterns(reversed_tokens, _PASSES))
-    return replace_literals(stems, ((";", ""), ("Y", "y")))
+    reversed_tokens = F.concat(F.lit(" "), F.reverse(F.regexp_replace(text, *_CONSONANT_Y)))
+    stems = F.reverse(F.substr(replace_patterns(reversed_tokens, _PASSES), F.lit(2)))
+    return replace_literals(stems, (("#", ""), ("Y", "y")))

@@ -8,29 +8,39 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfrank.functions.normalize import clean_markup, normalize_units
-from shelfrank.functions.stemming import porter_stem
+from shelfrank.functions.normalize import clean_markup, normalize_units, replace_patterns
+from shelfrank.functions.stemming import stem_tokens
 
 MISSING_TEXT = "null"
 
-_WHITE_SPACE = r"[\s\x1c-\x1f\x85\p{Z}]+"
-_OUTSIDE_ALPHABET = r"[^a-z0-9./\t-]"
+_WHITE_SPACE = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
+# Until the very end, an underscore stands for a blanked character, so that spaces only separate tokens.
+_BLANK = "_"
+_TOKEN_RULES = ((f"{_WHITE_SPACE}(?:{_WHITE_SPACE}+|(?<! ))", " "), ("[^a-z0-9./ -]", _BLANK))
 
 
-def _tab_separated_tokens(text: Column) -> Column:
-    separated = F.btrim(F.regexp_replace(F.lower(text), _WHITE_SPACE, "\t"), F.lit("\t"))
-    return F.regexp_replace(separated, _OUTSIDE_ALPHABET, " ")
+def _spaced_tokens(text: Column) -> Column:
+    return F.trim(replace_patterns(F.lower(text), _TOKEN_RULES))
+
+
+def _show_blanks(text: Column) -> Column:
+    return F.replace(text, F.lit(_BLANK), F.lit(" "))
 
 
 def tokens(text: Column) -> Column:
     """The lower-cased pieces between Unicode white space, with all but a-z, 0-9 and ./- blanked."""
-    return F.array_remove(F.split(_tab_separated_tokens(text), "\t"), "")
+    return F.transform(words(_spaced_tokens(text)), _show_blanks)
+
+
+def stem(token: Column) -> Column:
+    """The Porter stem of one of `tokens`, taken as one string even if it holds blanks."""
+    return _show_blanks(stem_tokens(F.replace(token, F.lit(" "), F.lit(_BLANK))))
 
 
 def process_text(text: Column, strict: bool = False) -> Column:
     """Normalise units, clean markup, tokenise, stem and rejoin. A null becomes the word 'null'."""
-    stems = porter_stem(_tab_separated_tokens(clean_markup(normalize_units(text), strict)))
-    return or_missing(F.replace(stems, F.lit("\t"), F.lit(" ")))
+    cleaned = clean_markup(normalize_units(text), strict)
+    return or_missing(_show_blanks(stem_tokens(_spaced_tokens(cleaned))))
 
 
 def or_missing(text: Column) -> Column:

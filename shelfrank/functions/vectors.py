@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from shelfrank.functions.binding import let
 from shelfrank.kernels.arrays import row_cosines, to_matrix
 
 
@@ -28,6 +29,16 @@ def dot(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
+def scaled(vector: Column, factor: Column) -> Column:
+    return let(factor, lambda by: F.transform(vector, lambda x: x * by))
+
+
+def unit(vector: Column) -> Column:
+    """The vector at length 1, in double precision; an all-zero one stays zero."""
+    exact = vector.cast("array<double>")
+    return scaled(exact, F.coalesce(F.try_divide(F.lit(1), F.sqrt(dot(exact, exact))), F.lit(0)))
+
+
 @F.arrow_udf(DoubleType())
 def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
     """The cosine of two non-null vectors in double precision; 0 if either is all zeros."""

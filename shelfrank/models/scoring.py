@@ -14,13 +14,13 @@ def score_results(results: DataFrame, processed_products: DataFrame, model: Mode
     """Treat each result, which must be there once, like a judgement; average over its brand rows."""
     pairs = lexical.with_features(assemble.merge_processed(results, processed_products, key="result_id"))
     predicted = model.predict(pairs.withColumn("features", feature_array(lexical.FEATURES)))
-    return predicted.groupBy("result_id", "search_id", "shown_at", "product_uid").agg(F.avg("prediction").alias("score"))
+    per_result = predicted.groupBy("result_id", "search_id", "shown_at", "product_uid")
+    return per_result.agg(F.avg("prediction").alias("score"))
 
 
 def rerank(scores: DataFrame, count: int) -> DataFrame:
     """Each search's best products; one that was shown several times counts with its highest score."""
-    products = (
-        scores.where(F.col("product_uid").isNotNull()).groupBy("search_id", "product_uid").agg(F.max("score").alias("score"))
-    )
+    known = scores.where(F.col("product_uid").isNotNull())
+    products = known.groupBy("search_id", "product_uid").agg(F.max("score").alias("score"))
     best = top_per_group(products, ["search_id"], [F.round("score", 6).desc(), "product_uid"], count)
     return best.select("search_id", "place", "product_uid", "score")

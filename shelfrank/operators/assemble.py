@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.text import or_missing, pack_fields, process_text, text_key
-from shelfrank.operators.partitioning import number_within, salted_join, spread
+from shelfrank.functions.text import or_missing, process_text
+from shelfrank.operators.partitioning import balanced_join, number_within, spread
 
 BRAND_ATTRIBUTE = "MFG Brand Name"
 ROW_KEY = ("id", "brand_no")
@@ -33,8 +33,7 @@ def brands(attributes: DataFrame) -> DataFrame:
 
 def numbered_attributes(attributes: DataFrame) -> DataFrame:
     """The attribute rows that belong to a product, with attribute_no counting them by name and value."""
-    owned = attributes.where(F.col("product_uid").isNotNull())
-    return number_within(owned, "product_uid", ["name", "value"], "attribute_no")
+    return number_within(attributes, "product_uid", ["name", "value"], "attribute_no")
 
 
 def products(descriptions: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -42,8 +41,8 @@ def products(descriptions: DataFrame, attributes: DataFrame) -> DataFrame:
 
     Numbering and joining happen here, per product, so the far larger table of pairs is shuffled once.
     """
-    owned = brands(attributes).where(F.col("product_uid").isNotNull())
-    return descriptions.join(number_within(owned, "product_uid", ["brand"], "brand_no"), "product_uid", "full")
+    numbered = number_within(brands(attributes), "product_uid", ["brand"], "brand_no")
+    return descriptions.join(numbered, "product_uid", "full")
 
 
 def process_products(raw_products: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def process_products(raw_products: DataFrame) -> DataFrame:
 
 def merge(pairs: DataFrame, product_rows: DataFrame, key: str = "id") -> DataFrame:
     """One row per pair and brand row of its product; a pair without either stays, with nulls."""
-    merged = salted_join(pairs, product_rows, ["product_uid"], spread_by=key, numbered_by="brand_no")
+    merged = balanced_join(pairs, product_rows, ["product_uid"], spread_by=key, numbered_by="brand_no")
     rest = [column for column in pairs.columns if column != key]
     brand_no = F.coalesce("brand_no", F.lit(1)).alias("brand_no")
     return merged.select(key, brand_no, *rest, "product_description", "brand")
@@ -67,52 +66,10 @@ def merge_processed(pairs: DataFrame, processed_products: DataFrame, key: str =
 
 def with_descriptions(pairs: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Every pair with its product's description, null if there is none."""
-    return salted_join(pairs, descriptions, ["product_uid"], spread_by="id")
+    return balanced_join(pairs, descriptions, ["product_uid"], spread_by="id")
 
 
 def with_attributes(pairs: DataFrame, numbered: DataFrame) -> DataFrame:
     """One row per pair and `numbered_attributes` row of its product; a pair without any stays."""
-    joined = salted_join(pairs, numbered, ["product_uid"], spread_by="id", numbered_by="attribute_no")
+    joined = balanced_join(pairs, numbered, ["product_uid"], spread_by="id", numbered_by="attribute_no")
     return joined.withColumn("attribute_no", F.coalesce("attribute_no", F.lit(1)))
-
-
-def description_and_brand() -> Column:
-    return F.concat_ws(" ", "product_description", "brand")
-
-
-def combined_text(separator: str = "") -> Column:
-    """Title, description and brand in a row. Without a separator, the words at the borders fuse."""
-    return F.concat_ws(separator, "product_title", "product_description", "brand")
-
-
-def composite_texts(processed: DataFrame) -> DataFrame:
-    """The texts that are put together from several columns of a processed row."""
-    return processed.select(
-        *ROW_KEY,
-        pack_fields("search_term", "product_title", "product_description").alias("product_info"),
-        pack_fields("search_term", "brand", "product_title").alias("attr"),
-        description_and_brand().alias("prod_desc_merge"),
-        combined_text().alias("combined"),
-    )
-
-
-def stack_fields(frame: DataFrame, fields: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and field, as `field` and `text`, in a single scan."""
-    entries = (F.struct(F.lit(name).alias("field"), text.alias("text")) for name, text in fields.items())
-    return frame.select(*keep, F.inline(F.array(*entries)))
-
-
-def distinct_texts(stacked: DataFrame, weight: Column | None = None) -> DataFrame:
-    """Each field's different texts, with text_key and the number of rows that they stand for as copies.
-
-    A product's texts repeat in all its judgements, so whatever is costly per text is done on this table.
-    """
-    copies = F.count("*") if weight is None else F.sum(weight)
-    counted = stacked.groupBy("field", "text").agg(copies.alias("copies"))
-    return counted.withColumn("text_key", text_key(F.col("text")))
-
-
-def text_keys(processed: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
-    """id, brand_no, field and text_key: the way back from distinct texts to the rows that have them."""
-    keys = {name: text_key(text) for name, text in fields.items()}
-    return stack_fields(processed, keys, ROW_KEY).withColumnRenamed("text", "text_key")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.partitioning import balanced_join
 from shelfrank.sources.store import Scratch
 
 
@@ -17,7 +18,7 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     links = scratch.keep(_without_loops(links))
     while not _are_stars(links):
-        links = scratch.keep(_small_star(_large_star(links)))
+        links = scratch.keep(_small_star(scratch.keep(_large_star(links))))
     return links
 
 
@@ -31,13 +32,13 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least node in its neighbourhood."""
-    joined = links.join(_least_neighbours(links).withColumnRenamed("node", "root"), "root", "left")
+    joined = balanced_join(links, _least_neighbours(links).toDF("root", "least"), ["root"], spread_by="node")
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of these."""
-    joined = links.join(_least_neighbours(links), "node")
+    joined = balanced_join(links, _least_neighbours(links), ["node"], spread_by="root")
     return _without_loops(joined.select(F.explode(F.array("node", "root")), "least").toDF("node", "root"))
 
 

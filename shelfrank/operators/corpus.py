@@ -16,20 +16,11 @@ from shelfrank.operators.svd import truncated_svd
 from shelfrank.sources.reports import small_table
 from shelfrank.sources.store import Scratch
 
+FIELDS = ("title", "description", "search_term", "brand")
 MIN_COUNT = 2
 WINDOW = 5
 
 
-def fields() -> dict[str, Column]:
-    """The four texts of a processed row that make up the corpus."""
-    return {
-        "title": F.col("product_title"),
-        "description": F.col("product_description"),
-        "search_term": F.col("search_term"),
-        "brand": F.col("brand"),
-    }
-
-
 def word_counts(texts: DataFrame) -> DataFrame:
     """word, occurrences and word_id, from `distinct_texts` rows."""
     counts = (
@@ -75,14 +66,18 @@ def _ppmi(joint: str, total: Column, first: str, second: str) -> Column:
     return F.greatest(F.log(together * total / (left * right)), F.lit(0.0)).alias("ppmi")
 
 
-def pair_ppmi(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """`cooccurrences` with word, context_word and their positive pointwise mutual information."""
+def pair_totals(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """word_id, word and the total of its `cooccurrences`."""
     totals = pairs.groupBy("word_id").agg(F.sum("pair_count").alias("total"))
-    margins = totals.join(vocabulary, "word_id").select("word_id", "word", "total")
-    ppmi = _ppmi("pair_count", pairs.agg(F.sum("pair_count")).scalar(), "total", "context_total")
+    return totals.join(vocabulary, "word_id").select("word_id", "word", "total")
+
+
+def pair_ppmi(pairs: DataFrame, totals: DataFrame) -> DataFrame:
+    """`cooccurrences` with word, context_word and their positive pointwise mutual information."""
+    ppmi = _ppmi("pair_count", totals.agg(F.sum("total")).scalar(), "total", "context_total")
     return (
-        pairs.join(margins, "word_id")
-        .join(margins.toDF("context_id", "context_word", "context_total"), "context_id")
+        pairs.join(totals, "word_id")
+        .join(totals.toDF("context_id", "context_word", "context_total"), "context_id")
         .select("word_id", "context_id", "word", "context_word", "pair_count", ppmi)
     )
 
@@ -142,6 +137,6 @@ def coverage(texts: DataFrame, model_words: DataFrame) -> DataFrame:
         .groupBy("field")
         .agg(F.sum(copies).alias("uncovered_texts"))
     )
-    every_field = small_table(texts.sparkSession, ((name,) for name in fields()), "field string")
+    every_field = small_table(texts.sparkSession, ((name,) for name in FIELDS), "field string")
     counts = every_field.join(by_word, "field", "left").join(by_text, "field", "left").fillna(0)
     return counts.withColumn("coverage", F.try_divide("known_count", "word_count"))

@@ -14,19 +14,36 @@ from shelfrank.sources.store import Scratch
 _BYTES_PER_TASK = 32 << 20
 _UNKNOWN_SIZE = 1 << 62
 _MAX_HOT_KEYS = 2_000
+_LANES_PER_TASK = 32
+_MAX_LANES = 1 << 17
+_SAMPLE_SHARE = 0.02
+_LEAST_SAMPLED = 10
+
+
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame's size is within `spark.sql.autoBroadcastJoinThreshold`. No job is run."""
+    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(frame._jdf.queryExecution().optimizedPlan()) <= threshold
 
 
 def task_count(frame: DataFrame) -> int:
     """Enough tasks to occupy the cluster and to keep each one's share of the scanned files small."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    sizes = (_estimated_bytes(leaves.apply(index)) for index in range(leaves.size()))
     scanned = sum(size for size in sizes if size < _UNKNOWN_SIZE)
     return max(parallelism(frame.sparkSession), math.ceil(scanned / _BYTES_PER_TASK))
 
 
 def shard_count(spark: SparkSession, size: int, smallest: int, largest: int) -> int:
-    """Into how many shards to cut `size` units: one per core, but each between the two sizes."""
-    return max(1, min(parallelism(spark), size // smallest), math.ceil(size / largest))
+    """Into how many shards to cut `size` units: equally many per core, but each between the two sizes."""
+    cores, needed = parallelism(spark), math.ceil(size / largest)
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(1, needed, min(cores, size // smallest))
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -35,69 +52,91 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if task_count(frame) <= cores else frame
 
 
-def salted_join(
+def balanced_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: str,
     how: str = "left",
+    *,
     numbered_by: str | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join in which no hot key ends up in one task.
+    """An inner, left or semi equi-join in which no hot key ends up in one task.
 
-    A frequent-items sketch finds a bounded list of hot keys. Their facts are dealt into lanes by
-    `spread_by`, and their lookup rows are copied to each lane. Where a key may have very many lookup
-    rows, `numbered_by` names a column that counts them from 1; such keys are split the other way.
+    A small lookup table is broadcast. Otherwise the join is salted: the facts of each hot key are dealt
+    into lanes by `spread_by`, and its lookup rows are copied to each lane. Hot keys are found in a sample
+    of the facts, or of `keys_from` if that has the same keys and is cheaper to read.
+
+    Where a key may have very many lookup rows, `numbered_by` names a column that counts them from 1. For
+    such keys the lookup rows are dealt out and the facts are copied.
     """
-    spark, keys = facts.sparkSession, list(keys)
-    lanes = min(4 * parallelism(spark), _MAX_HOT_KEYS)
-    tasks = task_count(facts)
-    facts, lookup = (frame.withColumn("key_hash", F.xxhash64(*keys)) for frame in (facts, lookup))
+    spark, keys, tasks = facts.sparkSession, list(keys), task_count(facts)
+    is_small = tasks == parallelism(spark)
+    if fits_broadcast(lookup):
+        if is_small and len(facts.inputFiles()) < tasks:
+            facts = facts.repartitionByRange(tasks, *keys, spread_by)
+        return facts.join(F.broadcast(lookup), keys, how)
+
+    fact_lanes = _lanes(facts if keys_from is None else keys_from, keys, tasks)
     number = F.col(numbered_by) if numbered_by else F.lit(1)
-    many_facts, many_lookups = _hot_keys(facts, lookup.where(number > GROUP_ROWS.of(spark)), 1 / lanes)
+    lookup_lanes = _lanes(lookup.where(number > GROUP_ROWS.of(spark)), keys, tasks) if numbered_by else F.lit(1)
+    is_crowded = lookup_lanes > 1
 
-    every_lane, first_lane = F.sequence(F.lit(0), F.lit(lanes - 1)), F.array(F.lit(0))
-    fact_lanes = F.when(many_lookups, every_lane).when(many_facts, F.array(F.pmod(F.hash(spread_by), lanes)))
-    lookup_lanes = F.when(many_lookups, F.array(F.pmod(number - 1, lanes))).when(many_facts, every_lane)
-    facts = facts.withColumn("lane", F.explode(fact_lanes.otherwise(first_lane)))
-    lookup = lookup.withColumn("lane", F.explode(lookup_lanes.otherwise(first_lane))).drop("key_hash")
-    joined = facts.repartition(tasks, *keys, "lane").join(lookup, [*keys, "lane"], how)
-    return joined.where(~many_lookups | number.isNotNull()).drop("key_hash", "lane")
+    def one_of(lanes: Column, chooser: Column) -> Column:
+        return F.array(F.pmod(chooser, lanes))
 
+    def all_of(lanes: Column) -> Column:
+        return F.sequence(F.lit(0), lanes - 1)
 
-def _hot_keys(first: DataFrame, second: DataFrame, share: float) -> list[Column]:
-    """For each frame, a test of `key_hash` that all keys with more than `share` of its rows pass."""
-    hashes = first.select(F.col("key_hash").alias("first")).unionByName(
-        second.select(F.col("key_hash").alias("second")), allowMissingColumns=True
-    )
-    found = hashes.stat.freqItems(["first", "second"], share).first()
-    listings = (", ".join(f"{value}L" for value in values if value is not None) for values in found)
-    return [F.expr(f"key_hash IN ({listing})") if listing else F.lit(False) for listing in listings]
+    of_fact = F.when(is_crowded, all_of(lookup_lanes)).otherwise(one_of(fact_lanes, F.hash(spread_by)))
+    of_lookup = F.when(is_crowded, one_of(lookup_lanes, number)).otherwise(all_of(fact_lanes))
+    facts, lookup = facts.withColumn("lane", F.explode(of_fact)), lookup.withColumn("lane", F.explode(of_lookup))
+    if is_small:
+        facts = facts.repartition(tasks, *keys, "lane")
+    joined = facts.join(lookup.hint("merge"), [*keys, "lane"], how)
+    return joined.where(~is_crowded | number.isNotNull()).drop("lane")
+
+
+def _lanes(frame: DataFrame, keys: Sequence[str], tasks: int) -> Column:
+    """A number of lanes for each key that grows with its share of the frame's rows; 1 for nearly all."""
+    digest = f"xxhash64({', '.join(keys)})"
+    counts = frame.sample(_SAMPLE_SHARE, seed=0).selectExpr(f"{digest} AS digest").rollup("digest").count()
+    frequent = dict(counts.where(F.col("count") >= _LEAST_SAMPLED).orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+    rows_per_lane = frequent.pop(None, 0) / min(_LANES_PER_TASK * tasks, _MAX_LANES)
+    hot = {f"{key}L": math.ceil(count / rows_per_lane) for key, count in frequent.items() if count > rows_per_lane}
+    if not hot:
+        return F.lit(1)
+    entries = ", ".join(f"{key}, {lanes}" for key, lanes in hot.items())
+    return F.expr(f"if({digest} IN ({', '.join(hot)}), map({entries})[{digest}], 1)")
 
 
 def number_within(frame: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
-    """Number each key's rows from 1 by `order`, nulls last.
+    """Number the rows of each non-null key from 1 by `order`, nulls last.
 
     A window does this as long as every key is small enough for one task. Otherwise the rows are sorted
     across tasks, and each task continues from the number of rows that the key has in earlier tasks.
     """
     spark, ordering = frame.sparkSession, [F.asc_nulls_last(column) for column in order]
+    frame = frame.where(F.col(key).isNotNull())
     if frame.groupBy(key).count().where(F.col("count") > GROUP_ROWS.of(spark)).isEmpty():
         return frame.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*ordering)))
 
-    ranked = Scratch(spark).keep(
-        frame.withColumn("position", F.monotonically_increasing_id())
+    scratch, position = Scratch(spark), F.monotonically_increasing_id()
+    # The stored position lets even a run of equal rows be cut, and at the same place after a retry.
+    ranked = scratch.keep(
+        scratch.keep(frame.withColumn("position", position))
         .repartitionByRange(task_count(frame), key, *ordering, "position")
         .sortWithinPartitions(key, *ordering)
-        .select(*frame.columns, F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("at"))
+        .withColumns({"task": F.spark_partition_id(), "position": position})
     )
     earlier_tasks = Window.partitionBy(key).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         ranked.groupBy(key, "task")
-        .agg(F.count("*").alias("rows"), F.min("at").alias("first"))
+        .agg(F.count("*").alias("rows"), F.min("position").alias("first"))
         .withColumn("shift", F.coalesce(F.sum("rows").over(earlier_tasks), F.lit(0)) + 1 - F.col("first"))
     )
-    number = (F.col("at") + F.col("shift")).cast("int")
+    number = (F.col("position") + F.col("shift")).cast("int")
     return ranked.join(shifts, [key, "task"]).select(*frame.columns, number.alias(name))
 
 

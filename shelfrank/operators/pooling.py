@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.functions.text import words
-from shelfrank.functions.vectors import constant_array, dot
+from shelfrank.functions.vectors import constant_array, dot, scaled, unit
 from shelfrank.kernels.arrays import contiguous, row_cosines, to_lists, to_matrix, unit_rows
 from shelfrank.kernels.lexicon import Lexicon
 from shelfrank.kernels.transport import movers_distances
-from shelfrank.operators.assemble import ROW_KEY, combined_text, stack_fields
+from shelfrank.operators.assemble import ROW_KEY
+from shelfrank.operators.fields import distinct_texts, field_texts
 from shelfrank.operators.partitioning import shard_count
-from shelfrank.operators.reduction import sum_batches
+from shelfrank.operators.reduction import by_shard, sum_batches
 from shelfrank.session import BROADCAST_BYTES, SHARD_ENTRIES
 
 # Each cosine feature, and the text that it compares with the search.
@@ -28,19 +31,12 @@ COMPARED = {
     "sim_term_combined": "combined",
 }
 FEATURES = tuple(COMPARED)
+FIELDS = ("search_term", *COMPARED.values())
 
-Computation = Callable[[Lexicon, pa.RecordBatch], Sequence[pa.Array | np.ndarray]]
-
+_ROWS_PER_BATCH = 10_000
+_CHARACTERS_PER_ENTRY = 16
 
-def fields() -> dict[str, Column]:
-    """The five texts of a processed row that get a vector."""
-    return {
-        "search_term": F.col("search_term"),
-        "title": F.col("product_title"),
-        "description": F.col("product_description"),
-        "brand": F.col("brand"),
-        "combined": combined_text(),
-    }
+Computation = Callable[[Lexicon, pa.RecordBatch], Sequence[pa.Array | np.ndarray]]
 
 
 class WordVectors:
@@ -59,41 +55,47 @@ class WordVectors:
         self, rows: DataFrame, keep: Sequence[str], texts: Mapping[str, Column], compute: Computation, added: str
     ) -> DataFrame:
         """The `keep` columns, then those that `compute` derives from the texts, with the schema `added`."""
-        keep, size, unit_length = list(keep), self.size, self.unit_length
+        keep, size, unit_length, shared = list(keep), self.size, self.unit_length, self._broadcast
         rows = rows.select(*keep, *(text.alias(name) for name, text in texts.items()))
         schema = StructType([rows.schema[name] for name in keep] + StructType.fromDDL(added).fields).toNullable()
 
-        def load(table: pa.Table) -> Lexicon:
-            matrix = to_matrix(table["embedding"]).reshape(-1, size)
-            return Lexicon(contiguous(table["word"]), unit_rows(matrix) if unit_length else matrix)
-
         def extend(lexicon: Lexicon, batch: pa.RecordBatch) -> pa.RecordBatch:
             return pa.record_batch([*batch.select(keep).columns, *compute(lexicon, batch)], schema.names)
 
-        spark = rows.sparkSession
-        table_bytes = self.table.agg(F.sum(F.octet_length("word") + 8 * size)).first()[0] or 0
-        if table_bytes <= BROADCAST_BYTES.of(spark):
-            shared = spark.sparkContext.broadcast(tuple(load(self.table.toArrow())))
-
-            def with_broadcast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                return (extend(Lexicon(*shared.value), batch) for batch in batches if batch.num_rows)
-
-            return rows.mapInArrow(with_broadcast, schema)
+        def with_all_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (extend(Lexicon(*shared.value), batch) for batch in batches if batch.num_rows)
 
         def with_own_words(shard: pa.Table, table: pa.Table) -> pa.Table:
-            lexicon = load(table.sort_by("word"))
-            return pa.Table.from_batches([extend(lexicon, batch) for batch in shard.to_batches(10_000)])
-
-        return self._cogroup(rows, list(texts)).applyInArrow(with_own_words, schema)
-
-    def _cogroup(self, rows: DataFrame, texts: Sequence[str]):
+            lexicon = _lexicon(table, size, unit_length)
+            return pa.Table.from_batches([extend(lexicon, batch) for batch in shard.to_batches(_ROWS_PER_BATCH)])
+
+        if shared is not None:
+            return rows.mapInArrow(with_all_words, schema)
+        return self._sharded(rows, list(texts)).applyInArrow(with_own_words, schema)
+
+    @cached_property
+    def _broadcast(self) -> Broadcast | None:
+        spark = self.table.sparkSession
+        table_bytes = self.table.agg(F.sum(F.octet_length("word") + 8 * self.size)).first()[0] or 0
+        if table_bytes > BROADCAST_BYTES.of(spark):
+            return None
+        return spark.sparkContext.broadcast(tuple(_lexicon(self.table.toArrow(), self.size, self.unit_length)))
+
+    def _sharded(self, rows: DataFrame, texts: Sequence[str]) -> PandasCogroupedOps:
         spark, used = rows.sparkSession, words(F.concat_ws(" ", *texts))
-        word_total = rows.agg(F.sum(F.size(used) + 1)).first()[0] or 0
-        count = shard_count(spark, word_total, 1_000, SHARD_ENTRIES.of(spark))
+        characters = rows.agg(F.sum(F.length(F.concat_ws(" ", *texts)) + _CHARACTERS_PER_ENTRY)).first()[0] or 0
+        count = shard_count(spark, characters // _CHARACTERS_PER_ENTRY, 1_000, SHARD_ENTRIES.of(spark))
         shard = F.pmod(F.hash(*rows.columns), count)
-        wanted = rows.select(shard.alias("wanted_by"), F.explode(F.array_distinct(used)).alias("word")).distinct()
-        vectors = wanted.join(self.table, "word").repartitionById(count, "wanted_by").groupBy("wanted_by")
-        return rows.withColumn("shard", shard).repartitionById(count, "shard").groupBy("shard").cogroup(vectors)
+        wanted = rows.select(shard.alias("wanted_by"), F.array_distinct(used).alias("used"))
+        wanted = wanted.select("wanted_by", F.explode_outer("used").alias("word")).distinct()
+        vectors = by_shard(wanted.join(self.table, "word"), "wanted_by", count)
+        return by_shard(rows.withColumn("shard", shard), "shard", count).cogroup(vectors)
+
+
+def _lexicon(table: pa.Table, size: int, unit_length: bool) -> Lexicon:
+    table = table.sort_by("word")
+    matrix = to_matrix(table["embedding"]).reshape(-1, size)
+    return Lexicon(contiguous(table["word"]), unit_rows(matrix) if unit_length else matrix)
 
 
 def mean_vectors(rows: DataFrame, keep: Sequence[str], vectors: WordVectors) -> DataFrame:
@@ -108,17 +110,15 @@ def mean_vectors(rows: DataFrame, keep: Sequence[str], vectors: WordVectors) ->
 
 def cosine_features(processed: DataFrame, vectors: WordVectors, keep_vectors: bool = False) -> DataFrame:
     """Each row's relevance and `FEATURES`, and on request its five mean vectors as FIELD_vector."""
-    texts = fields()
-    names = list(texts)
-    kept = names if keep_vectors else []
+    kept = FIELDS if keep_vectors else ()
 
     def compute(lexicon: Lexicon, batch: pa.RecordBatch) -> list:
-        means = {name: lexicon.means(batch[name])[1] for name in names}
+        means = {name: lexicon.means(batch[name])[1] for name in FIELDS}
         cosines = [row_cosines(means["search_term"], means[name]) for name in COMPARED.values()]
         return cosines + [to_lists(means[name].astype(np.float32)) for name in kept]
 
     added = [f"{feature} double" for feature in FEATURES] + [f"{name}_vector array<float>" for name in kept]
-    return vectors.map(processed, [*ROW_KEY, "relevance"], texts, compute, ", ".join(added))
+    return vectors.map(processed, [*ROW_KEY, "relevance"], field_texts(FIELDS), compute, ", ".join(added))
 
 
 def movers_distance(processed: DataFrame, vectors: WordVectors, tolerance: float = 0.015) -> DataFrame:
@@ -128,12 +128,11 @@ def movers_distance(processed: DataFrame, vectors: WordVectors, tolerance: float
     """
 
     def compute(lexicon: Lexicon, batch: pa.RecordBatch) -> list:
-        search, product = lexicon.bags(batch["search"]), lexicon.bags(batch["product"])
+        search, product = lexicon.bags(batch["search_term"]), lexicon.bags(batch["combined"])
         return [pa.array(movers_distances(search, product, lexicon.vectors, tolerance), from_pandas=True)]
 
-    texts = {"search": F.col("search_term"), "product": combined_text()}
     usable = WordVectors(without_zero_vectors(vectors.table), vectors.size)
-    return usable.map(processed, ROW_KEY, texts, compute, "distance double")
+    return usable.map(processed, ROW_KEY, field_texts(["search_term", "combined"]), compute, "distance double")
 
 
 def without_zero_vectors(frame: DataFrame) -> DataFrame:
@@ -147,7 +146,8 @@ def with_stand_ins(vectors: WordVectors, processed: DataFrame) -> WordVectors:
     A stand-in depends only on its word's spelling. It is nearly orthogonal to all other vectors, so a
     model number or rare name that the model lacks still matches itself and nothing else.
     """
-    used = stack_fields(processed, fields()).select(F.explode(words(F.col("text"))).alias("word")).distinct()
+    texts = distinct_texts(processed, field_texts(FIELDS))
+    used = texts.select(F.explode(words(F.col("text"))).alias("word")).distinct()
     stand_in = F.transform(F.sequence(F.lit(1), F.lit(vectors.size)), lambda axis: F.xxhash64("word", axis) / 2.0**63)
     unknown = used.join(vectors.table, "word", "left_anti").withColumn("embedding", stand_in)
     return WordVectors(vectors.table.unionByName(unknown), vectors.size, vectors.unit_length)
@@ -162,13 +162,9 @@ def smoothly_weighted(
     Removing it from every word removes it from every mean, so the texts need no second correction.
     """
     share = F.coalesce(F.col("occurrences") / word_counts.agg(F.sum("occurrences")).scalar(), F.lit(0))
-    exact = F.col("embedding").cast("array<double>")
-    scale = F.coalesce(F.try_divide(smoothing / (smoothing + share), F.sqrt(dot(exact, exact))), F.lit(0))
-    damped = (
-        vectors.table.join(word_counts, "word", "left")
-        .select("word", "embedding", F.array_repeat(scale, vectors.size).alias("scales"))
-        .select("word", F.zip_with(exact, "scales", lambda x, factor: x * factor).alias("embedding"))
-    )
+    embedding, weight = F.col("embedding"), smoothing / (smoothing + F.col("share"))
+    counted = vectors.table.join(word_counts, "word", "left").withColumn("share", share)
+    damped = counted.withColumn("embedding", scaled(unit(embedding), weight))
 
     def second_moment(batch: pa.RecordBatch) -> np.ndarray:
         means = to_matrix(batch["embedding"])
@@ -177,6 +173,6 @@ def smoothly_weighted(
     first_vectors = mean_vectors(texts, ["copies"], WordVectors(damped, vectors.size, unit_length=False))
     _, axes = np.linalg.eigh(sum_batches(first_vectors, second_moment, (vectors.size, vectors.size)))
     common = constant_array(axes[:, -1].tolist(), "double")
-    along = F.zip_with(common, F.array_repeat(dot(F.col("embedding"), common), vectors.size), lambda x, y: x * y)
-    corrected = damped.withColumn("embedding", F.zip_with("embedding", along, lambda x, y: x - y))
+    along = scaled(common, dot(embedding, common))
+    corrected = damped.withColumn("embedding", F.zip_with(embedding, along, lambda x, y: x - y))
     return WordVectors(corrected, vectors.size, unit_length=False)

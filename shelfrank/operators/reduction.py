@@ -7,14 +7,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfrank.kernels.arrays import pack, sparse_product, unpack
+from shelfrank.kernels.arrays import contiguous, pack, sparse_product, to_lists, unpack
+from shelfrank.session import GROUP_ROWS, parallelism
 
 ShardWork = Callable[[pa.Table, pa.Table | None], pa.Table]
 
-_FAN_IN = 32
+_FAN_IN = 16
+_TASKS_PER_CORE = 4
+_SUMS = "key long, sender int, shards array<int>, vector binary"
 
 
 def sum_batches(
@@ -22,7 +25,7 @@ def sum_batches(
 ) -> np.ndarray:
     """The sum of a fixed-size summary over all Arrow batches of a frame.
 
-    Sums are merged in a tree, so no more than 32 of them ever meet in one place.
+    Sums are merged in a tree, so no more than 16 of them ever meet in one place.
     """
     cells = math.prod(shape)
 
@@ -54,42 +57,47 @@ class Shards:
     def __init__(self, rows: DataFrame, count: int):
         """`rows` needs an int column `shard` from 0 to count - 1."""
         self.count = count
-        self._rows = rows.repartitionById(count, "shard").groupBy("shard")
+        self._rows = by_shard(rows, "shard", count)
 
     def apply(self, work: ShardWork, sums: DataFrame | None, schema: str) -> DataFrame:
         """Call `work` with each shard's rows and its part of `sums` (key, vector), sorted by key."""
         if sums is None:
             return self._rows.applyInArrow(lambda rows: work(rows, None), schema)
-        replies = sums.select(F.explode("shards").alias("shard"), "key", "vector")
-        paired = self._rows.cogroup(replies.repartitionById(self.count, "shard").groupBy("shard"))
-        return paired.applyInArrow(lambda rows, vectors: work(rows, vectors.sort_by("key")), schema)
+        replies = by_shard(sums.select(F.explode("shards").alias("shard"), "key", "vector"), "shard", self.count)
+        return self._rows.cogroup(replies).applyInArrow(lambda rows, part: work(rows, part.sort_by("key")), schema)
 
     def step(self, work: ShardWork, sums: DataFrame | None, width: int, dtype: type) -> DataFrame:
-        """The next `sums`, from the contributions (shard, key, vector) that `work` returns.
+        """The next `sums`, from the `contribution` that `work` returns for each shard.
 
-        Vectors are packed rows of `width` numbers. A contribution with a null shard gets no reply.
+        With very many shards, a key's vectors are first summed within groups of senders.
         """
+        sums, groups = self.apply(work, sums, _SUMS), self.count
+        while groups > 1:
+            groups = math.ceil(groups / max(GROUP_ROWS.of(sums.sparkSession), 2))
+            owner = F.pmod(F.hash("key", F.col("sender") % groups), self.count)
+            owned = by_shard(sums.withColumn("owner", owner), "owner", self.count)
+            sums = owned.applyInArrow(lambda some: _add_by_key(some, width, dtype), _SUMS)
+        return sums
 
-        def add(contributions: pa.Table) -> pa.Table:
-            keys, shards = contributions["key"].to_numpy(), contributions["shard"].fill_null(-1).to_numpy()
-            order = np.lexsort((shards, keys))
-            distinct, starts, row = np.unique(keys[order], return_index=True, return_inverse=True)
-            vectors = unpack(contributions["vector"], width, dtype)
-            totals = sparse_product(row, order, np.ones(len(order)), vectors, len(distinct))
-            senders = pa.ListArray.from_arrays(np.append(starts, len(order)), shards[order])
-            return pa.table({"key": distinct, "shards": senders, "vector": pack(totals)})
-
-        return (
-            self.apply(work, sums, "shard int, key long, vector binary")
-            .withColumn("owner", F.pmod(F.hash("key"), self.count))
-            .repartitionById(self.count, "owner")
-            .groupBy("owner")
-            .applyInArrow(add, "key long, shards array<int>, vector binary")
-            .withColumn("shards", F.array_remove("shards", -1))
-        )
+
+def by_shard(frame: DataFrame, column: str, count: int) -> GroupedData:
+    """Group by a shard number below `count`. Shards are dealt to the tasks in turn, not by hash."""
+    return frame.repartitionById(min(count, _TASKS_PER_CORE * parallelism(frame.sparkSession)), column).groupBy(column)
 
 
 def contribution(rows: pa.Table, keys: np.ndarray, vectors: np.ndarray, reply: bool = True) -> pa.Table:
-    """What the shard that holds `rows` adds to the given keys."""
-    shard = rows["shard"][0] if reply else pa.scalar(None, pa.int32())
-    return pa.table({"shard": pa.repeat(shard, len(keys)), "key": keys, "vector": pack(vectors)})
+    """What the shard that holds `rows` adds to some different keys, and whether it wants their sums."""
+    sender = np.full((len(keys), 1), rows["shard"][0].as_py(), np.int32)
+    recipients = to_lists(sender if reply else sender[:, :0])
+    return pa.table({"key": keys, "sender": sender.ravel(), "shards": recipients, "vector": pack(vectors)})
+
+
+def _add_by_key(contributions: pa.Table, width: int, dtype: type) -> pa.Table:
+    keys, senders = contributions["key"].to_numpy(), contributions["sender"].to_numpy()
+    order = np.lexsort((senders, keys))
+    distinct, starts, row = np.unique(keys[order], return_index=True, return_inverse=True)
+    vectors = unpack(contributions["vector"], width, dtype)
+    totals = sparse_product(row, order, np.ones(len(order)), vectors, len(distinct))
+    lists = contiguous(contributions["shards"]).take(order)
+    recipients = pa.ListArray.from_arrays(lists.offsets.take(np.append(starts, len(order))), lists.values)
+    return pa.table({"key": distinct, "sender": senders[order[starts]], "shards": recipients, "vector": pack(totals)})

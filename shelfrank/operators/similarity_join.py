@@ -66,7 +66,9 @@ class _Rule:
         return sum(math.comb(length, count) for count in range(self.deletions(length) + 1))
 
     def holds(self, common: Column, first: Column, second: Column) -> Column:
-        return 2 * self.threshold.denominator * common.cast("long") >= self.threshold.numerator * (first + second).cast("long")
+        """Whether words of the two lengths are similar if they have `common` letters in common."""
+        numerator, denominator = self.threshold.as_integer_ratio()
+        return 2 * denominator * common.cast("long") >= numerator * (first + second).cast("long")
 
     def band(self, length: Column) -> Column:
         """A length class such that a similar, longer word is in the same class or the next."""
@@ -96,14 +98,15 @@ def _sharing_a_segment(longer: DataFrame, shorter: DataFrame, rule: _Rule) -> Da
     def pieces(words: DataFrame, least_length: int, step: int) -> DataFrame:
         word = F.col(words.columns[0])
         starts = F.sequence(F.lit(1), F.length(word) - width + 1, F.lit(step))
+        piece = F.explode(F.transform(starts, lambda start: F.substring(word, start, width)))
         return (
             words.where(F.length(word) >= least_length)
             .select(text_key(word).alias("key"), F.length(word).alias("size"), word)
-            .select("key", "size", F.explode(F.transform(starts, lambda at: F.substring(word, at, width))).alias("piece"))
+            .select("key", "size", piece.alias("piece"))
         )
 
     shortest_long, band = rule.longest_ordinary + 1, rule.band(F.col("size"))
-    segments = pieces(longer, shortest_long, width).withColumn("band", band).toDF("long_key", "long_size", "piece", "band")
+    segments = pieces(longer, shortest_long, width).select("*", band).toDF("long_key", "long_size", "piece", "band")
     windows = pieces(shorter, math.ceil(shortest_long * rule.least_kept), 1).distinct()
     size, long_size = F.col("size"), F.col("long_size")
     spoiled = F.floor(long_size / width) - F.col("count")

@@ -7,16 +7,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.assemble import stack_fields
 from shelfrank.operators.components import component_roots
-from shelfrank.operators.partitioning import salted_join, spread, top_per_group
+from shelfrank.operators.fields import stack_fields
+from shelfrank.operators.partitioning import balanced_join, spread, top_per_group
 from shelfrank.operators.similarity_join import similar_pairs
 from shelfrank.sources.store import Scratch
 
 
 def with_corrections(judgements: DataFrame, fixes: DataFrame) -> DataFrame:
     """Add corrected_term: the dictionary's entry for the whole search, or else the search itself."""
-    joined = salted_join(judgements, fixes, ["search_term"], spread_by="id")
+    joined = balanced_join(judgements, fixes, ["search_term"], spread_by="id")
     return joined.withColumn("corrected_term", F.coalesce("corrected_term", "search_term"))
 
 
@@ -53,9 +53,10 @@ def brand_groups(brand_rows: DataFrame, scratch: Scratch, threshold: Fraction =
     links = similar_pairs(forms, forms, threshold).where(F.col("left") < F.col("right")).select("left", "right")
 
     group = F.when(F.col("node") == "", F.col("brand")).otherwise(F.coalesce("root", "node"))
-    grouped = spellings.join(component_roots(links, scratch), "node", "left").withColumn("group", group)
+    grouped = scratch.keep(spellings.join(component_roots(links, scratch), "node", "left").withColumn("group", group))
     summaries = grouped.groupBy("group").agg(
         F.min(F.struct(-F.col("row_count"), "brand"))["brand"].alias("canonical_brand"),
         F.count("*").alias("group_size"),
     )
-    return grouped.join(summaries, "group").select("brand", "row_count", "canonical_brand", "group_size")
+    summarised = balanced_join(grouped, summaries, ["group"], spread_by="brand")
+    return summarised.select("brand", "row_count", "canonical_brand", "group_size")

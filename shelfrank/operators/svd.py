@@ -84,8 +84,8 @@ def _shard(entries: DataFrame) -> tuple[Shards, bool]:
     transposed = rows < min(columns, largest // 4)
     local, key = (F.col("column"), F.col("row")) if transposed else (F.col("row"), F.col("column"))
     count = shard_count(entries.sparkSession, size, _SMALLEST_SHARD, largest)
-    shard = F.pmod(F.hash(local), count)
-    return Shards(entries.select(shard.alias("shard"), local.alias("local"), key.alias("key"), "value"), count), transposed
+    dealt = entries.select(F.pmod(F.hash(local), count), local, key, "value")
+    return Shards(dealt.toDF("shard", "local", "key", "value"), count), transposed
 
 
 class _Block:

@@ -10,22 +10,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.text import text_key
-from shelfrank.operators.assemble import ROW_KEY, description_and_brand, stack_fields
-from shelfrank.operators.partitioning import salted_join, with_ids
+from shelfrank.functions.binding import let
+from shelfrank.operators.assemble import ROW_KEY
+from shelfrank.operators.fields import join_by_text
+from shelfrank.operators.partitioning import with_ids
 from shelfrank.session import INLINE_WORDS
 from shelfrank.sources.reports import small_table
 
-_TOKEN = r"[\p{L}\p{N}]{2,}"
-
+FIELDS = ("title", "search_term", "description_brand")
 
-def fields() -> dict[str, Column]:
-    """The three texts of a processed row that get term weights."""
-    return {
-        "title": F.col("product_title"),
-        "search_term": F.col("search_term"),
-        "description_brand": description_and_brand(),
-    }
+_TOKEN = r"[\p{L}\p{N}]{2,}"
 
 
 def documents(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -34,14 +28,29 @@ def documents(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def with_terms(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Add the terms of each processed `text`, which field and text_key identify.
+    """Add the terms of each processed `text`, which field and text_key identify, as (term, term_count).
 
     Tokens are runs of two or more letters or digits that are no stop words. Terms are these tokens and
     every two neighbours among them.
     """
     following = F.slice("tokens", 2, F.size("tokens"))
     pairs = F.zip_with("tokens", following, lambda first, second: F.concat(first, F.lit(" "), second))
-    return _with_tokens(texts, stop_words).withColumn("terms", F.concat("tokens", F.array_compact(pairs))).drop("tokens")
+    terms = let(F.sort_array(F.concat("tokens", F.array_compact(pairs))), _counted)
+    return _with_tokens(texts, stop_words).withColumn("terms", terms).drop("tokens")
+
+
+def _counted(ordered: Column) -> Column:
+    """The runs of equal values in a sorted array, as (term, term_count)."""
+    marked_ends = F.transform(ordered, lambda term, at: F.when(~term.eqNullSafe(F.get(ordered, at + 1)), at))
+
+    def runs(ends: Column) -> Column:
+        def run(end: Column, index: Column) -> Column:
+            length = end - F.coalesce(F.get(ends, index - 1), F.lit(-1))
+            return F.struct(F.get(ordered, end).alias("term"), length.cast("long").alias("term_count"))
+
+        return F.transform(ends, run)
+
+    return let(F.array_compact(marked_ends), runs)
 
 
 def _with_tokens(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -62,67 +71,64 @@ def _with_tokens(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def vocabulary(docs: DataFrame) -> DataFrame:
     """field, term, term_id, document_count and the smoothed idf, ln((1 + n) / (1 + count)) + 1."""
-    sizes = docs.groupBy("field").agg(F.sum("copies").alias("documents"))
+    one_row_per_field = docs.groupBy("field").agg(F.sum("copies").alias("documents"))
     counts = (
-        docs.select("field", "copies", F.explode(F.array_distinct("terms")).alias("term"))
+        docs.select("field", "copies", F.inline("terms"))
         .groupBy("field", "term")
         .agg(F.sum("copies").alias("document_count"))
     )
     idf = F.log((1 + F.col("documents")) / (1 + F.col("document_count"))) + 1
-    terms = counts.join(F.broadcast(sizes), "field").select("field", "term", "document_count", idf.alias("idf"))
-    return with_ids(terms, "term_id", ["field", "term"])
+    terms = counts.join(F.broadcast(one_row_per_field), "field").withColumn("idf", idf).drop("documents")
+    return with_ids(terms, "term_id", ["term", "field"])
 
 
 def weights(docs: DataFrame, terms: DataFrame, keep: Sequence[str] = ("text_id", "text_key", "copies")) -> DataFrame:
     """One row per document and term that `terms` knows, with term_count and the unit-length weight.
 
-    The `keep` columns, which must identify a document within its field, are passed through.
+    The `keep` columns are passed through; the first must identify a document within its field.
     """
-    document = ["field", *keep]
     raw = F.col("term_count") * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*document)))
-    return (
-        docs.select(*document, F.explode("terms").alias("term"))
-        .join(terms, ["field", "term"])
-        .repartition(*document)
-        .groupBy(*document, "term_id", "term", "idf")
-        .agg(F.count("*").alias("term_count"))
-        .select(*document, "term_id", "term", "term_count", (raw / length).alias("weight"))
-    )
+    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(keep[0], "field")))
+    # A plain inline would make Spark compute the terms a second time, to filter out empty lists.
+    counts = docs.select("field", *keep, F.inline_outer("terms"))
+    weighted = counts.join(terms, ["term", "field"])
+    return weighted.select("field", *keep, "term_id", "term", "term_count", (raw / length).alias("weight"))
 
 
 def pair_cosines(
-    processed: DataFrame, docs: DataFrame, terms: DataFrame, text_weights: DataFrame, names: Mapping[str, str]
+    keyed: DataFrame, docs: DataFrame, terms: DataFrame, text_weights: DataFrame, names: Mapping[str, str]
 ) -> DataFrame:
-    """Per row, the cosine of the search with each field in `names`, both weighted by that field's idf."""
+    """For `keyed_rows`, the cosine of the search with each field in `names`, both in that field's idf."""
     searches = docs.where(F.col("field") == "search_term").withColumn("field", F.explode(F.lit(list(names))))
-    search_weights = weights(searches, terms).select(
-        "field", F.col("text_key").alias("search_key"), "term_id", F.col("weight").alias("search_weight")
-    )
-    keyed = processed.withColumn("search_key", text_key(F.col("search_term")))
-    keys = {field: text_key(fields()[field]) for field in names}
-    pairs = stack_fields(keyed, keys, [*ROW_KEY, "search_key"]).withColumnRenamed("text", "text_key")
-    product = F.col("search_weight") * F.col("weight")
-    return (
-        salted_join(pairs, search_weights, ["field", "search_key"], spread_by="id")
-        .join(text_weights, ["field", "text_key", "term_id"], "left")
-        .groupBy(*ROW_KEY)
-        .agg(*(F.sum(F.when(F.col("field") == field, product)).alias(name) for field, name in names.items()))
-        .fillna(0.0, list(names.values()))
-    )
+    per_field = (_weight_map(field).alias(f"search_in_{field}") for field in names)
+    rows = join_by_text(keyed, "search_term", weights(searches, terms).groupBy("text_key").agg(*per_field), keyed)
+
+    def add_product(total: Column, entry: Column) -> Column:
+        return total + entry["value"] * F.coalesce(F.try_element_at("text", entry["key"]), F.lit(0.0))
+
+    for field, name in names.items():
+        texts = text_weights.where(F.col("field") == field).groupBy("text_key").agg(_weight_map(field).alias("text"))
+        cosine = F.aggregate(F.map_entries(f"search_in_{field}"), F.lit(0.0), add_product)
+        rows = join_by_text(rows, field, texts, keyed).withColumn(name, F.coalesce(cosine, F.lit(0.0))).drop("text")
+    return rows.select(*ROW_KEY, *names.values())
+
+
+def _weight_map(field: str) -> Column:
+    """The aggregate of one text's weights in a field; its size is bounded by the text's length."""
+    return F.map_from_entries(F.collect_list(F.when(F.col("field") == field, F.struct("term_id", "weight"))))
 
 
 def vocabulary_sizes(docs: DataFrame, field_names: Iterable[str]) -> DataFrame:
     """Per field, for tokens and for pairs: exact occurrences, and distinct terms from a sketch."""
-    term_length = F.when(F.col("term").contains(" "), 2).otherwise(1)
-    occurrences = docs.select("field", "copies", F.explode("terms").alias("term")).withColumn("term_length", term_length)
-    groups = ((field, 0, None, length) for field in field_names for length in (1, 2))
-    every_group = small_table(docs.sparkSession, groups, "field string, copies long, term string, term_length int")
+    terms = docs.select("field", "copies", F.inline("terms"))
+    occurrences = terms.withColumn("term_length", F.when(F.col("term").contains(" "), 2).otherwise(1))
+    groups = ((field, length, 0, 0) for field in field_names for length in (1, 2))
+    every_group = small_table(docs.sparkSession, groups, "field string, term_length int, copies long, term_count long")
     return (
-        occurrences.unionByName(every_group)
+        occurrences.unionByName(every_group, allowMissingColumns=True)
         .groupBy("field", "term_length")
         .agg(
-            F.sum("copies").alias("occurrences"),
+            F.sum(F.col("copies") * F.col("term_count")).alias("occurrences"),
             F.hll_sketch_estimate(F.hll_sketch_agg("term", 16)).alias("distinct_terms"),
         )
     )

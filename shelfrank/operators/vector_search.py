@@ -69,9 +69,10 @@ def _cell_centres(items: DataFrame) -> np.ndarray:
     cells = min(math.isqrt(total), _MAX_CELLS)
     if cells < 2:
         return np.zeros((1, size or 0))
-    sample = items.sample(min(1.0, cells * _TRAINING_ITEMS_PER_CELL / total), seed=0)
+    points = items.select(array_to_vector("embedding").alias("features"))
+    sample = points.sample(min(1.0, cells * _TRAINING_ITEMS_PER_CELL / total), seed=0)
     kmeans = KMeans(k=cells, maxIter=6, initMode="random", distanceMeasure="cosine", seed=0)
-    return unit_rows(np.array(kmeans.fit(sample.select(array_to_vector("embedding").alias("features"))).clusterCenters()))
+    return unit_rows(np.array(kmeans.fit(sample).clusterCenters()))
 
 
 def _nearest_cells(
@@ -99,7 +100,9 @@ def _nearest_cells(
     return nearest_cells("embedding")
 
 
-def _search_cells(probes: DataFrame, items: DataFrame, count: int, decimals: int = 12, least_lanes: int = 1) -> DataFrame:
+def _search_cells(
+    probes: DataFrame, items: DataFrame, count: int, decimals: int = 12, least_lanes: int = 1
+) -> DataFrame:
     """The best items of each tile. A cell's items are cut into parts and its queries into lanes."""
     side = GROUP_ROWS.of(items.sparkSession)
     pieces = F.ceil(F.count("*") / side).cast("int")
@@ -120,7 +123,7 @@ def _search_cells(probes: DataFrame, items: DataFrame, count: int, decimals: int
     )
     right = items.join(shapes, "cell").select("cell", dealt("item", "parts"), copied("lanes"), "item", "embedding")
     right = right.toDF("item_cell", "item_part", "item_lane", "item", "item_embedding")
-    schema = StructType([probes.schema["query"], probes.schema["probe"], items.schema["item"]]).add("similarity", "double")
+    schema = StructType([left.schema["query"], left.schema["probe"], right.schema["item"]]).add("similarity", "double")
     tiles = left.groupBy(*left.columns[:3]).cogroup(right.groupBy(*right.columns[:3]))
     return tiles.applyInArrow(lambda some, many: _search_tile(some, many, count, decimals), schema.toNullable())
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators import assemble, profiling
+from shelfrank.operators import assemble, fields, profiling
 from shelfrank.plans.stages import rows
 from shelfrank.plans.workspace import Workspace
 
@@ -52,4 +52,4 @@ def processed_preview(spark: SparkSession, data_dir: str, count: int = 100) -> D
 
 def joined_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The composite texts of each processed judgement, such as description and brand in one."""
-    return assemble.composite_texts(rows.processed(Workspace.open(spark, data_dir)))
+    return fields.composite_texts(rows.processed(Workspace.open(spark, data_dir)))

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions import normalize
-from shelfrank.functions.stemming import porter_stem
-from shelfrank.functions.text import process_text, strip_accents, tokens, word_count
+from shelfrank.functions.text import process_text, stem, strip_accents, tokens, word_count
 from shelfrank.operators import assemble, spelling
 from shelfrank.operators.partitioning import spread
 from shelfrank.plans.workspace import Workspace
@@ -39,9 +38,9 @@ def clean_markup_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different tokens of all descriptions, with their Porter stems and occurrences."""
-    every_token = _read(spark, data_dir, DESCRIPTIONS).select(F.explode(tokens(F.col("product_description"))).alias("token"))
-    counts = every_token.groupBy("token").agg(F.count("*").alias("occurrences"))
-    return counts.select("token", porter_stem(F.col("token")).alias("stem"), "occurrences")
+    token = F.explode(tokens(F.col("product_description"))).alias("token")
+    counts = _read(spark, data_dir, DESCRIPTIONS).select(token).groupBy("token").agg(F.count("*").alias("occurrences"))
+    return counts.select("token", stem(F.col("token")).alias("stem"), "occurrences")
 
 
 def processed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,8 @@ def custom_text_function(
     columns: Sequence[str] = ("product_title", "search_term"),
 ) -> DataFrame:
     """Text columns of the judgements after a transformation of the caller's; by default, without accents."""
-    return assemble.transform_columns(_read(spark, data_dir, JUDGEMENTS), transformation, columns).select("id", *columns)
+    judgements = _read(spark, data_dir, JUDGEMENTS).select("id", *columns)
+    return assemble.transform_columns(judgements, transformation, columns)
 
 
 def correct_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:

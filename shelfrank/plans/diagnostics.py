@@ -71,5 +71,5 @@ def approx_frequent_searches(spark: SparkSession, data_dir: str, share: float =
     """The processed searches that each make up a noticeable share of live traffic."""
     results = Workspace.open(spark, data_dir).source(SEARCH_RESULTS)
     typed = results.where(F.col("search_term").isNotNull()).select("search_id", "search_term").distinct()
-    searches = transform_columns(typed, process_text, ["search_term"]).distinct()
+    searches = transform_columns(spread(typed), process_text, ["search_term"]).distinct()
     return profiling.frequent_values(searches, "search_term", share).withColumnRenamed("count", "search_count")

@@ -12,8 +12,9 @@ from shelfrank.functions.text import words
 from shelfrank.functions.vectors import or_zeros
 from shelfrank.kernels.negative_sampling import Training
 from shelfrank.operators import corpus, embedding, pooling
-from shelfrank.operators.assemble import ROW_KEY, stack_fields, text_keys
-from shelfrank.operators.partitioning import salted_join
+from shelfrank.operators.assemble import ROW_KEY
+from shelfrank.operators.fields import field_texts, stack_fields, stacked_keys
+from shelfrank.operators.partitioning import balanced_join
 from shelfrank.plans.stages import rows, vectors
 from shelfrank.plans.workspace import Workspace
 from shelfrank.session import concurrently
@@ -24,8 +25,8 @@ _TEXT = (*ROW_KEY, "field")
 
 
 def _per_corpus_text(workspace: Workspace, by_text_key: DataFrame, how: str) -> DataFrame:
-    texts = text_keys(rows.processed(workspace), corpus.fields())
-    return salted_join(texts, by_text_key, ["text_key"], spread_by="id", how=how)
+    texts = stacked_keys(rows.keyed(workspace), corpus.FIELDS)
+    return balanced_join(texts, by_text_key, ["text_key"], spread_by="id", how=how)
 
 
 def _paragraph_vectors(workspace: Workspace, training: Training) -> DataFrame:
@@ -42,7 +43,7 @@ def _feature_tables(workspace: Workspace, trainings: Sequence[Training]) -> Data
 
 def embedding_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four texts of every processed row as word lists, tagged with their row and field."""
-    texts = stack_fields(rows.processed(Workspace.open(spark, data_dir)), corpus.fields(), ROW_KEY)
+    texts = stack_fields(rows.processed(Workspace.open(spark, data_dir)), field_texts(corpus.FIELDS), ROW_KEY)
     return texts.select(*_TEXT, words(F.col("text")).alias("words"))
 
 
@@ -117,7 +118,7 @@ def ppmi_text_vectors(spark: SparkSession, data_dir: str, size: int = 100) -> Da
 def pooled_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's five texts as the mean of their words' unit vectors in the saved model."""
     workspace = Workspace.open(spark, data_dir)
-    texts = stack_fields(rows.processed(workspace), pooling.fields(), ROW_KEY)
+    texts = stack_fields(rows.processed(workspace), field_texts(pooling.FIELDS), ROW_KEY)
     return pooling.mean_vectors(texts, _TEXT, vectors.saved_vectors(workspace))
 
 
@@ -127,7 +128,7 @@ def weighted_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     weighted = pooling.smoothly_weighted(
         vectors.saved_vectors(workspace), vectors.corpus_texts(workspace), vectors.vocabulary(workspace, min_count=1)
     )
-    texts = stack_fields(rows.processed(workspace), corpus.fields(), ROW_KEY)
+    texts = stack_fields(rows.processed(workspace), field_texts(corpus.FIELDS), ROW_KEY)
     return pooling.mean_vectors(texts, _TEXT, weighted).drop("known_words")
 
 

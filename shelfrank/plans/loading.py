@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import assemble
-from shelfrank.operators.partitioning import salted_join, spread
+from shelfrank.operators.partitioning import balanced_join, spread
 from shelfrank.plans.workspace import Workspace
 from shelfrank.session import concurrently
 from shelfrank.sources import deliveries
@@ -51,7 +51,7 @@ def merged_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
             spark, lambda table: load_table(workspace, table).drop("file_id"), (JUDGEMENTS, DESCRIPTIONS, ATTRIBUTES)
         )
         described = assemble.with_descriptions(judgements, descriptions)
-        branded = salted_join(described, assemble.brands(attributes), ["product_uid"], spread_by="id")
+        branded = balanced_join(described, assemble.brands(attributes), ["product_uid"], spread_by="id")
         return branded.select(*judgements.columns, "product_description", "brand")
 
     return workspace.stage("delivered_merged", [DELIVERIES], build)

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from shelfrank.models.examples import LABEL
 from shelfrank.operators import assemble, changes, lexical
 from shelfrank.operators.assemble import ROW_KEY
+from shelfrank.operators.partitioning import balanced_join
 from shelfrank.plans.stages import rows
 from shelfrank.plans.workspace import Workspace
 from shelfrank.sources.incremental import IncrementalTable
 from shelfrank.sources.schemas import ATTRIBUTES, DESCRIPTIONS, JUDGEMENTS, UPDATES
+from shelfrank.sources.store import Scratch
 
 
 def upsert_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,17 +35,19 @@ def refresh_lexical_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def recomputed() -> DataFrame:
         updates = workspace.source(UPDATES)
+        updated = updates.select("product_uid").distinct()
         judgements, attributes = (
-            workspace.source(table).join(updates.select("product_uid").distinct(), "product_uid", "left_semi")
-            for table in (JUDGEMENTS, ATTRIBUTES)
+            balanced_join(workspace.source(table), updated, ["product_uid"], spread_by, "left_semi")
+            for table, spread_by in ((JUDGEMENTS, "id"), (ATTRIBUTES, "value"))
         )
         descriptions = changes.live_rows(changes.deciding_updates(updates)).select("product_uid", "product_description")
-        products = assemble.process_products(assemble.products(descriptions, attributes))
-        features = lexical.with_features(assemble.merge_processed(judgements, products))
+        products = scratch.keep(assemble.process_products(assemble.products(descriptions, attributes)))
+        features = lexical.with_features(assemble.merge_processed(scratch.keep(judgements), products))
         return features.select(*columns, F.lit(True).alias("refreshed"))
 
     folder = workspace.store.folder("current_lexical", workspace.key([*rows.JUDGED, UPDATES]))
     table = IncrementalTable(spark, folder, ROW_KEY, partial(changes.latest, keys=ROW_KEY, order=["refreshed"]))
     table.create(lambda: rows.lexical_table(workspace).select(*columns, F.lit(False).alias("refreshed")))
-    table.merge(0, recomputed)
+    with Scratch(spark) as scratch:
+        table.merge(0, recomputed)
     return table.read()

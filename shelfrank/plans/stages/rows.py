@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.text import or_missing, process_text
 from shelfrank.models.examples import LABEL, Examples
-from shelfrank.operators import assemble, fuzzy, lexical
+from shelfrank.operators import assemble, fields, fuzzy, lexical
 from shelfrank.operators.assemble import ROW_KEY
 from shelfrank.operators.partitioning import spread
 from shelfrank.plans.workspace import Workspace
@@ -22,7 +24,7 @@ def with_typed_copies(workspace: Workspace) -> Workspace:
     """A workspace that reads the three main sources from stored Parquet copies, so CSV is parsed once."""
     dataset = workspace.dataset
     for table in JUDGED:
-        copy = workspace.stage(f"typed_{table}", [table], lambda: workspace.source(table))
+        copy = workspace.stage(f"typed_{table}", [table], partial(workspace.source, table))
         dataset = dataset.replacing(table, Source(copy, dataset.signature(table)))
     return Workspace(dataset, workspace.store)
 
@@ -50,6 +52,15 @@ def processed(workspace: Workspace) -> DataFrame:
     )
 
 
+def keyed(workspace: Workspace) -> DataFrame:
+    """Each row's label and the keys of its texts, to which whatever is known per text is joined."""
+
+    def build() -> DataFrame:
+        return fields.keyed_rows(processed(workspace), fields.field_texts(fields.FIELDS), [*ROW_KEY, LABEL])
+
+    return workspace.stage("text_keys", JUDGED, build)
+
+
 def lexical_table(workspace: Workspace) -> DataFrame:
     """Each row's label and lexical features, with the product, search and brand to group errors by."""
     columns = [*ROW_KEY, LABEL, *lexical.FEATURES, "product_uid", "search_term", "brand"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.kernels.negative_sampling import WORD_OBJECTIVES, Training
 from shelfrank.operators import corpus, embedding, pooling
-from shelfrank.operators.assemble import combined_text, distinct_texts, stack_fields
+from shelfrank.operators.fields import distinct_texts, field_texts
 from shelfrank.operators.partitioning import spread
 from shelfrank.plans.stages import rows
 from shelfrank.plans.stages.rows import JUDGED
@@ -22,7 +22,7 @@ PARAGRAPH_MODELS = (Training("dbow", 300), Training("dm", 300))
 def corpus_texts(workspace: Workspace) -> DataFrame:
     """The different texts of each corpus field, with their copies."""
     return workspace.stage(
-        "corpus", JUDGED, lambda: spread(distinct_texts(stack_fields(rows.processed(workspace), corpus.fields())))
+        "corpus", JUDGED, lambda: spread(distinct_texts(rows.processed(workspace), field_texts(corpus.FIELDS)))
     )
 
 
@@ -46,7 +46,10 @@ def word_ppmi(workspace: Workspace) -> DataFrame:
     pairs = workspace.stage(
         "cooccurrences", JUDGED, lambda: corpus.cooccurrences(encoded_corpus(workspace)), corpus.WINDOW
     )
-    return corpus.pair_ppmi(pairs, vocabulary(workspace))
+    totals = workspace.stage(
+        "cooccurrence_totals", JUDGED, lambda: corpus.pair_totals(pairs, vocabulary(workspace)), corpus.WINDOW
+    )
+    return corpus.pair_ppmi(pairs, totals)
 
 
 def model(workspace: Workspace, training: Training) -> DataFrame:
@@ -80,11 +83,11 @@ def word_model_table(workspace: Workspace, training: Training, keep_vectors: boo
 
 def _paragraph_model_table(workspace: Workspace, training: Training) -> DataFrame:
     def build() -> DataFrame:
-        processed, saved = rows.processed(workspace), model(workspace, training)
-        trained = embedding.text_vectors(saved)
-        combined = distinct_texts(stack_fields(processed, {"combined": combined_text()}))
-        inferred = scratch.keep(embedding.infer(combined.join(trained, "text_key", "left_anti"), saved, training))
-        return embedding.cosine_features(processed, trained.unionByName(inferred), training.size)
+        saved = model(workspace, training)
+        trained = corpus_texts(workspace).select("field", "text_key").join(embedding.text_vectors(saved), "text_key")
+        combined = distinct_texts(rows.processed(workspace), field_texts(["combined"]))
+        by_text = scratch.keep(trained.unionByName(embedding.infer(combined, saved, training)))
+        return embedding.cosine_features(rows.keyed(workspace), by_text, training.size)
 
     with Scratch(workspace.spark) as scratch:
         return workspace.stage(f"{training.name}_features", JUDGED, build, training)

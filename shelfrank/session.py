@@ -28,7 +28,7 @@ _SESSION_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Limit:
-    """A size at which an operator changes its plan. It never changes what the operator returns."""
+    """A size at which an operator changes its plan. No row is ever dropped because of one."""
 
     key: str
     default: int
@@ -40,7 +40,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.shelfrank.broadcast.maxBytes", 128 << 20)
 INLINE_WORDS = Limit("spark.shelfrank.inline.maxWords", 2_000)
 GROUP_ROWS = Limit("spark.shelfrank.group.maxRows", 10_000)
-SHARD_ENTRIES = Limit("spark.shelfrank.shard.maxEntries", 1_000_000)
+SHARD_ENTRIES = Limit("spark.shelfrank.shard.maxEntries", 500_000)
+CONCURRENT_CHAINS = Limit("spark.shelfrank.concurrent.maxChains", 8)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -55,18 +56,21 @@ def split_skewed_joins(spark: SparkSession) -> None:
         spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without naming one."""
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Make sure that checkpoints have a folder. Only a local session may do without naming one."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
-        return context.getCheckpointDir()
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if context.getCheckpointDir() is not None:
+        return
+    folder = spark.conf.get(CHECKPOINT_DIR, None)
+    if not folder and context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfrank-"))
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach."""
+    enable_checkpoints(spark)
+    return spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -76,7 +80,6 @@ def parallelism(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent chains of Spark jobs side by side, so that one fills the gaps of another."""
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(CONCURRENT_CHAINS.of(spark)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -65,7 +65,7 @@ class ResultScoring(StreamJob):
         self.products = processed_products
         self.model = model
         self.scores = IncrementalTable(spark, f"{folder}/scores", ["result_id"], fold=lambda unique: unique)
-        self.scores.create_empty("result_id bigint, search_id bigint, shown_at timestamp, product_uid bigint, score double")
+        self.scores.create_empty("result_id long, search_id long, shown_at timestamp, product_uid long, score double")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["result_id"])
@@ -166,7 +166,8 @@ class ProcessedDescriptions(StreamJob):
         self.table.create(lambda: self.prepare(changes.as_unchanged(spread(descriptions))))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("processed_text", process_text(F.col("product_description"))).drop("product_description")
+        processed = assemble.transform_columns(stream, process_text, ["product_description"])
+        return processed.withColumnRenamed("product_description", "processed_text")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         self.table.merge(batch_no, lambda: batch)

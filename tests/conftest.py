@@ -56,11 +56,6 @@ def odd(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.ODD_SHOP)
 
 
-@pytest.fixture(scope="session")
-def empty(tmp_path_factory) -> str:
-    return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
 @pytest.fixture(scope="session", params=["odd", "small"])
 def shop(request) -> str:
     return request.getfixturevalue(request.param)

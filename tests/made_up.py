@@ -48,14 +48,15 @@ def at(minutes: float) -> datetime:
 BRAND = "MFG Brand Name"
 HUGE = 2**63 - 1
 
+_HEADER = "id,product_uid,product_title,search_term,relevance"
 _TITLES = {
     1: "Steel Hinges, 3 inches-wide (2-Pack)",
-    2: "Crème 10 sq ft Café Tile 防水 😀",
+    2: "Crème 10 sq ft Café Tile\u00a0防水 😀",
     3: None,
     4: "",
     5: "aaaa inside racks 5 volts",
     6: "Batteries &amp; trays " * 8,
-    -7: "İstanbul Kettle 2 . 5 gallons",
+    -7: "İstanbul \u212aettle 2 . 5 gallons",
     HUGE: "steel rack",
 }
 _SEARCHES = (
@@ -120,9 +121,9 @@ ODD_SHOP = {
     schemas.JUDGEMENTS: _judgements(),
     schemas.DESCRIPTIONS: [
         (1, "Steel hinge<br/>for racks &amp;nbsp; trays. STEEL HINGE, size 12.5 [note] it's 10'' 3 hrs\r left"),
-        (2, "A <b>café</b> tile of 200 square feet.\x1cSteel+rack 90°; size 10x 6&#39; 's\\b [']+ Bob's's"),
+        (2, "A <b>café</b> tile\u2028of 200 square feet.\x1cSteel+rack 90°; size 10x 6&#39; 's\\b [']+ Bob's's"),
         (3, None),
-        (4, "  \n"),
+        (4, " \u00a0\n"),
         (5, "The rack of the trays holds batteries. " * 900 + "Last words: steel hinge"),
         (6, ""),
         (-7, "yyy sayyed controlling generalizations ay ays"),
@@ -159,10 +160,20 @@ ODD_SHOP = {
             b'9223372036854775808,7,a,b,1\n5, 7,a,b,1\n6,7,a,b,NaN\n7,7.0,a,b,1\n8,7,a,b,"2,5"\n""\n \n'
             b'"9\n",7,a,b,1\n-9223372036854775808,8,"""", x ,1',
         ),
-        (2, "train", "UTF-8", '\nid,product_uid,product_title,search_term,relevance\n1,7,"Café, 3"" wide",tile\\,2.67\n'.encode()),
-        (3, "train", "UTF-8", b"id,product_uid,product_title,search_term,relevance"),
-        (4, "product_descriptions", "ISO-8859-1", b'product_uid,product_description\n7,next\x85line\n7,"' + b'x"",\n' * 20_000 + b'"\n,lost\n'),
-        (5, "attributes", "UTF-8", f"product_uid,name,value\n7,{BRAND},n/a\n7,{BRAND},\n,,\n,{BRAND},防水\n#REF,a,b\n".encode()),
+        (2, "train", "UTF-8", f'\n{_HEADER}\n1,7,"Café, 3"" wide",tile\\,2.67\n'.encode()),
+        (3, "train", "UTF-8", _HEADER.encode()),
+        (
+            4,
+            "product_descriptions",
+            "ISO-8859-1",
+            b'product_uid,product_description\n7,next\x85line\n7,"' + b'x"",\n' * 20_000 + b'"\n,lost\n',
+        ),
+        (
+            5,
+            "attributes",
+            "UTF-8",
+            f"product_uid,name,value\n7,{BRAND},n/a\n7,{BRAND},\n,,\n,{BRAND},防水\n#REF,a,b\n".encode(),
+        ),
         (6, "Train", None, b"id\n1\n"),
     ],
     schemas.SEARCH_RESULTS: _RESULTS + _RESULTS[:5],

@@ -125,7 +125,7 @@ def _typed(record: list[str], kinds: str) -> tuple | str:
 def ridge(features: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> tuple[np.ndarray, float]:
     """Coefficients and intercept, by least squares on rows extended with the penalty."""
     width = features.shape[1]
-    design = np.block([[features, np.ones((len(features), 1))], [np.sqrt(penalty) * np.eye(width), np.zeros((width, 1))]])
+    design = np.vstack([np.column_stack([features, np.ones(len(features))]), penalty**0.5 * np.eye(width, width + 1)])
     solution = np.linalg.lstsq(design, np.append(labels, np.zeros(width)))[0]
     return solution[:-1], solution[-1]
 
@@ -146,7 +146,8 @@ def boosted_stumps(features: np.ndarray, labels: np.ndarray, is_train: np.ndarra
         residuals = (labels - steps[-1])[is_train]
         gains = sum((side @ residuals) ** 2 / side.sum(axis=1) for side in (below, 1 - below))
         best = sides[gains.argmax()]
-        steps.append(steps[-1] + 0.1 * np.where(best, residuals[best[is_train]].mean(), residuals[~best[is_train]].mean()))
+        means = (residuals[side[is_train]].mean() for side in (best, ~best))
+        steps.append(steps[-1] + 0.1 * np.where(best, *means))
     return steps
 
 

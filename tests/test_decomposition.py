@@ -9,7 +9,7 @@ from shelfrank.kernels.arrays import to_matrix
 from shelfrank.operators.svd import truncated_svd
 from shelfrank.plans import embeddings, term_weights
 from shelfrank.plans.stages.terms import LSA_COLUMNS
-from shelfrank.session import SHARD_ENTRIES
+from shelfrank.session import GROUP_ROWS, SHARD_ENTRIES
 from shelfrank.sources.reports import small_table
 from shelfrank.sources.store import Scratch
 from tests.compare import defined, run_sql
@@ -31,18 +31,21 @@ def field_matrices(data_dir):
     keys = sorted((row["id"], row["brand_no"]) for row in defined(data_dir, "merged_judgements").to_pylist())
     weights = defined(data_dir, "tfidf_weights").to_pylist()
     for field in LSA_COLUMNS:
-        entries = [((row["id"], row["brand_no"]), row["term"], row["weight"]) for row in weights if row["field"] == field]
+        own = (row for row in weights if row["field"] == field)
+        entries = [((row["id"], row["brand_no"]), row["term"], row["weight"]) for row in own]
         yield field, dense(entries, keys), sorted({entry[1] for entry in entries})
 
 
 @pytest.mark.parametrize("shape", [(200, 60), (60, 200)])
 def test_factors_of_a_sharded_matrix_with_very_unequal_strengths(spark, configure, shape):
     configure(SHARD_ENTRIES.key, 2_500)
+    configure(GROUP_ROWS.key, 3)
     chance = np.random.default_rng(0)
     left, right = (np.linalg.qr(chance.normal(size=(side, 8)))[0] for side in shape)
     strengths = np.logspace(2, -2, 8)
     matrix = left * strengths @ right.T
-    entries = small_table(spark, ((*at, value) for at, value in np.ndenumerate(matrix)), "row long, column long, value double")
+    cells = ((*at, value) for at, value in np.ndenumerate(matrix))
+    entries = small_table(spark, cells, "row long, column long, value double")
     with Scratch(spark) as scratch:
         found = truncated_svd(scratch.keep(entries), 10, seed=1, scratch=scratch)
         projections, directions = (
@@ -54,7 +57,7 @@ def test_factors_of_a_sharded_matrix_with_very_unequal_strengths(spark, configur
 
 
 def test_latent_vectors(spark, shop):
-    features = term_weights.lsa_features(spark, shop).toArrow().sort_by([("id", "ascending"), ("brand_no", "ascending")])
+    features = term_weights.lsa_features(spark, shop).orderBy("id", "brand_no").toArrow()
     for field, matrix, _ in field_matrices(shop):
         assert_leading_projections(to_matrix(features[LSA_COLUMNS[field]]), matrix)
 
@@ -99,6 +102,7 @@ def test_vocabulary_estimates(spark, shop):
         f"""SELECT field, len(string_split(term, ' ')) AS words, sum(term_count) AS total, count(DISTINCT term) AS terms
             FROM ({definition("tfidf_weights")}) GROUP BY ALL ORDER BY ALL""",
     )
-    for found, row in zip(sorted(term_weights.approx_vocabulary_size(spark, shop).collect()), exact.to_pylist(), strict=True):
+    estimates = sorted(term_weights.approx_vocabulary_size(spark, shop).collect())
+    for found, row in zip(estimates, exact.to_pylist(), strict=True):
         assert found[:3] == (row["field"], row["words"], row["total"])
         assert found.distinct_terms == pytest.approx(row["terms"], rel=0.02)

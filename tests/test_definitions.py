@@ -18,5 +18,6 @@ def test_plans_for_large_data_give_the_same_results(spark, odd, configure, tmp_p
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     for limit, value in ((BROADCAST_BYTES, 0), (INLINE_WORDS, 1), (GROUP_ROWS, 2), (SHARD_ENTRIES, 30_000)):
         configure(limit.key, value)
-    for name in ("judgements_with_attributes", "idf_vocabulary", "pooled_text_vectors", "nearest_title_words"):
+    names = "judgements_with_attributes idf_vocabulary tfidf_pair_cosine pooled_text_vectors nearest_title_words"
+    for name in names.split():
         assert_same_rows(JOBS[name](spark, odd).toArrow(), defined(odd, name))

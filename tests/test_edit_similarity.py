@@ -68,7 +68,8 @@ def test_all_six_features_are_exact(spark, shop):
 
 
 def test_best_passages_come_from_anywhere_in_the_description(spark, shop):
-    descriptions, fold = dict(read_rows(shop, DESCRIPTIONS)), str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+    descriptions = dict(read_rows(shop, DESCRIPTIONS))
+    fold = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
     expected = []
     for key, product, _, search, _ in read_rows(shop, JUDGEMENTS):
         text = descriptions.get(product) or ""
@@ -99,7 +100,8 @@ def test_the_similarity_join_misses_no_pair(spark, threshold):
     left, right = misspelt_words(1), misspelt_words(2)
     every_pair = ((a, b, naive.word_similarity(a, b)) for a in left for b in right)
     frames = (small_table(spark, ((word,) for word in words), "word string") for words in (left, right))
-    assert_rows(similar_pairs(*frames, threshold).toArrow(), [pair for pair in every_pair if pair[2] >= float(threshold)])
+    expected = [pair for pair in every_pair if pair[2] >= float(threshold)]
+    assert_rows(similar_pairs(*frames, threshold).toArrow(), expected)
 
 
 def test_components_follow_long_chains_and_hubs(spark):

@@ -32,7 +32,8 @@ def fit(rows, features=FEATURES, penalty=0.1):
 def labelled(data_dir) -> pd.DataFrame:
     """Each row's texts, lexical features, side and ridge prediction."""
     rows = defined(data_dir, "lexical_features").to_pandas()
-    rows = rows.merge(defined(data_dir, "processed_judgements").to_pandas()).merge(defined(data_dir, "holdout_split").to_pandas())
+    for name in ("processed_judgements", "holdout_split"):
+        rows = rows.merge(defined(data_dir, name).to_pandas())
     return rows.assign(prediction=fit(rows[rows.side == "train"])(rows))
 
 
@@ -82,7 +83,8 @@ def test_feature_families(spark, shop):
 
 def test_errors_by_segment(spark, shop):
     _, test = sides(shop)
-    segments = {"brand": test.brand, "term_words": test.word_len_of_search_term, "grade": (test.relevance + 0.5).astype(int)}
+    grade = (test.relevance + 0.5).astype(int)
+    segments = {"brand": test.brand, "term_words": test.word_len_of_search_term, "grade": grade}
     expected = [
         (dimension, str(segment), len(errors), errors.mean(), naive.rmse(errors, 0))
         for dimension, column in segments.items()
@@ -95,7 +97,8 @@ def test_ranking_quality(spark, shop):
     def gain(marks):
         return sum((mark - 1) / np.log2(place + 1) for place, mark in enumerate(list(marks)[:10], 1))
 
-    products = sides(shop)[1].groupby(["search_term", "product_uid"], as_index=False)[["relevance", "prediction"]].mean()
+    _, test = sides(shop)
+    products = test.groupby(["search_term", "product_uid"], as_index=False)[["relevance", "prediction"]].mean()
     expected = []
     for search, group in products.round({"prediction": 6}).groupby("search_term"):
         found = gain(group.sort_values(["prediction", "product_uid"], ascending=[False, True]).relevance)
@@ -153,7 +156,11 @@ def test_stumps_without_any_possible_split_predict_the_mean(spark):
 
 @pytest.mark.parametrize(
     ("job", "allowance"),
-    [(modelling.forest_predictions, 1.0), (modelling.boosted_stump_predictions, 1.05), (modelling.deep_boosting_predictions, 1.05)],
+    [
+        (modelling.forest_predictions, 1.0),
+        (modelling.boosted_stump_predictions, 1.05),
+        (modelling.deep_boosting_predictions, 1.05),
+    ],
 )
 def test_tree_models_keep_up_with_ridge_on_held_out_rows(spark, medium, job, allowance):
     _, test = sides(medium)
@@ -164,7 +171,8 @@ def test_tree_models_keep_up_with_ridge_on_held_out_rows(spark, medium, job, all
 
 def test_a_forest_ignores_test_labels_and_row_order(spark, odd):
     examples = stages.lexical_examples(Workspace.open(spark, odd))
-    scrambled = examples.test.withColumn("relevance", -examples.test.relevance).unionByName(examples.train).repartition(3)
+    relabelled = examples.test.withColumn("relevance", -examples.test.relevance)
+    scrambled = relabelled.unionByName(examples.train).repartition(3)
     first, second = (
         sorted(trees.fit_forest(given, trees=5).predict(examples.test).select("id", "brand_no", "prediction").collect())
         for given in (examples, Examples(scrambled, examples.names))
@@ -181,7 +189,8 @@ def test_the_forest_relies_most_on_overlap(spark, medium):
 
 
 def test_results_are_scored_like_judgements_and_reranked(spark, shop, tmp_path):
-    results = pd.DataFrame(set(read_rows(shop, SEARCH_RESULTS)), dtype=object, columns=["id", "search", "at", "term", "product", "title"])
+    columns = ["id", "search", "at", "term", "product", "title"]
+    results = pd.DataFrame(set(read_rows(shop, SEARCH_RESULTS)), dtype=object, columns=columns)
     tables = {table: read_rows(shop, table) for table in SCHEMAS}
     tables[JUDGEMENTS] = tuples(results[["id", "product", "title", "term"]].assign(relevance=1.0))
     features = defined(write_tables(tmp_path, tables), "lexical_features").to_pandas()

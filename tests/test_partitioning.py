@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.partitioning import number_within, salted_join, top_per_group
+from shelfrank.operators.partitioning import balanced_join, number_within, top_per_group
 from shelfrank.operators.reduction import sum_batches
 from shelfrank.session import GROUP_ROWS
 from tests.compare import assert_same_rows
@@ -26,7 +26,7 @@ def facts(spark):
 def test_a_key_with_most_facts_is_spread(spark, facts, configure, how):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     lookup = spark.range(600).select((F.col("id") % 400).alias("key"), F.col("id").alias("value"))
-    joined = salted_join(facts, lookup, ["key"], spread_by="id", how=how)
+    joined = balanced_join(facts, lookup, ["key"], spread_by="id", how=how)
     assert_same_rows(joined.toArrow(), facts.join(lookup, "key", how).toArrow())
     assert largest_task_share(joined) < 0.4
 
@@ -36,7 +36,7 @@ def test_a_key_with_most_lookup_rows_is_spread(spark, facts, configure):
     configure(GROUP_ROWS.key, 100)
     lookup = number_within(facts.dropna().toDF("value", "key"), "key", ["value"], "number")
     few = spark.range(20).withColumn("key", F.col("id"))
-    joined = salted_join(few, lookup, ["key"], spread_by="id", numbered_by="number")
+    joined = balanced_join(few, lookup, ["key"], spread_by="id", numbered_by="number")
     assert_same_rows(joined.toArrow(), few.join(lookup, "key", "left").toArrow())
     assert largest_task_share(joined) < 0.4
 

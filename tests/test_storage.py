@@ -96,7 +96,7 @@ def test_applying_the_updates_again_changes_nothing(spark, odd):
 
 
 def test_refreshed_features_equal_a_fresh_build(spark, shop, tmp_path):
-    current = [(row["product_uid"], row["product_description"]) for row in defined(shop, "upsert_descriptions").to_pylist()]
+    current = [tuple(row.values())[:2] for row in defined(shop, "upsert_descriptions").to_pylist()]
     tables = {table: read_rows(shop, table) for table in SCHEMAS}
     expected = defined(write_tables(tmp_path, {**tables, DESCRIPTIONS: current}), "lexical_features")
     updated = {update[1] for update in tables[UPDATES]}

@@ -73,7 +73,8 @@ def test_ingest_counts_no_file_twice(spark, odd, interrupted):
 
 
 def test_each_result_is_scored_once(spark, odd, workspace, interrupted):
-    job = interrupted(jobs.ResultScoring, SEARCH_RESULTS, rows.products(workspace), serving.saved_ridge_model(workspace))
+    model = serving.saved_ridge_model(workspace)
+    job = interrupted(jobs.ResultScoring, SEARCH_RESULTS, rows.products(workspace), model)
     assert_scored(spark, odd, job.result())
 
 

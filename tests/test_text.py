@@ -1,15 +1,16 @@
 """Unit rules, markup rules, stemming and overlap counts on hand-written and random text."""
 
 import random
+import re
 import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.functions import stemming
-from shelfrank.functions.normalize import clean_markup, normalize_units
+from shelfrank.functions.normalize import UNIT_SPELLINGS, clean_markup, normalize_units
 from shelfrank.functions.overlap import phrase_count, words_found
-from shelfrank.functions.text import field_at, pack_fields, process_text, tokens
+from shelfrank.functions.text import field_at, pack_fields, process_text, stem, tokens
 from shelfrank.plans.cleaning import custom_text_function
 from shelfrank.sources.reports import small_table
 from shelfrank.sources.schemas import JUDGEMENTS
@@ -57,6 +58,19 @@ def test_units_get_one_spelling(check):
     )
 
 
+def test_one_scan_for_units_equals_one_pass_per_rule(check):
+    def rule_by_rule(text):
+        text = re.sub(r"([0-9]) *\. *([0-9])", r"\1.\2", text)
+        for spellings, unit in UNIT_SPELLINGS:
+            text = re.sub(rf"([0-9]) *({spellings})\.?", rf"\g<1>{unit}", text)
+        return text
+
+    parts = "inches in ' foot ft lbs pound sq square cu gal gallons oz cm mm ° degree v watt amp qquart hrs hour s"
+    parts, chance = [*parts.split(), *"1234567890      ...\n"], random.Random(2)
+    texts = ("".join(chance.choices(parts, k=chance.randint(0, 30))) for _ in range(10_000))
+    check(normalize_units, {text: rule_by_rule(text) for text in texts})
+
+
 def test_markup_rules_are_literal_and_ordered(check):
     check(
         clean_markup,
@@ -91,8 +105,8 @@ def test_tokens_split_at_unicode_white_space_only(check):
         tokens,
         {
             "a,b bars,": ["a b", "bars "],
-            "A B\u0085C\x1fD　E​F": ["a", "b", "c", "d", "e f"],
-            "😀 İK": [" ", "i k"],
+            "A\u00a0B\u0085C\x1fD\u3000E\u200bF": ["a", "b", "c", "d", "e f"],
+            "😀 İ\u212a": [" ", "i k"],
             " \n": [],
         },
     )
@@ -122,7 +136,7 @@ def test_stems_of_well_known_words(check):
         "probate:probat rate:rate cease:ceas controll:control roll:roll generalizations:gener oscillators:oscil "
         "is:is ay:ay ays:ai"
     )
-    check(stemming.porter_stem, dict(pair.split(":") for pair in pairs.split()))
+    check(stem, dict(pair.split(":") for pair in pairs.split()))
 
 
 def test_stems_of_random_tokens_match_the_step_by_step_algorithm(check):
@@ -131,11 +145,11 @@ def test_stems_of_random_tokens_match_the_step_by_step_algorithm(check):
     suffixes += ["ed", "ing", "eed", "y", "e", "ll", "at", "bl", "iz", "t", ""] * 4
 
     def token():
-        stem = chance.choices("aeiouyyyblstwx1 ./-", k=chance.randint(1, 6))
-        return "".join(stem + chance.choices(suffixes, k=chance.randint(0, 3)))
+        start = chance.choices("aeiouyyyblstwx1_./-", k=chance.randint(1, 6))
+        return "".join(start + chance.choices(suffixes, k=chance.randint(0, 3)))
 
     texts = [[token() for _ in range(50)] for _ in range(1_000)]
-    check(stemming.porter_stem, {"\t".join(text): "\t".join(map(naive.porter_stem, text)) for text in texts})
+    check(stemming.stem_tokens, {" ".join(text): " ".join(map(naive.porter_stem, text)) for text in texts})
 
 
 def test_a_huge_token_is_processed_whole(check):
