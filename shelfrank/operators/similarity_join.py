@@ -1,9 +1,12 @@
-"""An exact join of words by edit similarity that never compares all pairs.
+"""Finding similar words exactly, without comparing all pairs or listing all similar ones.
 
 Two words' similarity is twice the length of their longest common subsequence over the sum of their
-lengths. Words of ordinary length meet on that subsequence itself: each lists the few that it could share
-with a similar word. For longer words that list would explode, so they meet on short segments, one of
-which any similar word must contain unchanged, and those candidates are then scored.
+lengths. Words of ordinary length meet on that subsequence itself: each lists those that it could share
+with a similar word. Of all candidates with a given subsequence, the shortest is the most similar, so
+only that one is kept, however many words share the subsequence.
+
+For longer words the list would explode. They meet on short segments, one of which any similar word must
+contain unchanged, and those candidates are then scored.
 """
 
 from __future__ import annotations
@@ -18,31 +21,42 @@ from pyspark.sql import functions as F
 from shelfrank.functions.similarity import alignment
 from shelfrank.functions.text import text_key
 from shelfrank.operators.partitioning import spread
+from shelfrank.sources.store import Scratch
+
+_MAX_SUBSEQUENCES = 10_000
 
-_MAX_SUBSEQUENCES = 2_000
 
+def close_partners(words: DataFrame, candidates: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """word, partner, its weight and their similarity, for enough of the pairs that reach the threshold.
 
-def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """left, right and similarity for all pairs at or above the threshold.
+    Enough means two things. Each word's best partner is there with its exact similarity, ties going to
+    the heavier and then the earlier one; that of other pairs may be too low. And if words and candidates
+    are the same, the pairs connect them into the same groups as all similar pairs would.
 
-    Both inputs have one column of different, non-empty words, and are read more than once.
+    `words` has different, non-empty values of `word`, and `candidates` such values of `partner` with a
+    `weight`. Both are read several times.
     """
     if not Fraction(1, 2) < threshold < 1:
         raise ValueError("the threshold must lie above 1/2 and below 1")
-    rule = _Rule(threshold)
-    left, right = left.toDF("left"), right.toDF("right")
+    rule, words, partners = _Rule(threshold), words.select("word"), candidates.select("partner")
+    lengths = F.length("word"), F.length("partner")
+
+    first_choice = F.struct(F.length("partner"), -F.col("weight"), "partner")
+    champions = _subsequences(candidates, "partner", rule).groupBy("subsequence")
+    champions = champions.agg(F.min_by(F.struct("partner", "weight"), first_choice).alias("champion"))
     ordinary = (
-        _subsequences(left, rule)
-        .join(_subsequences(right, rule), "subsequence")
-        .where(rule.holds(F.length("subsequence"), F.length("left"), F.length("right")))
-        .groupBy("left", "right")
-        .agg(F.max(F.length("subsequence")).alias("common"))
+        _subsequences(words, "word", rule)
+        # Spark's size estimate ignores how many rows a word becomes, and would lead it to broadcast them.
+        .join(scratch.keep(champions).hint("merge"), "subsequence")
+        .select("word", "champion.*", F.length("subsequence").alias("common"))
     )
-    candidates = _sharing_a_segment(left, right, rule).unionByName(_sharing_a_segment(right, left, rule)).distinct()
-    scored = ordinary.unionByName(candidates.withColumn("common", alignment("left", "right")["common"]))
-    similarity = 2 * F.col("common") / (F.length("left") + F.length("right"))
-    return scored.where(rule.holds(F.col("common"), F.length("left"), F.length("right"))).select(
-        "left", "right", similarity.alias("similarity")
+    long_pairs = _sharing_segments(words, partners, rule).unionByName(_sharing_segments(partners, words, rule))
+    long = long_pairs.join(candidates, "partner").withColumn("common", alignment("word", "partner")["common"])
+    return (
+        ordinary.unionByName(long)
+        .where(rule.holds(F.col("common"), *lengths))
+        .groupBy("word", "partner", "weight")
+        .agg((2 * F.max("common") / (lengths[0] + lengths[1])).alias("similarity"))
     )
 
 
@@ -52,18 +66,11 @@ class _Rule:
     def __init__(self, threshold: Fraction):
         self.threshold = threshold
         self.least_kept = threshold / (2 - threshold)
-        self.longest_ordinary = next(n for n in itertools.count(1) if self._choices(n + 1) > _MAX_SUBSEQUENCES)
-        self.most_deletions = self.deletions(self.longest_ordinary)
+        self.shortest_long = next(n for n in itertools.count(1) if self._choices(n) > _MAX_SUBSEQUENCES)
+        self.most_deletions = self._deletions(self.shortest_long - 1)
         # Against a word that is no longer, a word of length n has at most 2n(1 - threshold) edits, and
         # each spoils one segment at most. This width leaves more segments than that.
-        shortest_long = self.longest_ordinary + 1
-        self.segment_width = max(1, math.floor(shortest_long / (2 * shortest_long * (1 - threshold) + 1)))
-
-    def deletions(self, length: int) -> int:
-        return length - math.ceil(length * self.least_kept)
-
-    def _choices(self, length: int) -> int:
-        return sum(math.comb(length, count) for count in range(self.deletions(length) + 1))
+        self.segment_width = max(1, math.floor(self.shortest_long / (2 * self.shortest_long * (1 - threshold) + 1)))
 
     def holds(self, common: Column, first: Column, second: Column) -> Column:
         """Whether words of the two lengths are similar if they have `common` letters in common."""
@@ -74,49 +81,56 @@ class _Rule:
         """A length class such that a similar, longer word is in the same class or the next."""
         return F.floor(F.log(length) / (1.001 * -math.log(self.least_kept)))
 
+    def _deletions(self, length: int) -> int:
+        return length - math.ceil(length * self.least_kept)
+
+    def _choices(self, length: int) -> int:
+        return sum(math.comb(length, count) for count in range(self._deletions(length) + 1))
+
 
-def _subsequences(words: DataFrame, rule: _Rule) -> DataFrame:
-    """Each ordinary word with all its subsequences that are long enough for it to be similar to them.
+def _subsequences(frame: DataFrame, column: str, rule: _Rule) -> DataFrame:
+    """Each row with an ordinary word, once for every subsequence that the word is itself similar to.
 
     Letters are deleted from right to left; `cut` is the last deleted position, or 0 to stop deleting.
     """
-    word, current, cut = F.col(words.columns[0]), F.col("subsequence"), F.col("cut")
-    rows = spread(words.where(F.length(word) <= rule.longest_ordinary))
-    rows = rows.select(word, word.alias("subsequence"), (F.length(word) + 1).alias("cut"))
+    length, current, cut = F.length(column), F.col("subsequence"), F.col("cut")
+    rows = spread(frame.where(length < rule.shortest_long))
+    rows = rows.withColumns({"subsequence": F.col(column), "cut": length + 1})
     shorter = F.length(current) - 1
-    may_shorten = (cut > 0) & rule.holds(shorter, shorter, F.length(word))
+    may_shorten = (cut > 0) & rule.holds(shorter, shorter, length)
     for _ in range(rule.most_deletions):
         rows = rows.withColumn("cut", F.explode(F.sequence(F.lit(0), F.when(may_shorten, cut - 1).otherwise(0))))
         rows = rows.withColumn("subsequence", F.when(cut > 0, F.overlay(current, F.lit(""), cut, 1)).otherwise(current))
     return rows.drop("cut")
 
 
-def _sharing_a_segment(longer: DataFrame, shorter: DataFrame, rule: _Rule) -> DataFrame:
+def _pieces(words: DataFrame, least_length: int, width: int, step: int) -> DataFrame:
+    """key, size and piece for the substrings of a width, `step` apart, of the words that are long enough."""
+    word = F.col(words.columns[0])
+    starts = F.sequence(F.lit(1), F.length(word) - width + 1, F.lit(step))
+    piece = F.explode(F.transform(starts, lambda start: F.substring(word, start, width)))
+    return (
+        words.where(F.length(word) >= least_length)
+        .select(text_key(word).alias("key"), F.length(word).alias("size"), word)
+        .select("key", "size", piece.alias("piece"))
+    )
+
+
+def _sharing_segments(longer: DataFrame, shorter: DataFrame, rule: _Rule) -> DataFrame:
     """Pairs of a long word and one that is no longer, but long enough, and has enough of its segments."""
-    width = rule.segment_width
-
-    def pieces(words: DataFrame, least_length: int, step: int) -> DataFrame:
-        word = F.col(words.columns[0])
-        starts = F.sequence(F.lit(1), F.length(word) - width + 1, F.lit(step))
-        piece = F.explode(F.transform(starts, lambda start: F.substring(word, start, width)))
-        return (
-            words.where(F.length(word) >= least_length)
-            .select(text_key(word).alias("key"), F.length(word).alias("size"), word)
-            .select("key", "size", piece.alias("piece"))
-        )
-
-    shortest_long, band = rule.longest_ordinary + 1, rule.band(F.col("size"))
-    segments = pieces(longer, shortest_long, width).select("*", band).toDF("long_key", "long_size", "piece", "band")
-    windows = pieces(shorter, math.ceil(shortest_long * rule.least_kept), 1).distinct()
-    size, long_size = F.col("size"), F.col("long_size")
+    width, size, long_size = rule.segment_width, F.col("size"), F.col("long_size")
+    segments = _pieces(longer, rule.shortest_long, width, step=width).toDF("long_key", "long_size", "piece")
+    windows = _pieces(shorter, math.ceil(rule.shortest_long * rule.least_kept), width, step=1).distinct()
+    segments = segments.withColumn("band", rule.band(long_size))
+    windows = windows.withColumn("band", F.explode(F.array(rule.band(size), rule.band(size) + 1)))
     spoiled = F.floor(long_size / width) - F.col("count")
     return (
-        segments.join(windows.withColumn("band", F.explode(F.array(band, band + 1))), ["piece", "band"])
+        segments.join(windows, ["piece", "band"])
         .where((size <= long_size) & rule.holds(size, size, long_size))
         .groupBy("long_key", "long_size", "key", "size")
         .count()
         .where(rule.holds(F.floor((size + long_size - spoiled) / 2), size, long_size))
         .join(longer, text_key(F.col(longer.columns[0])) == F.col("long_key"))
         .join(shorter, text_key(F.col(shorter.columns[0])) == F.col("key"))
-        .select("left", "right")
+        .select("word", "partner")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.components import component_roots
 from shelfrank.operators.fields import stack_fields
 from shelfrank.operators.partitioning import balanced_join, spread, top_per_group
-from shelfrank.operators.similarity_join import similar_pairs
+from shelfrank.operators.similarity_join import close_partners
 from shelfrank.sources.store import Scratch
 
 
@@ -33,11 +33,10 @@ def suggestions(judgements: DataFrame, scratch: Scratch, threshold: Fraction = F
         .agg(*(F.count_if(F.col("field") == field).alias(field) for field in ("title", "search")))
     )
     unknown = counts.where(F.col("title") == 0).select("word", F.col("search").alias("judgement_count"))
-    known = counts.where(F.col("title") > 0).select(F.col("word").alias("suggestion"), "title")
-    pairs = similar_pairs(unknown.select("word"), known.select("suggestion"), threshold)
-    ranked = pairs.toDF("word", "suggestion", "similarity").join(known, "suggestion")
-    best = top_per_group(ranked, ["word"], [F.desc("similarity"), F.desc("title"), "suggestion"], 1)
-    return best.join(unknown, "word").select("word", "suggestion", "similarity", "judgement_count")
+    known = counts.where(F.col("title") > 0).select("word", "title").toDF("partner", "weight")
+    pairs = close_partners(unknown, known, threshold, scratch)
+    best = top_per_group(pairs, ["word"], [F.desc("similarity"), F.desc("weight"), "partner"], 1).join(unknown, "word")
+    return best.select("word", F.col("partner").alias("suggestion"), "similarity", "judgement_count")
 
 
 def brand_groups(brand_rows: DataFrame, scratch: Scratch, threshold: Fraction = Fraction(9, 10)) -> DataFrame:
@@ -49,8 +48,9 @@ def brand_groups(brand_rows: DataFrame, scratch: Scratch, threshold: Fraction =
     form = F.lower(F.regexp_replace("brand", "[^A-Za-z0-9]+", ""))
     counted = brand_rows.where(F.col("brand").isNotNull()).groupBy("brand").agg(F.count("*").alias("row_count"))
     spellings = scratch.keep(counted.withColumn("node", form))
-    forms = spellings.where(F.col("node") != "").select("node").distinct()
-    links = similar_pairs(forms, forms, threshold).where(F.col("left") < F.col("right")).select("left", "right")
+    forms = scratch.keep(spellings.where(F.col("node") != "").select("node").distinct())
+    candidates = forms.select("node", F.lit(1)).toDF("partner", "weight")
+    links = close_partners(forms.toDF("word"), candidates, threshold, scratch).select("word", "partner")
 
     group = F.when(F.col("node") == "", F.col("brand")).otherwise(F.coalesce("root", "node"))
     grouped = scratch.keep(spellings.join(component_roots(links, scratch), "node", "left").withColumn("group", group))

@@ -6,6 +6,7 @@ distributed; only square summaries of about `rank` rows are collected. No column
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,8 +22,11 @@ from shelfrank.operators.reduction import Shards, contribution, sum_batches
 from shelfrank.session import SHARD_ENTRIES
 from shelfrank.sources.store import Scratch
 
-_OVERSAMPLING = 28
-_SMALLEST_SHARD = 50_000
+logger = logging.getLogger(__name__)
+
+_OVERSAMPLING = 50
+_MAX_ITERATIONS = 20
+_SMALLEST_SHARD = 20_000
 _NEGLIGIBLE = 1e-12
 _VECTORS = "id long, vector array<double>"
 
@@ -40,16 +44,13 @@ class Decomposition:
     directions: DataFrame
 
 
-def truncated_svd(
-    entries: DataFrame, rank: int, seed: int, scratch: Scratch, iterations: int = 3
-) -> Decomposition:
+def truncated_svd(entries: DataFrame, rank: int, seed: int, scratch: Scratch, tolerance: float = 0.03) -> Decomposition:
     """Decompose the uncentred matrix with the entries (row, column, value); ids must not be negative.
 
-    `entries` is read in every iteration, so it should be a stored table. The factors can be read for as
-    long as `scratch` exists.
+    It iterates until the captured energy grows by less than `tolerance`, and no singular value by more
+    than three times that. `entries` is read in every iteration, so it should be a stored table. The
+    factors can be read for as long as `scratch` exists.
     """
-    if iterations < 1:
-        raise ValueError("at least one iteration is needed")
     width = rank + _OVERSAMPLING
     shards, transposed = _shard(entries)
 
@@ -58,30 +59,38 @@ def truncated_svd(
         sums = scratch.keep(shards.step(work, basis, width, np.float64))
         return sums, sum_batches(sums.drop("shards"), partial(_grams, width=width), (2, width, width))
 
-    product, (gram, local_gram) = multiply(None, None)
-    for _ in range(iterations):
-        basis, basis_gram, whitening = product, gram, _whitening(gram)
+    product, (gram, _) = multiply(None, None)
+    values = np.zeros(rank)
+    for _ in range(_MAX_ITERATIONS):
+        basis, whitening, earlier = product, _whitening(gram), values
+        basis_gram = whitening.T @ gram @ whitening
         product, (gram, local_gram) = multiply(basis, whitening)
-
-    if transposed:
-        values, rotation = _strongest(gram, local_gram, rank)
+        values, rotation = _strongest(*((gram, local_gram) if transposed else (local_gram, basis_gram)), rank)
+        if _has_settled(values, earlier, tolerance):
+            break
     else:
-        values, rotation = _strongest(local_gram, whitening.T @ basis_gram @ whitening, rank)
+        logger.warning("singular values were still growing after %d iterations", _MAX_ITERATIONS)
+
     local_factor = shards.apply(partial(_local_factor, transform=whitening @ rotation), basis, _VECTORS)
     if transposed:
         return Decomposition(values, _shared_factor(product, rotation), local_factor)
     return Decomposition(values, local_factor, _shared_factor(basis, whitening @ rotation))
 
 
+def _has_settled(values: np.ndarray, earlier: np.ndarray, tolerance: float) -> bool:
+    steady = values <= (1 + 3 * tolerance) * earlier + np.sqrt(_NEGLIGIBLE) * values[0]
+    return bool(steady.all() and values @ values <= (1 + tolerance) * (earlier @ earlier))
+
+
 def _shard(entries: DataFrame) -> tuple[Shards, bool]:
     """Cut the matrix into blocks of rows, and tell whether it was transposed first.
 
-    Shards exchange one vector per column. If rows are fewer, and so few that no column can overfill a
+    Shards exchange one vector per column. If rows are no more, and so few that no column can overfill a
     shard, the transpose is cheaper.
     """
     largest = SHARD_ENTRIES.of(entries.sparkSession)
     size, rows, columns = entries.agg(F.count("*"), *map(F.approx_count_distinct, ("row", "column"))).first()
-    transposed = rows < min(columns, largest // 4)
+    transposed = rows <= min(columns, largest // 4)
     local, key = (F.col("column"), F.col("row")) if transposed else (F.col("row"), F.col("column"))
     count = shard_count(entries.sparkSession, size, _SMALLEST_SHARD, largest)
     dealt = entries.select(F.pmod(F.hash(local), count), local, key, "value")

@@ -1,13 +1,14 @@
 """Nearest neighbours by cosine.
 
 Queries and items meet in tiles of bounded size. A tile is one matrix product and gives back only each
-query's best few items, so pairs are never shuffled. Both inputs have an `embedding` that is not all
-zeros, beside a unique `query` or `item` column.
+query's best few items, so pairs are never shuffled. Both inputs should be stored tables with an
+`embedding` that is not all zeros, beside a unique `query` or `item` column.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfrank.functions.vectors import constant_array
 from shelfrank.kernels.arrays import row_dots, to_lists, to_matrix, unit_rows
 from shelfrank.operators.partitioning import top_per_group
 from shelfrank.session import GROUP_ROWS, parallelism
@@ -31,11 +33,11 @@ _ROWS_PER_PRODUCT = 256
 def exact_neighbours(queries: DataFrame, items: DataFrame, count: int, decimals: int = 9) -> DataFrame:
     """query, item, similarity and place of the nearest items other than the query itself.
 
-    Similarities that agree to `decimals` places tie, and ties go to the lowest item.
+    Similarities that agree to `decimals` places tie, and ties go to the lowest item. The work grows with
+    queries times items, so this suits a model's fixed vocabulary rather than a growing table.
     """
     one_cell = {"cell": F.lit(0), "probe": F.lit(0)}
-    lanes = parallelism(queries.sparkSession)
-    found = _search_cells(queries.withColumns(one_cell), items.withColumns(one_cell), count + 1, decimals, lanes)
+    found = _search_cells(queries.withColumns(one_cell), items.withColumns(one_cell), 1, count + 1, decimals)
     others = found.where(F.col("query") != F.col("item")).drop("probe")
     return top_per_group(others, ["query"], [F.round("similarity", decimals).desc(), "item"], count)
 
@@ -43,85 +45,85 @@ def exact_neighbours(queries: DataFrame, items: DataFrame, count: int, decimals:
 def approximate_neighbours(
     queries: DataFrame, items: DataFrame, count: int, scratch: Scratch, recall: float = 0.97
 ) -> DataFrame:
-    """query, item, true similarity and place of about the nearest items; both inputs should be stored.
+    """query, item, true similarity and place of about the nearest items.
 
     Items are clustered into cells, and a query searches only the cells nearest to it. How many it needs
     to find the share `recall` of its true neighbours is measured on a fixed number of queries.
     """
-    centres = _cell_centres(items)
-    placed = scratch.keep(items.withColumn("cell", _nearest_cells(items, centres, 1)[0]))
-    sizes = dict(placed.groupBy("cell").count().collect())
-    filled = np.array([sizes.get(cell, 0) for cell in range(len(centres))])
-
-    def search(some: DataFrame, cells: int) -> DataFrame:
-        nearest = _nearest_cells(some, centres, cells, filled, count)
-        found = _search_cells(some.select("*", F.posexplode(nearest).alias("probe", "cell")), placed, count)
+    index = _CellIndex(items, scratch)
+    truth = index.search(queries.orderBy(F.xxhash64("query")).limit(_CALIBRATION_QUERIES), index.cells, count)
+    last_needed = truth.agg(F.percentile_approx("probe", recall)).first()[0] or 0
+    return index.search(queries, last_needed + 1, count).drop("probe")
+
+
+class _CellIndex:
+    """Items, each filed under the nearest of a bounded number of centres."""
+
+    def __init__(self, items: DataFrame, scratch: Scratch):
+        centres = _cell_centres(items)
+        self.cells = len(centres)
+        self._centres = items.sparkSession.sparkContext.broadcast(centres)
+        nearest = self._choose_cells(lambda closeness: to_lists(np.int32(closeness.argmax(axis=1, keepdims=True))))
+        self._items = scratch.keep(items.withColumn("cell", nearest[0]))
+        self._sizes = _cell_sizes(self._items, self.cells)
+
+    def search(self, queries: DataFrame, cells: int, count: int) -> DataFrame:
+        """The best items in each query's nearest cells; `probe` tells which of these, from 0, had the item."""
+        sizes = self._sizes
+
+        def nearest_with_enough_items(closeness: np.ndarray) -> pa.Array:
+            order = np.int32(np.argsort(-closeness, axis=1))
+            wanted = (np.arange(len(sizes)) < cells) | (sizes[order].cumsum(axis=1) - sizes[order] < count)
+            return pa.ListArray.from_arrays(np.append(0, wanted.sum(axis=1).cumsum()), order[wanted])
+
+        probes = queries.select("*", F.posexplode_outer(self._choose_cells(nearest_with_enough_items)))
+        found = _search_cells(probes.toDF(*queries.columns, "probe", "cell"), self._items, self.cells, count)
         return top_per_group(found, ["query"], [F.desc("similarity"), "item"], count)
 
-    truth = search(queries.orderBy(F.xxhash64("query")).limit(_CALIBRATION_QUERIES), len(centres))
-    last_needed = truth.agg(F.percentile_approx("probe", recall)).first()[0] or 0
-    return search(queries, last_needed + 1).drop("probe")
+    def _choose_cells(self, choose: Callable[[np.ndarray], pa.Array]) -> Column:
+        """The cells that `choose` picks for each embedding, given its closeness to every centre."""
+        centres = self._centres
+
+        @F.arrow_udf("array<int>")
+        def chosen_cells(embedding: pa.Array) -> pa.Array:
+            pieces = np.array_split(to_matrix(embedding), 1 + len(embedding) // _ROWS_PER_PRODUCT)
+            return pa.concat_arrays(choose(piece @ centres.value.T) for piece in pieces)
+
+        return chosen_cells("embedding") if self.cells > 1 else F.array(F.lit(0))
 
 
 def _cell_centres(items: DataFrame) -> np.ndarray:
     """About as many unit vectors as a cell has items, by spherical k-means."""
-    total, size = items.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    total = items.count()
     cells = min(math.isqrt(total), _MAX_CELLS)
     if cells < 2:
-        return np.zeros((1, size or 0))
+        return np.zeros((1, 0))
     points = items.select(array_to_vector("embedding").alias("features"))
     sample = points.sample(min(1.0, cells * _TRAINING_ITEMS_PER_CELL / total), seed=0)
     kmeans = KMeans(k=cells, maxIter=6, initMode="random", distanceMeasure="cosine", seed=0)
     return unit_rows(np.array(kmeans.fit(sample).clusterCenters()))
 
 
-def _nearest_cells(
-    frame: DataFrame, centres: np.ndarray, cells: int, filled: np.ndarray | None = None, least_items: int = 0
-) -> Column:
-    """The nearest `cells` cells of each embedding, and further ones until they hold `least_items`."""
-    if len(centres) == 1:
-        return F.array(F.lit(0))
-    shared = frame.sparkSession.sparkContext.broadcast(centres)
-    filled = np.zeros(len(centres)) if filled is None else filled
+def _cell_sizes(frame: DataFrame, cells: int) -> np.ndarray:
+    sizes = dict(frame.groupBy("cell").count().collect())
+    return np.array([sizes.get(cell, 0) for cell in range(cells)])
 
-    def nearest(embeddings: np.ndarray) -> pa.Array:
-        closeness = embeddings @ shared.value.T
-        if cells == 1 and not least_items:
-            return to_lists(closeness.argmax(axis=1, keepdims=True).astype(np.int32))
-        order = np.argsort(-closeness, axis=1).astype(np.int32)
-        wanted = (np.arange(order.shape[1]) < cells) | (filled[order].cumsum(axis=1) - filled[order] < least_items)
-        return pa.ListArray.from_arrays(np.append(0, wanted.sum(axis=1).cumsum()), order[wanted])
 
-    @F.arrow_udf("array<int>")
-    def nearest_cells(embedding: pa.Array) -> pa.Array:
-        matrix = to_matrix(embedding)
-        return pa.concat_arrays(map(nearest, np.array_split(matrix, 1 + len(matrix) // _ROWS_PER_PRODUCT)))
+def _search_cells(probes: DataFrame, items: DataFrame, cells: int, count: int, decimals: int = 12) -> DataFrame:
+    """The best items of each tile. A cell's items are cut into parts and its queries into lanes."""
+    spark, side = items.sparkSession, GROUP_ROWS.of(items.sparkSession)
 
-    return nearest_cells("embedding")
+    def pieces(frame: DataFrame, least: int) -> Column:
+        per_cell = np.maximum(-(-_cell_sizes(frame, cells) // side), least)
+        return constant_array(per_cell.tolist(), "int")[F.col("cell")]
 
+    def all_of(total: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), total - 1))
 
-def _search_cells(
-    probes: DataFrame, items: DataFrame, count: int, decimals: int = 12, least_lanes: int = 1
-) -> DataFrame:
-    """The best items of each tile. A cell's items are cut into parts and its queries into lanes."""
-    side = GROUP_ROWS.of(items.sparkSession)
-    pieces = F.ceil(F.count("*") / side).cast("int")
-    shapes = F.broadcast(
-        items.groupBy("cell")
-        .agg(pieces.alias("parts"))
-        .join(probes.groupBy("cell").agg(F.greatest(pieces, F.lit(least_lanes)).alias("lanes")), "cell")
-    )
-
-    def dealt(key: str, pieces: str) -> Column:
-        return F.pmod(F.hash(key), F.col(pieces))
-
-    def copied(pieces: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(pieces) - 1))
-
-    left = probes.join(shapes, "cell").select(
-        "cell", copied("parts").alias("part"), dealt("query", "lanes").alias("lane"), "query", "probe", "embedding"
-    )
-    right = items.join(shapes, "cell").select("cell", dealt("item", "parts"), copied("lanes"), "item", "embedding")
+    parts, lanes = pieces(items, 1), pieces(probes, math.ceil(parallelism(spark) / cells))
+    left = probes.select("cell", all_of(parts), F.pmod(F.hash("query"), lanes), "query", "probe", "embedding")
+    right = items.select("cell", F.pmod(F.hash("item"), parts), all_of(lanes), "item", "embedding")
+    left = left.toDF("cell", "part", "lane", "query", "probe", "embedding")
     right = right.toDF("item_cell", "item_part", "item_lane", "item", "item_embedding")
     schema = StructType([left.schema["query"], left.schema["probe"], right.schema["item"]]).add("similarity", "double")
     tiles = left.groupBy(*left.columns[:3]).cogroup(right.groupBy(*right.columns[:3]))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import assemble
-from shelfrank.operators.partitioning import balanced_join, spread
+from shelfrank.operators.partitioning import balanced_join, number_within, spread
 from shelfrank.plans.workspace import Workspace
 from shelfrank.session import concurrently
 from shelfrank.sources import deliveries
@@ -47,12 +47,15 @@ def merged_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.open(spark, data_dir)
 
     def build() -> DataFrame:
-        judgements, descriptions, attributes = concurrently(
-            spark, lambda table: load_table(workspace, table).drop("file_id"), (JUDGEMENTS, DESCRIPTIONS, ATTRIBUTES)
-        )
-        described = assemble.with_descriptions(judgements, descriptions)
-        branded = balanced_join(described, assemble.brands(attributes), ["product_uid"], spread_by="id")
-        return branded.select(*judgements.columns, "product_description", "brand")
+        tables = (JUDGEMENTS, DESCRIPTIONS, ATTRIBUTES)
+        judgements, descriptions, attributes = concurrently(spark, partial(load_table, workspace), tables)
+        merged = judgements
+        for texts, column in ((descriptions, "product_description"), (assemble.brands(attributes), "brand")):
+            numbered = number_within(texts.select("product_uid", column), "product_uid", [column], "copy_no")
+            merged = balanced_join(
+                merged, numbered, ["product_uid"], spread_by="file_id", numbered_by="copy_no", keys_from=judgements
+            ).drop("copy_no")
+        return merged.select(*judgements.columns, "product_description", "brand").drop("file_id")
 
     return workspace.stage("delivered_merged", [DELIVERIES], build)
 

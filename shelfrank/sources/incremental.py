@@ -12,6 +12,31 @@ from pyspark.sql.types import StructType
 from shelfrank.sources import files
 
 
+class VersionLog:
+    """Small JSON documents in a folder, numbered from 0 without gaps and never changed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._count = len(files.list_names(spark, folder))
+
+    def latest(self) -> dict | None:
+        count = self._count
+        while files.exists(self.spark, self._path(count)):
+            count += 1
+        self._count = count
+        return json.loads(files.read_text(self.spark, self._path(count - 1))) if count else None
+
+    def publish(self, document: dict, after: dict | None) -> None:
+        """Add the document that follows `after`; this fails if another writer has done so already."""
+        number = 0 if after is None else after["number"] + 1
+        if not files.publish_text(self.spark, self._path(number), json.dumps({**document, "number": number})):
+            raise FileExistsError(f"another writer has published {self._path(number)}")
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:012d}.json"
+
+
 class IncrementalTable:
     """A Parquet snapshot plus the change sets merged into it since, for one writer at a time.
 
@@ -34,17 +59,18 @@ class IncrementalTable:
         self.keys = list(keys)
         self.fold = fold
         self.compact_after = compact_after
+        self._versions = VersionLog(spark, f"{path}/versions")
 
     def create(self, build: Callable[[], DataFrame]) -> None:
         """Store the starting rows, one per key, unless the table exists already."""
-        if self._latest() is None:
+        if self._versions.latest() is None:
             rows = build()
-            self._publish({**_empty_version(rows.schema), "snapshot": self._write(rows)})
+            self._versions.publish({**_empty_version(rows.schema), "snapshot": self._write(rows)}, after=None)
 
     def create_empty(self, schema: str) -> None:
         """Start without rows, unless the table exists already."""
-        if self._latest() is None:
-            self._publish(_empty_version(StructType.fromDDL(schema)))
+        if self._versions.latest() is None:
+            self._versions.publish(_empty_version(StructType.fromDDL(schema)), after=None)
 
     def merge(self, batch_no: int, build: Callable[[], DataFrame]) -> bool:
         """Merge a batch of changes. A batch number that is not above the last one is skipped."""
@@ -52,10 +78,10 @@ class IncrementalTable:
         if batch_no <= version["last_batch"]:
             return False
         changes = [*version["changes"], self._write(self.fold(build()))]
-        version = {**version, "number": version["number"] + 1, "last_batch": batch_no, "changes": changes}
+        merged = {**version, "last_batch": batch_no, "changes": changes}
         if len(changes) >= self.compact_after:
-            version = {**version, "snapshot": self._write(self._rows(version)), "changes": []}
-        self._publish(version)
+            merged = {**merged, "snapshot": self._write(self._rows(merged)), "changes": []}
+        self._versions.publish(merged, after=version)
         return True
 
     def read(self) -> DataFrame:
@@ -83,21 +109,12 @@ class IncrementalTable:
         rows.write.parquet(f"{self.path}/{name}")
         return name
 
-    def _latest(self) -> dict | None:
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        return json.loads(files.read_text(self.spark, f"{self.path}/versions/{names[-1]}")) if names else None
-
     def _current(self) -> dict:
-        version = self._latest()
+        version = self._versions.latest()
         if version is None:
             raise FileNotFoundError(f"no table has been created at {self.path}")
         return version
 
-    def _publish(self, version: dict) -> None:
-        path = f"{self.path}/versions/{version['number']:012d}.json"
-        if not files.publish_text(self.spark, path, json.dumps(version)):
-            raise FileExistsError(f"another writer has published {path}")
-
 
 def _empty_version(schema: StructType) -> dict:
-    return {"number": 0, "last_batch": -1, "schema": schema.jsonValue(), "snapshot": None, "changes": []}
+    return {"last_batch": -1, "schema": schema.jsonValue(), "snapshot": None, "changes": []}

@@ -100,6 +100,7 @@ class Scratch:
 
     def __exit__(self, *error: object) -> None:
         system, own_folder = files.locate(self.spark, self._folder)
+        system.cancelDeleteOnExit(own_folder)
         system.delete(own_folder, True)
 
     def keep(self, frame: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ state in RocksDB (`spark.sql.streaming.stateStore.providerClass`).
 
 from __future__ import annotations
 
-import json
 from dataclasses import asdict
 
 import numpy as np
@@ -21,8 +20,8 @@ from shelfrank.models.ridge import Moments, RidgeModel, moments
 from shelfrank.models.scoring import score_results
 from shelfrank.operators import assemble, changes, lexical
 from shelfrank.operators.partitioning import spread
-from shelfrank.sources import deliveries, files
-from shelfrank.sources.incremental import IncrementalTable
+from shelfrank.sources import deliveries
+from shelfrank.sources.incremental import IncrementalTable, VersionLog
 from shelfrank.sources.schemas import JUDGEMENTS, SCHEMAS
 from shelfrank.streaming.feeds import StreamJob
 
@@ -80,6 +79,7 @@ class ResultScoring(StreamJob):
 class HourlyMatchQuality(StreamJob):
     """Keeps, per UTC hour, how well the titles of live results cover the words searched for."""
 
+    _TEXTS = ("search_term", "product_title")
     _COUNTERS = ("result_count", "search_count", "no_match_count", "ratio_count", "ratio_sum")
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -93,19 +93,20 @@ class HourlyMatchQuality(StreamJob):
 
         That makes even the number of different searches a counter that batches can add to.
         """
-        instant = F.unix_micros("shown_at")
+        instant, sighting = F.unix_micros("shown_at"), ["sighted", "is_result", "hour_start"]
         return (
             stream.where(F.col("shown_at").isNotNull())
             .withColumn("hour_start", F.timestamp_micros(instant - F.pmod(instant, _MICROSECONDS_PER_HOUR)))
             .withColumn("is_result", F.explode(F.lit([True, False])))
             .withColumn("sighted", F.when(F.col("is_result"), F.col("result_id")).otherwise(F.col("search_id")))
-            .dropDuplicates(["hour_start", "is_result", "sighted"])
+            .select(*sighting, *(F.when(F.col("is_result"), F.col(text)).alias(text) for text in self._TEXTS))
+            .dropDuplicates(sighting)
         )
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         search, found, ratio = F.col("search_term"), F.col("found"), F.col("ratio")
         results = (
-            assemble.transform_columns(batch.where("is_result"), process_text, ["search_term", "product_title"])
+            assemble.transform_columns(batch.where("is_result"), process_text, self._TEXTS)
             .withColumn("found", words_found(search, F.col("product_title")))
             .withColumn("ratio", F.try_divide(found, word_count(search)))
             .select("hour_start", F.lit(1), F.lit(0), (found == 0).cast("int"), ratio.isNotNull().cast("int"), ratio)
@@ -128,33 +129,30 @@ class RidgeRefit(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, processed_products: DataFrame):
         super().__init__(spark, folder)
         self.products = processed_products
-        self._models = f"{folder}/models"
+        self._models = VersionLog(spark, f"{folder}/models")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(~is_test(F.col("id")))
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        path = f"{self._models}/{batch_no:012d}.json"
-        if files.exists(self.spark, path):
+        saved = self._models.latest()
+        if saved and saved["last_batch"] >= batch_no:
             return
         examples = Examples.of(lexical.with_features(assemble.merge_processed(batch, self.products)), lexical.FEATURES)
-        seen = self._seen() + moments(examples.rows, examples.names)[0]
-        files.publish_text(self.spark, path, json.dumps({"model": asdict(seen.fit()), "sums": seen.sums.tolist()}))
+        seen = self._moments(saved) + moments(examples.rows, examples.names)[0]
+        self._models.publish({"last_batch": batch_no, "model": asdict(seen.fit()), "sums": seen.sums.tolist()}, saved)
 
     def model(self) -> RidgeModel:
         """The fit to all training rows so far."""
-        return self._seen().fit()
+        return self._moments(self._models.latest()).fit()
 
     def result(self) -> DataFrame:
-        seen = self._seen()
+        seen = self._moments(self._models.latest())
         return seen.fit().table(self.spark).withColumn("train_rows", F.lit(seen.rows).cast("long"))
 
-    def _seen(self) -> Moments:
-        saved = files.list_names(self.spark, self._models)
-        if not saved:
-            return Moments.empty(lexical.FEATURES)
-        latest = json.loads(files.read_text(self.spark, f"{self._models}/{saved[-1]}"))
-        return Moments(lexical.FEATURES, np.array(latest["sums"]))
+    @staticmethod
+    def _moments(saved: dict | None) -> Moments:
+        return Moments(lexical.FEATURES, np.array(saved["sums"])) if saved else Moments.empty(lexical.FEATURES)
 
 
 class ProcessedDescriptions(StreamJob):

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from shelfrank.functions.similarity import edit_ratios
 from shelfrank.kernels.subsequence import align
 from shelfrank.operators.components import component_roots
-from shelfrank.operators.similarity_join import similar_pairs
+from shelfrank.operators.similarity_join import close_partners
 from shelfrank.plans import cleaning, pair_features
 from shelfrank.sources.reports import small_table
 from shelfrank.sources.schemas import ATTRIBUTES, DESCRIPTIONS, JUDGEMENTS
@@ -95,13 +95,32 @@ def misspelt_words(seed):
     return sorted(words - {""})
 
 
+def partners(spark, words, weights, threshold):
+    left = small_table(spark, ((word,) for word in words), "word string")
+    right = small_table(spark, weights.items(), "partner string, weight long")
+    with Scratch(spark) as scratch:
+        return close_partners(left, right, threshold, scratch).collect()
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(9, 10)])
-def test_the_similarity_join_misses_no_pair(spark, threshold):
-    left, right = misspelt_words(1), misspelt_words(2)
-    every_pair = ((a, b, naive.word_similarity(a, b)) for a in left for b in right)
-    frames = (small_table(spark, ((word,) for word in words), "word string") for words in (left, right))
-    expected = [pair for pair in every_pair if pair[2] >= float(threshold)]
-    assert_rows(similar_pairs(*frames, threshold).toArrow(), expected)
+def test_every_word_finds_its_best_partner(spark, threshold):
+    words, weights = misspelt_words(1), {word: index % 2 for index, word in enumerate(misspelt_words(2))}
+
+    def best_pairs(pairs):
+        ordered = sorted(pairs, key=lambda pair: (-pair[3], -pair[2], pair[1]), reverse=True)
+        return {pair[0]: tuple(pair) for pair in ordered if pair[3] >= float(threshold)}
+
+    every_pair = ((a, b, weight, naive.word_similarity(a, b)) for a in words for b, weight in weights.items())
+    assert best_pairs(partners(spark, words, weights, threshold)) == best_pairs(every_pair)
+
+
+def test_partners_connect_the_same_groups_with_few_pairs(spark):
+    crowd = [f"ironvalesupply{first}{second}" for first in "abcdefghijklmnopqrstuvwxyz" for second in ("", "1")]
+    words = misspelt_words(1) + crowd
+    found = {(row.word, row.partner) for row in partners(spark, words, dict.fromkeys(words, 1), Fraction(9, 10))}
+    groups = naive.components(words, lambda a, b: (a, b) in found or (b, a) in found)
+    assert groups == naive.components(words, lambda a, b: naive.word_similarity(a, b) >= 0.9)
+    assert sum(word in crowd for word, _ in found) < 5 * len(crowd)
 
 
 def test_components_follow_long_chains_and_hubs(spark):

@@ -86,6 +86,7 @@ def test_hours_count_late_and_repeated_results_once(odd, interrupted):
 def test_refit_counts_no_judgement_twice(spark, odd, workspace, interrupted, tmp_path):
     job = interrupted(jobs.RidgeRefit, JUDGEMENTS, rows.products(workspace), first_rows=60)
     assert_refitted(spark, odd, job.result())
+    assert job.model().intercept == pytest.approx(serving.saved_ridge_model(workspace).intercept)
     assert len(list(tmp_path.glob("job/models/*.json"))) == 2
 
 
