@@ -52,7 +52,7 @@ def process_products(raw_products: DataFrame) -> DataFrame:
 
 def merge(pairs: DataFrame, product_rows: DataFrame, key: str = "id") -> DataFrame:
     """One row per pair and brand row of its product; a pair without either stays, with nulls."""
-    merged = balanced_join(pairs, product_rows, ["product_uid"], spread_by=key, numbered_by="brand_no")
+    merged = balanced_join(pairs, product_rows, ["product_uid"], key, numbered_by="brand_no", use_all_cores=True)
     rest = [column for column in pairs.columns if column != key]
     brand_no = F.coalesce("brand_no", F.lit(1)).alias("brand_no")
     return merged.select(key, brand_no, *rest, "product_description", "brand")
@@ -66,7 +66,7 @@ def merge_processed(pairs: DataFrame, processed_products: DataFrame, key: str =
 
 def with_descriptions(pairs: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Every pair with its product's description, null if there is none."""
-    return balanced_join(pairs, descriptions, ["product_uid"], spread_by="id")
+    return balanced_join(pairs, descriptions, ["product_uid"], spread_by="id", use_all_cores=True)
 
 
 def with_attributes(pairs: DataFrame, numbered: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.text import words
 from shelfrank.functions.vectors import or_zeros
 from shelfrank.operators.lsa import repeated_rows, text_projections
-from shelfrank.operators.partitioning import with_ids
+from shelfrank.operators.partitioning import balanced_join, with_ids
 from shelfrank.operators.svd import truncated_svd
 from shelfrank.sources.reports import small_table
 from shelfrank.sources.store import Scratch
@@ -36,11 +36,13 @@ def encode(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     Words outside the vocabulary are removed and the gaps closed; a text that loses all has no row.
     """
-    encoded = (
+    occurrences = (
         texts.groupBy("text_key", "text")
         .agg(F.sum("copies").alias("copies"))
         .select("text_key", "copies", F.posexplode(words(F.col("text"))).alias("position", "word"))
-        .join(vocabulary, "word")
+    )
+    encoded = (
+        balanced_join(occurrences, vocabulary, ["word"], spread_by="text_key", how="inner")
         .groupBy("text_key", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("position", "word_id")))["word_id"].alias("word_ids"))
     )
@@ -75,25 +77,24 @@ def pair_totals(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def pair_ppmi(pairs: DataFrame, totals: DataFrame) -> DataFrame:
     """`cooccurrences` with word, context_word and their positive pointwise mutual information."""
     ppmi = _ppmi("pair_count", totals.agg(F.sum("total")).scalar(), "total", "context_total")
-    return (
-        pairs.join(totals, "word_id")
-        .join(totals.toDF("context_id", "context_word", "context_total"), "context_id")
-        .select("word_id", "context_id", "word", "context_word", "pair_count", ppmi)
-    )
+    contexts = totals.toDF("context_id", "context_word", "context_total")
+    named = balanced_join(pairs, totals, ["word_id"], spread_by="context_id", how="inner")
+    named = balanced_join(named, contexts, ["context_id"], spread_by="word_id", how="inner", keys_from=pairs)
+    return named.select("word_id", "context_id", "word", "context_word", "pair_count", ppmi)
 
 
 def text_ppmi(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per text and distinct word, its word_count and the positive pointwise mutual information of the two."""
     ppmi = _ppmi("word_count", vocabulary.agg(F.sum("occurrences")).scalar(), "length", "occurrences")
     text = ["text_id", "text_key", "copies"]
-    return (
+    counts = (
         encoded.withColumn("length", F.size("word_ids"))
         .select(*text, "length", F.explode("word_ids").alias("word_id"))
         .groupBy(*text, "length", "word_id")
         .agg(F.count("*").alias("word_count"))
-        .join(vocabulary, "word_id")
-        .select(*text, "word_id", "word", "word_count", ppmi)
     )
+    named = balanced_join(counts, vocabulary, ["word_id"], spread_by="text_id", how="inner")
+    return named.select(*text, "word_id", "word", "word_count", ppmi)
 
 
 def ppmi_word_vectors(ppmi: DataFrame, vocabulary: DataFrame, size: int, scratch: Scratch) -> DataFrame:
@@ -115,9 +116,9 @@ def ppmi_text_vectors(ppmi: DataFrame, encoded: DataFrame, size: int, scratch: S
 def coverage(texts: DataFrame, model_words: DataFrame) -> DataFrame:
     """Per corpus field, how many of its words and texts a word model knows."""
     known, copies = F.col("known").isNotNull(), F.col("copies")
-    occurrences = texts.select("field", "text_key", copies, F.explode_outer(words(F.col("text"))).alias("word")).join(
-        model_words.select("word", F.lit(True).alias("known")), "word", "left"
-    )
+    every_word = texts.select("field", "text_key", copies, F.explode_outer(words(F.col("text"))).alias("word"))
+    model = model_words.select("word", F.lit(True).alias("known"))
+    occurrences = balanced_join(every_word, model, ["word"], spread_by="text_key")
     by_word = (
         occurrences.where(F.col("word").isNotNull())
         .groupBy("field", "word", "known")

@@ -61,45 +61,52 @@ def balanced_join(
     *,
     numbered_by: str | None = None,
     keys_from: DataFrame | None = None,
+    use_all_cores: bool = False,
 ) -> DataFrame:
-    """An inner, left or semi equi-join in which no hot key ends up in one task.
+    """An inner, left, semi or anti equi-join in which no hot key ends up in one task.
 
     A small lookup table is broadcast. Otherwise the join is salted: the facts of each hot key are dealt
-    into lanes by `spread_by`, and its lookup rows are copied to each lane. Hot keys are found in a sample
-    of the facts, or of `keys_from` if that has the same keys and is cheaper to read.
+    into lanes by `spread_by`, and its lookup rows are copied to each lane.
 
-    Where a key may have very many lookup rows, `numbered_by` names a column that counts them from 1. For
-    such keys the lookup rows are dealt out and the facts are copied.
+    numbered_by: a column that counts each key's lookup rows from 1, if there may be very many. For such
+        keys the lookup rows are dealt out and the facts are copied.
+    keys_from: a frame with the facts' keys that is cheaper to read, for finding the hot ones.
+    use_all_cores: costly work follows, so even a few small files should be dealt out to all cores.
     """
     spark, keys, tasks = facts.sparkSession, list(keys), task_count(facts)
     is_small = tasks == parallelism(spark)
     if fits_broadcast(lookup):
-        if is_small and len(facts.inputFiles()) < tasks:
+        if use_all_cores and is_small and len(facts.inputFiles()) < tasks:
             facts = facts.repartitionByRange(tasks, *keys, spread_by)
         return facts.join(F.broadcast(lookup), keys, how)
 
-    fact_lanes = _lanes(facts if keys_from is None else keys_from, keys, tasks)
     number = F.col(numbered_by) if numbered_by else F.lit(1)
+    fact_lanes = _lanes(facts if keys_from is None else keys_from, keys, tasks)
     lookup_lanes = _lanes(lookup.where(number > GROUP_ROWS.of(spark)), keys, tasks) if numbered_by else F.lit(1)
     is_crowded = lookup_lanes > 1
-
-    def one_of(lanes: Column, chooser: Column) -> Column:
-        return F.array(F.pmod(chooser, lanes))
-
-    def all_of(lanes: Column) -> Column:
-        return F.sequence(F.lit(0), lanes - 1)
-
-    of_fact = F.when(is_crowded, all_of(lookup_lanes)).otherwise(one_of(fact_lanes, F.hash(spread_by)))
-    of_lookup = F.when(is_crowded, one_of(lookup_lanes, number)).otherwise(all_of(fact_lanes))
+    of_fact = F.when(is_crowded, _all_of(lookup_lanes)).otherwise(_one_of(fact_lanes, F.hash(spread_by)))
+    of_lookup = F.when(is_crowded, _one_of(lookup_lanes, number)).otherwise(_all_of(fact_lanes))
     facts, lookup = facts.withColumn("lane", F.explode(of_fact)), lookup.withColumn("lane", F.explode(of_lookup))
     if is_small:
         facts = facts.repartition(tasks, *keys, "lane")
     joined = facts.join(lookup.hint("merge"), [*keys, "lane"], how)
+    # A crowded key has a match in some lane, so its copies that found none are not left-join rows.
     return joined.where(~is_crowded | number.isNotNull()).drop("lane")
 
 
+def _one_of(lanes: Column, chooser: Column) -> Column:
+    return F.array(F.pmod(chooser, lanes))
+
+
+def _all_of(lanes: Column) -> Column:
+    return F.sequence(F.lit(0), lanes - 1)
+
+
 def _lanes(frame: DataFrame, keys: Sequence[str], tasks: int) -> Column:
-    """A number of lanes for each key that grows with its share of the frame's rows; 1 for nearly all."""
+    """A number of lanes for each key that grows with its share of the frame's rows; 1 for nearly all.
+
+    The shares are estimated from a sample. They decide only where rows are joined, never which.
+    """
     digest = f"xxhash64({', '.join(keys)})"
     counts = frame.sample(_SAMPLE_SHARE, seed=0).selectExpr(f"{digest} AS digest").rollup("digest").count()
     frequent = dict(counts.where(F.col("count") >= _LEAST_SAMPLED).orderBy(F.desc("count")).take(_MAX_HOT_KEYS))

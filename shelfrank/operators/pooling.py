@@ -19,9 +19,10 @@ from shelfrank.kernels.lexicon import Lexicon
 from shelfrank.kernels.transport import movers_distances
 from shelfrank.operators.assemble import ROW_KEY
 from shelfrank.operators.fields import distinct_texts, field_texts
-from shelfrank.operators.partitioning import shard_count
-from shelfrank.operators.reduction import by_shard, sum_batches
-from shelfrank.session import BROADCAST_BYTES, SHARD_ENTRIES
+from shelfrank.operators.partitioning import task_count
+from shelfrank.operators.reduction import sum_batches
+from shelfrank.session import BROADCAST_BYTES, GROUP_ROWS
+from shelfrank.sources.store import Scratch
 
 # Each cosine feature, and the text that it compares with the search.
 COMPARED = {
@@ -33,8 +34,7 @@ COMPARED = {
 FEATURES = tuple(COMPARED)
 FIELDS = ("search_term", *COMPARED.values())
 
-_ROWS_PER_BATCH = 10_000
-_CHARACTERS_PER_ENTRY = 16
+_TASKS_PER_INPUT_TASK = 4
 
 Computation = Callable[[Lexicon, pa.RecordBatch], Sequence[pa.Array | np.ndarray]]
 
@@ -67,7 +67,7 @@ class WordVectors:
 
         def with_own_words(shard: pa.Table, table: pa.Table) -> pa.Table:
             lexicon = _lexicon(table, size, unit_length)
-            return pa.Table.from_batches([extend(lexicon, batch) for batch in shard.to_batches(_ROWS_PER_BATCH)])
+            return pa.Table.from_batches([extend(lexicon, batch) for batch in shard.to_batches()])
 
         if shared is not None:
             return rows.mapInArrow(with_all_words, schema)
@@ -82,14 +82,15 @@ class WordVectors:
         return spark.sparkContext.broadcast(tuple(_lexicon(self.table.toArrow(), self.size, self.unit_length)))
 
     def _sharded(self, rows: DataFrame, texts: Sequence[str]) -> PandasCogroupedOps:
-        spark, used = rows.sparkSession, words(F.concat_ws(" ", *texts))
-        characters = rows.agg(F.sum(F.length(F.concat_ws(" ", *texts)) + _CHARACTERS_PER_ENTRY)).first()[0] or 0
-        count = shard_count(spark, characters // _CHARACTERS_PER_ENTRY, 1_000, SHARD_ENTRIES.of(spark))
-        shard = F.pmod(F.hash(*rows.columns), count)
-        wanted = rows.select(shard.alias("wanted_by"), F.array_distinct(used).alias("used"))
-        wanted = wanted.select("wanted_by", F.explode_outer("used").alias("word")).distinct()
-        vectors = by_shard(wanted.join(self.table, "word"), "wanted_by", count)
-        return by_shard(rows.withColumn("shard", shard), "shard", count).cogroup(vectors)
+        """Pair runs of neighbouring rows, which tend to share their product's words, with those words."""
+        spark = rows.sparkSession
+        run = F.expr(f"monotonically_increasing_id() div {GROUP_ROWS.of(spark)}")
+        rows = Scratch(spark).keep(rows.withColumn("shard", run))
+        word = F.explode(words(F.concat_ws(" ", *texts)))
+        wanted = rows.select(F.col("shard").alias("wanted_by"), word.alias("word")).distinct()
+        tasks = _TASKS_PER_INPUT_TASK * task_count(rows)
+        vectors = wanted.join(self.table, "word").repartition(tasks, "wanted_by").groupBy("wanted_by")
+        return rows.repartition(tasks, "shard").groupBy("shard").cogroup(vectors)
 
 
 def _lexicon(table: pa.Table, size: int, unit_length: bool) -> Lexicon:

@@ -57,13 +57,13 @@ class Shards:
     def __init__(self, rows: DataFrame, count: int):
         """`rows` needs an int column `shard` from 0 to count - 1."""
         self.count = count
-        self._rows = by_shard(rows, "shard", count)
+        self._rows = _by_shard(rows, "shard", count)
 
     def apply(self, work: ShardWork, sums: DataFrame | None, schema: str) -> DataFrame:
         """Call `work` with each shard's rows and its part of `sums` (key, vector), sorted by key."""
         if sums is None:
             return self._rows.applyInArrow(lambda rows: work(rows, None), schema)
-        replies = by_shard(sums.select(F.explode("shards").alias("shard"), "key", "vector"), "shard", self.count)
+        replies = _by_shard(sums.select(F.explode("shards").alias("shard"), "key", "vector"), "shard", self.count)
         return self._rows.cogroup(replies).applyInArrow(lambda rows, part: work(rows, part.sort_by("key")), schema)
 
     def step(self, work: ShardWork, sums: DataFrame | None, width: int, dtype: type) -> DataFrame:
@@ -75,12 +75,12 @@ class Shards:
         while groups > 1:
             groups = math.ceil(groups / max(GROUP_ROWS.of(sums.sparkSession), 2))
             owner = F.pmod(F.hash("key", F.col("sender") % groups), self.count)
-            owned = by_shard(sums.withColumn("owner", owner), "owner", self.count)
+            owned = _by_shard(sums.withColumn("owner", owner), "owner", self.count)
             sums = owned.applyInArrow(lambda some: _add_by_key(some, width, dtype), _SUMS)
         return sums
 
 
-def by_shard(frame: DataFrame, column: str, count: int) -> GroupedData:
+def _by_shard(frame: DataFrame, column: str, count: int) -> GroupedData:
     """Group by a shard number below `count`. Shards are dealt to the tasks in turn, not by hash."""
     return frame.repartitionById(min(count, _TASKS_PER_CORE * parallelism(frame.sparkSession)), column).groupBy(column)
 

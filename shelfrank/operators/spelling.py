@@ -16,7 +16,7 @@ from shelfrank.sources.store import Scratch
 
 def with_corrections(judgements: DataFrame, fixes: DataFrame) -> DataFrame:
     """Add corrected_term: the dictionary's entry for the whole search, or else the search itself."""
-    joined = balanced_join(judgements, fixes, ["search_term"], spread_by="id")
+    joined = balanced_join(judgements, fixes, ["search_term"], spread_by="id", use_all_cores=True)
     return joined.withColumn("corrected_term", F.coalesce("corrected_term", "search_term"))
 
 

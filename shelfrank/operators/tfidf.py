@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.binding import let
 from shelfrank.operators.assemble import ROW_KEY
 from shelfrank.operators.fields import join_by_text
-from shelfrank.operators.partitioning import with_ids
+from shelfrank.operators.partitioning import balanced_join, with_ids
 from shelfrank.session import INLINE_WORDS
 from shelfrank.sources.reports import small_table
 
@@ -60,9 +60,9 @@ def _with_tokens(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     listed = [row.word for row in stop_words.take(limit + 1)]
     if len(listed) <= limit:
         return texts.withColumn("tokens", F.filter(runs, lambda token: ~token.isin(listed)))
+    every_run = texts.select("field", "text_key", F.posexplode(runs).alias("position", "word"))
     kept = (
-        texts.select("field", "text_key", F.posexplode(runs).alias("position", "word"))
-        .join(stop_words, "word", "left_anti")
+        balanced_join(every_run, stop_words, ["word"], spread_by="text_key", how="left_anti")
         .groupBy("field", "text_key")
         .agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("tokens"))
     )
@@ -91,7 +91,7 @@ def weights(docs: DataFrame, terms: DataFrame, keep: Sequence[str] = ("text_id",
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(keep[0], "field")))
     # A plain inline would make Spark compute the terms a second time, to filter out empty lists.
     counts = docs.select("field", *keep, F.inline_outer("terms"))
-    weighted = counts.join(terms, ["term", "field"])
+    weighted = balanced_join(counts, terms, ["term", "field"], spread_by=keep[0], how="inner")
     return weighted.select("field", *keep, "term_id", "term", "term_count", (raw / length).alias("weight"))
 
 

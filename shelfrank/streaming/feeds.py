@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators.partitioning import task_count
+from shelfrank.session import parallelism
+from shelfrank.sources import files
 from shelfrank.sources.schemas import SCHEMAS
 from shelfrank.sources.store import Scratch
 
+_FILES_PER_CORE = 8
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a source table's declared schema."""
@@ -18,10 +23,14 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 
 def replay(rows: DataFrame, folder: str, table: str, batches: int = 3) -> DataFrame:
-    """Copy a stored table's rows, unchanged, into a new feed folder and read them in several batches."""
-    files_per_batch = task_count(rows)
-    rows.repartition(batches * files_per_batch).write.parquet(folder)
-    return read_feed(rows.sparkSession, folder, table, files_per_batch)
+    """Copy a stored table's rows, unchanged, into a new feed folder and read them in several batches.
+
+    The folder's one file without data is the marker of a finished write.
+    """
+    spark = rows.sparkSession
+    rows.repartition(batches * task_count(rows)).write.parquet(folder)
+    data_files = max(files.file_count(spark, folder) - 1, 1)
+    return read_feed(spark, folder, table, min(math.ceil(data_files / batches), _FILES_PER_CORE * parallelism(spark)))
 
 
 class StreamJob(ABC):
