@@ -21,7 +21,7 @@ from shelfrank.operators.assemble import ROW_KEY
 from shelfrank.operators.fields import distinct_texts, field_texts
 from shelfrank.operators.partitioning import task_count
 from shelfrank.operators.reduction import sum_batches
-from shelfrank.session import BROADCAST_BYTES, GROUP_ROWS
+from shelfrank.session import BROADCAST_BYTES, GROUP_ROWS, parallelism
 from shelfrank.sources.store import Scratch
 
 # Each cosine feature, and the text that it compares with the search.
@@ -34,7 +34,7 @@ COMPARED = {
 FEATURES = tuple(COMPARED)
 FIELDS = ("search_term", *COMPARED.values())
 
-_TASKS_PER_INPUT_TASK = 4
+_TASKS_PER_CORE = 16
 
 Computation = Callable[[Lexicon, pa.RecordBatch], Sequence[pa.Array | np.ndarray]]
 
@@ -88,7 +88,7 @@ class WordVectors:
         rows = Scratch(spark).keep(rows.withColumn("shard", run))
         word = F.explode(words(F.concat_ws(" ", *texts)))
         wanted = rows.select(F.col("shard").alias("wanted_by"), word.alias("word")).distinct()
-        tasks = _TASKS_PER_INPUT_TASK * task_count(rows)
+        tasks = max(task_count(rows), _TASKS_PER_CORE * parallelism(spark))
         vectors = wanted.join(self.table, "word").repartition(tasks, "wanted_by").groupBy("wanted_by")
         return rows.repartition(tasks, "shard").groupBy("shard").cogroup(vectors)
 

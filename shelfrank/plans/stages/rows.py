@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,22 +11,12 @@ from shelfrank.operators import assemble, fields, fuzzy, lexical
 from shelfrank.operators.assemble import ROW_KEY
 from shelfrank.operators.partitioning import spread
 from shelfrank.plans.workspace import Workspace
-from shelfrank.sources.dataset import Source
 from shelfrank.sources.schemas import ATTRIBUTES, DESCRIPTIONS, JUDGEMENTS
 
 CATALOGUE = (DESCRIPTIONS, ATTRIBUTES)
 JUDGED = (JUDGEMENTS, *CATALOGUE)
 
 
-def with_typed_copies(workspace: Workspace) -> Workspace:
-    """A workspace that reads the three main sources from stored Parquet copies, so CSV is parsed once."""
-    dataset = workspace.dataset
-    for table in JUDGED:
-        copy = workspace.stage(f"typed_{table}", [table], partial(workspace.source, table))
-        dataset = dataset.replacing(table, Source(copy, dataset.signature(table)))
-    return Workspace(dataset, workspace.store)
-
-
 def _raw_products(workspace: Workspace) -> DataFrame:
     return assemble.products(workspace.source(DESCRIPTIONS), workspace.source(ATTRIBUTES))
 

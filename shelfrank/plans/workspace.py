@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.session import split_skewed_joins
+from shelfrank.session import apply_runtime_defaults
 from shelfrank.sources import files
 from shelfrank.sources.dataset import Dataset
 from shelfrank.sources.reports import markdown_table
@@ -24,21 +24,26 @@ class Workspace:
     rebuilds exactly the stages that read it.
     """
 
-    def __init__(self, dataset: Dataset, store: Store | None = None):
+    def __init__(self, dataset: Dataset, store: Store | None = None, copy_sources: bool = False):
         self.spark = dataset.spark
         self.dataset = dataset
         self.store = store or Store(dataset.spark)
-        split_skewed_joins(self.spark)
+        self.copy_sources = copy_sources
+        apply_runtime_defaults(self.spark)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Workspace:
         return cls(Dataset(spark, data_dir))
 
     def source(self, table: str) -> DataFrame:
-        return self.dataset.table(table)
+        """A source table. CSV is parsed once into a stored copy; with `copy_sources`, every table is copied."""
+        source = self.dataset[table]
+        if source.is_text or self.copy_sources:
+            return self.stage(f"typed_{table}", [table], lambda: source.frame)
+        return source.frame
 
     def key(self, reads: Sequence[str], *parameters: object) -> str:
-        return fingerprint([self.dataset.signature(table) for table in reads], parameters)
+        return fingerprint([self.dataset[table].signature for table in reads], parameters)
 
     def stage(self, name: str, reads: Sequence[str], build: Callable[[], DataFrame], *parameters: object) -> DataFrame:
         """The stored table of this name, built first unless a finished one exists."""

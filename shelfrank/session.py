@@ -17,12 +17,21 @@ Result = TypeVar("Result")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 STORE_DIR = "spark.shelfrank.store.dir"
 
-_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# Settings that only a new session can take. The last two cut the cost of planning many short jobs.
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    _SPLIT_SKEWED_JOINS: "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Split hot join keys even where that costs another shuffle.
+_RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Keep the state of streams, which remembers every result, on disk rather than on the heap.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -51,10 +60,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Let Spark split hot join keys even where that costs a shuffle, unless the user decided otherwise."""
-    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+def apply_runtime_defaults(spark: SparkSession) -> None:
+    """Give any session the settings that the jobs rely on, except those that its user has chosen."""
+    for key, value in (_RUNTIME_DEFAULTS if _is_local(spark) else _RUNTIME_DEFAULTS | _CLUSTER_DEFAULTS).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
@@ -63,7 +77,7 @@ def enable_checkpoints(spark: SparkSession) -> None:
     if context.getCheckpointDir() is not None:
         return
     folder = spark.conf.get(CHECKPOINT_DIR, None)
-    if not folder and context.master.partition("[")[0] != "local":
+    if not folder and not _is_local(spark):
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfrank-"))
 

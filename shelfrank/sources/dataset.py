@@ -13,19 +13,26 @@ from shelfrank.sources.schemas import CSV_NAMES, SCHEMAS, STOP_WORDS
 
 DEFAULT_ENCODING = "ISO-8859-1"
 ENCODING_SETTING = "spark.shelfrank.csv.encoding"
+MULTI_LINE_SETTING = "spark.shelfrank.csv.multiLine"
 
 
 class Source(NamedTuple):
-    """A table, and a text that changes whenever its content does."""
+    """A table, a text that changes whenever its content does, and whether reading it means parsing."""
 
     frame: DataFrame
     signature: str
+    is_text: bool = False
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
-    """Read CSV files with a header and quoted, possibly multi-line text. A bad record fails the read."""
+def read_csv(
+    spark: SparkSession, path: str, schema: str, encoding: str = DEFAULT_ENCODING, multi_line: bool = True
+) -> DataFrame:
+    """Read a CSV file, or a folder of them, with a header and quoted text. A bad record fails the read.
+
+    Only if no field holds a line break may `multi_line` be off, which lets several tasks share a file.
+    """
     return spark.read.csv(
-        path, schema=schema, encoding=encoding, header=True, escape='"', multiLine=True, mode="FAILFAST"
+        path, schema=schema, encoding=encoding, header=True, escape='"', multiLine=multi_line, mode="FAILFAST"
     )
 
 
@@ -48,29 +55,24 @@ class Dataset:
         self.folder = str(folder).rstrip("/")
         self._sources = dict(sources or {})
 
-    def table(self, name: str) -> DataFrame:
-        return self._source(name).frame
-
-    def signature(self, name: str) -> str:
-        return self._source(name).signature
+    def __getitem__(self, name: str) -> Source:
+        if name not in self._sources:
+            self._sources[name] = self._open(name)
+        return self._sources[name]
 
     def replacing(self, name: str, source: Source) -> Dataset:
         """The same dataset with one table taken from elsewhere."""
         return Dataset(self.spark, self.folder, {**self._sources, name: source})
 
-    def _source(self, name: str) -> Source:
-        if name not in self._sources:
-            self._sources[name] = self._open(name)
-        return self._sources[name]
-
     def _open(self, name: str) -> Source:
         spark, schema, path = self.spark, SCHEMAS[name], f"{self.folder}/{name}.parquet"
         if files.exists(spark, path):
             return Source(spark.read.schema(schema).parquet(path), files.signature(spark, path))
         if name in CSV_NAMES and files.exists(spark, csv_path := f"{self.folder}/{CSV_NAMES[name]}.csv"):
             encoding = spark.conf.get(f"{ENCODING_SETTING}.{name}", DEFAULT_ENCODING)
-            signature = f"{files.signature(spark, csv_path)} {encoding}"
-            return Source(read_csv(spark, csv_path, schema, encoding), signature)
+            multi_line = spark.conf.get(f"{MULTI_LINE_SETTING}.{name}", "true").lower() == "true"
+            signature = f"{files.signature(spark, csv_path)} {encoding} {multi_line}"
+            return Source(read_csv(spark, csv_path, schema, encoding, multi_line), signature, is_text=True)
         if name == STOP_WORDS:
             words = sorted(set(StopWordsRemover.loadDefaultStopWords("english")))
             return Source(spark.createDataFrame([(word,) for word in words], schema), " ".join(words))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators.partitioning import task_count
-from shelfrank.session import parallelism
+from shelfrank.session import apply_runtime_defaults, parallelism
 from shelfrank.sources import files
 from shelfrank.sources.schemas import SCHEMAS
 from shelfrank.sources.store import Scratch
@@ -43,6 +43,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        apply_runtime_defaults(spark)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself and may keep state."""

@@ -1,7 +1,7 @@
 """The streaming jobs. Their outputs do not depend on arrival order, batch borders or restarts.
 
-Repeats are recognised however late they come, so no watermark limits the state. On a cluster, keep that
-state in RocksDB (`spark.sql.streaming.stateStore.providerClass`).
+Repeats are recognised however late they come, so no watermark limits the state. It holds only keys, and on
+a cluster it is kept in RocksDB.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ import pytest
 from shelfrank.cli import main
 from shelfrank.plans import loading
 from shelfrank.plans.workspace import Workspace
-from shelfrank.sources.dataset import ENCODING_SETTING, Dataset, read_csv
+from shelfrank.sources.dataset import ENCODING_SETTING, MULTI_LINE_SETTING, read_csv
 from shelfrank.sources.reports import markdown_table, small_table
 from shelfrank.sources.schemas import ATTRIBUTES, DELIVERIES, DESCRIPTIONS, JUDGEMENTS, STOP_WORDS, UPDATES
 from tests import naive
@@ -91,13 +91,15 @@ def csv_folder(tmp_path):
 
 def test_plain_csv_files_serve_as_sources(spark, csv_folder, configure):
     configure(f"{ENCODING_SETTING}.{DESCRIPTIONS}", "UTF-8")
-    dataset = Dataset(spark, csv_folder)
-    assert_rows(dataset.table(JUDGEMENTS).toArrow(), [(1, 7, 'Café, 3" tiles', "a\\b", 2.5)])
-    assert_rows(dataset.table(DESCRIPTIONS).toArrow(), [(7, " crème\ntile ")])
-    assert_rows(dataset.table(ATTRIBUTES).toArrow(), [(None, None, None), (7, BRAND, "Ironvale")])
-    assert dataset.table(STOP_WORDS).where("word = 'the'").count() == 1
+    configure(f"{MULTI_LINE_SETTING}.{JUDGEMENTS}", "false")
+    workspace = Workspace.open(spark, csv_folder)
+    assert_rows(workspace.source(JUDGEMENTS).toArrow(), [(1, 7, 'Café, 3" tiles', "a\\b", 2.5)])
+    assert_rows(workspace.source(DESCRIPTIONS).toArrow(), [(7, " crème\ntile ")])
+    assert_rows(workspace.source(ATTRIBUTES).toArrow(), [(None, None, None), (7, BRAND, "Ironvale")])
+    assert workspace.source(STOP_WORDS).where("word = 'the'").count() == 1
+    assert list(workspace.store.actions) == [f"typed_{table}" for table in (JUDGEMENTS, DESCRIPTIONS, ATTRIBUTES)]
     with pytest.raises(FileNotFoundError):
-        dataset.table(UPDATES)
+        workspace.source(UPDATES)
 
 
 def test_command_line_shows_or_writes_a_result(spark, csv_folder, capsys):

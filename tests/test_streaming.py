@@ -15,6 +15,8 @@ from shelfrank.streaming.feeds import read_feed
 from tests.compare import assert_rows, assert_same_rows, defined
 from tests.made_up import ODD_SHOP, arrow_table, read_rows
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 @pytest.fixture
 def workspace(spark, odd):
@@ -72,6 +74,15 @@ def test_ingest_counts_no_file_twice(spark, odd, interrupted):
     assert job.quarantine.read().count() == sum(row.wrong_width + row.bad_number for row in report)
 
 
+@pytest.fixture
+def as_on_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr("shelfrank.session._is_local", lambda session: False)
+    yield
+    assert "RocksDB" in spark.conf.get(STATE_STORE)
+    spark.conf.unset(STATE_STORE)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_each_result_is_scored_once(spark, odd, workspace, interrupted):
     model = serving.saved_ridge_model(workspace)
     job = interrupted(jobs.ResultScoring, SEARCH_RESULTS, rows.products(workspace), model)
