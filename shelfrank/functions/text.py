@@ -6,7 +6,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from shelfrank.functions.normalize import clean_markup, normalize_units, replace_patterns
 from shelfrank.functions.stemming import stem_tokens
@@ -73,7 +72,11 @@ def field_at(packed: Column, position: int) -> Column:
     return F.get(F.split(packed, "\t"), position)
 
 
-@F.arrow_udf(StringType())
-def strip_accents(text: pa.Array) -> pa.Array:
+def strip_accents(text: Column) -> Column:
     """Decompose characters (NFKD) and drop the non-spacing marks: 'Crème' becomes 'Creme'."""
-    return pc.replace_substring_regex(pc.utf8_normalize(text, "NFKD"), r"\p{Mn}", "")
+
+    @F.arrow_udf("string")
+    def stripped(texts: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), r"\p{Mn}", "")
+
+    return stripped(text)

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from shelfrank.functions.binding import let
 from shelfrank.kernels.arrays import row_cosines, to_matrix
@@ -39,7 +38,11 @@ def unit(vector: Column) -> Column:
     return scaled(exact, F.coalesce(F.try_divide(F.lit(1), F.sqrt(dot(exact, exact))), F.lit(0)))
 
 
-@F.arrow_udf(DoubleType())
-def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The cosine of two non-null vectors in double precision; 0 if either is all zeros."""
-    return pa.array(row_cosines(to_matrix(left), to_matrix(right)))
+def cosine(left: Column | str, right: Column | str) -> Column:
+    """The cosine of two long, non-null vectors in double precision; 0 if either is all zeros."""
+
+    @F.arrow_udf("double")
+    def cosines(first: pa.Array, second: pa.Array) -> pa.Array:
+        return pa.array(row_cosines(to_matrix(first), to_matrix(second)))
+
+    return cosines(left, right)
