@@ -6,29 +6,21 @@ distributed; only square summaries of about `rank` rows are collected. No column
 
 from __future__ import annotations
 
+import itertools
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfrank.kernels.arrays import sparse_product, to_lists, unpack
-from shelfrank.operators.partitioning import shard_count
-from shelfrank.operators.reduction import Shards, contribution, sum_batches
-from shelfrank.session import SHARD_ENTRIES
+from shelfrank.operators.sharded_matrix import ShardedMatrix
 from shelfrank.sources.store import Scratch
 
 logger = logging.getLogger(__name__)
 
 _OVERSAMPLING = 50
 _MAX_ITERATIONS = 20
-_SMALLEST_SHARD = 20_000
 _NEGLIGIBLE = 1e-12
-_VECTORS = "id long, vector array<double>"
 
 
 @dataclass(frozen=True)
@@ -51,30 +43,27 @@ def truncated_svd(entries: DataFrame, rank: int, seed: int, scratch: Scratch, to
     than three times that. `entries` is read in every iteration, so it should be a stored table. The
     factors can be read for as long as `scratch` exists.
     """
-    width = rank + _OVERSAMPLING
-    shards, transposed = _shard(entries)
-
-    def multiply(basis: DataFrame | None, whitening: np.ndarray | None) -> tuple[DataFrame, np.ndarray]:
-        work = partial(_power_step, whitening=whitening, width=width, seed=seed)
-        sums = scratch.keep(shards.step(work, basis, width, np.float64))
-        return sums, sum_batches(sums.drop("shards"), partial(_grams, width=width), (2, width, width))
-
-    product, (gram, _) = multiply(None, None)
-    values = np.zeros(rank)
-    for _ in range(_MAX_ITERATIONS):
-        basis, whitening, earlier = product, _whitening(gram), values
-        basis_gram = whitening.T @ gram @ whitening
-        product, (gram, local_gram) = multiply(basis, whitening)
-        values, rotation = _strongest(*((gram, local_gram) if transposed else (local_gram, basis_gram)), rank)
+    matrix = ShardedMatrix(entries, rank + _OVERSAMPLING, scratch)
+    product, values = matrix.random_product(seed), np.zeros(rank)
+    for iteration in itertools.count(1):
+        last, earlier = product, values
+        basis, whitening = matrix.basis(last), _whitening(last.gram)
+        product = matrix.product(basis, [whitening])
+        if matrix.transposed:
+            values, rotation = _strongest(product.gram, product.image_gram, rank)
+        else:
+            values, rotation = _strongest(product.image_gram, whitening.T @ last.gram @ whitening, rank)
         if _has_settled(values, earlier, tolerance):
             break
-    else:
-        logger.warning("singular values were still growing after %d iterations", _MAX_ITERATIONS)
+        if iteration == _MAX_ITERATIONS:
+            logger.warning("singular values were still growing after %d iterations", iteration)
+            break
+        scratch.release(last.sums)
 
-    local_factor = shards.apply(partial(_local_factor, transform=whitening @ rotation), basis, _VECTORS)
-    if transposed:
-        return Decomposition(values, _shared_factor(product, rotation), local_factor)
-    return Decomposition(values, local_factor, _shared_factor(basis, whitening @ rotation))
+    image = matrix.image(basis, [whitening, rotation])
+    if matrix.transposed:
+        return Decomposition(values, matrix.vectors(product.sums, [rotation]), image)
+    return Decomposition(values, image, matrix.vectors(basis, [whitening, rotation]))
 
 
 def _has_settled(values: np.ndarray, earlier: np.ndarray, tolerance: float) -> bool:
@@ -82,58 +71,6 @@ def _has_settled(values: np.ndarray, earlier: np.ndarray, tolerance: float) -> b
     return bool(steady.all() and values @ values <= (1 + tolerance) * (earlier @ earlier))
 
 
-def _shard(entries: DataFrame) -> tuple[Shards, bool]:
-    """Cut the matrix into blocks of rows, and tell whether it was transposed first.
-
-    Shards exchange one vector per column. If rows are no more, and so few that no column can overfill a
-    shard, the transpose is cheaper.
-    """
-    largest = SHARD_ENTRIES.of(entries.sparkSession)
-    size, rows, columns = entries.agg(F.count("*"), *map(F.approx_count_distinct, ("row", "column"))).first()
-    transposed = rows <= min(columns, largest // 4)
-    local, key = (F.col("column"), F.col("row")) if transposed else (F.col("row"), F.col("column"))
-    count = shard_count(entries.sparkSession, size, _SMALLEST_SHARD, largest)
-    dealt = entries.select(F.pmod(F.hash(local), count), local, key, "value")
-    return Shards(dealt.toDF("shard", "local", "key", "value"), count), transposed
-
-
-class _Block:
-    """One shard's entries as a sparse matrix of its local ids by its keys."""
-
-    def __init__(self, entries: pa.Table):
-        entries = entries.sort_by([("local", "ascending"), ("key", "ascending")])
-        self.ids, self._rows = np.unique(entries["local"].to_numpy(), return_inverse=True)
-        self.keys, self._columns = np.unique(entries["key"].to_numpy(), return_inverse=True)
-        self._values = entries["value"].to_numpy()
-
-    def times(self, basis: pa.Table, transform: np.ndarray) -> np.ndarray:
-        dense = unpack(basis["vector"], len(transform), np.float64) @ transform
-        return sparse_product(self._rows, self._columns, self._values, dense, len(self.ids))
-
-    def transposed_times(self, dense: np.ndarray) -> np.ndarray:
-        return sparse_product(self._columns, self._rows, self._values, dense, len(self.keys))
-
-
-def _power_step(
-    entries: pa.Table, basis: pa.Table | None, whitening: np.ndarray | None, width: int, seed: int
-) -> pa.Table:
-    """A shard's part of M'(M Q). The Gram matrix of M Q is summed along with it, under negative keys."""
-    block = _Block(entries)
-    if basis is None:
-        local = np.random.default_rng([seed, entries["shard"][0].as_py()]).random((len(block.ids), width)) - 0.5
-    else:
-        local = block.times(basis, whitening)
-    product = contribution(entries, block.keys, block.transposed_times(local))
-    return pa.concat_tables([product, contribution(entries, np.arange(-width, 0), local.T @ local, reply=False)])
-
-
-def _grams(sums: pa.RecordBatch, width: int) -> np.ndarray:
-    keys, vectors = sums["key"].to_numpy(), unpack(sums["vector"], width, np.float64)
-    product, local_gram = vectors[keys >= 0], np.zeros((width, width))
-    local_gram[keys[keys < 0]] = vectors[keys < 0]
-    return np.array([product.T @ product, local_gram])
-
-
 def _whitening(gram: np.ndarray) -> np.ndarray:
     """The matrix that makes columns with this Gram matrix orthonormal.
 
@@ -152,17 +89,3 @@ def _strongest(projection_gram: np.ndarray, direction_gram: np.ndarray, rank: in
     chosen = np.flatnonzero(energies > _NEGLIGIBLE * energies.max(initial=0))[::-1][:rank]
     missing = (0, rank - len(chosen))
     return np.pad(np.sqrt(energies[chosen]), missing), np.pad(orthonormal @ mixes[:, chosen], ((0, 0), missing))
-
-
-def _local_factor(entries: pa.Table, basis: pa.Table, transform: np.ndarray) -> pa.Table:
-    block = _Block(entries)
-    return pa.table({"id": block.ids, "vector": to_lists(block.times(basis, transform))})
-
-
-def _shared_factor(sums: DataFrame, transform: np.ndarray) -> DataFrame:
-    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = unpack(batch["vector"], len(transform), np.float64) @ transform
-            yield pa.record_batch({"id": batch["key"], "vector": to_lists(vectors)})
-
-    return sums.where(F.col("key") >= 0).drop("shards").mapInArrow(rotate, _VECTORS)

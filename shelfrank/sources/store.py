@@ -94,6 +94,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._folder = f"{shared_folder(spark)}/{files.unique_name('shelfrank-scratch')}"
+        self._tables: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -110,4 +111,11 @@ class Scratch:
         system.deleteOnExit(own_folder)
         path = f"{self._folder}/{files.unique_name('table')}"
         frame.write.parquet(path)
-        return self.spark.read.schema(frame.schema).parquet(path)
+        table = self.spark.read.schema(frame.schema).parquet(path)
+        self._tables[table] = path
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Free the space of a table from `keep` that nothing will read again."""
+        system, own_table = files.locate(self.spark, self._tables.pop(table))
+        system.delete(own_table, True)

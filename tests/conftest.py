@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # An offset of half an hour shows up any dependence on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)

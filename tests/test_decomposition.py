@@ -36,24 +36,36 @@ def field_matrices(data_dir):
         yield field, dense(entries, keys), sorted({entry[1] for entry in entries})
 
 
-@pytest.mark.parametrize("shape", [(200, 60), (60, 200)])
-def test_factors_of_a_sharded_matrix_with_very_unequal_strengths(spark, configure, shape):
-    configure(SHARD_ENTRIES.key, 2_500)
-    configure(GROUP_ROWS.key, 3)
-    chance = np.random.default_rng(0)
-    left, right = (np.linalg.qr(chance.normal(size=(side, 8)))[0] for side in shape)
-    strengths = np.logspace(2, -2, 8)
-    matrix = left * strengths @ right.T
-    cells = ((*at, value) for at, value in np.ndenumerate(matrix))
+def decompose(spark, matrix, rank):
+    """The singular values, after checking that the factors belong together."""
+    cells = ((*at, value) for at, value in np.ndenumerate(matrix) if value)
     entries = small_table(spark, cells, "row long, column long, value double")
     with Scratch(spark) as scratch:
-        found = truncated_svd(scratch.keep(entries), 10, seed=1, scratch=scratch)
+        found = truncated_svd(scratch.keep(entries), rank, seed=1, scratch=scratch)
         projections, directions = (
             to_matrix(factor.toArrow().sort_by("id")["vector"]) for factor in (found.projections, found.directions)
         )
-    np.testing.assert_allclose(found.singular_values, [*strengths, 0, 0], rtol=1e-5)
-    np.testing.assert_allclose(directions.T @ directions, np.diag([1] * 8 + [0] * 2), atol=1e-6)
+    np.testing.assert_allclose(directions.T @ directions, np.diag(found.singular_values > 0), atol=1e-6)
     np.testing.assert_allclose(projections, matrix @ directions, atol=1e-8)
+    return found.singular_values
+
+
+@pytest.mark.parametrize("shape", [(200, 60), (60, 200)])
+def test_a_sharded_matrix_with_very_unequal_strengths(spark, configure, shape):
+    configure(SHARD_ENTRIES.key, 2_500)
+    configure(GROUP_ROWS.key, 3)
+    chance = np.random.default_rng(0)
+    left, right = (np.linalg.qr(chance.normal(size=(side, 8)))[0] for side in shape)
+    strengths = np.logspace(2, -2, 8)
+    np.testing.assert_allclose(decompose(spark, left * strengths @ right.T, 10), [*strengths, 0, 0], rtol=1e-5)
+
+
+@pytest.mark.parametrize("shape", [(400, 300), (300, 400)])
+def test_rows_and_columns_that_are_too_long_for_a_shard(spark, configure, shape):
+    configure(SHARD_ENTRIES.key, 400)
+    matrix = np.random.default_rng(0).normal(size=shape)
+    matrix[2:, 2:] = 0
+    np.testing.assert_allclose(decompose(spark, matrix, 6), np.linalg.svd(matrix)[1][:6], atol=1e-8)
 
 
 def test_latent_vectors(spark, shop):

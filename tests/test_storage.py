@@ -58,8 +58,11 @@ def test_scratch_removes_its_own_folder_only(spark):
     shared = Path(shared_folder(spark))
     before = set(shared.iterdir())
     with Scratch(spark) as scratch:
-        assert scratch.keep(spark.range(4)).count() == 4
-        assert set(shared.iterdir()) > before
+        first = scratch.keep(spark.range(4))
+        second = scratch.keep(first)
+        scratch.release(first)
+        (folder,) = set(shared.iterdir()) - before
+        assert len(list(folder.iterdir())) == 1 and second.count() == 4
     assert set(shared.iterdir()) == before
 
 
