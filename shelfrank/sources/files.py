@@ -14,7 +14,7 @@ def unique_name(prefix: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as Hadoop's own type."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

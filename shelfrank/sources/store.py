@@ -10,6 +10,7 @@ from collections.abc import Callable
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,11 +45,12 @@ class Store:
     store 'built' or 'reused' it.
     """
 
+    _locks: ClassVar[dict[str, threading.Lock]] = {}
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or spark.conf.get(STORE_DIR, None) or f"{shared_folder(spark)}/shelfrank")
         self.actions: dict[str, str] = {}
-        self._locks: dict[str, threading.Lock] = {}
 
     def folder(self, name: str, key: str) -> str:
         return f"{self.root}/{name}/{key}"

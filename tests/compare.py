@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+@cache
 def defined(data_dir: str, name: str) -> pa.Table:
     """The result of one of the library's SQL definitions."""
     return run_sql(data_dir, definition(name))

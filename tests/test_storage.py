@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from shelfrank.plans import maintenance
 from shelfrank.plans.stages import rows
 from shelfrank.plans.workspace import Workspace
-from shelfrank.session import shared_folder
+from shelfrank.session import concurrently, shared_folder
 from shelfrank.sources import files
 from shelfrank.sources.dataset import Dataset, Source
-from shelfrank.sources.incremental import IncrementalTable
+from shelfrank.sources.incremental import IncrementalTable, VersionLog
 from shelfrank.sources.reports import small_table
 from shelfrank.sources.schemas import DESCRIPTIONS, JUDGEMENTS, SCHEMAS, UPDATES
 from shelfrank.sources.store import Scratch, Store
@@ -34,6 +34,20 @@ def test_a_half_written_table_is_never_reused(spark, tmp_path):
     assert (second.actions, third.actions) == ({"numbers": "built"}, {"numbers": "reused"})
 
 
+def test_jobs_that_run_side_by_side_build_a_stage_once(spark, tmp_path):
+    stores = [Store(spark, tmp_path) for _ in range(3)]
+    assert concurrently(spark, lambda store: store.table("n", "key", lambda: spark.range(5)).count(), stores) == [5] * 3
+    assert sorted(store.actions["n"] for store in stores) == ["built", "reused", "reused"]
+
+
+def test_a_second_writer_cannot_replace_a_version(spark, tmp_path):
+    first, second = VersionLog(spark, str(tmp_path)), VersionLog(spark, str(tmp_path))
+    first.publish({"by": "first"}, after=None)
+    with pytest.raises(FileExistsError):
+        second.publish({"by": "second"}, after=None)
+    assert second.latest() == {"by": "first", "number": 0}
+
+
 def test_a_changed_source_rebuilds_only_the_stages_that_read_it(spark, odd):
     rows.lexical_table(Workspace.open(spark, odd))
     unchanged = Workspace.open(spark, odd)
