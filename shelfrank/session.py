@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -60,13 +61,27 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def apply_runtime_defaults(spark: SparkSession) -> None:
+def apply_runtime_defaults(spark: SparkSession, further: Mapping[str, str] | None = None) -> None:
     """Give any session the settings that the jobs rely on, except those that its user has chosen."""
-    for key, value in (_RUNTIME_DEFAULTS if _is_local(spark) else _RUNTIME_DEFAULTS | _CLUSTER_DEFAULTS).items():
+    defaults = {**_RUNTIME_DEFAULTS, **({} if _is_local(spark) else _CLUSTER_DEFAULTS), **(further or {})}
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the session's user has chosen."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

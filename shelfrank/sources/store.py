@@ -15,11 +15,13 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfrank.session import STORE_DIR, shared_folder
+from shelfrank.session import STORE_DIR, shared_folder, temporary_settings
 from shelfrank.sources import files
 
 logger = logging.getLogger(__name__)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _source_code(folder: Traversable) -> bytes:
     entries = sorted(folder.iterdir(), key=lambda entry: entry.name)
@@ -91,10 +93,14 @@ class Scratch:
 
     They lie in a new folder that this object makes for itself. The folder is removed at the end of a
     `with` block, or else when the application ends.
+
+    frees_shuffles: let Spark drop the shuffle files behind a table as soon as the table is written, rather
+        than at the driver's next garbage collection. This is for jobs whose shuffles are as large as their input.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, frees_shuffles: bool = False):
         self.spark = spark
+        self._settings = {_SHUFFLE_CLEANUP: "true"} if frees_shuffles else {}
         self._folder = f"{shared_folder(spark)}/{files.unique_name('shelfrank-scratch')}"
         self._tables: dict[DataFrame, str] = {}
 
@@ -106,13 +112,18 @@ class Scratch:
         system.cancelDeleteOnExit(own_folder)
         system.delete(own_folder, True)
 
-    def keep(self, frame: DataFrame) -> DataFrame:
-        """Compute the frame once and return it as read back from its files."""
+    def new_path(self, name: str) -> str:
+        """A path in the scratch folder at which nothing lies yet."""
         system, own_folder = files.locate(self.spark, self._folder)
         system.mkdirs(own_folder)
         system.deleteOnExit(own_folder)
-        path = f"{self._folder}/{files.unique_name('table')}"
-        frame.write.parquet(path)
+        return f"{self._folder}/{files.unique_name(name)}"
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Compute the frame once and return it as read back from its files."""
+        path = self.new_path("table")
+        with temporary_settings(self.spark, self._settings):
+            frame.write.parquet(path)
         table = self.spark.read.schema(frame.schema).parquet(path)
         self._tables[table] = path
         return table
