@@ -18,6 +18,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it means the same on every machine."""
+    system, location = locate(spark, str(path))
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
