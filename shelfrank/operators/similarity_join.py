@@ -5,8 +5,8 @@ lengths. Words of ordinary length meet on that subsequence itself: each lists th
 with a similar word. Of all candidates with a given subsequence, the shortest is the most similar, so
 only that one is kept, however many words share the subsequence.
 
-For longer words the list would explode. They meet on short segments, one of which any similar word must
-contain unchanged, and those candidates are then scored.
+For longer words the list would explode. They meet on pieces of that subsequence: somewhere, six or more of
+its letters in a row lie close together in both words. Those candidates are then scored.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.similarity import alignment
 from shelfrank.functions.text import text_key
-from shelfrank.operators.partitioning import spread
+from shelfrank.functions.vectors import constant_array
+from shelfrank.operators.partitioning import balanced_join, spread
 from shelfrank.sources.store import Scratch
 
 _MAX_SUBSEQUENCES = 10_000
+_MAX_SHAPES = 60
 
 
 def close_partners(words: DataFrame, candidates: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
@@ -50,8 +52,11 @@ def close_partners(words: DataFrame, candidates: DataFrame, threshold: Fraction,
         .join(scratch.keep(champions).hint("merge"), "subsequence")
         .select("word", "champion.*", F.length("subsequence").alias("common"))
     )
-    long_pairs = _sharing_segments(words, partners, rule).unionByName(_sharing_segments(partners, words, rule))
-    long = long_pairs.join(candidates, "partner").withColumn("common", alignment("word", "partner")["common"])
+    long = scratch.keep(sharing_pieces(words, partners, threshold, scratch).distinct())
+    for side, table in (("word", words), ("partner", candidates)):
+        named = table.withColumn(f"{side}_key", text_key(F.col(side)))
+        long = balanced_join(long, named, [f"{side}_key"], "partner_key" if side == "word" else "word", "inner")
+    long = long.select("word", "partner", "weight", alignment("word", "partner")["common"].alias("common"))
     return (
         ordinary.unionByName(long)
         .where(rule.holds(F.col("common"), *lengths))
@@ -68,9 +73,10 @@ class _Rule:
         self.least_kept = threshold / (2 - threshold)
         self.shortest_long = next(n for n in itertools.count(1) if self._choices(n) > _MAX_SUBSEQUENCES)
         self.most_deletions = self._deletions(self.shortest_long - 1)
-        # Against a word that is no longer, a word of length n has at most 2n(1 - threshold) edits, and
-        # each spoils one segment at most. This width leaves more segments than that.
-        self.segment_width = max(1, math.floor(self.shortest_long / (2 * self.shortest_long * (1 - threshold) + 1)))
+        self.least_common = math.ceil(self.shortest_long * self.least_kept)
+        widths = (width for width in range(2, self.least_common + 1) if self._shape_count(width) <= _MAX_SHAPES)
+        self.piece_width = max(widths, default=2)
+        self.most_skips = self._skips(self.piece_width)
 
     def holds(self, common: Column, first: Column, second: Column) -> Column:
         """Whether words of the two lengths are similar if they have `common` letters in common."""
@@ -81,6 +87,24 @@ class _Rule:
         """A length class such that a similar, longer word is in the same class or the next."""
         return F.floor(F.log(length) / (1.001 * -math.log(self.least_kept)))
 
+    def shapes(self) -> list[tuple[int, ...]]:
+        """The positions, from 1, that the letters of a piece may have after its start."""
+        later = range(2, self.piece_width + self.most_skips + 1)
+        return [(1, *rest) for rest in itertools.combinations(later, self.piece_width - 1)]
+
+    def _skips(self, width: int) -> int:
+        """How many letters two similar words, one of them long, together skip within their best common piece.
+
+        A common subsequence of c letters skips at most 2c(1 - threshold) / threshold, and holds
+        (c - 1) // (width - 1) pieces that overlap only in their ends. The worst case lies among the small c.
+        """
+        per_letter = 2 * (1 - self.threshold) / self.threshold
+        sizes = range(self.least_common, self.least_common + 2 * width * per_letter.denominator)
+        return max(math.floor(common * per_letter) // ((common - 1) // (width - 1)) for common in sizes)
+
+    def _shape_count(self, width: int) -> int:
+        return math.comb(width - 1 + self._skips(width), width - 1)
+
     def _deletions(self, length: int) -> int:
         return length - math.ceil(length * self.least_kept)
 
@@ -104,33 +128,33 @@ def _subsequences(frame: DataFrame, column: str, rule: _Rule) -> DataFrame:
     return rows.drop("cut")
 
 
-def _pieces(words: DataFrame, least_length: int, width: int, step: int) -> DataFrame:
-    """key, size and piece for the substrings of a width, `step` apart, of the words that are long enough."""
-    word = F.col(words.columns[0])
-    starts = F.sequence(F.lit(1), F.length(word) - width + 1, F.lit(step))
-    piece = F.explode(F.transform(starts, lambda start: F.substring(word, start, width)))
+def _pieces(words: DataFrame, rule: _Rule) -> DataFrame:
+    """key, size, piece and the fewest letters that it skips, for the words that could be similar to a long one."""
+    word, width = F.col(words.columns[0]), rule.piece_width
+    starts = F.sequence(F.lit(1), F.size("letters") - width + 1)
+    stretches = F.transform(starts, lambda start: F.slice("letters", start, width + rule.most_skips))
+    piece = F.concat(*(F.element_at("stretch", F.col("shape")[place]) for place in range(width)))
     return (
-        words.where(F.length(word) >= least_length)
-        .select(text_key(word).alias("key"), F.length(word).alias("size"), word)
-        .select("key", "size", piece.alias("piece"))
+        spread(words.where(F.length(word) >= rule.least_common))
+        .select(text_key(word).alias("key"), F.length(word).alias("size"), F.split(word, "").alias("letters"))
+        .select("key", "size", F.explode(stretches).alias("stretch"))
+        .withColumn("shape", F.explode(constant_array(rule.shapes(), "array<int>")))
+        .where(F.array_max("shape") <= F.size("stretch"))
+        .groupBy("key", "size", piece.alias("piece"))
+        .agg((F.min(F.array_max("shape")) - width).alias("skips"))
     )
 
 
-def _sharing_segments(longer: DataFrame, shorter: DataFrame, rule: _Rule) -> DataFrame:
-    """Pairs of a long word and one that is no longer, but long enough, and has enough of its segments."""
-    width, size, long_size = rule.segment_width, F.col("size"), F.col("long_size")
-    segments = _pieces(longer, rule.shortest_long, width, step=width).toDF("long_key", "long_size", "piece")
-    windows = _pieces(shorter, math.ceil(rule.shortest_long * rule.least_kept), width, step=1).distinct()
-    segments = segments.withColumn("band", rule.band(long_size))
-    windows = windows.withColumn("band", F.explode(F.array(rule.band(size), rule.band(size) + 1)))
-    spoiled = F.floor(long_size / width) - F.col("count")
+def sharing_pieces(words: DataFrame, partners: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """word_key and partner_key, once for each shared piece, of all pairs with a long word that could be similar."""
+    rule, size, partner_size = _Rule(threshold), F.col("size"), F.col("partner_size")
+    own = scratch.keep(_pieces(words, rule).withColumn("band", rule.band(size)))
+    others = scratch.keep(_pieces(partners, rule).toDF("partner_key", "partner_size", "piece", "partner_skips"))
+    near_bands = F.explode(F.sequence(rule.band(partner_size) - 1, rule.band(partner_size) + 1))
     return (
-        segments.join(windows, ["piece", "band"])
-        .where((size <= long_size) & rule.holds(size, size, long_size))
-        .groupBy("long_key", "long_size", "key", "size")
-        .count()
-        .where(rule.holds(F.floor((size + long_size - spoiled) / 2), size, long_size))
-        .join(longer, text_key(F.col(longer.columns[0])) == F.col("long_key"))
-        .join(shorter, text_key(F.col(shorter.columns[0])) == F.col("key"))
-        .select("word", "partner")
+        balanced_join(own, others.withColumn("band", near_bands), ["piece", "band"], spread_by="key", how="inner")
+        .where(F.col("skips") + F.col("partner_skips") <= rule.most_skips)
+        .where(F.greatest(size, partner_size) >= rule.shortest_long)
+        .where(rule.holds(F.least(size, partner_size), size, partner_size))
+        .select(F.col("key").alias("word_key"), "partner_key")
     )

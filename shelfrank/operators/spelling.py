@@ -53,7 +53,8 @@ def brand_groups(brand_rows: DataFrame, scratch: Scratch, threshold: Fraction =
     links = close_partners(forms.toDF("word"), candidates, threshold, scratch).select("word", "partner")
 
     group = F.when(F.col("node") == "", F.col("brand")).otherwise(F.coalesce("root", "node"))
-    grouped = scratch.keep(spellings.join(component_roots(links, scratch), "node", "left").withColumn("group", group))
+    rooted = balanced_join(spellings, component_roots(links, scratch), ["node"], spread_by="brand")
+    grouped = scratch.keep(rooted.withColumn("group", group))
     summaries = grouped.groupBy("group").agg(
         F.min(F.struct(-F.col("row_count"), "brand"))["brand"].alias("canonical_brand"),
         F.count("*").alias("group_size"),

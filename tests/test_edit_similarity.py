@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from shelfrank.functions.similarity import edit_ratios
 from shelfrank.kernels.subsequence import align
 from shelfrank.operators.components import component_roots
-from shelfrank.operators.similarity_join import close_partners
+from shelfrank.operators.similarity_join import close_partners, sharing_pieces
 from shelfrank.plans import cleaning, pair_features
 from shelfrank.sources.reports import small_table
 from shelfrank.sources.schemas import ATTRIBUTES, DESCRIPTIONS, JUDGEMENTS
@@ -123,6 +123,16 @@ def test_partners_connect_the_same_groups_with_few_pairs(spark):
     assert sum(word in crowd for word, _ in found) < 5 * len(crowd)
 
 
+def test_unrelated_long_words_hardly_ever_meet(spark):
+    chance = random.Random(0)
+    words, others = (
+        small_table(spark, (["".join(chance.choices(string.ascii_lowercase, k=20))] for _ in range(1_000)), schema)
+        for schema in ("word string", "partner string")
+    )
+    with Scratch(spark) as scratch:
+        assert sharing_pieces(words, others, Fraction(4, 5), scratch).count() < 500
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     nodes = random.Random(3).sample(range(1_000), 160)
     chain, spokes = nodes[:80], nodes[80:]
