@@ -9,131 +9,153 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.functions.vectors import constant_array
-from shelfrank.kernels.arrays import row_dots, to_lists, to_matrix, unit_rows
-from shelfrank.operators.partitioning import top_per_group
-from shelfrank.session import GROUP_ROWS, parallelism
+from shelfrank.kernels.arrays import row_dots, sparse_product, to_lists, to_matrix, unit_rows
+from shelfrank.operators.partitioning import balanced_join, top_per_group
+from shelfrank.session import GROUP_ROWS
 from shelfrank.sources.store import Scratch
 
-_MAX_CELLS = 16_384
-_TRAINING_ITEMS_PER_CELL = 128
-_CALIBRATION_QUERIES = 512
 _ROWS_PER_PRODUCT = 256
+_LLOYD_STEPS = 6
+_FIRST_CELLS = 8
 
 
-def exact_neighbours(queries: DataFrame, items: DataFrame, count: int, decimals: int = 9) -> DataFrame:
+def exact_neighbours(
+    queries: DataFrame, items: DataFrame, count: int, scratch: Scratch, decimals: int = 9
+) -> DataFrame:
     """query, item, similarity and place of the nearest items other than the query itself.
 
     Similarities that agree to `decimals` places tie, and ties go to the lowest item. The work grows with
     queries times items, so this suits a model's fixed vocabulary rather than a growing table.
     """
-    one_cell = {"cell": F.lit(0), "probe": F.lit(0)}
-    found = _search_cells(queries.withColumns(one_cell), items.withColumns(one_cell), 1, count + 1, decimals)
-    others = found.where(F.col("query") != F.col("item")).drop("probe")
+    found = _search_cells(_in_root(queries), _in_root(items), count + 1, scratch, decimals)
+    others = found.where(F.col("query") != F.col("item"))
     return top_per_group(others, ["query"], [F.round("similarity", decimals).desc(), "item"], count)
 
 
-def approximate_neighbours(
-    queries: DataFrame, items: DataFrame, count: int, scratch: Scratch, recall: float = 0.97
-) -> DataFrame:
-    """query, item, true similarity and place of about the nearest items.
+class CellTree:
+    """An index for approximate search: a tree of k-means cells, fitted on all items and kept as tables.
 
-    Items are clustered into cells, and a query searches only the cells nearest to it. How many it needs
-    to find the share `recall` of its true neighbours is measured on a fixed number of queries.
+    The lowest cells have about `cell_items` items and a cell has at most about `branches` children, so the tree
+    gains cells and levels as the items grow in number.
     """
-    index = _CellIndex(items, scratch)
-    truth = index.search(queries.orderBy(F.xxhash64("query")).limit(_CALIBRATION_QUERIES), index.cells, count)
-    last_needed = truth.agg(F.percentile_approx("probe", recall)).first()[0] or 0
-    return index.search(queries, last_needed + 1, count).drop("probe")
-
-
-class _CellIndex:
-    """Items, each filed under the nearest of a bounded number of centres."""
-
-    def __init__(self, items: DataFrame, scratch: Scratch):
-        centres = _cell_centres(items)
-        self.cells = len(centres)
-        self._centres = items.sparkSession.sparkContext.broadcast(centres)
-        nearest = self._choose_cells(lambda closeness: to_lists(np.int32(closeness.argmax(axis=1, keepdims=True))))
-        self._items = scratch.keep(items.withColumn("cell", nearest[0]))
-        self._sizes = _cell_sizes(self._items, self.cells)
-
-    def search(self, queries: DataFrame, cells: int, count: int) -> DataFrame:
-        """The best items in each query's nearest cells; `probe` tells which of these, from 0, had the item."""
-        sizes = self._sizes
-
-        def nearest_with_enough_items(closeness: np.ndarray) -> pa.Array:
-            order = np.int32(np.argsort(-closeness, axis=1))
-            wanted = (np.arange(len(sizes)) < cells) | (sizes[order].cumsum(axis=1) - sizes[order] < count)
-            return pa.ListArray.from_arrays(np.append(0, wanted.sum(axis=1).cumsum()), order[wanted])
-
-        probes = queries.select("*", F.posexplode_outer(self._choose_cells(nearest_with_enough_items)))
-        found = _search_cells(probes.toDF(*queries.columns, "probe", "cell"), self._items, self.cells, count)
-        return top_per_group(found, ["query"], [F.desc("similarity"), "item"], count)
-
-    def _choose_cells(self, choose: Callable[[np.ndarray], pa.Array]) -> Column:
-        """The cells that `choose` picks for each embedding, given its closeness to every centre."""
-        centres = self._centres
-
-        @F.arrow_udf("array<int>")
-        def chosen_cells(embedding: pa.Array) -> pa.Array:
-            pieces = np.array_split(to_matrix(embedding), 1 + len(embedding) // _ROWS_PER_PRODUCT)
-            return pa.concat_arrays(choose(piece @ centres.value.T) for piece in pieces)
-
-        return chosen_cells("embedding") if self.cells > 1 else F.array(F.lit(0))
-
-
-def _cell_centres(items: DataFrame) -> np.ndarray:
-    """About as many unit vectors as a cell has items, by spherical k-means."""
-    total = items.count()
-    cells = min(math.isqrt(total), _MAX_CELLS)
-    if cells < 2:
-        return np.zeros((1, 0))
-    points = items.select(array_to_vector("embedding").alias("features"))
-    sample = points.sample(min(1.0, cells * _TRAINING_ITEMS_PER_CELL / total), seed=0)
-    kmeans = KMeans(k=cells, maxIter=6, initMode="random", distanceMeasure="cosine", seed=0)
-    return unit_rows(np.array(kmeans.fit(sample).clusterCenters()))
-
-
-def _cell_sizes(frame: DataFrame, cells: int) -> np.ndarray:
-    sizes = dict(frame.groupBy("cell").count().collect())
-    return np.array([sizes.get(cell, 0) for cell in range(cells)])
 
+    def __init__(self, items: DataFrame, scratch: Scratch, cell_items: int = 16, branches: int = 1024):
+        self._scratch, self._levels = scratch, []
+        cells = max(1.0, items.count() / cell_items)
+        depth, filed = max(1, math.ceil(math.log(cells, branches))), _in_root(items.select("item", "embedding"))
+        for level in range(1, depth + 1):
+            members = filed.withColumnRenamed("item", "query")
+            centres = scratch.keep(_fit_centres(members, round(cell_items * cells ** (1 - level / depth)), scratch))
+            nearest = _best(_search_cells(members, centres, 1, scratch), 1).select("query", "item").toDF("item", "cell")
+            filed = scratch.keep(filed.drop("cell").join(nearest, "item"))
+            self._levels.append(scratch.keep(centres.join(filed.select("cell").distinct().toDF("item"), "item")))
+        self._items, self._cells = filed, self._levels[-1].count()
+
+    def neighbours(self, queries: DataFrame, count: int) -> DataFrame:
+        """query, item, true similarity and place of about the nearest items.
+
+        Each query searches its nearest cells and then twice as many, again and again. It stops for itself, as soon
+        as it has `count` items and the added cells have improved none of them.
+        """
+        scratch, active, width = self._scratch, queries.select("query", "embedding"), _FIRST_CELLS
+        found = searched = None
+        while True:
+            wanted = self._nearest_cells(active, width)
+            fresh = scratch.keep(wanted if searched is None else wanted.join(searched, ["query", "cell"], "anti"))
+            more = _best(_search_cells(fresh, self._items, count, scratch), count).withColumn("width", F.lit(width))
+            found = scratch.keep(more if found is None else _best(found.union(more), count))
+            searched = fresh if searched is None else searched.union(fresh)
+            going_on = found.groupBy("query").agg(((F.max("width") == width) | (F.count("*") < count)).alias("on"))
+            active = scratch.keep(active.join(going_on.where(F.col("on")), "query", "semi"))
+            if width >= self._cells or active.isEmpty():
+                return found.drop("width")
+            width *= 2
+
+    def _nearest_cells(self, queries: DataFrame, width: int) -> DataFrame:
+        """Each query once for each of its nearest lowest cells, found by going down the tree with that many at once."""
+        probes = _in_root(queries)
+        for level, centres in enumerate(self._levels):
+            nearest = _search_cells(self._scratch.keep(probes) if level else probes, centres, width, self._scratch)
+            probes = _best(nearest, width).select("query", "item").toDF("query", "cell").join(queries, "query")
+        return probes
+
+
+def _in_root(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("cell", F.lit(0).cast("long"))
+
+
+def _best(found: DataFrame, count: int) -> DataFrame:
+    return top_per_group(found, ["query"], [F.desc("similarity"), "item"], count)
+
+
+def _fit_centres(members: DataFrame, items_per_child: int, scratch: Scratch) -> DataFrame:
+    """cell, item and embedding of each cell's children: the mean of what its tiles make of the same seeds."""
+    child = F.xxhash64("query", "cell")
+    drawn = members.select("cell", child.alias("item"), "embedding")
+    one_per_cell = top_per_group(drawn, ["cell"], ["item"], 1).drop("place")
+    seeds = scratch.keep(drawn.where(F.pmod("item", F.lit(items_per_child)) == 0).union(one_per_cell).distinct())
+    sums = _on_tiles(members, seeds, _cluster_tile, "cell long, item long, total array<double>", scratch)
+    coordinates = sums.select("cell", "item", F.posexplode("total")).groupBy("cell", "item", "pos").sum("col")
+    centre = F.sort_array(F.collect_list(F.struct("pos", F.col("sum(col)").alias("value"))))["value"]
+    return coordinates.groupBy("cell", "item").agg(centre.alias("embedding"))
+
+
+def _cluster_tile(members: pa.Table, seeds: pa.Table) -> pa.Table:
+    """Spherical k-means from the seeds; the sum of each centre's members."""
+    points, centres = unit_rows(to_matrix(members.sort_by("query")["embedding"])), to_matrix(seeds["item_embedding"])
+    pieces, rows = np.array_split(points, 1 + len(points) // _ROWS_PER_PRODUCT), np.arange(len(points))
+    for _ in range(_LLOYD_STEPS):
+        directions = unit_rows(centres).T
+        nearest = np.concatenate([(piece @ directions).argmax(axis=1) for piece in pieces])
+        centres = sparse_product(nearest, rows, np.ones(len(points)), points, len(centres))
+    return pa.table({"cell": seeds["item_cell"], "item": seeds["item"], "total": to_lists(centres)})
+
+
+def _search_cells(probes: DataFrame, items: DataFrame, count: int, scratch: Scratch, decimals: int = 12) -> DataFrame:
+    """query, item and similarity of the best items that each tile of a probe's cell has."""
+    schema = StructType([probes.schema["query"], items.schema["item"]]).add("similarity", "double").toNullable()
+    return _on_tiles(probes, items, partial(_search_tile, count=count, decimals=decimals), schema, scratch)
+
+
+def _on_tiles(
+    probes: DataFrame,
+    items: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+    scratch: Scratch,
+) -> DataFrame:
+    """Cut each cell's items into parts and its probes into lanes, and call `work` on each lane with each part."""
+    side, keys = GROUP_ROWS.of(items.sparkSession), ["cell", "part", "lane"]
+    sides = probes.select("cell", F.lit(True).alias("is_probe")).union(items.select("cell", F.lit(False)))
+    lanes, parts = (F.ceil(F.count_if(counted) / side) for counted in (F.col("is_probe"), ~F.col("is_probe")))
+    sizes = sides.groupBy("cell").agg(lanes.alias("lanes"), parts.alias("parts"))
+    sizes = scratch.keep(sizes.where("lanes > 0 AND parts > 0"))
 
-def _search_cells(probes: DataFrame, items: DataFrame, cells: int, count: int, decimals: int = 12) -> DataFrame:
-    """The best items of each tile. A cell's items are cut into parts and its queries into lanes."""
-    spark, side = items.sparkSession, GROUP_ROWS.of(items.sparkSession)
+    def all_of(total: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(total) - 1))
 
-    def pieces(frame: DataFrame, least: int) -> Column:
-        per_cell = np.maximum(-(-_cell_sizes(frame, cells) // side), least)
-        return constant_array(per_cell.tolist(), "int")[F.col("cell")]
+    left = balanced_join(probes, sizes, ["cell"], "query", "inner")
+    left = left.select("cell", all_of("parts"), F.pmod(F.hash("query"), "lanes"), "query", "embedding")
+    right = balanced_join(items, sizes, ["cell"], "item", "inner")
+    right = right.select("cell", F.pmod(F.hash("item"), "parts"), all_of("lanes"), "item", "embedding")
+    left = left.toDF(*keys, "query", "embedding")
+    right = right.toDF(*(f"item_{key}" for key in keys), "item", "item_embedding")
 
-    def all_of(total: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), total - 1))
+    def on_tile(some: pa.Table, many: pa.Table) -> pa.Table:
+        return work(some, many.sort_by("item")) if some.num_rows and many.num_rows else pa.table({})
 
-    parts, lanes = pieces(items, 1), pieces(probes, math.ceil(parallelism(spark) / cells))
-    left = probes.select("cell", all_of(parts), F.pmod(F.hash("query"), lanes), "query", "probe", "embedding")
-    right = items.select("cell", F.pmod(F.hash("item"), parts), all_of(lanes), "item", "embedding")
-    left = left.toDF("cell", "part", "lane", "query", "probe", "embedding")
-    right = right.toDF("item_cell", "item_part", "item_lane", "item", "item_embedding")
-    schema = StructType([left.schema["query"], left.schema["probe"], right.schema["item"]]).add("similarity", "double")
-    tiles = left.groupBy(*left.columns[:3]).cogroup(right.groupBy(*right.columns[:3]))
-    return tiles.applyInArrow(lambda some, many: _search_tile(some, many, count, decimals), schema.toNullable())
+    return left.groupBy(*keys).cogroup(right.groupBy(*right.columns[:3])).applyInArrow(on_tile, schema)
 
 
 def _search_tile(probes: pa.Table, items: pa.Table, count: int, decimals: int) -> pa.Table:
-    if not (probes.num_rows and items.num_rows):
-        return pa.table({})
-    items = items.sort_by("item")
     targets, count = unit_rows(to_matrix(items["item_embedding"])), min(count, items.num_rows)
     found = []
     for batch in probes.to_batches(_ROWS_PER_PRODUCT):
@@ -143,7 +165,7 @@ def _search_tile(probes: pa.Table, items: pa.Table, count: int, decimals: int) -
         better, tied = scores > last, scores == last
         free_places = count - better.sum(axis=1, keepdims=True)
         rows, columns = np.nonzero(better | (tied & (tied.cumsum(axis=1) <= free_places)))
-        pairs = [batch["query"].take(rows), batch["probe"].take(rows), items["item"].take(columns)]
         similarity = np.clip(row_dots(sources[rows], targets[columns]), -1, 1)
-        found.append(pa.table([*pairs, similarity], ["query", "probe", "item", "similarity"]))
+        pairs = {"query": batch["query"].take(rows), "item": items["item"].take(columns)}
+        found.append(pa.table({**pairs, "similarity": similarity}))
     return pa.concat_tables(found)

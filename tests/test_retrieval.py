@@ -7,7 +7,9 @@ import pytest
 
 from shelfrank.kernels.arrays import unit_rows
 from shelfrank.operators.term_search import top_documents
+from shelfrank.operators.vector_search import CellTree
 from shelfrank.plans.retrieval import vector_top_products_approx
+from shelfrank.session import GROUP_ROWS
 from shelfrank.sources.reports import small_table
 from shelfrank.sources.schemas import DESCRIPTIONS, SAVED_VECTORS, SEARCH_RESULTS
 from shelfrank.sources.store import Scratch
@@ -15,7 +17,8 @@ from tests.compare import assert_rows, defined
 from tests.made_up import read_rows
 
 
-def test_pruning_loses_no_document_among_common_terms_and_ties(spark):
+def test_pruning_loses_no_document_among_common_terms_and_ties(spark, configure):
+    configure(GROUP_ROWS.key, 150)
     chance = np.random.default_rng(0)
     frequency = 1 / np.arange(1, 41)
     documents, searches = (
@@ -60,3 +63,20 @@ def test_approximate_products_are_mostly_the_nearest(spark, request, folder):
         assert [row.similarity for row in rows] == pytest.approx([cosines[row.product_uid] for row in rows])
         hits += [row.similarity >= sorted(cosines.values())[-10] - 1e-6 for row in rows]
     assert np.mean(hits) >= 0.9
+
+
+def test_a_tree_of_several_levels_and_split_cells_finds_the_nearest(spark, configure):
+    configure(GROUP_ROWS.key, 400)
+    chance = np.random.default_rng(0)
+    points = unit_rows(chance.normal(size=(30, 8))[chance.integers(30, size=1_600)] + chance.normal(0, 0.3, (1_600, 8)))
+    points[100:600] = points[100]
+
+    def table(key, vectors):
+        return small_table(spark, enumerate(vectors.tolist()), f"{key} long, embedding array<double>")
+
+    with Scratch(spark) as scratch:
+        index = CellTree(table("item", points[100:]), scratch, branches=12)
+        found = index.neighbours(table("query", points[:100]), 5).collect()
+    fifth = np.sort(points[:100] @ points[100:].T)[:, -5]
+    assert len({(row.query, row.item) for row in found}) == 500
+    assert np.mean([row.similarity >= fifth[row.query] - 1e-9 for row in found]) >= 0.95
