@@ -68,6 +68,8 @@ def _least_costs(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray, toler
         lower = (supply * prices).sum(axis=(1, 2)) + (demand * cheapest).sum(axis=(1, 2))
         misplaced = np.maximum(plan.sum(axis=2, keepdims=True) - supply, 0).sum(axis=(1, 2))
         upper = (plan * cost).sum(axis=(1, 2)) + _DIAMETER * misplaced
+        if not np.isfinite(upper - lower).all():
+            raise FloatingPointError("the bounds of a transport cost are not finite")
         results[unsolved] = np.clip(lower, 0, _DIAMETER)
 
         loose = upper - lower > tolerance
