@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from itertools import pairwise
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,13 @@ from shelfrank.llm.kernels.buffers import byte_view, from_binary, to_binary
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_PIECES = 500_000
-_LONGEST_REMEMBERED = 64
-_PIECES_PER_CALL = 500
+_MEMORY_BYTES = 96 << 20
+_ENTRY_BYTES = 130
+# A run of Western European or Cyrillic letters in UTF-8: one word to both pre-tokenizers, and left alone by NFC.
+_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|\xD0[\x80-\xBF]|\xD1[\x80-\x9F])+$"
+# Punctuation before which a word ends.
+_PUNCTUATION = '!"#$%&()*+,-./:;=?'
+_IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
 # Pre-tokenizers that always end a word where `_piece_offsets` cuts: GPT-2's and CLIP's.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 _WORD_LEVEL = {
@@ -38,13 +42,17 @@ _LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+# How byte-level models spell bytes: visible Latin-1 characters as themselves, the others from U+0100 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_BYTE_ALPHABET = np.where(_IS_VISIBLE, np.arange(256), 0xFF + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times as fast.
 
-    Texts are cut where the tokenizer would end a word anyway, and the ids of each piece are remembered. A
-    tokenizer that is not known to split there is given whole texts.
+    Texts are cut where the tokenizer would end a word anyway, and the ids of each piece are remembered. A new
+    piece that is a plain word goes straight to the tokenizer's model. A tokenizer that is not known to split
+    there is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -53,81 +61,84 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._may_cut = _splits_at_words(settings)
+        self._drops_blanks = settings["pre_tokenizer"] == _WORD_LEVEL
+        self._lowers = {"type": "Lowercase"} in _normalizers(settings)
         self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
 
-        suffix, vocabulary = settings["model"].get("end_of_word_suffix"), self._tokenizer.get_vocab()
-        self.id_limit = max(vocabulary.values()) + 1
-        self._marks_ends, self._is_mark = bool(suffix), np.zeros(self.id_limit, bool)
-        marks = (token.endswith(suffix) if suffix else token.startswith("Ġ") for token in vocabulary)
-        self._is_mark[list(vocabulary.values())] = list(marks)
+    @property
+    def id_limit(self) -> int:
+        return max(self._tokenizer.get_vocab().values()) + 1
 
     def encode(self, texts: ArrowColumn, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and where each text's ids start. A null is empty."""
         data, offsets = byte_view(texts)
         cuts = _piece_offsets(data, offsets) if self._may_cut else np.unique(offsets)
         pieces = pc.dictionary_encode(to_binary(data, cuts))
-        encoded = pa.array(self._recall(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        ids, piece_starts = from_binary(encoded.take(pieces.indices), ID_TYPE)
+        ids, piece_starts = from_binary(self._recall(pieces.dictionary).take(pieces.indices), np.uintc)
         starts = piece_starts[np.searchsorted(cuts, offsets)]
-        return np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
-
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        known = self._known
-        if len(known) > _REMEMBERED_PIECES:
-            known.clear()
-        encoded = list(map(known.get, pieces))
-        words, others = [], []
-        for index in [index for index, ids in enumerate(encoded) if ids is None]:
-            text = pieces[index].decode(errors="replace")
-            (words if self._may_cut and text[0] == " " and text[1:].isalpha() else others).append((index, text))
-        for new, encode in ((words, self._encode_words), (others, self._encode_each)):
-            for first in range(0, len(new), _PIECES_PER_CALL):
-                indexes, texts = zip(*new[first : first + _PIECES_PER_CALL])
-                for index, ids in zip(indexes, encode(texts)):
-                    encoded[index] = ids
-                    if len(pieces[index]) <= _LONGEST_REMEMBERED:
-                        known[pieces[index]] = ids
-        return encoded
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-    def _encode_each(self, texts: tuple[str, ...]) -> list[bytes]:
-        return [self._ids(text).tobytes() for text in texts]
-
-    def _encode_words(self, words: tuple[str, ...]) -> list[bytes]:
-        """Plain words are encoded as one text, and told apart again by the tokens that mark a word's border."""
-        ids = self._ids("".join(words))
-        marks = ((np.flatnonzero(self._is_mark[ids]) + self._marks_ends) * ID_TYPE.itemsize).tolist()
-        if len(marks) != len(words):
-            return self._encode_each(words)
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise([0, *marks] if self._marks_ends else [*marks, None])]
+        return np.insert(ids, starts[1:], end_id).astype(ID_TYPE, copy=False), starts + np.arange(len(starts))
+
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of different pieces."""
+        if self._known_bytes > _MEMORY_BYTES:
+            self._known, self._known_bytes = {}, 0
+        listed = pieces.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, listed.tolist())), pa.binary())
+        new = np.flatnonzero(found.is_null())
+        is_word = np.asarray(pc.match_substring_regex(pieces.take(new), _PLAIN_WORD)) & self._may_cut
+        words, others = listed[new[is_word]].tolist(), listed[new[~is_word]].tolist()
+        encoded = (self._encode_words(words) if words else []) + list(map(self._encode_text, others))
+        self._known.update(zip(words + others, encoded))
+
+        encoded, places = pa.array(encoded, pa.binary()), np.arange(len(pieces))
+        self._known_bytes += _ENTRY_BYTES * len(new) + encoded.nbytes + sum(map(len, others))
+        places[np.append(new[is_word], new[~is_word])] = len(pieces) + np.arange(len(new))
+        return pa.concat_arrays([found, encoded]).take(places)
+
+    def _encode_text(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        joined, tokenize = b",".join(words), self._tokenizer.model.tokenize
+        joined = joined.decode().lower().encode() if self._lowers else joined
+        joined = joined.replace(b" ", b"") if self._drops_blanks else joined
+        spelled = _BYTE_ALPHABET[np.frombuffer(joined, np.uint8)].tobytes().decode("utf-16-le").split(",")
+        return [array("I", [token.id for token in tokenize(word)]).tobytes() for word in spelled]
+
+
+def _normalizers(settings: dict) -> list[dict]:
+    normalizer = settings["normalizer"]
+    return normalizer.get("normalizers", [normalizer]) if normalizer else []
 
 
 def _splits_at_words(settings: dict) -> bool:
-    normalizer = settings["normalizer"]
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     return (
         settings["pre_tokenizer"] in (_BYTE_LEVEL, _WORD_LEVEL)
-        and all(step in _LOCAL_NORMALIZERS for step in normalizers)
+        and all(step in _LOCAL_NORMALIZERS for step in _normalizers(settings))
         and not settings["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].isalpha() or set(token["content"]) & set(" \n.,")
-            for token in settings["added_tokens"]
-        )
+        and all(map(_lies_within_a_piece, settings["added_tokens"]))
     )
 
 
+def _lies_within_a_piece(token: dict) -> bool:
+    """Whether no cut can fall into an added token, and no plain word can hold it."""
+    is_cut = token["lstrip"] or token["rstrip"] or set(token["content"]) & set(f" \n{_PUNCTUATION}")
+    return not (is_cut or token["content"].isalpha())
+
+
 def _piece_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cuts between texts, before a blank that follows a visible character, and between a letter and `.` or `,`."""
+    """Cuts between texts, from a visible character to a blank, around a lone line break, and after a word."""
     before, current, following = np.roll(data, 1)[:-1], data[:-1], data[1:]
     # In UTF-8, the lead bytes C3 to DF start no white space, and C3 starts only letters, × (97) and ÷ (B7).
     is_visible = ((current > 0x20) & (current < 0x7F)) | ((before >= 0xC3) & (before <= 0xDF))
+    starts_visible = ((following > 0x20) & (following < 0x7F)) | ((following >= 0xC3) & (following <= 0xDF))
     folded = current | 0x20
     is_letter = ((folded >= ord("a")) & (folded <= ord("z"))) | ((before == 0xC3) & (folded != 0xB7))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_visible & ((following == ord(" ")) | (following == ord("\n")))
-    is_cut[1:-1] |= is_letter & ((following == ord(".")) | (following == ord(",")))
+    is_cut[1:-1] |= is_cut[:-2] & (current == ord("\n")) & starts_visible
+    is_cut[1:-1] |= is_letter & _IS_PUNCTUATION.take(following)
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

@@ -16,7 +16,7 @@ from shelfrank.llm.kernels.encoding import Encoder
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_BYTES_AT_ONCE = 2 << 20
+_BYTES_AT_ONCE = 3 << 20
 
 
 class Encoded(NamedTuple):

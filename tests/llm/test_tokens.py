@@ -22,7 +22,7 @@ from shelfrank.llm.tokenizing import Tokenization
 from tests.llm.corpus import assert_extras_survive, prose, read_rows, texts_frame, tuples, with_clashing_columns
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*" \n\t.,'aZ7é×÷İΣß日😀 \u0085 　́\x1c", "  ", " the", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,!-'aZ7éÉЯё×÷İΣß日😀 \u0085 　́\x1c", "  ", " the", "'s", "'ll", "<|endoftext|>"]
 
 
 @cache
