@@ -2,23 +2,39 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TEST_PERCENT = 30
+BUCKETS = 100
+FOLDS = 5
+
+
+@dataclass(frozen=True)
+class Split:
+    """Holds out the keys whose bucket, under this seed, is below `test_percent`."""
+
+    test_percent: int = 30
+    seed: int = 0
 
+    def bucket(self, key: Column) -> Column:
+        """A number from 0 to 99 that depends only on the key and the seed."""
+        digest = F.md5(F.concat(key.cast("string"), F.lit(str(self.seed))))
+        return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % BUCKETS).cast("int")
 
-def bucket(key: Column, seed: int = 0) -> Column:
-    """A number from 0 to 99 that depends only on the key and the seed."""
-    digest = F.md5(F.concat(key.cast("string"), F.lit(str(seed))))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100).cast("int")
+    def is_test(self, key: Column) -> Column:
+        """Whether rows with this key are held out from training."""
+        return self.bucket(key) < self.test_percent
 
+    def side(self, key: Column) -> Column:
+        """'test' or 'train'."""
+        return F.when(self.is_test(key), "test").otherwise("train")
 
-def is_test(key: Column, test_percent: int = TEST_PERCENT, seed: int = 0) -> Column:
-    """Whether rows with this key are held out from training."""
-    return bucket(key, seed) < test_percent
 
+@dataclass(frozen=True)
+class ValidationSplit(Split):
+    """For the training rows of the split with the same seed: holds out their first fold."""
 
-def side(key: Column) -> Column:
-    """'test' or 'train'."""
-    return F.when(is_test(key), "test").otherwise("train")
+    def is_test(self, key: Column) -> Column:
+        return self.bucket(key) % FOLDS == 0

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import io
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,23 @@ def unpack(column: ArrowColumn, width: int, dtype: type) -> np.ndarray:
     return values.reshape(-1, width)[rows.offset :]
 
 
+def pack_arrays(arrays: Iterable[np.ndarray]) -> bytes:
+    """Arrays of any shapes and number types as one binary value."""
+    stream = io.BytesIO()
+    for array in arrays:
+        np.save(stream, np.ascontiguousarray(array), allow_pickle=False)
+    return stream.getvalue()
+
+
+def unpack_arrays(packed: pa.Scalar) -> list[np.ndarray]:
+    """The arrays that `pack_arrays` was given."""
+    content, arrays = packed.as_py(), []
+    stream = io.BytesIO(content)
+    while stream.tell() < len(content):
+        arrays.append(np.load(stream))
+    return arrays
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1; an all-zero row stays zero."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

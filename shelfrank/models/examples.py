@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.holdout import is_test
+from shelfrank.functions.holdout import Split, ValidationSplit
 
 LABEL = "relevance"
 
@@ -20,13 +20,6 @@ class Model(Protocol):
         """Add `prediction` to rows that have `features`."""
 
 
-class Untrained:
-    """What fitting gives without any training row: a model that predicts null."""
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("prediction", F.lit(None).cast("double"))
-
-
 def feature_array(numbers: Sequence[str], vectors: Sequence[str] = ()) -> Column:
     """Numeric columns, null counting as 0, followed by the coordinates of array columns."""
     scalars = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in numbers))
@@ -42,6 +35,7 @@ class Examples:
 
     rows: DataFrame
     names: tuple[str, ...]
+    split: Split = Split()
 
     @classmethod
     def of(cls, table: DataFrame, numbers: Sequence[str] = (), vectors: Mapping[str, int] | None = None) -> Examples:
@@ -50,14 +44,30 @@ class Examples:
         coordinates = (f"{column}_{index}" for column, size in vectors.items() for index in range(size))
         return cls(table.withColumn("features", feature_array(numbers, list(vectors))), (*numbers, *coordinates))
 
+    def split_by(self, split: Split) -> Examples:
+        return replace(self, split=split)
+
+    def for_validation(self) -> Examples:
+        """The training rows alone, with their first fold in the place of the test rows."""
+        return Examples(self.train, self.names, ValidationSplit(*astuple(self.split)))
+
     @cached_property
     def train(self) -> DataFrame:
-        return self.rows.where(~is_test(F.col("id")))
+        return self.rows.where(~self.split.is_test(F.col("id")))
 
     @cached_property
     def test(self) -> DataFrame:
-        return self.rows.where(is_test(F.col("id")))
+        return self.rows.where(self.split.is_test(F.col("id")))
 
-    @cached_property
+    @property
     def train_rows(self) -> int:
-        return self.train.count()
+        return self._training_summary[0]
+
+    @property
+    def mean_label(self) -> float | None:
+        """The mean over the training rows."""
+        return self._training_summary[1]
+
+    @cached_property
+    def _training_summary(self) -> tuple[int, float | None]:
+        return self.train.agg(F.count("*"), F.avg(LABEL)).first()

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.holdout import bucket
+from shelfrank.functions.holdout import FOLDS
 from shelfrank.functions.vectors import constant_array, dot
 from shelfrank.kernels.arrays import to_matrix
 from shelfrank.models.examples import LABEL, Examples
@@ -100,9 +100,9 @@ def fit_ridge(examples: Examples, penalty: float = PENALTY) -> RidgeModel:
     return moments(examples.train, examples.names)[0].fit(penalty)
 
 
-def cross_validate(examples: Examples, penalties: Sequence[float], folds: int = 5) -> DataFrame:
+def cross_validate(examples: Examples, penalties: Sequence[float], folds: int = FOLDS) -> DataFrame:
     """Each penalty's error on each fold of the training rows when fitted to the others, in one pass."""
-    parts = moments(examples.train, examples.names, bucket(F.col("id")) % folds, folds)
+    parts = moments(examples.train, examples.names, examples.split.bucket(F.col("id")) % folds, folds)
     splits = []
     for fold, held in enumerate(parts):
         rest = sum((part for part in parts if part is not held), Moments.empty(examples.names))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,7 +21,6 @@ STORE_DIR = "spark.shelfrank.store.dir"
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -51,7 +49,7 @@ BROADCAST_BYTES = Limit("spark.shelfrank.broadcast.maxBytes", 128 << 20)
 INLINE_WORDS = Limit("spark.shelfrank.inline.maxWords", 2_000)
 GROUP_ROWS = Limit("spark.shelfrank.group.maxRows", 10_000)
 SHARD_ENTRIES = Limit("spark.shelfrank.shard.maxEntries", 500_000)
-TREE_MEGABYTES = Limit("spark.shelfrank.trees.maxMegabytes", 64)
+SHARD_ROWS = Limit("spark.shelfrank.shard.maxRows", 100_000)
 CONCURRENT_CHAINS = Limit("spark.shelfrank.concurrent.maxChains", 8)
 
 
@@ -86,21 +84,13 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Make sure that checkpoints have a folder. Only a local session may do without naming one."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is not None:
-        return
-    folder = spark.conf.get(CHECKPOINT_DIR, None)
-    if not folder and not _is_local(spark):
-        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfrank-"))
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach."""
-    enable_checkpoints(spark)
-    return spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    """The folder that all executors can reach. A local session that names none uses its warehouse folder."""
+    if folder := spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir():
+        return folder
+    if not _is_local(spark):
+        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def parallelism(spark: SparkSession) -> int:
