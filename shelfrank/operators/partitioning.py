@@ -13,6 +13,7 @@ from shelfrank.sources.store import Scratch
 
 _BYTES_PER_TASK = 32 << 20
 _UNKNOWN_SIZE = 1 << 62
+_FEW_SHARDS = 8
 _MAX_HOT_KEYS = 2_000
 _LANES_PER_TASK = 32
 _MAX_LANES = 1 << 17
@@ -38,12 +39,12 @@ def task_count(frame: DataFrame) -> int:
     return max(parallelism(frame.sparkSession), math.ceil(scanned / _BYTES_PER_TASK))
 
 
-def shard_count(spark: SparkSession, size: int, smallest: int, largest: int) -> int:
-    """Into how many shards to cut `size` units: equally many per core, but each between the two sizes."""
-    cores, needed = parallelism(spark), math.ceil(size / largest)
-    if needed > cores:
-        return math.ceil(needed / cores) * cores
-    return max(1, needed, min(cores, size // smallest))
+def shard_count(size: int, smallest: int, largest: int) -> int:
+    """Into how many shards to cut `size` units. It follows from the data alone, so results do not vary by cluster.
+
+    No shard exceeds `largest`. Smaller data is still cut into a few shards, as long as each has `smallest` units.
+    """
+    return max(1, math.ceil(size / largest), min(_FEW_SHARDS, size // smallest))
 
 
 def spread(frame: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Adding up numpy results across tasks: small arrays into one, and large tables of vectors by key."""
+"""Adding up a fixed-size numpy result across tasks."""
 
 from __future__ import annotations
 
@@ -7,17 +7,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shelfrank.kernels.arrays import contiguous, pack, sparse_product, to_lists, unpack
-from shelfrank.session import GROUP_ROWS, parallelism
-
-ShardWork = Callable[[pa.Table, pa.Table | None], pa.Table]
+from shelfrank.kernels.arrays import pack, unpack
 
 _FAN_IN = 16
-_TASKS_PER_CORE = 4
-_SUMS = "key long, sender int, shards array<int>, vector binary"
 
 
 def sum_batches(
@@ -44,60 +38,3 @@ def sum_batches(
         tasks = math.ceil(tasks / _FAN_IN)
         totals = task_totals(totals.repartition(tasks), merge)
     return merge(totals.toArrow())
-
-
-class Shards:
-    """Rows cut into shards of bounded size that share a table of vectors too large to broadcast.
-
-    In each step every shard works on its rows and contributes a vector for each key that it uses. The
-    contributions are summed by key, and each sum goes back only to the shards that contributed to it.
-    A key that occurs in every row thus costs one vector per shard, and no task sees the whole table.
-    """
-
-    def __init__(self, rows: DataFrame, count: int):
-        """`rows` needs an int column `shard` from 0 to count - 1."""
-        self.count = count
-        self._rows = _by_shard(rows, "shard", count)
-
-    def apply(self, work: ShardWork, sums: DataFrame | None, schema: str) -> DataFrame:
-        """Call `work` with each shard's rows and its part of `sums` (key, vector), sorted by key."""
-        if sums is None:
-            return self._rows.applyInArrow(lambda rows: work(rows, None), schema)
-        replies = _by_shard(sums.select(F.explode("shards").alias("shard"), "key", "vector"), "shard", self.count)
-        return self._rows.cogroup(replies).applyInArrow(lambda rows, part: work(rows, part.sort_by("key")), schema)
-
-    def step(self, work: ShardWork, sums: DataFrame | None, width: int, dtype: type) -> DataFrame:
-        """The next `sums`, from the `contribution` that `work` returns for each shard.
-
-        With very many shards, a key's vectors are first summed within groups of senders.
-        """
-        sums, groups = self.apply(work, sums, _SUMS), self.count
-        while groups > 1:
-            groups = math.ceil(groups / max(GROUP_ROWS.of(sums.sparkSession), 2))
-            owner = F.pmod(F.hash("key", F.col("sender") % groups), self.count)
-            owned = _by_shard(sums.withColumn("owner", owner), "owner", self.count)
-            sums = owned.applyInArrow(lambda some: _add_by_key(some, width, dtype), _SUMS)
-        return sums
-
-
-def _by_shard(frame: DataFrame, column: str, count: int) -> GroupedData:
-    """Group by a shard number below `count`. Shards are dealt to the tasks in turn, not by hash."""
-    return frame.repartitionById(min(count, _TASKS_PER_CORE * parallelism(frame.sparkSession)), column).groupBy(column)
-
-
-def contribution(rows: pa.Table, keys: np.ndarray, vectors: np.ndarray, reply: bool = True) -> pa.Table:
-    """What the shard that holds `rows` adds to some different keys, and whether it wants their sums."""
-    sender = np.full((len(keys), 1), rows["shard"][0].as_py(), np.int32)
-    recipients = to_lists(sender if reply else sender[:, :0])
-    return pa.table({"key": keys, "sender": sender.ravel(), "shards": recipients, "vector": pack(vectors)})
-
-
-def _add_by_key(contributions: pa.Table, width: int, dtype: type) -> pa.Table:
-    keys, senders = contributions["key"].to_numpy(), contributions["sender"].to_numpy()
-    order = np.lexsort((senders, keys))
-    distinct, starts, row = np.unique(keys[order], return_index=True, return_inverse=True)
-    vectors = unpack(contributions["vector"], width, dtype)
-    totals = sparse_product(row, order, np.ones(len(order)), vectors, len(distinct))
-    lists = contiguous(contributions["shards"]).take(order)
-    recipients = pa.ListArray.from_arrays(lists.offsets.take(np.append(starts, len(order))), lists.values)
-    return pa.table({"key": distinct, "sender": senders[order[starts]], "shards": recipients, "vector": pack(totals)})

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.kernels.arrays import sparse_product, to_lists, unpack
 from shelfrank.operators.partitioning import balanced_join, shard_count
-from shelfrank.operators.reduction import Shards, ShardWork, contribution, sum_batches
+from shelfrank.operators.reduction import sum_batches
+from shelfrank.operators.shards import Shards, ShardWork, Sums, contribution
 from shelfrank.session import SHARD_ENTRIES
 from shelfrank.sources.store import Scratch
 
@@ -29,7 +30,7 @@ Transforms = Sequence[np.ndarray]
 class Product(NamedTuple):
     """M'(M Q) with one vector per column of M, its Gram matrix, and that of the image M Q."""
 
-    sums: DataFrame
+    sums: Sums
     gram: np.ndarray
     image_gram: np.ndarray
 
@@ -37,13 +38,13 @@ class Product(NamedTuple):
 class ShardedMatrix:
     """The entries (row, column, value) in shards of whole rows, for vectors of `width` numbers.
 
-    Shards exchange one vector per column. If the entries have few rows, M is therefore their transpose.
+    Shards exchange a vector per shared column. If the entries have few rows, M is therefore their transpose.
     A row that is too long for a shard, such as that of a word found everywhere, is scattered over all of
     them, and its pieces are added up in a step of their own.
     """
 
     def __init__(self, entries: DataFrame, width: int, scratch: Scratch):
-        spark, self._width, self._scratch = entries.sparkSession, width, scratch
+        spark, self._width = entries.sparkSession, width
         size, rows, columns = entries.agg(F.count("*"), *map(F.approx_count_distinct, ("row", "column"))).first()
         longest = SHARD_ENTRIES.of(spark) // 4
         self.transposed = rows <= min(columns, longest)
@@ -57,40 +58,44 @@ class ShardedMatrix:
         else:
             entries = entries.withColumn("length", F.lit(None).cast("long"))
 
-        count = shard_count(spark, size, _SMALLEST_SHARD, SHARD_ENTRIES.of(spark))
+        count = shard_count(size, _SMALLEST_SHARD, SHARD_ENTRIES.of(spark))
         shard = F.pmod(F.hash("row", F.when(F.col("length").isNotNull(), F.col("column"))), count)
-        self._shards = Shards(entries.withColumn("shard", shard), count)
+        self._shards = Shards(entries.withColumn("shard", shard), count, _column_keys, scratch)
 
     def random_product(self, seed: int) -> Product:
         """The product with a random matrix in place of the image."""
         return self._product(partial(_random_step, width=self._width, seed=seed), None)
 
-    def basis(self, product: Product) -> DataFrame:
+    def basis(self, product: Product) -> Sums:
         """A product's vectors, ready to be multiplied by M again."""
         columns = _of_kind(product.sums, _COLUMN)
         if not self._has_long_rows:
             return columns
         long_rows = self._shards.step(partial(_long_row_step, width=self._width), columns, self._width, np.float64)
-        return columns.unionByName(self._scratch.keep(long_rows))
+        return columns.union(long_rows)
 
-    def product(self, basis: DataFrame, transforms: Transforms) -> Product:
+    def product(self, basis: Sums, transforms: Transforms) -> Product:
         """The product for Q = basis times the transforms."""
         return self._product(partial(_power_step, transforms=transforms), basis)
 
-    def image(self, basis: DataFrame, transforms: Transforms) -> DataFrame:
+    def image(self, basis: Sums, transforms: Transforms) -> DataFrame:
         """id and vector of each row of M Q, for Q = basis times the transforms."""
         whole_rows = self._shards.apply(partial(_whole_rows, transforms=transforms), basis, _VECTORS)
         return whole_rows.unionByName(_unpacked(basis, _LONG_ROW, transforms)) if self._has_long_rows else whole_rows
 
     @staticmethod
-    def vectors(sums: DataFrame, transforms: Transforms) -> DataFrame:
+    def vectors(sums: Sums, transforms: Transforms) -> DataFrame:
         """id and vector of each column of M in a basis or a product's sums, times the transforms."""
         return _unpacked(sums, _COLUMN, transforms)
 
-    def _product(self, work: ShardWork, basis: DataFrame | None) -> Product:
+    def release(self, product: Product) -> None:
+        """Free the space of a product that nothing will read again."""
+        self._shards.release(product.sums)
+
+    def _product(self, work: ShardWork, basis: Sums | None) -> Product:
         width = self._width
-        sums = self._scratch.keep(self._shards.step(work, basis, width, np.float64))
-        grams = sum_batches(sums.select("key", "vector"), partial(_grams, width=width), (2, width, width))
+        sums = self._shards.step(work, basis, width, np.float64)
+        grams = sum_batches(sums.table(), partial(_grams, width=width), (2, width, width))
         return Product(sums, *grams)
 
 
@@ -98,7 +103,11 @@ def _keys(ids: np.ndarray, kind: int) -> np.ndarray:
     return ids * len(_KINDS) + kind
 
 
-def _of_kind(sums: DataFrame, kind: int) -> DataFrame:
+def _column_keys(entries: pa.Table) -> np.ndarray:
+    return _keys(entries["column"].unique().to_numpy(), _COLUMN)
+
+
+def _of_kind(sums: Sums, kind: int) -> Sums:
     return sums.where(F.col("key") % len(_KINDS) == kind)
 
 
@@ -106,13 +115,13 @@ def _transformed(packed: pa.Array, transforms: Transforms) -> np.ndarray:
     return reduce(np.matmul, transforms, unpack(packed, len(transforms[0]), np.float64))
 
 
-def _unpacked(sums: DataFrame, kind: int, transforms: Transforms) -> DataFrame:
+def _unpacked(sums: Sums, kind: int, transforms: Transforms) -> DataFrame:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _transformed(batch["vector"], transforms)
             yield pa.record_batch({"id": batch["key"].to_numpy() // len(_KINDS), "vector": to_lists(vectors)})
 
-    return _of_kind(sums, kind).select("key", "vector").mapInArrow(multiply, _VECTORS)
+    return _of_kind(sums, kind).table().mapInArrow(multiply, _VECTORS)
 
 
 def _grams(sums: pa.RecordBatch, width: int) -> np.ndarray:

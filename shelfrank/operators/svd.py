@@ -6,8 +6,6 @@ distributed; only square summaries of about `rank` rows are collected. No column
 
 from __future__ import annotations
 
-import itertools
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +14,7 @@ from pyspark.sql import DataFrame
 from shelfrank.operators.sharded_matrix import ShardedMatrix
 from shelfrank.sources.store import Scratch
 
-logger = logging.getLogger(__name__)
-
 _OVERSAMPLING = 50
-_MAX_ITERATIONS = 20
 _NEGLIGIBLE = 1e-12
 
 
@@ -40,12 +35,14 @@ def truncated_svd(entries: DataFrame, rank: int, seed: int, scratch: Scratch, to
     """Decompose the uncentred matrix with the entries (row, column, value); ids must not be negative.
 
     It iterates until the captured energy grows by less than `tolerance`, and no singular value by more
-    than three times that. `entries` is read in every iteration, so it should be a stored table. The
-    factors can be read for as long as `scratch` exists.
+    than three times that. The values grow towards the true ones, so this always ends, and nothing else ends
+    it. `entries` should be a stored table. The factors can be read for as long as `scratch` exists.
     """
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
     matrix = ShardedMatrix(entries, rank + _OVERSAMPLING, scratch)
     product, values = matrix.random_product(seed), np.zeros(rank)
-    for iteration in itertools.count(1):
+    while True:
         last, earlier = product, values
         basis, whitening = matrix.basis(last), _whitening(last.gram)
         product = matrix.product(basis, [whitening])
@@ -55,10 +52,7 @@ def truncated_svd(entries: DataFrame, rank: int, seed: int, scratch: Scratch, to
             values, rotation = _strongest(product.image_gram, whitening.T @ last.gram @ whitening, rank)
         if _has_settled(values, earlier, tolerance):
             break
-        if iteration == _MAX_ITERATIONS:
-            logger.warning("singular values were still growing after %d iterations", iteration)
-            break
-        scratch.release(last.sums)
+        matrix.release(last)
 
     image = matrix.image(basis, [whitening, rotation])
     if matrix.transposed:
@@ -76,6 +70,8 @@ def _whitening(gram: np.ndarray) -> np.ndarray:
 
     Very weak directions are only strengthened, not dropped, so the next iteration can still resolve them.
     """
+    if not np.isfinite(gram).all():
+        raise FloatingPointError("the matrix has values that are not finite")
     strengths, axes = np.linalg.eigh(gram)
     return axes / np.sqrt(np.maximum(strengths, np.finfo(float).eps * strengths[-1] or 1))
 

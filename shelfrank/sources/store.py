@@ -7,9 +7,6 @@ import json
 import logging
 import threading
 from collections.abc import Callable
-from functools import cache
-from importlib import resources
-from importlib.resources.abc import Traversable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,20 +20,9 @@ logger = logging.getLogger(__name__)
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _source_code(folder: Traversable) -> bytes:
-    entries = sorted(folder.iterdir(), key=lambda entry: entry.name)
-    modules = [entry.read_bytes() for entry in entries if entry.name.endswith(".py")]
-    return b"".join(modules + [_source_code(entry) for entry in entries if entry.is_dir()])
-
-
-@cache
-def _code_version() -> str:
-    return hashlib.sha256(_source_code(resources.files("shelfrank"))).hexdigest()
-
-
 def fingerprint(*parts: object) -> str:
-    """A name for one combination of inputs and parameters. Another version of the code gets another name."""
-    return hashlib.sha256(repr((_code_version(), parts)).encode()).hexdigest()[:32]
+    """A name for one combination of versions, inputs and parameters."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:32]
 
 
 class Store:
@@ -61,11 +47,15 @@ class Store:
         """A place that no other run uses."""
         return self.folder(name, files.unique_name("run"))
 
+    def has(self, name: str, key: str) -> bool:
+        """Whether a finished table or document is stored under the name and key."""
+        return files.exists(self.spark, f"{self.folder(name, key)}/manifest.json")
+
     def document(self, name: str, key: str, build: Callable[[], dict]) -> dict:
         """The JSON document stored under the name and key, built first if there is none."""
         path = f"{self.folder(name, key)}/manifest.json"
         with self._locks.setdefault(path, threading.Lock()):
-            action = "reused" if files.exists(self.spark, path) else "built"
+            action = "reused" if self.has(name, key) else "built"
             if action == "built":
                 files.publish_text(self.spark, path, json.dumps(build()))
             if name not in self.actions:
@@ -128,6 +118,19 @@ class Scratch:
         self._tables[table] = path
         return table
 
+    def keep_bucketed(self, frame: DataFrame, column: str, buckets: int) -> DataFrame:
+        """Like `keep`, but the result can be grouped or joined on the column without a shuffle.
+
+        Only a catalogue table can have buckets. Its entry is dropped at once, which leaves its files alone.
+        """
+        path, name = self.new_path("table"), files.unique_name("shelfrank").replace("-", "_")
+        frame.write.format("parquet").option("path", path).bucketBy(buckets, column).saveAsTable(name)
+        # Without the table's name on its columns, Spark sees that a union of such tables is still bucketed.
+        table = self.spark.table(name).toDF(*frame.columns)
+        self.spark.sql(f"DROP TABLE {name}")
+        self._tables[table] = path
+        return table
+
     def release(self, table: DataFrame) -> None:
         """Free the space of a table from `keep` that nothing will read again."""
         system, own_table = files.locate(self.spark, self._tables.pop(table))
