@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# What makes one change of a product later than another.
+ORDER = ("changed_at", "update_id")
+
 
 def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by `order`, nulls first. As an aggregate, it shrinks hot keys before the shuffle."""
@@ -20,7 +23,13 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
 
     Deletions stay as rows, so that an older change which arrives later cannot bring a product back.
     """
-    return latest(updates, ["product_uid"], ["changed_at", "update_id"])
+    return latest(updates, ["product_uid"], ORDER)
+
+
+def unapplied(updates: DataFrame, state: DataFrame) -> DataFrame:
+    """The deciding updates from which no row of the state stems yet."""
+    applied = state.select("update_id").dropna().distinct()
+    return deciding_updates(updates).join(applied, "update_id", "left_anti")
 
 
 def as_unchanged(descriptions: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs that bring stored tables up to date when descriptions change."""
+"""Jobs that bring stored tables up to date when descriptions change.
+
+A table belongs to the sources that it started from. Whenever the feed of changes has grown, only the changes that
+the table does not hold yet are worked in, as its next batch.
+"""
 
 from __future__ import annotations
 
@@ -21,33 +25,31 @@ from shelfrank.sources.store import Scratch
 def upsert_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored description table after the feed's inserts, changes and deletions are merged into it."""
     workspace = Workspace.open(spark, data_dir)
-    folder = workspace.store.folder("current_descriptions", workspace.key([DESCRIPTIONS, UPDATES]))
+    folder = workspace.folder("current_descriptions", [DESCRIPTIONS])
     table = IncrementalTable(spark, folder, ["product_uid"], changes.deciding_updates)
     table.create(lambda: changes.as_unchanged(workspace.source(DESCRIPTIONS)))
-    table.merge(0, lambda: workspace.source(UPDATES))
+    feed = workspace.dataset[UPDATES]
+    table.follow(feed.signature, lambda: changes.unapplied(feed.frame, table.read()))
     return changes.live_rows(table.read())
 
 
 def refresh_lexical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lexical features after recomputing only the rows of products whose description changed."""
     workspace = Workspace.open(spark, data_dir)
-    columns = [*ROW_KEY, LABEL, *lexical.FEATURES]
+    columns, feed = [*ROW_KEY, LABEL, *lexical.FEATURES, *changes.ORDER], workspace.dataset[UPDATES]
 
     def recomputed() -> DataFrame:
-        updates = workspace.source(UPDATES)
-        updated = updates.select("product_uid").distinct()
-        judgements, attributes = (
-            balanced_join(workspace.source(table), updated, ["product_uid"], spread_by, "left_semi")
-            for table, spread_by in ((JUDGEMENTS, "id"), (ATTRIBUTES, "value"))
-        )
-        descriptions = changes.live_rows(changes.deciding_updates(updates)).select("product_uid", "product_description")
+        updates = scratch.keep(changes.unapplied(feed.frame, table.read()))
+        updated = updates.select("product_uid", *changes.ORDER)
+        judgements = balanced_join(workspace.source(JUDGEMENTS), updated, ["product_uid"], "id", "inner")
+        attributes = balanced_join(workspace.source(ATTRIBUTES), updated, ["product_uid"], "value", "left_semi")
+        descriptions = changes.live_rows(updates).select("product_uid", "product_description")
         products = scratch.keep(assemble.process_products(assemble.products(descriptions, attributes)))
-        features = lexical.with_features(assemble.merge_processed(scratch.keep(judgements), products))
-        return features.select(*columns, F.lit(True).alias("refreshed"))
+        return lexical.with_features(assemble.merge_processed(scratch.keep(judgements), products)).select(columns)
 
-    folder = workspace.store.folder("current_lexical", workspace.key([*rows.JUDGED, UPDATES]))
-    table = IncrementalTable(spark, folder, ROW_KEY, partial(changes.latest, keys=ROW_KEY, order=["refreshed"]))
-    table.create(lambda: rows.lexical_table(workspace).select(*columns, F.lit(False).alias("refreshed")))
+    fold = partial(changes.latest, keys=ROW_KEY, order=changes.ORDER)
+    table = IncrementalTable(spark, workspace.folder("current_lexical", rows.JUDGED), ROW_KEY, fold)
+    table.create(lambda: changes.as_unchanged(rows.lexical_table(workspace)).select(columns))
     with Scratch(spark) as scratch:
-        table.merge(0, recomputed)
-    return table.read()
+        table.follow(feed.signature, recomputed)
+    return table.read().withColumn("refreshed", F.isnotnull("update_id")).drop(*changes.ORDER)

@@ -1,4 +1,4 @@
-"""A stored table that takes changes without being rewritten for each of them."""
+"""Stored tables that take new rows or changes without being rewritten for each of them."""
 
 from __future__ import annotations
 
@@ -37,6 +37,29 @@ class VersionLog:
         return f"{self.folder}/{number:012d}.json"
 
 
+class AppendOnlyTable:
+    """Batches of rows that never change, for one writer at a time. Each is written once and then only listed."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._versions = VersionLog(spark, f"{path}/versions")
+
+    def append(self, batch_no: int, build: Callable[[], DataFrame]) -> bool:
+        """Add a batch. A batch number that is not above the last one is skipped."""
+        last, name = self._versions.latest(), files.unique_name("data")
+        if is_new := last is None or batch_no > last["last_batch"]:
+            build().write.parquet(f"{self.path}/{name}")
+            self._versions.publish({"last_batch": batch_no, "data": name}, after=last)
+        return is_new
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        batches = self._versions.latest() and self.spark.read.json(self._versions.folder, "data string").collect()
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{batch.data}" for batch in batches or []))
+
+
 class IncrementalTable:
     """A Parquet snapshot plus the change sets merged into it since, for one writer at a time.
 
@@ -75,19 +98,27 @@ class IncrementalTable:
     def merge(self, batch_no: int, build: Callable[[], DataFrame]) -> bool:
         """Merge a batch of changes. A batch number that is not above the last one is skipped."""
         version = self._current()
-        if batch_no <= version["last_batch"]:
-            return False
-        changes = [*version["changes"], self._write(self.fold(build()))]
-        merged = {**version, "last_batch": batch_no, "changes": changes}
-        if len(changes) >= self.compact_after:
-            merged = {**merged, "snapshot": self._write(self._rows(merged)), "changes": []}
-        self._versions.publish(merged, after=version)
-        return True
+        if is_new := batch_no > version["last_batch"]:
+            self._merge({**version, "last_batch": batch_no}, build())
+        return is_new
+
+    def follow(self, signature: str, build: Callable[[], DataFrame]) -> bool:
+        """Merge changes from a source as the next batch, unless the source still has the last one's signature."""
+        version = self._current()
+        if is_new := signature != version.get("signature"):
+            self._merge({**version, "last_batch": version["last_batch"] + 1, "signature": signature}, build())
+        return is_new
 
     def read(self) -> DataFrame:
         """The rows of the latest version, one per key."""
         return self._rows(self._current())
 
+    def _merge(self, version: dict, batch: DataFrame) -> None:
+        merged = {**version, "changes": [*version["changes"], self._write(self.fold(batch))]}
+        if len(merged["changes"]) >= self.compact_after:
+            merged = {**merged, "snapshot": self._write(self._rows(merged)), "changes": []}
+        self._versions.publish(merged, after=version)
+
     def _rows(self, version: dict) -> DataFrame:
         schema = StructType.fromJson(version["schema"])
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.holdout import is_test
+from shelfrank.functions.holdout import Split
 from shelfrank.functions.overlap import words_found
 from shelfrank.functions.text import process_text, word_count
 from shelfrank.models.examples import Examples, Model
@@ -21,7 +21,7 @@ from shelfrank.models.scoring import score_results
 from shelfrank.operators import assemble, changes, lexical
 from shelfrank.operators.partitioning import spread
 from shelfrank.sources import deliveries
-from shelfrank.sources.incremental import IncrementalTable, VersionLog
+from shelfrank.sources.incremental import AppendOnlyTable, IncrementalTable, VersionLog
 from shelfrank.sources.schemas import JUDGEMENTS, SCHEMAS
 from shelfrank.streaming.feeds import StreamJob
 
@@ -63,14 +63,14 @@ class ResultScoring(StreamJob):
         super().__init__(spark, folder)
         self.products = processed_products
         self.model = model
-        self.scores = IncrementalTable(spark, f"{folder}/scores", ["result_id"], fold=lambda unique: unique)
-        self.scores.create_empty("result_id long, search_id long, shown_at timestamp, product_uid long, score double")
+        schema = "result_id long, search_id long, shown_at timestamp, product_uid long, score double"
+        self.scores = AppendOnlyTable(spark, f"{folder}/scores", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["result_id"])
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        self.scores.merge(batch_no, lambda: score_results(batch, self.products, self.model))
+        self.scores.append(batch_no, lambda: score_results(batch, self.products, self.model))
 
     def result(self) -> DataFrame:
         return self.scores.read()
@@ -132,7 +132,7 @@ class RidgeRefit(StreamJob):
         self._models = VersionLog(spark, f"{folder}/models")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(~is_test(F.col("id")))
+        return stream.where(~Split().is_test(F.col("id")))
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         saved = self._models.latest()
