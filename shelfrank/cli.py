@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import ast
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, is_dataclass, replace
 
 from shelfrank.jobs import JOBS
 from shelfrank.session import STORE_DIR, build_session
@@ -19,6 +22,30 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def job_arguments(job: Callable, assignments: Sequence[tuple[str, str]]) -> dict[str, object]:
+    """The job's parameters after assignments to them or to their parts, such as `training.size=50`."""
+    arguments = {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
+    for path, text in assignments:
+        try:
+            value = ast.literal_eval(text)
+        except (SyntaxError, ValueError):
+            value = text
+        arguments = _assigned(arguments, path.split("."), value)
+    return arguments
+
+
+def _assigned(target: object, path: Sequence[str], value: object) -> object:
+    if not path:
+        return value
+    parts = target if isinstance(target, Mapping) else {}
+    if is_dataclass(target):
+        parts = {field.name: getattr(target, field.name) for field in fields(target)}
+    if path[0] not in parts:
+        raise ValueError(f"no parameter {path[0]!r}; there are: {', '.join(parts) or 'none'}")
+    change = {path[0]: _assigned(parts[path[0]], path[1:], value)}
+    return replace(target, **change) if is_dataclass(target) else {**parts, **change}
+
+
 def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name:31}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     parser = argparse.ArgumentParser(
@@ -29,6 +56,14 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("data_dir", help="folder of the source tables, as Parquet or CSV")
+    parser.add_argument(
+        "--set",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="parameter of the job, such as count=5, split.test_percent=20 or regressors.deep.min_gain=1",
+    )
     parser.add_argument("--output", help="new folder for the whole result; without it, the first rows are shown")
     parser.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="format of the output")
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -39,14 +74,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        parameters = job_arguments(JOBS[options.job], options.set)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
     settings = dict(options.conf)
     if options.store:
         settings[STORE_DIR] = options.store
 
-    result = JOBS[options.job](build_session(options.master, settings), options.data_dir)
+    result = JOBS[options.job](build_session(options.master, settings), options.data_dir, **parameters)
     if not options.output:
         print(markdown_table(result, options.rows), end="")
     elif options.format == "csv":

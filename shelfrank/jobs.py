@@ -20,6 +20,7 @@ from shelfrank.plans import (
     retrieval,
     serving,
     term_weights,
+    tuning,
 )
 from shelfrank.streaming import backfill
 
@@ -33,6 +34,7 @@ _MODULES = (
     embeddings,
     retrieval,
     modelling,
+    tuning,
     diagnostics,
     serving,
     maintenance,

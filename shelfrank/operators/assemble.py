@@ -64,6 +64,12 @@ def merge_processed(pairs: DataFrame, processed_products: DataFrame, key: str =
     return transform_columns(merged, or_missing, ["product_description", "brand"])
 
 
+def with_row_counts(pairs: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Every pair with `copies`, the number of rows that `merge` would make of it."""
+    counts = brands(attributes).groupBy("product_uid").agg(F.count("*").alias("copies"))
+    return balanced_join(pairs, counts, ["product_uid"], spread_by="id").fillna(1, "copies")
+
+
 def with_descriptions(pairs: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Every pair with its product's description, null if there is none."""
     return balanced_join(pairs, descriptions, ["product_uid"], spread_by="id", use_all_cores=True)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.kernels.arrays import to_matrix
-from shelfrank.operators.partitioning import top_per_group
+from shelfrank.operators.partitioning import balanced_join, top_per_group
 from shelfrank.operators.svd import Decomposition, truncated_svd
+from shelfrank.operators.tfidf import TERM_LENGTHS
 from shelfrank.sources.reports import small_table
 from shelfrank.sources.store import Scratch
 
-COMPONENTS = 100
-SEED = 2019
+
+@dataclass(frozen=True)
+class Analysis:
+    """How many neighbouring words a term may have, and the number and the seed of the latent directions."""
+
+    term_lengths: tuple[int, ...] = TERM_LENGTHS
+    components: int = 100
+    seed: int = 2019
 
 
 def repeated_rows(weights: DataFrame, column: str, value: str) -> DataFrame:
@@ -33,29 +42,49 @@ def text_projections(decomposition: Decomposition, texts: DataFrame) -> DataFram
     return rows.select("text_key", F.transform("vector", lambda x: x / F.sqrt("copies")).alias("vector"))
 
 
+def fit_space(docs: DataFrame, weights: DataFrame, field: str, analysis: Analysis, scratch: Scratch) -> DataFrame:
+    """The table of a `LatentSpace` for one field of the `tfidf` tables; store it before `scratch` goes."""
+    is_own = F.col("field") == field
+    entries = repeated_rows(weights.where(is_own), "term_id", "weight")
+    svd = truncated_svd(entries, analysis.components, analysis.seed, scratch)
+    strengths = small_table(docs.sparkSession, [(svd.singular_values,)], "vector array<double>")
+    parts = (text_projections(svd, docs.where(is_own)), svd.directions.withColumnRenamed("id", "term_id"), strengths)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+@dataclass(frozen=True)
 class LatentSpace:
-    """Fits one field of the `tfidf` tables. Its results can be read for as long as `scratch` exists."""
+    """A `vector` for each text_key and for each term_id, and in one row with neither, the singular values."""
 
-    def __init__(self, docs: DataFrame, weights: DataFrame, field: str, scratch: Scratch, components: int = COMPONENTS):
-        self.field = field
-        self._docs = docs.where(F.col("field") == field)
-        entries = repeated_rows(weights.where(F.col("field") == field), "term_id", "weight")
-        self._svd = truncated_svd(entries, components, SEED, scratch)
+    field: str
+    components: int
+    table: DataFrame
 
     def text_vectors(self) -> DataFrame:
-        """text_key and vector of every text that has terms."""
-        return text_projections(self._svd, self._docs)
+        """text_key and vector of every fitted text that has terms."""
+        return self.table.where(F.isnotnull("text_key")).select("text_key", "vector")
+
+    def directions(self) -> DataFrame:
+        return self.table.where(F.isnotnull("term_id")).select("term_id", "vector")
+
+    def project(self, weights: DataFrame) -> DataFrame:
+        """text_key and vector of further texts, from their `tfidf.weights`."""
+        own = weights.where(F.col("field") == self.field)
+        coordinates = ", ".join(f"sum(weight * vector[{axis}])" for axis in range(self.components))
+        terms = balanced_join(own, self.directions(), ["term_id"], spread_by="text_key", how="inner")
+        return terms.groupBy("text_key").agg(F.expr(f"array({coordinates})").alias("vector"))
 
-    def concepts(self, terms: DataFrame, term_count: int = 10) -> DataFrame:
+    def concepts(self, docs: DataFrame, terms: DataFrame, term_count: int = 10) -> DataFrame:
         """Each component's singular value, share of the field's energy and heaviest terms."""
-        energy = self._docs.where(F.size("terms") > 0).agg(F.sum("copies")).first()[0] or 1
-        values = enumerate(self._svd.singular_values.tolist(), 1)
+        has_energy = (F.col("field") == self.field) & (F.size("terms") > 0)
+        energy = docs.where(has_energy).agg(F.sum("copies")).first()[0] or 1
+        values = enumerate(self.table.where(F.isnull("text_key") & F.isnull("term_id")).first().vector, 1)
         strengths = small_table(
             terms.sparkSession,
             ((self.field, component, value, value**2 / energy) for component, value in values),
             "field string, component int, singular_value double, energy_share double",
         )
-        named = _heaviest(self._svd.directions, term_count).join(terms.where(F.col("field") == self.field), "term_id")
+        named = _heaviest(self.directions(), term_count).join(terms.where(F.col("field") == self.field), "term_id")
         leading = (
             top_per_group(named, ["component"], [F.desc("size"), "term"], term_count)
             .groupBy("component")
@@ -76,7 +105,7 @@ def _heaviest(directions: DataFrame, count: int) -> DataFrame:
             yield pa.record_batch(
                 {
                     "component": components.astype(np.int32) + 1,
-                    "term_id": batch["id"].take(terms),
+                    "term_id": batch["term_id"].take(terms),
                     "size": sizes[terms, components],
                 }
             )

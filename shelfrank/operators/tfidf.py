@@ -1,4 +1,4 @@
-"""TF-IDF over words and word pairs, as tables. The vocabulary is never capped, hashed or collected.
+"""TF-IDF over words and runs of words, as tables. The vocabulary is never capped, hashed or collected.
 
 Each field is fitted on its own. A distinct text is one row of `documents` and counts `copies` times.
 """
@@ -18,25 +18,33 @@ from shelfrank.session import INLINE_WORDS
 from shelfrank.sources.reports import small_table
 
 FIELDS = ("title", "search_term", "description_brand")
+TERM_LENGTHS = (1, 2)
 
 _TOKEN = r"[\p{L}\p{N}]{2,}"
 
 
-def documents(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
+def documents(texts: DataFrame, stop_words: DataFrame, term_lengths: Sequence[int] = TERM_LENGTHS) -> DataFrame:
     """`distinct_texts` rows with a text_id and, in place of the text, its terms."""
-    return with_ids(with_terms(texts, stop_words).drop("text"), "text_id", ["field", "text_key"])
+    return with_ids(with_terms(texts, stop_words, term_lengths).drop("text"), "text_id", ["field", "text_key"])
 
 
-def with_terms(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
+def with_terms(texts: DataFrame, stop_words: DataFrame, term_lengths: Sequence[int] = TERM_LENGTHS) -> DataFrame:
     """Add the terms of each processed `text`, which field and text_key identify, as (term, term_count).
 
-    Tokens are runs of two or more letters or digits that are no stop words. Terms are these tokens and
-    every two neighbours among them.
+    Tokens are runs of two or more letters or digits that are no stop words. A term is any run of
+    neighbours among them that has one of the `term_lengths`.
     """
-    following = F.slice("tokens", 2, F.size("tokens"))
-    pairs = F.zip_with("tokens", following, lambda first, second: F.concat(first, F.lit(" "), second))
-    terms = let(F.sort_array(F.concat("tokens", F.array_compact(pairs))), _counted)
-    return _with_tokens(texts, stop_words).withColumn("terms", terms).drop("tokens")
+    terms = F.concat(*(_runs_of(length) for length in sorted(set(term_lengths))))
+    return _with_tokens(texts, stop_words).withColumn("terms", let(F.sort_array(terms), _counted)).drop("tokens")
+
+
+def _runs_of(length: int) -> Column:
+    """All terms of so many neighbouring `tokens`."""
+    runs = F.col("tokens")
+    for start in range(2, length + 1):
+        following = F.slice("tokens", start, F.size("tokens"))
+        runs = F.zip_with(runs, following, lambda run, token: F.concat(run, F.lit(" "), token))
+    return F.array_compact(runs) if length > 1 else runs
 
 
 def _counted(ordered: Column) -> Column:
@@ -118,17 +126,22 @@ def _weight_map(field: str) -> Column:
     return F.map_from_entries(F.collect_list(F.when(F.col("field") == field, F.struct("term_id", "weight"))))
 
 
-def vocabulary_sizes(docs: DataFrame, field_names: Iterable[str]) -> DataFrame:
-    """Per field, for tokens and for pairs: exact occurrences, and distinct terms from a sketch."""
-    terms = docs.select("field", "copies", F.inline("terms"))
-    occurrences = terms.withColumn("term_length", F.when(F.col("term").contains(" "), 2).otherwise(1))
-    groups = ((field, length, 0, 0) for field in field_names for length in (1, 2))
-    every_group = small_table(docs.sparkSession, groups, "field string, term_length int, copies long, term_count long")
+def vocabulary_sizes(
+    texts: DataFrame, stop_words: DataFrame, field_names: Iterable[str], term_lengths: Sequence[int] = TERM_LENGTHS
+) -> DataFrame:
+    """Per field and term length of `with_terms` input: exact occurrences, and distinct terms from a sketch.
+
+    It is one scan, and only the sketches are shuffled.
+    """
+    runs = (F.struct(F.lit(length).alias("term_length"), _runs_of(length).alias("terms")) for length in term_lengths)
+    per_length = _with_tokens(texts, stop_words).select("field", F.inline(F.array(*runs)))
+    groups = ((field, length, None) for field in field_names for length in term_lengths)
     return (
-        occurrences.unionByName(every_group, allowMissingColumns=True)
+        per_length.select("field", "term_length", F.explode("terms").alias("term"))
+        .union(small_table(texts.sparkSession, groups, "field string, term_length int, term string"))
         .groupBy("field", "term_length")
         .agg(
-            F.sum(F.col("copies") * F.col("term_count")).alias("occurrences"),
+            F.count("term").alias("occurrences"),
             F.hll_sketch_estimate(F.hll_sketch_agg("term", 16)).alias("distinct_terms"),
         )
     )

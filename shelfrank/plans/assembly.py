@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.operators import assemble, fields, profiling
 from shelfrank.plans.stages import rows
 from shelfrank.plans.workspace import Workspace
+from shelfrank.sources.store import Scratch
 
 
 def _sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -44,8 +46,14 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processed_preview(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The first processed judgements by id, also written as a Markdown report for a check by eye."""
-    workspace = Workspace.open(spark, data_dir)
-    first = profiling.preview(rows.processed(workspace), assemble.ROW_KEY, count)
+    workspace, scratch = Workspace.open(spark, data_dir), Scratch(spark)
+    judgements, descriptions, attributes = (workspace.source(table) for table in rows.JUDGED)
+    # Every judgement gives at least one row, so only the first ones and their products need to be processed.
+    earliest = scratch.keep(judgements.orderBy("id").limit(count))
+    is_shown = F.col("product_uid").isin([row.product_uid for row in earliest.select("product_uid").collect()])
+    products = assemble.process_products(assemble.products(descriptions.where(is_shown), attributes.where(is_shown)))
+    processed = assemble.merge_processed(earliest, scratch.keep(products))
+    first = scratch.keep(profiling.preview(processed, assemble.ROW_KEY, count))
     workspace.report("processed_preview", first, count)
     return first
 

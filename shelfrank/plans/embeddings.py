@@ -47,34 +47,38 @@ def embedding_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select(*_TEXT, words(F.col("text")).alias("words"))
 
 
-def skipgram_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def skipgram_word_vectors(spark: SparkSession, data_dir: str, training: Training = Training("skipgram")) -> DataFrame:
     """A saved model of 300 numbers per word, learned so that a word predicts its neighbours."""
-    return vectors.model(Workspace.open(spark, data_dir), Training("skipgram"))
+    return vectors.model(Workspace.open(spark, data_dir), training)
 
 
-def cbow_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def cbow_word_vectors(spark: SparkSession, data_dir: str, training: Training = Training("cbow")) -> DataFrame:
     """A saved model of 300 numbers per word, learned so that its neighbours predict a word."""
-    return vectors.model(Workspace.open(spark, data_dir), Training("cbow"))
+    return vectors.model(Workspace.open(spark, data_dir), training)
 
 
-def paragraph_vectors_dbow(spark: SparkSession, data_dir: str) -> DataFrame:
+def paragraph_vectors_dbow(spark: SparkSession, data_dir: str, training: Training = Training("dbow")) -> DataFrame:
     """A vector for every corpus text, learned so that it alone predicts the text's words."""
-    return _paragraph_vectors(Workspace.open(spark, data_dir), Training("dbow"))
+    return _paragraph_vectors(Workspace.open(spark, data_dir), training)
 
 
-def paragraph_vectors_dm(spark: SparkSession, data_dir: str) -> DataFrame:
+def paragraph_vectors_dm(spark: SparkSession, data_dir: str, training: Training = Training("dm")) -> DataFrame:
     """A vector for every corpus text, learned so that it helps the neighbours predict each word."""
-    return _paragraph_vectors(Workspace.open(spark, data_dir), Training("dm"))
+    return _paragraph_vectors(Workspace.open(spark, data_dir), training)
 
 
-def trained_vector_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def trained_vector_features(
+    spark: SparkSession, data_dir: str, trainings: Sequence[Training] = vectors.WORD_MODELS
+) -> DataFrame:
     """The cosines of each search with its product's texts under four word models trained on the corpus."""
-    return _feature_tables(Workspace.open(spark, data_dir), vectors.WORD_MODELS)
+    return _feature_tables(Workspace.open(spark, data_dir), trainings)
 
 
-def paragraph_vector_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def paragraph_vector_features(
+    spark: SparkSession, data_dir: str, trainings: Sequence[Training] = vectors.PARAGRAPH_MODELS
+) -> DataFrame:
     """The cosines of each search with its product's texts under the two paragraph models."""
-    return _feature_tables(Workspace.open(spark, data_dir), vectors.PARAGRAPH_MODELS)
+    return _feature_tables(Workspace.open(spark, data_dir), trainings)
 
 
 def word_cooccurrence_ppmi(spark: SparkSession, data_dir: str) -> DataFrame:

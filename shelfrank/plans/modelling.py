@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import statistics
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions import holdout
-from shelfrank.models import evaluation, ridge, stumps, trees
-from shelfrank.models.examples import LABEL, Examples, Model
-from shelfrank.operators import fuzzy, lexical, pooling
+from shelfrank.functions.holdout import BUCKETS, Split
+from shelfrank.models import evaluation, ridge
+from shelfrank.models.examples import LABEL, Examples
+from shelfrank.models.regressors import Regressor, Ridge, Stumps, fit_all
+from shelfrank.models.stumps import fit_stumps, learning_curve
+from shelfrank.models.trees import DeepBoosting, Forest
+from shelfrank.operators import assemble, fuzzy, lexical, pooling
 from shelfrank.operators.assemble import ROW_KEY
 from shelfrank.plans.stages import rows, terms, vectors
 from shelfrank.plans.workspace import Workspace
 from shelfrank.session import concurrently
 from shelfrank.sources.reports import small_table
-from shelfrank.sources.schemas import JUDGEMENTS, SAVED_VECTORS
+from shelfrank.sources.schemas import ATTRIBUTES, JUDGEMENTS, SAVED_VECTORS
 
 FAMILIES = {
     "lexical": lexical.FEATURES,
@@ -27,90 +33,149 @@ FAMILIES = {
 }
 
 
-def _examples(spark: SparkSession, data_dir: str) -> Examples:
-    return rows.lexical_examples(Workspace.open(spark, data_dir))
+def _examples(spark: SparkSession, data_dir: str, split: Split) -> Examples:
+    return rows.lexical_examples(Workspace.open(spark, data_dir)).split_by(split)
 
 
-def _test_predictions(examples: Examples, fit: Callable[[Examples], Model]) -> DataFrame:
-    return fit(examples).predict(examples.test).select(*ROW_KEY, LABEL, "prediction")
+def _test_predictions(examples: Examples, regressor: Regressor) -> DataFrame:
+    (model,) = fit_all(regressor, [examples])
+    return model.predict(examples.test).select(*ROW_KEY, LABEL, "prediction")
 
 
-def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_split(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """Each judgement's hash bucket and its side of the 70/30 split that all models share."""
     judgements, key = Workspace.open(spark, data_dir).source(JUDGEMENTS), F.col("id")
-    return judgements.select(key, holdout.bucket(key).alias("bucket"), holdout.side(key).alias("side"))
+    return judgements.select(key, split.bucket(key).alias("bucket"), split.side(key).alias("side"))
 
 
-def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_baseline_rmse(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """The error of always predicting the mean training label, which every model must beat."""
-    return evaluation.mean_baseline(rows.merged(Workspace.open(spark, data_dir)))
+    workspace = Workspace.open(spark, data_dir)
+    counted = assemble.with_row_counts(workspace.source(JUDGEMENTS), workspace.source(ATTRIBUTES))
+    return evaluation.mean_baseline(counted, split)
 
 
-def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridge_coefficients(
+    spark: SparkSession, data_dir: str, penalty: float = ridge.PENALTY, split: Split = Split()
+) -> DataFrame:
     """The intercept and coefficients of the ridge regression on the lexical features."""
-    return ridge.fit_ridge(_examples(spark, data_dir)).table(spark)
+    return ridge.fit_ridge(_examples(spark, data_dir, split), penalty).table(spark)
 
 
-def ridge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridge_predictions(
+    spark: SparkSession, data_dir: str, penalty: float = ridge.PENALTY, split: Split = Split()
+) -> DataFrame:
     """The test rows' relevance as the ridge regression predicts it."""
-    return _test_predictions(_examples(spark, data_dir), ridge.fit_ridge)
+    return _test_predictions(_examples(spark, data_dir, split), Ridge(penalty))
 
 
-def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_predictions(
+    spark: SparkSession, data_dir: str, forest: Forest = Forest(), split: Split = Split()
+) -> DataFrame:
     """The test rows' relevance as a random forest of 100 trees predicts it."""
-    return _test_predictions(_examples(spark, data_dir), trees.fit_forest)
+    return _test_predictions(_examples(spark, data_dir, split), forest)
 
 
-def boosted_stump_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_stump_predictions(
+    spark: SparkSession, data_dir: str, stumps: Stumps = Stumps(), split: Split = Split()
+) -> DataFrame:
     """The test rows' relevance as 100 boosted one-split trees predict it."""
-    return _test_predictions(_examples(spark, data_dir), stumps.fit_stumps)
+    return _test_predictions(_examples(spark, data_dir, split), stumps)
 
 
-def deep_boosting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def deep_boosting_predictions(
+    spark: SparkSession, data_dir: str, boosting: DeepBoosting = DeepBoosting(), split: Split = Split()
+) -> DataFrame:
     """The test rows' relevance as 100 boosted trees of depth 7 predict it."""
-    return _test_predictions(_examples(spark, data_dir), trees.fit_deep_boosting)
+    return _test_predictions(_examples(spark, data_dir, split), boosting)
 
 
-def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_learning_curve(
+    spark: SparkSession, data_dir: str, stumps: Stumps = Stumps(), split: Split = Split()
+) -> DataFrame:
     """Training and test error after each boosted one-split tree, to see where more stop helping."""
-    examples = _examples(spark, data_dir)
-    return stumps.learning_curve(stumps.fit_stumps(examples), examples)
+    examples = _examples(spark, data_dir, split)
+    return learning_curve(fit_stumps(examples, **asdict(stumps)), examples, stumps.trees)
 
 
 def ridge_cross_validation(
-    spark: SparkSession, data_dir: str, penalties: Sequence[float] = (0.01, 0.1, 1, 10, 100, 1000)
+    spark: SparkSession,
+    data_dir: str,
+    penalties: Sequence[float] = (0.01, 0.1, 1, 10, 100, 1000),
+    split: Split = Split(),
 ) -> DataFrame:
     """The error of several ridge penalties on five folds of the training rows."""
-    return ridge.cross_validate(_examples(spark, data_dir), penalties)
+    return ridge.cross_validate(_examples(spark, data_dir, split), penalties)
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, forest: Forest = Forest(), split: Split = Split()
+) -> DataFrame:
     """The lexical features, ranked by their share of the error that the forest's splits remove."""
-    examples = _examples(spark, data_dir)
-    shares = trees.fit_forest(examples).ensemble.featureImportances.toArray().tolist() if examples.train_rows else []
-    ranked = sorted(zip(examples.names, shares), key=lambda entry: -entry[1])
-    placed = ((place, *entry) for place, entry in enumerate(ranked, 1))
+    examples = _examples(spark, data_dir, split)
+    gains = fit_all(forest, [examples])[0].gains if examples.train_rows else []
+    ranked = sorted(zip(examples.names, gains), key=lambda entry: -entry[1])
+    placed = ((place, name, gain / (sum(gains) or 1)) for place, (name, gain) in enumerate(ranked, 1))
     return small_table(spark, placed, "place int, feature string, importance double")
 
 
-def feature_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ridge errors with each family of pair features alone and with all of them together."""
-    workspace = Workspace.open(spark, data_dir)
-    families = {**FAMILIES, "all": sum(FAMILIES.values(), ())}
+def _family_examples(workspace: Workspace) -> Examples:
+    """The features of all families in one stored table."""
+    names = sum(FAMILIES.values(), ())
 
     def build() -> DataFrame:
         stages = (rows.lexical_table, rows.fuzzy_table, terms.cosine_table, vectors.saved_vector_table)
-        tables = concurrently(spark, lambda stage: stage(workspace), stages)
+        tables = concurrently(workspace.spark, lambda stage: stage(workspace), stages)
         joined = reduce(lambda left, right: left.join(right.drop(LABEL), list(ROW_KEY)), tables)
-        return joined.select(*ROW_KEY, LABEL, *families["all"])
+        return joined.select(*ROW_KEY, LABEL, *names)
+
+    return Examples.of(workspace.stage("pair_features", (*terms.WEIGHED, SAVED_VECTORS), build), names)
+
 
-    examples = Examples.of(workspace.stage("pair_features", (*terms.WEIGHED, SAVED_VECTORS), build), families["all"])
-    sides = ridge.moments(examples.rows, examples.names, holdout.is_test(F.col("id")), groups=2)
+def _family_errors(train: ridge.Moments, test: ridge.Moments) -> list[tuple]:
+    """For each family and for all together: the name, the number of features, and the training and test error."""
+    results = []
+    for family, names in {**FAMILIES, "all": train.names}.items():
+        model = train.only(names).fit()
+        results.append((family, len(names), train.only(names).rmse(model), test.only(names).rmse(model)))
+    return results
 
-    def result(family: str, names: Sequence[str]) -> tuple:
-        train, test = (side.only(names) for side in sides)
-        model = train.fit()
-        return family, len(names), train.rmse(model), test.rmse(model)
 
+def feature_family_comparison(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
+    """The ridge errors with each family of pair features alone and with all of them together."""
+    examples = _family_examples(Workspace.open(spark, data_dir))
+    sides = ridge.moments(examples.rows, examples.names, split.is_test(F.col("id")), groups=2)
     schema = "family string, feature_count int, train_rmse double, test_rmse double"
-    return small_table(spark, (result(*family) for family in families.items()), schema)
+    return small_table(spark, _family_errors(*sides), schema)
+
+
+def family_ranking_stability(
+    spark: SparkSession, data_dir: str, test_percents: Sequence[int] = (10, 30, 50), seeds: Sequence[int] = range(10)
+) -> DataFrame:
+    """Each family's test errors and mean place over many splits, to see whether one split's ranking was luck.
+
+    One pass for each seed sums the rows by bucket, and every test share is put together from those sums.
+    """
+    workspace = Workspace.open(spark, data_dir)
+    examples, outcomes = _family_examples(workspace), defaultdict(list)
+
+    def by_bucket(seed: int) -> list[ridge.Moments]:
+        return ridge.moments(examples.rows, examples.names, Split(seed=seed).bucket(F.col("id")), BUCKETS)
+
+    nothing = ridge.Moments.empty(examples.names)
+    for buckets in concurrently(spark, by_bucket, seeds):
+        for percent in test_percents:
+            train, test = sum(buckets[percent:], nothing), sum(buckets[:percent], nothing)
+            errors = _family_errors(train, test) if train.rows and test.rows else []
+            for place, (family, *_, error) in enumerate(sorted(errors, key=lambda own: (round(own[3], 6), own[0])), 1):
+                outcomes[family, percent].append((test.rows, error, place))
+
+    def summary(test_rows: Sequence[int], errors: Sequence[float], places: Sequence[int]) -> tuple:
+        spread = min(errors), max(errors), statistics.stdev(errors) if len(errors) > 1 else None
+        return len(errors), sum(test_rows), statistics.fmean(errors), *spread, statistics.fmean(places)
+
+    figures = "".join(f", {name} double" for name in ("mean_rmse", "min_rmse", "max_rmse", "std_rmse", "mean_place"))
+    summaries = ((*group, *summary(*zip(*own))) for group, own in sorted(outcomes.items()))
+    result = small_table(spark, summaries, f"family string, test_percent int, split_count int, test_rows long{figures}")
+    workspace.report("family_ranking", result)
+    return result

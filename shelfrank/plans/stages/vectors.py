@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.kernels.negative_sampling import WORD_OBJECTIVES, Training
+from shelfrank.models.examples import LABEL
 from shelfrank.operators import corpus, embedding, pooling
-from shelfrank.operators.fields import distinct_texts, field_texts
+from shelfrank.operators.assemble import ROW_KEY
+from shelfrank.operators.fields import distinct_texts, field_texts, keyed_rows
 from shelfrank.operators.partitioning import spread
 from shelfrank.plans.stages import rows
 from shelfrank.plans.stages.rows import JUDGED
@@ -64,10 +66,10 @@ def model(workspace: Workspace, training: Training) -> DataFrame:
         return workspace.stage(f"{training.name}_model", JUDGED, build, training)
 
 
-def trained_table(workspace: Workspace, training: Training) -> DataFrame:
+def trained_table(workspace: Workspace, training: Training, keep_vectors: bool = False) -> DataFrame:
     """Each row's label and cosine features under a word or paragraph model."""
     if training.objective in WORD_OBJECTIVES:
-        return word_model_table(workspace, training)
+        return word_model_table(workspace, training, keep_vectors)
     return _paragraph_model_table(workspace, training)
 
 
@@ -93,6 +95,17 @@ def _paragraph_model_table(workspace: Workspace, training: Training) -> DataFram
         return workspace.stage(f"{training.name}_features", JUDGED, build, training)
 
 
+def compare_rows(workspace: Workspace, training: Training, processed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The columns of `trained_table` for other processed rows. A paragraph model infers the texts that it lacks."""
+    saved, texts = model(workspace, training), field_texts(pooling.FIELDS)
+    if training.objective in WORD_OBJECTIVES:
+        return pooling.cosine_features(processed, pooling.WordVectors(saved, training.size))
+    different = scratch.keep(distinct_texts(processed, texts).join(embedding.text_vectors(saved), "text_key", "left"))
+    inferred = embedding.infer(different.where(F.isnull("embedding")), saved, training)
+    by_text = scratch.keep(inferred.union(different.where(F.isnotnull("embedding")).select(inferred.columns)))
+    return embedding.cosine_features(keyed_rows(processed, texts, [*ROW_KEY, LABEL]), by_text, training.size)
+
+
 def saved_vectors(workspace: Workspace) -> pooling.WordVectors:
     return pooling.WordVectors(workspace.source(SAVED_VECTORS), SAVED_VECTOR_SIZE)
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.plans.versions import lineage
 from shelfrank.session import apply_runtime_defaults
 from shelfrank.sources import files
 from shelfrank.sources.dataset import Dataset
@@ -19,9 +20,9 @@ logger = logging.getLogger(__name__)
 class Workspace:
     """What a job works in: it reads source tables, stores stages and writes reports.
 
-    A stage is stored under its name, its parameters and the signatures of the source tables it depends
-    on. A finished stage is therefore found without touching the stages before it, and a changed source
-    rebuilds exactly the stages that read it.
+    A stage is stored under its name, its versions and parameters, and the signatures of the source tables it
+    depends on. A finished stage is therefore found without touching the stages before it, and a changed
+    source rebuilds exactly the stages that read it.
     """
 
     def __init__(self, dataset: Dataset, store: Store | None = None, copy_sources: bool = False):
@@ -42,12 +43,20 @@ class Workspace:
             return self.stage(f"typed_{table}", [table], lambda: source.frame)
         return source.frame
 
-    def key(self, reads: Sequence[str], *parameters: object) -> str:
-        return fingerprint([self.dataset[table].signature for table in reads], parameters)
+    def key(self, name: str, reads: Sequence[str], *parameters: object) -> str:
+        return fingerprint(lineage(name), [self.dataset[table].signature for table in reads], parameters)
+
+    def folder(self, name: str, reads: Sequence[str]) -> str:
+        """Where a stage that manages its own files belongs."""
+        return self.store.folder(name, self.key(name, reads))
+
+    def document(self, name: str, reads: Sequence[str], build: Callable[[], dict], *parameters: object) -> dict:
+        """The stored JSON document of this name, built first unless it exists."""
+        return self.store.document(name, self.key(name, reads, *parameters), build)
 
     def stage(self, name: str, reads: Sequence[str], build: Callable[[], DataFrame], *parameters: object) -> DataFrame:
         """The stored table of this name, built first unless a finished one exists."""
-        return self.store.table(name, self.key(reads, *parameters), build)
+        return self.store.table(name, self.key(name, reads, *parameters), build)
 
     def report(self, name: str, rows: DataFrame, max_rows: int = 100) -> str:
         """Log the first rows as a Markdown table, write them below `reports` in the store, and return the path."""

@@ -36,12 +36,12 @@ def field_matrices(data_dir):
         yield field, dense(entries, keys), sorted({entry[1] for entry in entries})
 
 
-def decompose(spark, matrix, rank):
+def decompose(spark, matrix, rank, **options):
     """The singular values, after checking that the factors belong together."""
     cells = ((*at, value) for at, value in np.ndenumerate(matrix) if value)
     entries = small_table(spark, cells, "row long, column long, value double")
     with Scratch(spark) as scratch:
-        found = truncated_svd(scratch.keep(entries), rank, seed=1, scratch=scratch)
+        found = truncated_svd(scratch.keep(entries), rank, seed=1, scratch=scratch, **options)
         projections, directions = (
             to_matrix(factor.toArrow().sort_by("id")["vector"]) for factor in (found.projections, found.directions)
         )
@@ -68,6 +68,13 @@ def test_rows_and_columns_that_are_too_long_for_a_shard(spark, configure, shape)
     np.testing.assert_allclose(decompose(spark, matrix, 6), np.linalg.svd(matrix)[1][:6], atol=1e-8)
 
 
+def test_a_strict_tolerance_is_iterated_to_and_values_that_are_not_finite_are_an_error(spark):
+    matrix = np.diag(np.linspace(1, 0.3, 90))
+    np.testing.assert_allclose(decompose(spark, matrix, 2, tolerance=1e-5), matrix.diagonal()[:2], rtol=1e-5)
+    with pytest.raises(FloatingPointError):
+        decompose(spark, np.array([[1.0, np.inf]]), 1)
+
+
 def test_latent_vectors(spark, shop):
     features = term_weights.lsa_features(spark, shop).orderBy("id", "brand_no").toArrow()
     for field, matrix, _ in field_matrices(shop):

@@ -1,23 +1,56 @@
 """Every job that SQL can state returns what its SQL definition does."""
 
+import math
+
 import pytest
 
 from shelfrank.definitions import defined_names
 from shelfrank.jobs import JOBS
 from shelfrank.session import BROADCAST_BYTES, GROUP_ROWS, INLINE_WORDS, SHARD_ENTRIES, STORE_DIR
+from shelfrank.sources.schemas import JUDGEMENTS
 from tests.compare import assert_same_rows, defined
+from tests.made_up import write_tables
+
+DEFINED_JOBS = [name for name in JOBS if name in defined_names()]
+
+
+@pytest.fixture(scope="module")
+def large_data_store(tmp_path_factory):
+    return tmp_path_factory.mktemp("store")
+
 
+@pytest.fixture(scope="module")
+def two_rows(tmp_path_factory):
+    """A made-up shop whose figures can be worked out by hand. Its missing descriptions and brands read `null`."""
+    judgements = [(1, 1, "red saw red", "saw", 3.0), (2, 2, "red nail", "nail", 1.0)]
+    return write_tables(tmp_path_factory.mktemp("two_rows"), {JUDGEMENTS: judgements})
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in defined_names()])
+
+@pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_job_matches_its_definition(spark, shop, name):
     assert_same_rows(JOBS[name](spark, shop).toArrow(), defined(shop, name))
 
 
-def test_plans_for_large_data_give_the_same_results(spark, odd, configure, tmp_path):
-    configure(STORE_DIR, tmp_path)
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_plans_for_large_data_give_the_same_results(spark, odd, configure, large_data_store, name):
+    configure(STORE_DIR, large_data_store)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     for limit, value in ((BROADCAST_BYTES, 0), (INLINE_WORDS, 1), (GROUP_ROWS, 2), (SHARD_ENTRIES, 30_000)):
         configure(limit.key, value)
-    names = "judgements_with_attributes idf_vocabulary tfidf_pair_cosine pooled_text_vectors nearest_title_words"
-    for name in names.split():
-        assert_same_rows(JOBS[name](spark, odd).toArrow(), defined(odd, name))
+    assert_same_rows(JOBS[name](spark, odd).toArrow(), defined(odd, name))
+
+
+def test_term_weights_by_hand(spark, two_rows):
+    rare = math.log(3 / 2) + 1
+    raw = {"red": 2, "saw": rare, "red saw": rare, "saw red": rare, "red saw red": rare}
+    found = JOBS["tfidf_weights"](spark, two_rows, term_lengths=(1, 2, 3)).where("id = 1 AND field = 'title'")
+    expected = {term: weight / math.hypot(*raw.values()) for term, weight in raw.items()}
+    assert dict(found.select("term", "weight").collect()) == pytest.approx(expected)
+
+
+def test_ppmi_by_hand(spark, two_rows):
+    """Of the 8 ordered pairs of neighbours, `red` starts 5, `saw` 2 and `nail` 1."""
+    found = {row[:2]: row[2:] for row in JOBS["word_cooccurrence_ppmi"](spark, two_rows).collect()}
+    assert len(found) == 5 and found["red", "red"] == (2, 0)
+    assert found["red", "saw"] == pytest.approx((2, math.log(2 * 8 / (5 * 2))))
+    assert found["nail", "red"] == pytest.approx((1, math.log(1 * 8 / (1 * 5))))

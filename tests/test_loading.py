@@ -4,7 +4,8 @@ from collections import Counter
 
 import pytest
 
-from shelfrank.cli import main
+from shelfrank.cli import job_arguments, main
+from shelfrank.jobs import JOBS
 from shelfrank.plans import loading
 from shelfrank.plans.workspace import Workspace
 from shelfrank.sources.dataset import ENCODING_SETTING, MULTI_LINE_SETTING, read_csv
@@ -112,6 +113,17 @@ def test_command_line_shows_or_writes_a_result(spark, csv_folder, capsys):
     assert_rows(written.toArrow(), [(7, " crÃ¨me\ntile ")])
 
 
+def test_the_command_line_sets_parameters_and_their_parts(spark, csv_folder, capsys):
+    main(["holdout_split", str(csv_folder), "--set", "split.test_percent=100"])
+    assert "| test |" in capsys.readouterr().out
+    assignments = [("regressors.deep.min_gain", "2.5"), ("analysis.term_lengths", "(1, 2, 3)")]
+    arguments = job_arguments(JOBS["lsa_experiment"], assignments)
+    assert (arguments["regressors"]["deep"].min_gain, arguments["analysis"].term_lengths) == (2.5, (1, 2, 3))
+    with pytest.raises(SystemExit):
+        main(["holdout_split", str(csv_folder), "--set", "split.share=1"])
+    assert "there are: test_percent, seed" in capsys.readouterr().err
+
+
 def test_markdown_cells_cannot_break_the_table(spark):
     rows = small_table(spark, [("a|b\nc", 1 / 3, [0.5]), (None, None, [])], "text string, x double, v array<double>")
     assert markdown_table(rows).splitlines() == [

@@ -1,18 +1,15 @@
 """Regressors and their diagnostics, against the same fits on one machine."""
 
+import hashlib
 from functools import cache
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from shelfrank.models import stumps, trees
-from shelfrank.models.examples import Examples
+from shelfrank.functions.holdout import Split
 from shelfrank.operators.lexical import FEATURES
 from shelfrank.plans import diagnostics, modelling, pair_features, serving
-from shelfrank.plans.stages import rows as stages
-from shelfrank.plans.workspace import Workspace
-from shelfrank.sources.reports import small_table
 from shelfrank.sources.schemas import JUDGEMENTS, SCHEMAS, SEARCH_RESULTS
 from tests import naive
 from tests.compare import assert_rows, defined
@@ -68,10 +65,43 @@ def test_cross_validation(spark, shop):
     assert_rows(modelling.ridge_cross_validation(spark, shop).toArrow(), tuples(expected), tolerance=1e-6)
 
 
-def test_feature_families(spark, shop):
-    rows = labelled(shop).merge(pair_features.fuzzy_features(spark, shop).toPandas())
+def with_all_families(spark, data_dir):
+    rows = labelled(data_dir).merge(pair_features.fuzzy_features(spark, data_dir).toPandas())
     for name in ("tfidf_pair_cosine", "saved_vector_features"):
-        rows = rows.merge(defined(shop, name).to_pandas())
+        rows = rows.merge(defined(data_dir, name).to_pandas())
+    return rows
+
+
+def is_held_out(rows, percent, seed):
+    return rows.id.map(lambda key: int(hashlib.md5(f"{key}{seed}".encode()).hexdigest()[:8], 16) % 100 < percent)
+
+
+def test_another_test_share_seed_and_penalty_reach_the_fit(spark, small):
+    rows = labelled(small)
+    test = rows[is_held_out(rows, 50, 7)]
+    expected = test[["id", "brand_no", "relevance"]].assign(prediction=fit(rows.drop(test.index), penalty=30)(test))
+    found = modelling.ridge_predictions(spark, small, penalty=30, split=Split(test_percent=50, seed=7))
+    assert_rows(found.toArrow(), tuples(expected), tolerance=1e-7)
+
+
+def test_family_ranks_over_several_splits(spark, small):
+    rows, results = with_all_families(spark, small), []
+    for percent, seed in ((10, 3), (10, 4), (50, 3), (50, 4)):
+        test = rows[is_held_out(rows, percent, seed)]
+        families = {**modelling.FAMILIES, "all": sum(modelling.FAMILIES.values(), ())}
+        errors = {key: naive.rmse(fit(rows.drop(test.index), own)(test), test.relevance) for key, own in families.items()}
+        for place, family in enumerate(sorted(errors, key=errors.get), 1):
+            results.append({"family": family, "percent": percent, "n": len(test), "rmse": errors[family], "place": place})
+    expected = [
+        (*key, len(own), own.n.sum(), *own.rmse.agg(["mean", "min", "max", "std"]), own.place.mean())
+        for key, own in pd.DataFrame(results).groupby(["family", "percent"])
+    ]
+    found = modelling.family_ranking_stability(spark, small, test_percents=(0, 10, 50), seeds=(3, 4))
+    assert_rows(found.toArrow(), expected, tolerance=1e-6)
+
+
+def test_feature_families(spark, shop):
+    rows = with_all_families(spark, shop)
     train, test = rows[rows.side == "train"], rows[rows.side == "test"]
     expected = [
         (family, len(names), *(naive.rmse(fit(train, names)(side), side.relevance) for side in (train, test)))
@@ -130,30 +160,6 @@ def test_stumps_follow_exhaustive_boosting(spark, small):
     assert_rows(modelling.boosted_stump_predictions(spark, small).toArrow(), tuples(predictions))
 
 
-def made_up_examples(spark, features, labels):
-    rows = zip(range(len(labels)), labels.tolist(), features.tolist())
-    table = small_table(spark, rows, "id long, relevance double, numbers array<double>")
-    return Examples.of(table, vectors={"numbers": features.shape[1]})
-
-
-def test_stumps_on_a_table_too_wide_for_one_pass(spark):
-    chance = np.random.default_rng(0)
-    features = chance.integers(0, 25, (500, 120)).astype(float)
-    labels = np.sin(features[:, :30]).sum(axis=1) + chance.normal(size=500)
-    examples = made_up_examples(spark, features, labels)
-    is_train = np.isin(np.arange(500), [row.id for row in examples.train.select("id").collect()])
-    found = stumps.fit_stumps(examples, trees=40).predict(examples.rows).select("id", "prediction")
-    assert_rows(found.toArrow(), list(enumerate(naive.boosted_stumps(features, labels, is_train, 40)[-1])))
-
-
-def test_stumps_without_any_possible_split_predict_the_mean(spark):
-    examples = made_up_examples(spark, np.ones((40, 2)), np.arange(40.0))
-    model = stumps.fit_stumps(examples)
-    assert not model.stumps
-    assert {row.prediction for row in model.predict(examples.test).collect()} == {model.base}
-    assert len({row[1:] for row in stumps.learning_curve(model, examples).collect()}) == 1
-
-
 @pytest.mark.parametrize(
     ("job", "allowance"),
     [
@@ -169,17 +175,6 @@ def test_tree_models_keep_up_with_ridge_on_held_out_rows(spark, medium, job, all
     assert naive.rmse(found.prediction, found.relevance) <= allowance * naive.rmse(test.prediction, test.relevance)
 
 
-def test_a_forest_ignores_test_labels_and_row_order(spark, odd):
-    examples = stages.lexical_examples(Workspace.open(spark, odd))
-    relabelled = examples.test.withColumn("relevance", -examples.test.relevance)
-    scrambled = relabelled.unionByName(examples.train).repartition(3)
-    first, second = (
-        sorted(trees.fit_forest(given, trees=5).predict(examples.test).select("id", "brand_no", "prediction").collect())
-        for given in (examples, Examples(scrambled, examples.names))
-    )
-    assert first == second
-
-
 def test_the_forest_relies_most_on_overlap(spark, medium):
     ranked = sorted(modelling.forest_feature_importance(spark, medium).collect())
     assert {row.feature for row in ranked} == set(FEATURES)

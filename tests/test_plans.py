@@ -1,14 +1,18 @@
 """Properties of the physical plans that only matter on large data, where results cannot show them."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.functions.text import process_text
 from shelfrank.operators import assemble, fuzzy, lexical, pooling, tfidf
+from shelfrank.operators.shards import Shards, contribution
+from shelfrank.plans import assembly, modelling, term_weights
 from shelfrank.plans.stages import rows, terms, vectors
 from shelfrank.plans.workspace import Workspace
-from shelfrank.session import BROADCAST_BYTES
+from shelfrank.session import BROADCAST_BYTES, STORE_DIR
 from shelfrank.sources.schemas import ATTRIBUTES, JUDGEMENTS, STOP_WORDS
+from shelfrank.sources.store import Scratch
 
 # A piece of one stemming rule, by which a plan shows each place where it processes text.
 TEXT_PROCESSING = "ta|lb|zi"
@@ -56,3 +60,34 @@ def test_edit_and_vector_features_need_no_shuffle(workspace, plan):
 def test_a_large_word_model_is_not_broadcast(workspace, plan, configure):
     configure(BROADCAST_BYTES.key, 1_000)
     assert "CoGroups" in plan(pooling.cosine_features(rows.processed(workspace), vectors.saved_vectors(workspace)))
+
+
+def test_the_mean_baseline_reads_no_text_of_a_product(spark, small, plan):
+    text = plan(modelling.mean_baseline_rmse(spark, small))
+    assert "description" not in text and "title" not in text
+
+
+def test_the_preview_stores_no_stage(spark, small, configure, tmp_path):
+    configure(STORE_DIR, tmp_path)
+    assert assembly.processed_preview(spark, small, count=3).count() == 3
+    assert [folder.name for folder in tmp_path.iterdir()] == ["reports"]
+
+
+def test_vocabulary_sizes_shuffle_only_their_sketches(spark, small, plan):
+    assert plan(term_weights.approx_vocabulary_size(spark, small)).count("Exchange") == 1
+
+
+def test_a_step_shuffles_only_the_vectors_that_shards_share(spark, plan):
+    def keys_of(rows):
+        return np.array([0, 1 + rows["shard"][0].as_py()])
+
+    def count_up(rows, sums):
+        return contribution(rows, keys_of(rows), np.ones((2, 1)))
+
+    with Scratch(spark) as scratch:
+        shards = Shards(spark.range(3).selectExpr("int(id) AS shard"), 3, keys_of, scratch)
+        sums = shards.step(count_up, None, 1, np.float64)
+        assert [row.key for row in sums.shared.collect()] == [0]
+        seen = shards.apply(lambda rows, own: own, sums, "key long, vector binary")
+        assert plan(seen).count("Exchange") == 1
+        assert sorted((key, *np.frombuffer(own)) for key, own in seen.collect()) == [(0, 3)] * 3 + [(1, 1), (2, 1), (3, 1)]

@@ -3,22 +3,23 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from shelfrank.plans import maintenance
+from shelfrank.plans import maintenance, versions
 from shelfrank.plans.stages import rows
 from shelfrank.plans.workspace import Workspace
-from shelfrank.session import concurrently, shared_folder
+from shelfrank.session import STORE_DIR, concurrently, shared_folder
 from shelfrank.sources import files
 from shelfrank.sources.dataset import Dataset, Source
-from shelfrank.sources.incremental import IncrementalTable, VersionLog
+from shelfrank.sources.incremental import AppendOnlyTable, IncrementalTable, VersionLog
 from shelfrank.sources.reports import small_table
 from shelfrank.sources.schemas import DESCRIPTIONS, JUDGEMENTS, SCHEMAS, UPDATES
 from shelfrank.sources.store import Scratch, Store
 from tests.compare import assert_rows, assert_same_rows, defined
-from tests.made_up import read_rows, write_tables
+from tests.made_up import arrow_table, read_rows, write_tables
 
 
 def failing(frame):
@@ -86,6 +87,55 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_shared_folder_works_in_its_warehouse_on_every_run():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": "here"}, sparkContext=context)) == "here"
+
+
+def test_a_new_version_rebuilds_its_stage_and_those_that_follow_from_it(spark, odd, monkeypatch):
+    def actions():
+        workspace = Workspace.open(spark, odd)
+        rows.merged(workspace), rows.lexical_table(workspace)
+        return workspace.store.actions
+
+    actions()
+    monkeypatch.setitem(versions.STAGES, "processed", (99, versions.STAGES["processed"][1]))
+    assert actions() == {"merged": "reused", "processed_products": "reused", "processed": "built", "lexical": "built"}
+
+
+def test_appending_never_rewrites_a_batch_and_ignores_a_stopped_or_repeated_one(spark, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path), "id long")
+    assert table.read().isEmpty() and table.append(0, lambda: spark.range(2))
+    first_files = set(table.read().inputFiles())
+    with pytest.raises(SparkRuntimeException, match="stopped on purpose"):
+        table.append(1, lambda: failing(spark.range(9)))
+    assert not table.append(0, pytest.fail) and table.append(40, lambda: spark.range(2, 3))
+    assert_rows(table.read().toArrow(), [(0,), (1,), (2,)])
+    assert first_files < set(table.read().inputFiles())
+
+
+def test_a_second_feed_file_changes_only_its_products_in_the_same_tables(spark, small, tmp_path, configure):
+    configure(STORE_DIR, tmp_path / "store")
+    tables = {table: read_rows(small, table) for table in SCHEMAS}
+    shop, feed = tmp_path / "shop", tmp_path / "shop" / f"{UPDATES}.parquet"
+    feed.mkdir(parents=True)
+    for table, content in tables.items():
+        pq.write_table(arrow_table(table, content), feed / "1.parquet" if table == UPDATES else shop / f"{table}.parquet")
+    jobs = (maintenance.upsert_descriptions, maintenance.refresh_lexical_features)
+    before = [set(job(spark, str(shop)).inputFiles()) for job in jobs]
+
+    product, last_change = tables[JUDGEMENTS][0][1], max(update[2] for update in tables[UPDATES])
+    news = [(2**62, product, last_change, False, "three new words"), tables[UPDATES][0]]
+    pq.write_table(arrow_table(UPDATES, news), feed / "2.parquet")
+    descriptions, features = results = [job(spark, str(shop)) for job in jobs]
+    assert all(old < set(result.inputFiles()) for old, result in zip(before, results))
+    written = [spark.read.parquet(*set(result.inputFiles()) - old) for old, result in zip(before, results)]
+    judged = {key for key, own_product, *_ in tables[JUDGEMENTS] if own_product == product}
+    assert written[0].count() == 1 and {row.id for row in written[1].collect()} == judged
+    assert descriptions.where(F.col("product_uid") == product).first().product_description == "three new words"
+    assert {(row.word_len_of_description, row.refreshed) for row in features.collect() if row.id in judged} == {(3, True)}
+
+
 def test_merges_are_idempotent_atomic_and_survive_compaction(spark, tmp_path):
     def counts(*pairs):
         return small_table(spark, pairs, "key string, n long")
