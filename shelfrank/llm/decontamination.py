@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.kernels.buffers import even_tables, offsets_of, to_list
@@ -45,6 +45,11 @@ class Matching:
     enough_tokens: int = 50
     conflict_share: float = 0.2
 
+    def needed(self, tokens: Column) -> Column:
+        """How many tokens of an item with so many tokens must be found."""
+        by_share = F.greatest(F.ceil(tokens * self.share), F.lit(self.least_tokens))
+        return F.least(tokens, by_share, F.lit(self.enough_tokens))
+
 
 def find_items(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row for each document (doc_id, text) and each benchmark item (item_id, text) that it holds.
@@ -74,7 +79,10 @@ def find_items(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     texts = prepared(documents).select(F.struct(document_key().alias("key"), "doc_id").alias("document"), "text")
     found = scratch.keep(_windows(texts, canonicaliser, widths, may_match))
     found = found.select("document", "hash", F.col("position").alias("found_at"), F.col("slots").alias("fillings"))
-    return _held_items(balanced_join(found, item_windows, ["hash"], "document", "inner"), matching)
+    telling = scratch.keep(_telling_windows(item_windows, matching))
+    suspects = balanced_join(found, telling, ["hash"], "document", "inner").select("document", "item").distinct()
+    sought = balanced_join(scratch.keep(suspects), item_windows, ["item"], "document", "inner")
+    return _held_items(sought.join(found, ["document", "hash"]), matching)
 
 
 def mark_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -141,6 +149,19 @@ def _slots(tokens: Tokens, firsts: np.ndarray, width: int) -> pa.Array:
     return to_list(pa.StructArray.from_arrays(fields, ["step", "kind", "value"]), offsets_of(is_slot.sum(axis=1)))
 
 
+def _telling_windows(windows: DataFrame, matching: Matching) -> DataFrame:
+    """item and hash of windows of which a document that holds the item must have one.
+
+    An item's commonest windows are left out for as long as they span too few tokens to suffice. An instruction
+    that opens thousands of items thus does not pair every document that has it with all of them.
+    """
+    counted = balanced_join(windows, windows.groupBy("hash").count(), ["hash"], "item", "inner")
+    commonest = Window.partitionBy("item").orderBy(F.desc("count"), "position")
+    span = F.max("position").over(commonest) + F.col("width") - F.min("position").over(commonest)
+    spanned = counted.withColumn("span", span)
+    return spanned.where(F.col("span") >= matching.needed(F.col("tokens"))).select("item", "hash")
+
+
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
     """A filter of at most 32 MB that spares the join nearly all windows of the corpus. It loses no match."""
     size = int(np.clip(1 << windows.count().bit_length(), *_FILTER_WORDS))
@@ -188,10 +209,9 @@ def _held_items(matches: DataFrame, matching: Matching) -> DataFrame:
     )
 
     tokens, matched = F.col("tokens"), F.col("matched")
-    by_share = F.greatest(F.ceil(tokens * matching.share), F.lit(matching.least_tokens))
     best = F.max(F.struct((matched / tokens).alias("coverage"), (-F.col("changed")).alias("kept"), matched))
     return (
-        forms.where(matched >= F.least(tokens, by_share, F.lit(matching.enough_tokens)))
+        forms.where(matched >= matching.needed(tokens))
         .groupBy("document.key", "document.doc_id", "item.item_id")
         .agg(
             best["matched"].alias("matched_tokens"),

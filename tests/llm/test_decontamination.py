@@ -7,14 +7,8 @@ import pytest
 
 from shelfrank.llm import jobs
 from shelfrank.llm.decontamination import find_items, mark_contaminated
-from tests.llm.corpus import (
-    assert_extras_survive,
-    edited,
-    prose,
-    read_rows,
-    texts_frame,
-    with_clashing_columns,
-)
+from shelfrank.sources.store import Scratch
+from tests.llm.corpus import assert_extras_survive, edited, prose, read_rows, texts_frame, with_clashing_columns
 
 TRIP = (
     "{0} drives {3} {5} to visit {1} and pays {6}{4} for fuel. On the way back {2} takes a detour of {7} {5}. "
@@ -68,6 +62,16 @@ def test_a_finding_tells_its_coverage_and_changed_slots(spark, benchmark):
     assert (found.doc_id, found.item_id, found.coverage, found.changed_slots) == (7, 1, 1.0, 3)
 
 
+def test_an_instruction_that_all_items_share_pairs_no_document_with_them(spark, monkeypatch):
+    instruction, sizes, keep = prose("instruction", 11), [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda *given: sizes.append((table := keep(*given)).count()) or table)
+    items = [(number, f"{instruction} {prose(number, 20)}") for number in range(200)]
+    texts = [(number, f"{instruction} {prose(-number, 20)}") for number in range(300)]
+    found = find_items(texts_frame(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert [(row.doc_id, row.item_id, row.coverage) for row in found.collect()] == [(0, 0, 1.0)]
+    assert max(sizes) < len(items) * len(texts) / 4
+
+
 def test_the_report_marks_exactly_the_documents_that_quote_an_item(spark, corpus):
     def spaced(text: str | None) -> str:
         return " ".join(["", *re.findall(r"\w+", (text or "").casefold()), ""])
