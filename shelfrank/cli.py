@@ -46,15 +46,15 @@ def _assigned(target: object, path: Sequence[str], value: object) -> object:
     return replace(target, **change) if is_dataclass(target) else {**parts, **change}
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name:31}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    listing = "\n".join(f"  {name:31}{job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="shelfrank",
         description=__doc__,
         epilog=f"jobs:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("data_dir", help="folder of the source tables, as Parquet or CSV")
     parser.add_argument(
         "--set",
@@ -73,11 +73,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    parser = _parser(jobs)
     options = parser.parse_args(arguments)
     try:
-        parameters = job_arguments(JOBS[options.job], options.set)
+        parameters = job_arguments(jobs[options.job], options.set)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(message)s")
@@ -86,7 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.store:
         settings[STORE_DIR] = options.store
 
-    result = JOBS[options.job](build_session(options.master, settings), options.data_dir, **parameters)
+    result = jobs[options.job](build_session(options.master, settings), options.data_dir, **parameters)
     if not options.output:
         print(markdown_table(result, options.rows), end="")
     elif options.format == "csv":

@@ -85,7 +85,7 @@ class Scratch:
     `with` block, or else when the application ends.
 
     frees_shuffles: let Spark drop the shuffle files behind a table as soon as the table is written, rather
-        than at the driver's next garbage collection. This is for jobs whose shuffles are as large as their input.
+        than at the next garbage collection. This is for jobs whose shuffles are as large as their input.
     """
 
     def __init__(self, spark: SparkSession, frees_shuffles: bool = False):

@@ -89,12 +89,14 @@ def test_family_ranks_over_several_splits(spark, small):
     for percent, seed in ((10, 3), (10, 4), (50, 3), (50, 4)):
         test = rows[is_held_out(rows, percent, seed)]
         families = {**modelling.FAMILIES, "all": sum(modelling.FAMILIES.values(), ())}
-        errors = {key: naive.rmse(fit(rows.drop(test.index), own)(test), test.relevance) for key, own in families.items()}
+        train = rows.drop(test.index)
+        errors = {key: naive.rmse(fit(train, own)(test), test.relevance) for key, own in families.items()}
         for place, family in enumerate(sorted(errors, key=errors.get), 1):
-            results.append({"family": family, "percent": percent, "n": len(test), "rmse": errors[family], "place": place})
+            results.append((family, percent, len(test), errors[family], place))
+    table = pd.DataFrame(results, columns=["family", "percent", "n", "rmse", "place"])
     expected = [
         (*key, len(own), own.n.sum(), *own.rmse.agg(["mean", "min", "max", "std"]), own.place.mean())
-        for key, own in pd.DataFrame(results).groupby(["family", "percent"])
+        for key, own in table.groupby(["family", "percent"])
     ]
     found = modelling.family_ranking_stability(spark, small, test_percents=(0, 10, 50), seeds=(3, 4))
     assert_rows(found.toArrow(), expected, tolerance=1e-6)

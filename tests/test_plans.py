@@ -90,4 +90,5 @@ def test_a_step_shuffles_only_the_vectors_that_shards_share(spark, plan):
         assert [row.key for row in sums.shared.collect()] == [0]
         seen = shards.apply(lambda rows, own: own, sums, "key long, vector binary")
         assert plan(seen).count("Exchange") == 1
-        assert sorted((key, *np.frombuffer(own)) for key, own in seen.collect()) == [(0, 3)] * 3 + [(1, 1), (2, 1), (3, 1)]
+        received = sorted((key, *np.frombuffer(own)) for key, own in seen.collect())
+        assert received == [(0, 3)] * 3 + [(1, 1), (2, 1), (3, 1)]

@@ -120,7 +120,8 @@ def test_a_second_feed_file_changes_only_its_products_in_the_same_tables(spark,
     shop, feed = tmp_path / "shop", tmp_path / "shop" / f"{UPDATES}.parquet"
     feed.mkdir(parents=True)
     for table, content in tables.items():
-        pq.write_table(arrow_table(table, content), feed / "1.parquet" if table == UPDATES else shop / f"{table}.parquet")
+        path = feed / "1.parquet" if table == UPDATES else shop / f"{table}.parquet"
+        pq.write_table(arrow_table(table, content), path)
     jobs = (maintenance.upsert_descriptions, maintenance.refresh_lexical_features)
     before = [set(job(spark, str(shop)).inputFiles()) for job in jobs]
 
@@ -133,7 +134,7 @@ def test_a_second_feed_file_changes_only_its_products_in_the_same_tables(spark,
     judged = {key for key, own_product, *_ in tables[JUDGEMENTS] if own_product == product}
     assert written[0].count() == 1 and {row.id for row in written[1].collect()} == judged
     assert descriptions.where(F.col("product_uid") == product).first().product_description == "three new words"
-    assert {(row.word_len_of_description, row.refreshed) for row in features.collect() if row.id in judged} == {(3, True)}
+    assert all(row.refreshed and row.word_len_of_description == 3 for row in features.collect() if row.id in judged)
 
 
 def test_merges_are_idempotent_atomic_and_survive_compaction(spark, tmp_path):
