@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_ROUNDS = 12
-_STEPS_PER_ROUND = 150
+_SWEEPS = 12
+_STEPS_PER_SWEEP = 150
 _LEAST_GAIN = 1e-3
 
 
@@ -35,13 +35,13 @@ def fit_repeats(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Triples of lengths that fill a sequence exactly, and repeat counts whose pieces come closest to the histogram.
 
     A length of 0 is an unused place. There are about capacity² / 12 triples and most get no repeats, so the
-    fit keeps a working set. Each round goes through all triples, adds the steepest one for each length, and
+    fit keeps a working set. Each sweep goes through all triples, adds the steepest one for each length, and
     solves the problem on the working set. Errors weigh more the longer the pieces, as short ones are easily
     placed afterwards.
     """
     weights = np.arange(len(histogram)) / (len(histogram) - 1)
     triples, repeats = np.zeros((0, 3), np.int64), np.zeros(0)
-    for _ in range(_ROUNDS):
+    for _ in range(_SWEEPS):
         working = Counter(dict(zip(map(tuple, triples.tolist()), repeats)))
         steps = _steepest_triples(histogram, weights, histogram - _pieces(triples, repeats, len(histogram)))
         if not steps:
@@ -81,7 +81,7 @@ def _projected_descent(
     """Accelerated gradient steps that keep the repeats non-negative (Beck and Teboulle, 2009)."""
     size, ahead, places = len(histogram), repeats, np.ascontiguousarray(triples.T)
     curvature = (weights * _pieces(triples, np.ones(len(triples)), size))[places].sum(axis=0)
-    for step in range(_STEPS_PER_ROUND):
+    for step in range(_STEPS_PER_SWEEP):
         gains = (weights * (histogram - _pieces(triples, ahead, size)))[places].sum(axis=0)
         previous, repeats = repeats, np.maximum(ahead + gains / curvature, 0)
         ahead = repeats + step / (step + 3) * (repeats - previous)

@@ -39,7 +39,7 @@ def all_pairs(rows: list[tuple], similarity: Similarity = Similarity()) -> tuple
                 merged = groups[a] | groups[b]
                 for member in merged:
                     groups[member] = merged
-    least = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    least = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     return Counter(zip((row[0] for row in rows), map(len, sets), least)), links
 
 

@@ -48,8 +48,8 @@ def test_the_report_equals_a_count_of_all_windows(spark, corpus):
 
 def test_a_repeat_needs_a_whole_window_within_one_document(spark):
     short, exact, split = (prose(seed, 200).replace("é", "e") for seed in range(3))
-    texts = [f"A{short[:399]}B", f"C{short[:399]}D", f"E{exact[:400]}F", exact[:400], split[:300], split[300:600], split]
-    rows = list(enumerate(texts))
+    texts = [f"A{short[:399]}B", f"C{short[:399]}D", f"E{exact[:400]}F", exact[:400]]
+    rows = list(enumerate([*texts, split[:300], split[300:600], split]))
     assert [result[2] for result in by_counting(rows, 400)] == [(), (), ((1, 401),), ((0, 400),), (), (), ()]
     assert_as_by_counting(with_clashing_columns(texts_frame(spark, rows, partitions=1)), rows, 400)
 

@@ -4,6 +4,7 @@ import hmac
 import ipaddress
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 import regex
@@ -53,7 +54,8 @@ def test_names_keep_their_gender_and_refer_to_the_same_people(replaced):
 @pytest.mark.parametrize(("case", "script"), [("russian", names.CYRILLIC), ("greek", names.GREEK)])
 def test_names_keep_their_script(replaced, case, script):
     words = replaced[case].split()
-    assert regex.fullmatch(rf"[\p{{{script}}} ]+", replaced[case]) and set(words) & set(TEXTS[case].split()) == {words[2]}
+    assert regex.fullmatch(rf"[\p{{{script}}} ]+", replaced[case])
+    assert set(words) & set(TEXTS[case].split()) == {words[2]}
     for gender, (given, surname) in ((names.FEMALE, words[:2]), (names.MALE, words[3:])):
         assert given in names.GIVEN_NAMES[script, gender] or given.endswith(names.GIVEN_ENDINGS[script, gender])
         assert surname.istitle() and surname.endswith(names.SURNAME_ENDINGS[script, gender])
@@ -88,7 +90,7 @@ def test_surrogates_depend_on_the_key_and_not_on_the_layout(spark, replaced, as_
 
 
 def test_in_a_crowded_format_all_entities_stay_different_and_none_becomes_a_real_one(spark):
-    addresses = [f"{a}.{b}.{c}.{d}" for a in range(1, 6) for b in range(1, 10) for c in range(1, 10) for d in range(1, 9)]
+    addresses = [".".join(octets) for octets in product("12345", "123456789", "123456789", "12345678")]
     given = names.GIVEN_NAMES[names.GREEK, names.MALE]
     documents = with_clashing_columns(texts_frame(spark, [(1, ", ".join(addresses + given))]))
     result = replace_personal_data(documents, KEY)

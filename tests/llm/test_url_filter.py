@@ -92,7 +92,8 @@ def test_the_model_judges_urls_that_it_has_not_seen(spark, as_if_large):
 
 
 def test_a_tree_takes_the_newton_step_of_a_hand_worked_case(spark):
-    examples = spark.createDataFrame([(1.0, False)] * 10 + [(2.0, True)] * 6 + [(None, True)] * 4, "x double, y boolean")
+    rows = [(1.0, False)] * 10 + [(2.0, True)] * 6 + [(None, True)] * 4
+    examples = spark.createDataFrame(rows, "x double, y boolean")
     (tree,) = fit_classifier(examples, ["x"], "y", Boosting(trees=1, rate=0.5)).trees
     assert tree.splits == {1: Split("x", 1.0)}
     assert tree.values == pytest.approx({2: -0.5 * 5 / 3.5, 3: 0.5 * 5 / 3.5})
