@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 
@@ -41,6 +42,24 @@ def configure(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Drop all shuffle output every second for a while, as happens when executors are lost."""
+    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose():
+        for _ in range(12):
+            if done.wait(1):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    done.set()
+    thread.join()
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

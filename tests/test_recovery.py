@@ -1,7 +1,5 @@
 """Jobs give the same results while shuffle output keeps disappearing, as it does when executors are lost."""
 
-import threading
-
 import pytest
 
 from shelfrank.jobs import JOBS
@@ -9,23 +7,6 @@ from shelfrank.session import BROADCAST_BYTES, GROUP_ROWS, STORE_DIR
 from tests.compare import assert_same_rows, defined
 
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
-
-    def lose():
-        for _ in range(12):
-            if done.wait(1):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("losing_shuffle_output")
 def test_numbering_ids_and_shards_survive_retries(spark, odd, configure, tmp_path):
     configure(STORE_DIR, tmp_path)
