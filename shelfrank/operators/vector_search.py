@@ -59,11 +59,11 @@ class CellTree:
             self._levels.append(scratch.keep(centres.join(filed.select("cell").distinct().toDF("item"), "item")))
         self._items, self._cells = filed, self._levels[-1].count()
 
-    def neighbours(self, queries: DataFrame, count: int) -> DataFrame:
+    def neighbours(self, queries: DataFrame, count: int, tolerance: float = 0.1) -> DataFrame:
         """query, item, true similarity and place of about the nearest items.
 
         Each query searches its nearest cells and then twice as many, again and again. It stops for itself, as soon
-        as it has `count` items and the added cells have improved none of them.
+        as it has `count` items and no more than the share `tolerance` of them came from the added cells.
         """
         scratch, active, width = self._scratch, queries.select("query", "embedding"), _FIRST_CELLS
         found = searched = None
@@ -73,8 +73,9 @@ class CellTree:
             more = _best(_search_cells(fresh, self._items, count, scratch), count).withColumn("width", F.lit(width))
             found = scratch.keep(more if found is None else _best(found.union(more), count))
             searched = fresh if searched is None else searched.union(fresh)
-            going_on = found.groupBy("query").agg(((F.max("width") == width) | (F.count("*") < count)).alias("on"))
-            active = scratch.keep(active.join(going_on.where(F.col("on")), "query", "semi"))
+            is_open = (F.count_if(F.col("width") == width) > tolerance * count) | (F.count("*") < count)
+            unsettled = found.groupBy("query").agg(is_open.alias("is_open")).where("is_open")
+            active = scratch.keep(active.join(unsettled, "query", "semi"))
             if width >= self._cells or active.isEmpty():
                 return found.drop("width")
             width *= 2
