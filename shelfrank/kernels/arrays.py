@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -52,11 +53,13 @@ def pack_arrays(arrays: Iterable[np.ndarray]) -> bytes:
 
 
 def unpack_arrays(packed: pa.Scalar) -> list[np.ndarray]:
-    """The arrays that `pack_arrays` was given."""
-    content, arrays = packed.as_py(), []
-    stream = io.BytesIO(content)
-    while stream.tell() < len(content):
-        arrays.append(np.load(stream))
+    """The arrays that `pack_arrays` was given, for reading only."""
+    stream, arrays = pa.BufferReader(packed.as_buffer()), []
+    while stream.tell() < stream.size():
+        np.lib.format.read_magic(stream)
+        shape, _, dtype = np.lib.format.read_array_header_1_0(stream)
+        values = np.frombuffer(stream.read_buffer(math.prod(shape) * dtype.itemsize), dtype)
+        arrays.append(np.require(values, requirements=["ALIGNED"]).reshape(shape))
     return arrays
 
 

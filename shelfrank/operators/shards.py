@@ -3,6 +3,7 @@
 In each step every shard works on its rows and contributes a vector for each key that it uses. A key that no other
 shard uses is private, and its vector stays with the shard. The others are summed by key, and each sum goes back
 only to the shards that use it. Rows and private vectors lie in bucketed tables, so only shared vectors are shuffled.
+A handful of shards simply shuffle all their vectors, which gives the same sums in fewer jobs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfrank.kernels.arrays import contiguous, pack, sparse_product, to_lists, unpack
-from shelfrank.session import GROUP_ROWS
+from shelfrank.session import GROUP_ROWS, SHUFFLED_SHARDS
 from shelfrank.sources.store import Scratch
 
 ShardWork = Callable[[pa.Table, pa.Table | None], pa.Table]
@@ -53,17 +54,21 @@ class Shards:
 
     def __init__(self, rows: DataFrame, count: int, keys_of: Callable[[pa.Table], np.ndarray], scratch: Scratch):
         self.count, self._scratch, self._buckets = count, scratch, int(np.clip(count, *_BUCKETS))
+        self._keeps_private = keeps_private = count > SHUFFLED_SHARDS.of(scratch.spark)
 
         def lay_out(own: pa.Table) -> pa.Table:
-            return pa.table({"shard": own["shard"][:1], "rows": [_serialised(own)], "keys": [keys_of(own)]})
+            keys = pa.array([keys_of(own) if keeps_private else []], pa.list_(pa.int64()))
+            return pa.table({"shard": own["shard"][:1], "rows": [_serialised(own)], "keys": keys})
 
         blocks = self._bucketed(rows).applyInArrow(lay_out, "shard int, rows binary, keys array<long>")
         blocks = scratch.keep_bucketed(blocks, "shard", self._buckets)
-        users = blocks.select("shard", F.explode("keys").alias("key")).groupBy("key")
-        private = users.agg(F.min("shard").alias("shard"), F.count("*").alias("users")).where(F.col("users") == 1)
-        private = self._bucketed(private).agg(F.collect_list("key").alias("private_keys"))
-        private = scratch.keep_bucketed(private, "shard", self._buckets)
-        self._layout = blocks.drop("keys").unionByName(private, allowMissingColumns=True)
+        self._layout = blocks.withColumnRenamed("keys", "private_keys")
+        if keeps_private:
+            users = blocks.select("shard", F.explode("keys").alias("key")).groupBy("key")
+            private = users.agg(F.min("shard").alias("shard"), F.count("*").alias("users")).where(F.col("users") == 1)
+            private = self._bucketed(private).agg(F.collect_list("key").alias("private_keys"))
+            private = scratch.keep_bucketed(private, "shard", self._buckets)
+            self._layout = blocks.drop("keys").unionByName(private, allowMissingColumns=True)
 
     def apply(self, work: ShardWork, sums: Sums | None, schema: str) -> DataFrame:
         """Call `work` with each shard's rows and its part of `sums` (key, vector), sorted by key."""
@@ -83,17 +88,19 @@ class Shards:
             return _add_by_key(contributions, width, dtype)
 
         contributions = self._apply(contribute, sums, f"{_SUMS}, is_private boolean")
-        contributions = self._scratch.keep_bucketed(contributions, "shard", self._buckets)
+        own = contributions.limit(0)
+        if self._keeps_private:
+            own = contributions = self._scratch.keep_bucketed(contributions, "shard", self._buckets)
         shared, groups = contributions.where("NOT is_private").drop("is_private"), self.count
         while groups > 1:
             groups = math.ceil(groups / self._fan)
             owned = shared.withColumn("owner", F.pmod(F.hash("key", F.col("shard") % groups), self.count))
             shared = owned.repartitionById(self.count, "owner").groupBy("owner").applyInArrow(add_up, _SUMS)
-        return Sums(contributions, self._scratch.keep(shared))
+        return Sums(own, self._scratch.keep(shared))
 
     def release(self, sums: Sums) -> None:
         """Free the space of a step's sums that nothing will read again."""
-        for part in sums:
+        for part in sums if self._keeps_private else [sums.shared]:
             self._scratch.release(part)
 
     @property

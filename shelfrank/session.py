@@ -49,6 +49,7 @@ BROADCAST_BYTES = Limit("spark.shelfrank.broadcast.maxBytes", 128 << 20)
 INLINE_WORDS = Limit("spark.shelfrank.inline.maxWords", 2_000)
 GROUP_ROWS = Limit("spark.shelfrank.group.maxRows", 10_000)
 SHARD_ENTRIES = Limit("spark.shelfrank.shard.maxEntries", 500_000)
+SHUFFLED_SHARDS = Limit("spark.shelfrank.shard.maxShuffled", 8)
 SHARD_ROWS = Limit("spark.shelfrank.shard.maxRows", 100_000)
 CONCURRENT_CHAINS = Limit("spark.shelfrank.concurrent.maxChains", 8)
 

@@ -9,7 +9,7 @@ from shelfrank.kernels.arrays import to_matrix
 from shelfrank.operators.svd import truncated_svd
 from shelfrank.plans import embeddings, term_weights
 from shelfrank.plans.stages.terms import LSA_COLUMNS
-from shelfrank.session import GROUP_ROWS, SHARD_ENTRIES
+from shelfrank.session import GROUP_ROWS, SHARD_ENTRIES, SHUFFLED_SHARDS
 from shelfrank.sources.reports import small_table
 from shelfrank.sources.store import Scratch
 from tests.compare import defined, run_sql
@@ -63,6 +63,7 @@ def test_a_sharded_matrix_with_very_unequal_strengths(spark, configure, shape):
 @pytest.mark.parametrize("shape", [(400, 300), (300, 400)])
 def test_rows_and_columns_that_are_too_long_for_a_shard(spark, configure, shape):
     configure(SHARD_ENTRIES.key, 400)
+    configure(SHUFFLED_SHARDS.key, 1 if shape[0] > shape[1] else 8)
     matrix = np.random.default_rng(0).normal(size=shape)
     matrix[2:, 2:] = 0
     np.testing.assert_allclose(decompose(spark, matrix, 6), np.linalg.svd(matrix)[1][:6], atol=1e-8)

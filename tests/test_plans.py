@@ -10,7 +10,7 @@ from shelfrank.operators.shards import Shards, contribution
 from shelfrank.plans import assembly, modelling, term_weights
 from shelfrank.plans.stages import rows, terms, vectors
 from shelfrank.plans.workspace import Workspace
-from shelfrank.session import BROADCAST_BYTES, STORE_DIR
+from shelfrank.session import BROADCAST_BYTES, SHUFFLED_SHARDS, STORE_DIR
 from shelfrank.sources.schemas import ATTRIBUTES, JUDGEMENTS, STOP_WORDS
 from shelfrank.sources.store import Scratch
 
@@ -77,7 +77,9 @@ def test_vocabulary_sizes_shuffle_only_their_sketches(spark, small, plan):
     assert plan(term_weights.approx_vocabulary_size(spark, small)).count("Exchange") == 1
 
 
-def test_a_step_shuffles_only_the_vectors_that_shards_share(spark, plan):
+def test_a_step_shuffles_only_the_vectors_that_shards_share(spark, plan, configure):
+    configure(SHUFFLED_SHARDS.key, 2)
+
     def keys_of(rows):
         return np.array([0, 1 + rows["shard"][0].as_py()])
 
