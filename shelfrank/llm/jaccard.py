@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm.blocks import Blocks, Tally, read_census
 from shelfrank.llm.kernels.buffers import distinct_pairs, mix, offsets_of, ranges, to_binary, to_list
 from shelfrank.llm.kernels.shingles import shingle_sets
+from shelfrank.llm.tables import document_key, spare_name
 from shelfrank.operators.components import component_roots
 from shelfrank.operators.partitioning import balanced_join, top_per_group
 from shelfrank.session import SHARD_ENTRIES
@@ -32,7 +33,7 @@ from shelfrank.sources.store import Scratch
 _SHINGLES_PER_BYTE = 0.2
 _PROBE_GROWTH = 64
 _PROFILE = (
-    "block long, place long, doc_id long, size long, digest binary, "
+    "place long, doc_id long, key string, size long, digest binary, "
     "shared long, prefix array<long>, segments array<array<long>>"
 )
 
@@ -62,19 +63,21 @@ class JaccardJoin:
     Words lie between ASCII white space, with A-Z lower-cased, and shingles are compared by 64-bit hashes. A
     text with fewer words than a shingle is one shingle. A null or wordless text has none and links with nothing.
     Every row is a document of its own, also if its doc_id is null or repeated; repeated rows are exact copies.
-    Texts may have any length, and other columns any names.
+    Texts may have any length, other columns are ignored, and no rows give no rows. At the end of a `with` block
+    the working tables are removed, and results that were not stored can no longer be read.
     """
 
     def __init__(self, documents: DataFrame, similarity: Similarity = Similarity()):
-        self._similarity, self._schema = similarity, documents.schema
+        self._similarity = similarity
         self._scratch = scratch = Scratch(documents.sparkSession, frees_shuffles=True)
-        self._blocks = Blocks(documents, scratch)
-        counts = self._blocks.census(partial(_tally, similarity), _SHINGLES_PER_BYTE)
-        self._profiles = scratch.keep(self._blocks.map_with(counts, partial(_profile, similarity), _PROFILE))
+        blocks = Blocks(documents.select(F.col("doc_id").cast("long"), "text", document_key().alias("key")), scratch)
+        counts = blocks.census(partial(_tally, similarity), _SHINGLES_PER_BYTE)
+        self._profiles = scratch.keep(blocks.map_with(counts, partial(_profile, similarity), _PROFILE))
+        scratch.release(blocks.table)
 
         # Documents with equal sets are one node, named by the place of the first.
         linkable = self._profiles.where(F.col("digest").isNotNull())
-        first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place"))
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "place"))
         self._sets = scratch.keep(linkable.groupBy("digest").agg(first.alias("first"), first["place"].alias("node")))
         self._nodes = scratch.keep(
             linkable.select(F.col("place").alias("node"), "doc_id", "size", "shared", "prefix", "segments").join(
@@ -82,16 +85,21 @@ class JaccardJoin:
             )
         )
 
+    def __enter__(self) -> JaccardJoin:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._scratch.__exit__(*error)
+
     def components(self) -> DataFrame:
         """doc_id, n_shingles and component_id, the least non-null doc_id that links lead to, for every row."""
         return self._with_leaders().select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("leader.doc_id", "doc_id").alias("component_id")
         )
 
-    def one_per_component(self) -> DataFrame:
-        """The documents, with all their columns, without those that links connect to a lesser doc_id."""
-        followers = self._with_leaders().where(F.col("place") != F.col("leader.place")).select("block", "place")
-        return self._blocks.map_with(followers, partial(_without_places, self._schema.names), self._schema)
+    def followers(self) -> DataFrame:
+        """The `document_key` of every row that is not the first of its component."""
+        return self._with_leaders().where(F.col("key") != F.col("leader.key")).select("key")
 
     def links(self) -> DataFrame:
         """doc_id, other_id and similarity of every link between two different sets, each named as in `copies`.
@@ -198,11 +206,22 @@ class JaccardJoin:
         labelled = self._scratch.keep(labelled)
         leaders = labelled.groupBy("root").agg(F.min("first").alias("leader"))
         led = balanced_join(labelled, leaders, ["root"], "node", "inner").select("digest", "leader")
-        rows, can_link = self._profiles.select("digest", "block", "place", "doc_id", "size"), F.isnotnull("digest")
+        rows, can_link = self._profiles.select("digest", "place", "doc_id", "key", "size"), F.isnotnull("digest")
         linkable = balanced_join(rows.where(can_link), led, ["digest"], "place", "inner")
         return linkable.unionByName(rows.where(~can_link), allowMissingColumns=True)
 
 
+def one_per_component(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row, with all its columns, of each group of a `JaccardJoin`: that with the least doc_id.
+
+    Of rows that agree in doc_id and text only one stays, even if the text has no words.
+    """
+    key = spare_name(documents, "row_key")
+    with JaccardJoin(documents, similarity) as join:
+        followers = Scratch(documents.sparkSession).keep(join.followers().toDF(key))
+    return documents.withColumn(key, document_key()).dropDuplicates([key]).join(followers, key, "anti").drop(key)
+
+
 def _tally(similarity: Similarity, block: int, rows: pa.Table) -> Tally:
     sets = shingle_sets(rows["text"], similarity.width)
     return Tally(sets.hashes, np.bincount(sets.shingles))
@@ -237,9 +256,9 @@ def _profile(similarity: Similarity, block: int, rows: pa.Table, counts: pa.Tabl
     segment_sizes = np.bincount(texts * fragment_count + fragments, minlength=len(rows) * fragment_count)
     return pa.table(
         {
-            "block": np.full(len(rows), block),
             "place": block + np.arange(len(rows)),
-            "doc_id": rows["doc_id"].cast(pa.int64()),
+            "doc_id": rows["doc_id"],
+            "key": rows["key"],
             "size": sizes,
             "digest": to_binary(digests.ravel(), 2 * np.arange(len(rows) + 1)).take(
                 pa.array(np.arange(len(rows)), mask=~can_link)
@@ -251,12 +270,6 @@ def _profile(similarity: Similarity, block: int, rows: pa.Table, counts: pa.Tabl
     )
 
 
-def _without_places(names: list[str], block: int, rows: pa.Table, followers: pa.Table) -> pa.Table:
-    stays = np.ones(len(rows), bool)
-    stays[followers["place"].to_numpy() - block] = False
-    return rows.filter(stays).rename_columns(names)
-
-
 def _contracted(links: DataFrame) -> DataFrame:
     """Links with the same components, in which what a bounded shard of them connects is a star already."""
     shards = max(1, math.ceil(links.count() / SHARD_ENTRIES.of(links.sparkSession)))

@@ -64,8 +64,10 @@ def judge_quality(documents: DataFrame, host: str = "source", rules: QualityRule
             "kept": ~F.greatest(base_failed, is_depleted),
         }
 
+    with Scratch(documents.sparkSession, frees_shuffles=True) as scratch:
+        removals = Scratch(documents.sparkSession).keep(_removals(documents, host, rules, scratch))
     measured = documents.withColumn(measures, measure(text, rules.window))
-    return with_findings(measured, document_key(host), _removals(documents, host, rules), verdict).drop(measures)
+    return with_findings(measured, document_key(host), removals, verdict).drop(measures)
 
 
 def measure(text: Column, window: int = 8) -> Column:
@@ -119,9 +121,9 @@ def _repeated_words(words: Column, window: int) -> Column:
     return F.when(F.size(F.array_distinct(hashes)) == F.size(words) - window + 1, 0).otherwise(exact)
 
 
-def _removals(documents: DataFrame, host: str, rules: QualityRules) -> DataFrame:
+def _removals(documents: DataFrame, host: str, rules: QualityRules, scratch: Scratch) -> DataFrame:
     """For each document with boilerplate: its key, the numbers of those lines, and their characters."""
-    scratch, text = Scratch(documents.sparkSession), text_or_empty()
+    text = text_or_empty()
     identities = (document_key(host).alias("key"), F.xxhash64(host).alias("host"), F.xxhash64(text).alias("content"))
     lines = scratch.keep(
         documents.select(*identities, text.alias("text"))

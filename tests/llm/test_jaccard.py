@@ -9,7 +9,7 @@ import pytest
 
 from shelfrank.llm import jobs
 from shelfrank.llm.definitions import definition
-from shelfrank.llm.jaccard import JaccardJoin, Similarity
+from shelfrank.llm.jaccard import JaccardJoin, Similarity, one_per_component
 from tests.compare import assert_same_rows
 from tests.llm.corpus import (
     assert_extras_survive,
@@ -92,6 +92,6 @@ def test_a_large_group_of_near_copies_costs_about_one_pair_for_each_member(spark
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose("stays", 200)
     rows = [(5, text), (5, text), (9, edited(text, 0, 1)), (None, text), (1, None), (2, None), (None, "alone")]
-    kept = JaccardJoin(with_clashing_columns(texts_frame(spark, rows))).one_per_component()
+    kept = one_per_component(with_clashing_columns(texts_frame(spark, rows)))
     assert tuples(kept.select("doc_id", "text")) == Counter([(5, text), (1, None), (2, None), (None, "alone")])
     assert_extras_survive(kept)
