@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.decontamination import mark_contaminated
-from shelfrank.llm.jaccard import JaccardJoin
+from shelfrank.llm.jaccard import one_per_component
 from shelfrank.llm.jobs import SEQUENCE_TOKENS, training_pieces
 from shelfrank.llm.packing import pack
 from shelfrank.llm.quality import judge_quality
@@ -23,8 +23,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least doc_id, of each group of copies and near copies. Wordless texts all stay."""
-    return JaccardJoin(docs.select(*COLUMNS)).one_per_component()
+    """Keep one row, that with the least doc_id, of each group of copies and near copies. Wordless texts stay."""
+    return one_per_component(docs.select(*COLUMNS))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
