@@ -91,7 +91,7 @@ class ShardIndex:
 def write_token_files(
     documents: DataFrame, tokenization: Tokenization, folder: str, shard_tokens: int = 1 << 28
 ) -> None:
-    """Encode `documents` (doc_id, text) into a new folder; a shard is closed once it has `shard_tokens` ids.
+    """Encode `documents` (doc_id, text) into a new folder; a shard ends soon after it has `shard_tokens` ids.
 
     A null or empty text is just the end id. Every row is written: null doc_ids come first, and rows with the
     same doc_id are ordered by text. Texts may have any length. Other columns are ignored. No rows give no shards.

@@ -82,7 +82,7 @@ def test_token_files_hold_every_document_in_order(spark, corpus):
 
 
 def test_shards_roll_over_and_a_range_of_documents_can_be_fetched(spark, tmp_path):
-    texts = {3 * number: f"{number} {prose(number % 5, 200)}" for number in range(9_000)}
+    texts = {3 * number: f"{number} {prose(number % 5, 200)}" for number in range(13_000)}
     tokenization, folder = Tokenization.from_file(BYTE_LEVEL, end_id=70_000), tmp_path / "tokens"
     token_files.write_token_files(with_clashing_columns(texts_frame(spark, texts.items())), tokenization, folder, 1)
     assert list(folder.glob("*-00001.ids"))
