@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfrank.llm.kernels.buffers import changes
+from shelfrank.llm.kernels.buffers import changes, ranges, run_offsets
 
 MAX_SHARDS = 128
 END = 0
@@ -82,25 +82,25 @@ def merge(transforms: Transforms, depth: int) -> Merged:
 
     active = interleave
     for matched in range(1, depth):
-        active = active[has_predecessor[active]]
+        active = active.compress(has_predecessor.take(active))
         if not len(active):
             break
-        active = active[np.argsort(preceding_bytes[active], kind="stable")]
-        rows = predecessors[active]
-        own_blocks = blocks[rows]
-        was_first = changes(own_blocks)
-        firsts = np.flatnonzero(was_first)
-        numbers = np.cumsum(was_first) - 1
-        places = own_blocks + steps[: len(rows)] - firsts[numbers]
-        is_first = was_first | changes(blocks[active])
-        splits = np.flatnonzero(is_first != was_first)
-
-        interleave[places] = rows
-        common_prefixes[places[splits]] = matched
-        blocks[rows] = np.maximum.accumulate(places * is_first)
-        has_split = np.zeros(len(firsts), bool)
-        has_split[numbers[splits]] = True
-        active = rows[has_split[numbers]]
+        active = active.take(preceding_bytes.take(active).argsort(kind="stable"))
+        rows = predecessors.take(active)
+        own_blocks = blocks.take(rows)
+
+        # Rows of one block that came from different blocks have just been told apart.
+        runs = run_offsets(own_blocks, blocks.take(active))
+        firsts, sizes = runs[:-1], np.diff(runs)
+        is_new = ~changes(old_starts := own_blocks.take(firsts))
+        starts = old_starts + firsts - np.maximum.accumulate(firsts * ~is_new)
+        common_prefixes[starts[is_new]] = matched
+        has_split = np.flatnonzero(is_new | np.append(is_new[1:], False))
+        firsts, starts, sizes = firsts[has_split], starts[has_split], sizes[has_split]
+        members = ranges(firsts, sizes)
+        active = rows.take(members)
+        interleave[members + np.repeat(starts - firsts, sizes)] = active
+        blocks[active] = np.repeat(starts.astype(np.int32), sizes)
     return Merged(interleave, common_prefixes)
 
 

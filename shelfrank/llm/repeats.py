@@ -44,7 +44,8 @@ from shelfrank.sources.store import Scratch
 
 ANCHOR_COPIES = Limit("spark.shelfrank.anchor.maxCopies", 64)
 
-_MERGE_BYTES = 400_000
+# The arrays of a merge of this size fit the processor's cache.
+_MERGE_BYTES = 160_000
 _SPANS = "array<struct<start: long, end: long>>"
 _PASSAGES = "block long, place long, start long, home long, is_crowded boolean, text binary"
 
