@@ -7,7 +7,7 @@ time instead, and exchange arrays of keys. Blocks follow the order of the input,
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,7 @@ from shelfrank.llm.kernels.buffers import (
     distinct_pairs,
     even_tables,
     from_binary,
+    mix,
     owners_of,
     run_offsets,
     to_binary,
@@ -30,6 +31,10 @@ from shelfrank.sources.store import Scratch
 
 BLOCK_BYTES = Limit("spark.shelfrank.block.maxBytes", 2 << 20)
 RANGE_KEYS = Limit("spark.shelfrank.range.maxKeys", 1_000_000)
+RANGE_SENDERS = Limit("spark.shelfrank.range.maxSenders", 32_768)
+
+_SENT = "cell long, block long, first long, keys binary, counts binary, labels binary"
+_NOTES = "block long, indexes binary, totals binary, labels binary"
 
 
 class Tally(NamedTuple):
@@ -73,7 +78,7 @@ class Blocks:
                 place, content = table.column(0)[0].as_py(), table.remove_column(0)
                 yield pa.record_batch({"block": [place], "size": [table["text"].nbytes], "rows": [pack_rows(content)]})
 
-        placed = packable(rows).select(F.monotonically_increasing_id(), "*")
+        self._scratch, placed = scratch, packable(rows).select(F.monotonically_increasing_id(), "*")
         self.table = scratch.keep(placed.mapInArrow(pack, "block long, size long, rows binary"))
 
     def map_with(
@@ -90,24 +95,30 @@ class Blocks:
         """Notes that tell each block which of its keys occur again; `read_census` reads them.
 
         The keys are cut into as many ranges as the corpus needs, each counted by one call. A block sends a key
-        once however often it holds it. Only 32 bits of a key travel with its range, so about one key in 4,000
-        is counted together with another. A total may thus be too high, but all blocks are told the same.
+        once however often it holds it. Very many blocks are first summed in groups, by relays that send and
+        are answered like blocks. So a call hears from a bounded number of senders, even about a key that all
+        blocks hold, and a row carries dozens of keys however many ranges there are.
+
+        Only 32 bits of a key reach the last count with its range, so about one key in 4,000 is counted together
+        with another. A total may thus be too high, but all blocks are told the same.
         """
-        size = self.table.agg(F.sum("size")).first()[0] or 0
-        range_count = max(1, math.ceil(size * keys_per_byte / RANGE_KEYS.of(self.table.sparkSession)))
+        spark, levels = self.table.sparkSession, []
+        groups, size = (total or 1 for total in self.table.agg(F.count("*"), F.sum("size")).first())
+        while not levels or groups > 1:
+            groups = math.ceil(groups / max(RANGE_SENDERS.of(spark), 2))
+            levels.append(_Level(groups, math.ceil(size * keys_per_byte / groups / RANGE_KEYS.of(spark))))
 
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block, rows in zip(batch["block"].to_pylist(), batch["rows"]):
-                    yield _by_range(block, tally(block, unpack_rows(rows)), range_count)
+                blocks = batch["block"].to_numpy()
+                for block, group, rows in zip(blocks.tolist(), mix(blocks).tolist(), batch["rows"]):
+                    yield levels[0].address(block, group, tally(block, unpack_rows(rows)))
 
-        sent = "range long, block long, first long, keys binary, counts binary, labels binary"
-        by_range = self.table.mapInArrow(send, sent).groupBy("range")
-        return by_range.applyInArrow(_count_range, "block long, indexes binary, totals binary, labels binary")
+        return _answers(self.table.mapInArrow(send, _SENT), levels, self._scratch)
 
 
 def read_census(notes: pa.Table, key_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each key of a block's tally, its total in the corpus and, if it repeats, its first block's label."""
+    """For each key of a block's tally, its total in the corpus and, if it repeats, one label for all blocks."""
     indexes, found_totals, found_labels = (
         from_binary(notes[name], np.uint32)[0] for name in ("indexes", "totals", "labels")
     )
@@ -118,39 +129,94 @@ def read_census(notes: pa.Table, key_count: int) -> tuple[np.ndarray, np.ndarray
     return totals, labels
 
 
-def _packed(values: np.ndarray | None, offsets: np.ndarray) -> pa.Array:
+class _Level(NamedTuple):
+    """One exchange of a census, with a cell for each group of senders and range of keys. The last has one group."""
+
+    groups: int
+    ranges: int
+
+    @property
+    def key_type(self) -> type:
+        return np.uint32 if self.groups == 1 else np.uint64
+
+    def address(self, sender: int, group: int, tally: Tally) -> pa.RecordBatch:
+        """A sender's tally as one row for each cell that counts some of it."""
+        key_ranges = ((tally.keys >> np.uint64(32)) * np.uint64(self.ranges) >> np.uint64(32)).view(np.int64)
+        offsets = run_offsets(key_ranges)
+        firsts = offsets[:-1]
+        return pa.record_batch(
+            {
+                "cell": key_ranges[firsts] * self.groups + group % self.groups,
+                "block": np.full(len(firsts), sender),
+                "first": firsts,
+                "keys": _packed(tally.keys, offsets, self.key_type),
+                "counts": _packed(tally.counts, offsets),
+                "labels": _packed(tally.labels, offsets),
+            }
+        )
+
+
+class _Cell:
+    """The rows that one cell was sent, and their sum as a `tally` with each key's first label."""
+
+    def __init__(self, sent: pa.Table, level: _Level):
+        self._sent = sent = sent.sort_by("block")
+        keys, self._offsets = from_binary(sent["keys"], level.key_type)
+        counts, labels = (from_binary(sent[name], np.uint32)[0] for name in ("counts", "labels"))
+        sorted_keys, order = _stably_sorted(keys)
+        runs = run_offsets(sorted_keys)
+        totals = np.minimum(np.add.reduceat(counts[order], runs[:-1], dtype=np.int64), np.iinfo(np.uint32).max)
+        self.tally = Tally(sorted_keys[runs[:-1]], totals, labels[order[runs[:-1]]] if len(labels) else None)
+        self._run_of = np.empty(len(keys), np.int64)
+        self._run_of[order] = owners_of(runs)
+
+    def notes(self, totals: np.ndarray, labels: np.ndarray | None) -> pa.Table:
+        """Tell each sender about those of its keys that repeat, given the corpus's figures for the tally's keys."""
+        sent, offsets, repeated = self._sent, self._offsets, np.flatnonzero((totals > 1)[self._run_of])
+        senders, own_runs = owners_of(offsets)[repeated], self._run_of[repeated]
+        replies = run_offsets(senders)
+        return pa.table(
+            {
+                "block": sent["block"].to_numpy()[senders[replies[:-1]]],
+                "indexes": _packed(repeated + (sent["first"].to_numpy() - offsets[:-1])[senders], replies),
+                "totals": _packed(totals[own_runs], replies),
+                "labels": _packed(None if self.tally.labels is None else labels[own_runs], replies),
+            }
+        )
+
+
+def _answers(sent: DataFrame, levels: Sequence[_Level], scratch: Scratch) -> DataFrame:
+    """The notes for the senders of rows that are addressed to the cells of the first level."""
+    level, *later = levels
+
+    def count(rows: pa.Table) -> pa.Table:
+        cell = _Cell(rows, level)
+        return cell.notes(cell.tally.counts, cell.tally.labels)
+
+    def pass_on(rows: pa.Table) -> pa.Table:
+        number = rows["cell"][0].as_py()
+        return pa.table(later[0].address(number, number % level.groups, _Cell(rows, level).tally))
+
+    def pass_back(rows: pa.Table, notes: pa.Table) -> pa.Table:
+        cell = _Cell(rows, level)
+        return cell.notes(*read_census(notes, len(cell.tally.keys)))
+
+    if not later:
+        return sent.groupBy("cell").applyInArrow(count, _NOTES)
+    cells = scratch.keep(sent).groupBy("cell")
+    answers = scratch.keep(_answers(cells.applyInArrow(pass_on, _SENT), later, scratch))
+    return cells.cogroup(answers.groupBy("block")).applyInArrow(pass_back, _NOTES)
+
+
+def _stably_sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order and where each came from. Short keys are sorted as one number with their position."""
+    if keys.dtype == np.uint32:
+        return distinct_pairs(keys, np.arange(len(keys)))
+    order = np.argsort(keys, kind="stable")
+    return keys[order], order
+
+
+def _packed(values: np.ndarray | None, offsets: np.ndarray, dtype: type = np.uint32) -> pa.Array:
     if values is None:
         return pa.nulls(len(offsets) - 1, pa.binary())
-    return to_binary(values.astype(np.uint32), offsets)
-
-
-def _by_range(block: int, tally: Tally, range_count: int) -> pa.RecordBatch:
-    key_ranges = ((tally.keys >> np.uint64(32)) * np.uint64(range_count) >> np.uint64(32)).view(np.int64)
-    offsets = run_offsets(key_ranges)
-    firsts = offsets[:-1]
-    arrays = {name: _packed(values, offsets) for name, values in tally._asdict().items()}
-    blocks = np.full(len(firsts), block)
-    return pa.record_batch({"range": key_ranges[firsts], "block": blocks, "first": firsts, **arrays})
-
-
-def _count_range(sent: pa.Table) -> pa.Table:
-    sent = sent.sort_by("block")
-    keys, offsets = from_binary(sent["keys"], np.uint32)
-    counts, labels = (from_binary(sent[name], np.uint32)[0] for name in ("counts", "labels"))
-    sorted_keys, order = distinct_pairs(keys, np.arange(len(keys)))
-    runs = run_offsets(sorted_keys)
-    totals = np.minimum(np.add.reduceat(counts[order], runs[:-1], dtype=np.int64), np.iinfo(np.uint32).max)
-    run_of = np.empty(len(keys), np.int64)
-    run_of[order] = owners_of(runs)
-
-    repeated = np.flatnonzero((totals > 1)[run_of])
-    senders, own_runs = owners_of(offsets)[repeated], run_of[repeated]
-    replies = run_offsets(senders)
-    return pa.table(
-        {
-            "block": sent["block"].to_numpy()[senders[replies[:-1]]],
-            "indexes": _packed(repeated + (sent["first"].to_numpy() - offsets[:-1])[senders], replies),
-            "totals": _packed(totals[own_runs], replies),
-            "labels": _packed(labels[order[runs[own_runs]]] if len(labels) else None, replies),
-        }
-    )
+    return to_binary(values.astype(dtype), offsets)
