@@ -19,6 +19,7 @@ _LANES_PER_TASK = 32
 _MAX_LANES = 1 << 17
 _SAMPLE_SHARE = 0.02
 _LEAST_SAMPLED = 10
+_ID_HASHES = 1 << 32
 
 
 def _estimated_bytes(plan) -> int:
@@ -157,6 +158,11 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column
     return frame.withColumn("place", place).where(F.col("place") <= count)
 
 
-def with_ids(frame: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Add a unique, non-negative number without a shuffle. Store the result before using it twice."""
-    return frame.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+def with_ids(frame: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """Give rows with different `keys` different non-negative numbers, whatever their order and partitioning.
+
+    The low bits are a hash of the keys, and the high ones count the few rows that share this hash.
+    """
+    hashed = frame.withColumn(name, F.pmod(F.xxhash64(*keys), F.lit(_ID_HASHES)))
+    earlier = F.row_number().over(Window.partitionBy(name).orderBy(*keys)) - 1
+    return hashed.repartition(task_count(frame), name).withColumn(name, earlier * _ID_HASHES + F.col(name))

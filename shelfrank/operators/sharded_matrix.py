@@ -28,11 +28,15 @@ Transforms = Sequence[np.ndarray]
 
 
 class Product(NamedTuple):
-    """M'(M Q) with one vector per column of M, its Gram matrix, and that of the image M Q."""
+    """M'(M Q) with one vector per column of M, its Gram matrix, and that of the image M Q.
+
+    `bearing` sums the vectors with positive weights that follow from their ids, to tell a direction from its opposite.
+    """
 
     sums: Sums
     gram: np.ndarray
     image_gram: np.ndarray
+    bearing: np.ndarray
 
 
 class ShardedMatrix:
@@ -95,8 +99,8 @@ class ShardedMatrix:
     def _product(self, work: ShardWork, basis: Sums | None) -> Product:
         width = self._width
         sums = self._shards.step(work, basis, width, np.float64)
-        grams = sum_batches(sums.table(), partial(_grams, width=width), (2, width, width))
-        return Product(sums, *grams)
+        summary = sum_batches(sums.table(), partial(_summary, width=width), (2 * width + 1, width))
+        return Product(sums, summary[:width], summary[width:-1], summary[-1])
 
 
 def _keys(ids: np.ndarray, kind: int) -> np.ndarray:
@@ -124,11 +128,11 @@ def _unpacked(sums: Sums, kind: int, transforms: Transforms) -> DataFrame:
     return _of_kind(sums, kind).table().mapInArrow(multiply, _VECTORS)
 
 
-def _grams(sums: pa.RecordBatch, width: int) -> np.ndarray:
+def _summary(sums: pa.RecordBatch, width: int) -> np.ndarray:
     (ids, kinds), vectors = np.divmod(sums["key"].to_numpy(), len(_KINDS)), unpack(sums["vector"], width, np.float64)
     columns, image_gram = vectors[kinds == _COLUMN], np.zeros((width, width))
     image_gram[ids[kinds == _GRAM_ROW]] = vectors[kinds == _GRAM_ROW]
-    return np.array([columns.T @ columns, image_gram])
+    return np.vstack([columns.T @ columns, image_gram, (2 + np.sin(ids[kinds == _COLUMN])) @ columns])
 
 
 class _Block:

@@ -23,7 +23,8 @@ class Decomposition:
     """Leading singular values, strongest first and 0 beyond the matrix's rank, with both factors.
 
     `directions` holds each column's weight in the orthonormal right singular vectors, and `projections`
-    each row's coordinates along them. Both have the columns id and vector.
+    each row's coordinates along them. Both have the columns id and vector. A direction's sign follows from the
+    matrix alone, not from the order in which tasks add up their sums.
     """
 
     singular_values: np.ndarray
@@ -54,6 +55,8 @@ def truncated_svd(entries: DataFrame, rank: int, seed: int, scratch: Scratch, to
             break
         matrix.release(last)
 
+    bearing = product.bearing if matrix.transposed else last.bearing @ whitening
+    rotation *= np.where(bearing @ rotation < 0, -1, 1)
     image = matrix.image(basis, [whitening, rotation])
     if matrix.transposed:
         return Decomposition(values, matrix.vectors(product.sums, [rotation]), image)

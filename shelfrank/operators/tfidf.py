@@ -25,7 +25,7 @@ _TOKEN = r"[\p{L}\p{N}]{2,}"
 
 def documents(texts: DataFrame, stop_words: DataFrame, term_lengths: Sequence[int] = TERM_LENGTHS) -> DataFrame:
     """`distinct_texts` rows with a text_id and, in place of the text, its terms."""
-    return with_ids(with_terms(texts, stop_words, term_lengths).drop("text"), "text_id", ["field", "text_key"])
+    return with_terms(with_ids(texts, "text_id", ["field", "text_key"]), stop_words, term_lengths).drop("text")
 
 
 def with_terms(texts: DataFrame, stop_words: DataFrame, term_lengths: Sequence[int] = TERM_LENGTHS) -> DataFrame:

@@ -22,21 +22,21 @@ STAGES = {
     "fuzzy": (1, ["processed"]),
     "catalogue_texts": (1, ["processed_*"]),
     "open_vocabulary": (1, ["processed"]),
-    "*_documents": (1, ["processed", "catalogue_texts"]),
-    "*_vocabulary": (1, ["*_documents"]),
+    "*_documents": (2, ["processed", "catalogue_texts"]),
+    "*_vocabulary": (2, ["*_documents"]),
     "*_weights": (1, ["*_vocabulary"]),
-    "*_space": (1, ["*_weights"]),
+    "*_space": (2, ["*_weights"]),
     "postings": (1, ["*_vocabulary"]),
     "term_cosines": (1, ["*_weights", "text_keys"]),
     "lsa": (1, ["*_space", "text_keys"]),
     "attribute_lsa": (1, ["*_space", "lexical"]),
     "corpus": (1, ["processed"]),
-    "word_counts": (1, ["corpus"]),
-    "encoded_corpus": (1, ["word_counts"]),
+    "word_counts": (2, ["corpus"]),
+    "encoded_corpus": (2, ["word_counts"]),
     "cooccurrence*": (1, ["encoded_corpus"]),
-    "*ppmi_*_model": (1, ["cooccurrence*"]),
+    "*ppmi_*_model": (2, ["cooccurrence*"]),
     "ridge_model": (1, ["lexical"]),
-    "*_model": (1, ["encoded_corpus"]),
+    "*_model": (2, ["encoded_corpus"]),
     "saved_vector_features": (1, ["processed"]),
     "pair_features": (1, ["lexical", "fuzzy", "term_cosines", "saved_vector_features"]),
     "*_features": (1, ["*_model", "text_keys"]),

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.partitioning import balanced_join, number_within, top_per_group
+from shelfrank.operators import partitioning
+from shelfrank.operators.partitioning import balanced_join, number_within, top_per_group, with_ids
 from shelfrank.operators.reduction import sum_batches
 from shelfrank.session import GROUP_ROWS
 from tests.compare import assert_same_rows
@@ -48,6 +49,15 @@ def test_numbering_across_tasks_equals_a_window(facts, configure):
     assert_same_rows(number_within(rows, "key", ["value"], "n").toArrow(), rows.withColumn("n", plain).toArrow())
 
 
+@pytest.mark.parametrize("hashes", [7, 1 << 32])
+def test_ids_ignore_the_partitioning_and_differ_even_where_hashes_agree(spark, monkeypatch, hashes):
+    monkeypatch.setattr(partitioning, "_ID_HASHES", hashes)
+    words = spark.range(300).select(F.when(F.col("id") > 0, F.hex("id")).alias("word"))
+    first, second = (dict(with_ids(words.repartition(parts), "id", ["word"]).collect()) for parts in (1, 7))
+    assert first == second
+    assert len(set(first.values())) == 300 and min(first.values()) >= 0
+
+
 def test_top_rows_are_limited_before_the_shuffle(facts, capsys):
     top_per_group(facts, ["key"], ["id"], 3).explain()
     assert "Partial" in next(line for line in reversed(capsys.readouterr().out.splitlines()) if "GroupLimit" in line)
