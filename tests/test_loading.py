@@ -1,5 +1,8 @@
 """Delivered and plain CSV files, against Python's own CSV reader."""
 
+import os
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
@@ -113,6 +116,17 @@ def test_command_line_shows_or_writes_a_result(spark, csv_folder, capsys):
     assert_rows(written.toArrow(), [(7, " crÃ¨me\ntile ")])
 
 
+def test_a_second_process_reuses_the_stages_of_the_first(odd, tmp_path):
+    command = [sys.executable, "-m", "shelfrank", "merged_judgements", odd, "--master", "local[2]"]
+    environment = {**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}
+    first, second = (
+        subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, check=True, timeout=300)
+        for _ in range(2)
+    )
+    assert "built merged" in first.stderr
+    assert "reused merged" in second.stderr and "built " not in second.stderr
+
+
 def test_the_command_line_sets_parameters_and_their_parts(spark, csv_folder, capsys):
     main(["holdout_split", str(csv_folder), "--set", "split.test_percent=100"])
     assert "| test |" in capsys.readouterr().out
