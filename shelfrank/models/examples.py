@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.holdout import Split, ValidationSplit
 
 LABEL = "relevance"
+# The columns that tell the rows of one judgement apart.
+_ROW_NUMBERS = ("brand_no", "attribute_no")
 
 
 class Model(Protocol):
@@ -59,6 +61,11 @@ class Examples:
     def test(self) -> DataFrame:
         return self.rows.where(self.split.is_test(F.col("id")))
 
+    @property
+    def row_hash(self) -> Column:
+        """What samples are drawn by. It leaves out the features, whose last digits depend on the order of sums."""
+        return F.xxhash64("id", *(name for name in _ROW_NUMBERS if name in self.rows.columns))
+
     @property
     def train_rows(self) -> int:
         return self._training_summary[0]

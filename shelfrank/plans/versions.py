@@ -40,7 +40,7 @@ STAGES = {
     "saved_vector_features": (1, ["processed"]),
     "pair_features": (1, ["lexical", "fuzzy", "term_cosines", "saved_vector_features"]),
     "*_features": (1, ["*_model", "text_keys"]),
-    "*_fit": (1, ["fuzzy", "lsa", "attribute_lsa", "*_features"]),
+    "*_fit": (2, ["fuzzy", "lsa", "attribute_lsa", "*_features"]),
     "winner*": (1, ["*_fit"]),
     "scores": (1, ["ridge_model"]),
     "current_descriptions": (1, ["typed_*"]),
