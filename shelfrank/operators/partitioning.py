@@ -131,22 +131,29 @@ def number_within(frame: DataFrame, key: str, order: Sequence[str], name: str) -
     if frame.groupBy(key).count().where(F.col("count") > GROUP_ROWS.of(spark)).isEmpty():
         return frame.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*ordering)))
 
-    scratch, position = Scratch(spark), F.monotonically_increasing_id()
+    ranked = rank_across_tasks(frame, key, ordering, name, Scratch(spark))
+    return ranked.select(*frame.columns, (F.col(name) + 1).cast("int").alias(name))
+
+
+def rank_across_tasks(
+    frame: DataFrame, key: str, order: Sequence[Column | str], name: str, scratch: Scratch
+) -> DataFrame:
+    """Every row with its 64-bit rank from 0 among the rows of its non-null key, and their number as `key_rows`."""
+    position = F.monotonically_increasing_id()
     # The stored position lets even a run of equal rows be cut, and at the same place after a retry.
+    stored = scratch.keep(frame.withColumn("position", position))
     ranked = scratch.keep(
-        scratch.keep(frame.withColumn("position", position))
-        .repartitionByRange(task_count(frame), key, *ordering, "position")
-        .sortWithinPartitions(key, *ordering)
+        stored.repartitionByRange(task_count(stored), key, *order, "position")
+        .sortWithinPartitions(key, *order)
         .withColumns({"task": F.spark_partition_id(), "position": position})
     )
-    earlier_tasks = Window.partitionBy(key).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
-        ranked.groupBy(key, "task")
-        .agg(F.count("*").alias("rows"), F.min("position").alias("first"))
-        .withColumn("shift", F.coalesce(F.sum("rows").over(earlier_tasks), F.lit(0)) + 1 - F.col("first"))
-    )
-    number = (F.col("position") + F.col("shift")).cast("int")
-    return ranked.join(shifts, [key, "task"]).select(*frame.columns, number.alias(name))
+    scratch.release(stored)
+    tasks = ranked.groupBy(key, "task").agg(F.count("*").alias("rows"), F.min("position").alias("first"))
+    earlier = F.sum("rows").over(Window.partitionBy(key).orderBy("task")) - F.col("rows")
+    key_rows = F.sum("rows").over(Window.partitionBy(key)).alias("key_rows")
+    shifts = scratch.keep(tasks.select(key, "task", (earlier - F.col("first")).alias("shift"), key_rows))
+    rank = (F.col("position") + F.col("shift")).alias(name)
+    return ranked.join(shifts, [key, "task"]).select(*frame.columns, rank, "key_rows")
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
