@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm import packing, secret_scan, token_files, warc
+from shelfrank.llm.conversations import ConversationRepair
 from shelfrank.llm.decontamination import mark_contaminated
 from shelfrank.llm.jaccard import JaccardJoin
+from shelfrank.llm.line_dedup import drop_repeated_lines
+from shelfrank.llm.manifest import siblings, write_manifest
 from shelfrank.llm.quality import MEASURES, judge_quality
 from shelfrank.llm.repeats import remove_repeats
 from shelfrank.llm.surrogates import replace_personal_data
@@ -89,13 +92,18 @@ def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every repeated string of 400 bytes, and report what each document loses and a digest of the rest."""
+    """Remove every repeated string of 400 bytes, and return each document's remaining text with what it lost.
+
+    The digest is that of the remaining bytes. In the text, what is left of a character that was cut is U+FFFD.
+    """
     return remove_repeats(open_table(spark, data_dir, "documents"), window=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("removed") > 0).alias("has_repeats"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
@@ -108,3 +116,32 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     """Each page's verdict by the standing rules, or else by a model of the labelled URLs (url, blocked)."""
     return judge_urls(pages.select("page_id", "url"), URL_RULES, UrlModel.fit(labelled)).drop("url")
+
+
+def manifest_audit(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Write the manifest of some documents, and report for each whether a copy of them still has it unchanged."""
+    checked = write_manifest(original, Scratch(original.sparkSession).new_path("manifest")).verify(copy)
+    proof_digest = F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof_digest, "folded_root", "verified")
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the documents' Merkle manifest, to `folder` if it is to last, and return every document's proof."""
+    documents = open_table(spark, data_dir, "documents")
+    return write_manifest(documents, folder or Scratch(spark).new_path("manifest")).prove()
+
+
+def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the lines that ten or more documents share, and report what each loses and a digest of the rest."""
+    cleaned = drop_repeated_lines(open_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def conversation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cost, the edits and a digest of its cheapest repair."""
+    return ConversationRepair(open_table(spark, data_dir, "conversations")).report()
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after their repair."""
+    return ConversationRepair(open_table(spark, data_dir, "conversations")).repaired()

@@ -15,7 +15,7 @@ from shelfrank.llm.tables import SCHEMAS
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
     "block place key row_key finding lane size rows digest measures content task length offset start home "
-    "Secrets KEPT host count label node rank fold mention contaminated a.b"
+    "Secrets KEPT host count label node rank fold mention contaminated a.b group position segment hash state"
 ).split()
 _ARROW_TYPES = {"long": pa.int64(), "string": pa.string()}
 
@@ -124,5 +124,23 @@ AWKWARD_CORPUS = {
         (11, "https://f.example.com/", "x" * 999),
         (12, f"https://g.example.com/{'long/' * 20_000}", f"\r\n\r\nWARC/1.1\r\n{prose('long page', 50_000)}"),
     ],
+    "conversations": [
+        (1, 0, "system", "Be brief."),
+        (1, 1, "user", "Why?"),
+        (1, 1, "user", "Why?"),
+        (1, 1, "assistant", "A tie!  \n"),
+        (1, 7, "assistant", prose("long answer", 60_000)),
+        (2, None, None, None),
+        (2, None, "user", "No number."),
+        (2, 0, "", "No role."),
+        (2, 1, "tool", "\u0085"),
+        (2, 2, "agent", " \t\r\n\x0b\x0c"),
+        (3, None, "system", "Alone."),
+        (4, 5, "user", ""),
+        (5, -(2**63), "User", "Far."),
+        (5, 2**63 - 1, "agent", "Apart. 😀"),
+        (None, 0, "assistant", "No conversation."),
+        (None, 2, "user", "Nor here."),
+    ],
     "benchmark": [(1, QUESTION), (1, QUESTION), (2, None), (3, ""), (4, "one"), (None, prose("unnamed", 20))],
 }

@@ -39,10 +39,10 @@ def assert_as_by_counting(documents, rows: list[tuple], window: int) -> None:
 
 
 def test_the_report_equals_a_count_of_all_windows(spark, corpus):
-    expected = Counter(
-        (doc_id, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, removed, kept in by_counting(read_rows(corpus, "documents", "doc_id", "text"), 400)
-    )
+    expected = Counter()
+    for doc_id, size, removed, kept in by_counting(read_rows(corpus, "documents", "doc_id", "text"), 400):
+        losses, digest = (size, size - len(kept), len(removed)), hashlib.sha256(kept).hexdigest()
+        expected[doc_id, *losses, digest, bool(removed), kept.decode(errors="replace")] += 1
     assert tuples(jobs.repeated_text_report(spark, corpus)) == expected
 
 
