@@ -43,19 +43,21 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# A private key runs to its END line. Without one it runs over its header lines and long runs of base 64, and one
+# more run, whether the lines are broken, quoted or escaped.
+_UP_TO_END = r"(?:(?!-----(?:BEGIN|END) )[\s\S])*+-----END [A-Z0-9 ]*+-{0,5}"
+_BREAK, _BASE64 = r"""(?:[\s"',>]|\\+[nr]|\+(?=\s))*+""", r"(?:[A-Za-z0-9+/=]|\\/)"
+_CUT_OFF = rf"(?:{_BREAK}(?:[A-Za-z-]++: [^\r\n\\]*+|{_BASE64}{{16,}}+))*+(?:{_BREAK}{_BASE64}++)?"
 # The published formats of widespread tokens and keys.
 FORMAT_RULES = (
-    Rule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    Rule("private_key", rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:{_UP_TO_END}|{_CUT_OFF})"),
     Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("bearer", r"\bBearer [A-Za-z0-9._~+/-]{20,}=*"),
-    Rule("url_password", r"://[^\s/:@]{1,64}:[^\s/@]{3,128}@"),
+    Rule("url_password", r"://[^\s/:@]++:[^\s/@]{3,}+@"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 

@@ -117,3 +117,13 @@ PATTERNS = st.recursive(
 def test_every_match_meets_its_patterns_query(pattern, text):
     query = trigram_query(pattern)
     assert all(meets(query, match[0]) for match in re.finditer(pattern, text, re.ASCII))
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\\n", '\\n" +\n  "'])
+@pytest.mark.parametrize("headers", [[], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0011AABB", ""]])
+@pytest.mark.parametrize("ending", [["-----END RSA PRIVATE KEY-----"], []])
+def test_no_byte_of_an_escaped_encrypted_or_cut_off_private_key_stays(line_break, headers, ending):
+    # The key is made up for this test.
+    key = line_break.join(["-----BEGIN RSA PRIVATE KEY-----", *headers, *["Made/Up+" * 8] * 3, "Qw==", *ending])
+    (rule,) = (rule for rule in RULES if rule.kind == "private_key")
+    assert rule.spans(f"key: {key} and more, {key}") == [(5, 5 + len(key)), (16 + len(key), 16 + 2 * len(key))]
