@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import io
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
@@ -16,11 +16,12 @@ _VERSION = re.compile(rb"WARC/[01]\.[0-9]{1,2}\r\n")
 _START = re.compile(_GZIP_MAGIC + b"|" + _VERSION.pattern)
 _LONGEST_START = len(b"WARC/0.18\r\n")
 _BLANK_LINE = b"\r\n\r\n"
+_END_OF_HEADER = re.compile(_BLANK_LINE + rb"|\r\nWARC/")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _FIELD = re.compile(r"([!-9;-~]+):[ \t]*([^\r\n]*)")
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
-_MAX_HEADER_BYTES = 1 << 20
+_SEGMENT_BYTES = 16 << 20
 _CHUNK_BYTES = 1 << 13
 
 
@@ -57,84 +58,130 @@ def format_record(fields: Mapping[str, object], block: bytes, gzip_level: int |
     return record if gzip_level is None else zlib.compress(record, gzip_level, _GZIP_FORMAT)
 
 
-def salvage(stream: BinaryIO, size: int, max_bytes: int, may_inflate: bool = True) -> Iterator[Record | Gap]:
+def salvage(stream: BinaryIO | _Member, size: int, may_inflate: bool = True) -> Iterator[Record | Gap]:
     """All sound records of a seekable stream and the gaps between them; together they cover every byte.
 
     After a failed check, the search for a gzip member or a version line goes on from the next byte, because
-    no length that a damaged record states can be trusted.
+    no length that a damaged record states can be trusted. What a member holds gets the member's position. A damaged
+    member is a gap, and the records in it that their block digests vouch for lie at its start, without extent.
     """
-    position, gap = 0, None
+    position, gap, rescued = 0, None, set()
     while position < size:
         try:
             if may_inflate and _read_at(stream, position, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
-                found = _read_member(stream, position, max_bytes)
+                found = _read_member(stream, position)
             else:
-                found = [_read_record(stream, position, size, max_bytes)]
+                found = [_read_record(stream, position, size)]
+                # A member that is not compressed shows its records a second time.
+                if not rescued.isdisjoint(_marks(found[0])):
+                    raise _Damaged("corrupt gzip member")
+            for item in found:
+                if gap:
+                    yield gap._replace(end=position)
+                yield item
+                gap = None
+                if item.end == position:
+                    rescued.update(_marks(item))
+            position, rescued = item.end, set()
         except _Damaged as damage:
             gap = gap or Gap(position, size, str(damage))
-            position = _next_start(stream, position + 1, size)
-            continue
-        if gap:
-            yield gap._replace(end=position)
-        yield from found
-        position, gap = found[-1].end, None
+            position = _find(stream, _START, position + 1, size)
     if gap:
         yield gap
 
 
-def _read_at(stream: BinaryIO, position: int, count: int) -> bytes:
+def _marks(record: Record) -> tuple[str, str | None]:
+    return record.fields["warc-record-id"], record.fields.get("warc-block-digest")
+
+
+def _read_at(stream: BinaryIO | _Member, position: int, count: int) -> bytes:
     stream.seek(position)
     return stream.read(count)
 
 
-def _next_start(stream: BinaryIO, position: int, size: int) -> int:
+def _find(stream: BinaryIO | _Member, pattern: re.Pattern, position: int, size: int) -> int:
     for first in range(position, size, _CHUNK_BYTES):
-        if match := _START.search(_read_at(stream, first, _CHUNK_BYTES + _LONGEST_START)):
+        if match := pattern.search(_read_at(stream, first, _CHUNK_BYTES + _LONGEST_START)):
             return first + match.start()
     return size
 
 
-def _read_member(stream: BinaryIO, start: int, max_bytes: int) -> list[Record | Gap]:
-    """What a gzip member holds, usually one record. Everything in it gets the member's position."""
-    inflater, content = zlib.decompressobj(_GZIP_FORMAT), io.BytesIO()
-    stream.seek(start)
-    while not inflater.eof:
-        if not (chunk := stream.read(_CHUNK_BYTES)):
-            raise _Damaged("truncated gzip member")
-        try:
-            content.write(inflater.decompress(chunk))
-        except zlib.error as error:
-            raise _Damaged("corrupt gzip member") from error
-        if content.tell() > max_bytes:
-            raise _Damaged("oversized gzip member")
-    end = stream.tell() - len(inflater.unused_data)
-    found = list(salvage(content, content.tell(), max_bytes, may_inflate=False))
-    if all(isinstance(item, Gap) for item in found):
-        raise _Damaged(found[0].reason if found else "empty gzip member")
-    return [item._replace(start=start, end=end) for item in found]
-
-
-def _read_record(stream: BinaryIO, start: int, size: int, max_bytes: int) -> Record:
-    header = _read_at(stream, start, _CHUNK_BYTES)
-    if not _VERSION.match(header):
+class _Member:
+    """What a gzip member inflates to, up to any `failure`, as a seekable stream.
+
+    Only two segments are held. The others are inflated again when they are read, from the state at their start.
+    """
+
+    def __init__(self, stream: BinaryIO, start: int):
+        self._stream, self._position, self._starts, self._states = stream, 0, [], []
+        self.size, self.end, self.failure, inflater = 0, start, None, zlib.decompressobj(_GZIP_FORMAT)
+        while not inflater.eof and not self.failure:
+            self._starts.append(self.size)
+            self._states.append((self.end, inflater))
+            segment, self.end, inflater, self.failure = self._inflate(self.end, inflater)
+            self.size += len(segment)
+        self._held = {len(self._starts) - 1: segment}
+
+    def seek(self, position: int) -> None:
+        self._position = position
+
+    def read(self, count: int) -> bytes:
+        parts, end = [], min(self._position + count, self.size)
+        while self._position < end:
+            number = bisect_right(self._starts, self._position) - 1
+            if number not in self._held:
+                self._held = dict([self._held.popitem(), (number, self._inflate(*self._states[number])[0])])
+            parts.append(self._held[number][self._position - self._starts[number] : end - self._starts[number]])
+            self._position += len(parts[-1])
+        return b"".join(parts)
+
+    def _inflate(self, position: int, inflater) -> tuple:
+        """A segment, the position and the state after it, and why it ends early if it does."""
+        parts, size, step, failure = [], 0, _CHUNK_BYTES, None
+        while size < _SEGMENT_BYTES and not inflater.eof and not failure:
+            chunk, attempt = _read_at(self._stream, position, step), inflater.copy()
+            try:
+                parts.append(attempt.decompress(chunk))
+            except zlib.error:
+                # Ever smaller steps save what lies before the bad byte.
+                step, failure = step // 2, None if step > 1 else "corrupt gzip member"
+            else:
+                position, size = position + len(chunk) - len(attempt.unused_data), size + len(parts[-1])
+                inflater, failure = attempt, None if chunk else "truncated gzip member"
+        return b"".join(parts), position, inflater, failure
+
+
+def _read_member(stream: BinaryIO, start: int) -> Iterator[Record | Gap]:
+    member = _Member(stream, start)
+    for item in salvage(member, member.size, may_inflate=False):
+        if member.failure:
+            if isinstance(item, Record) and _stated_digest(item.fields)[0] in _DIGESTS:
+                yield item._replace(start=start, end=start)
+        elif isinstance(item, Gap) and item.end - item.start == member.size:
+            raise _Damaged(item.reason)
+        else:
+            yield item._replace(start=start, end=member.end)
+    if member.failure or not member.size:
+        raise _Damaged(member.failure or "empty gzip member")
+
+
+def _read_record(stream: BinaryIO | _Member, start: int, size: int) -> Record:
+    if not _VERSION.match(_read_at(stream, start, _LONGEST_START)):
         raise _Damaged("no version line")
-    if _BLANK_LINE not in header:
-        header = _read_at(stream, start, _MAX_HEADER_BYTES)
-    header, blank_line, _ = header.partition(_BLANK_LINE)
-    if not blank_line:
+    header_end = _find(stream, _END_OF_HEADER, start, size)
+    if _read_at(stream, header_end, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damaged("unterminated header")
-    fields = _parse_fields(header.decode(errors="replace"))
+    fields = _parse_fields(_read_at(stream, start, header_end - start).decode(errors="replace"))
 
-    length, block_start = int(fields["content-length"]), start + len(header) + len(_BLANK_LINE)
+    length, block_start = int(fields["content-length"]), header_end + len(_BLANK_LINE)
     end = block_start + length + len(_BLANK_LINE)
     if end > size:
         raise _Damaged("truncated record")
-    if length > max_bytes:
-        raise _Damaged("oversized record")
-    block = _read_at(stream, block_start, length)
-    if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
+    # The end is checked first, so that a wrong length costs no memory.
+    if _read_at(stream, block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damaged("wrong content length")
-    if not _has_digest(block, fields.get("warc-block-digest", "")):
+    block = _read_at(stream, block_start, length)
+    if not _has_digest(block, *_stated_digest(fields)):
         raise _Damaged("wrong block digest")
     return Record(start, end, fields, block)
 
@@ -153,9 +200,12 @@ def _parse_fields(header: str) -> dict[str, str]:
     return fields
 
 
-def _has_digest(block: bytes, field: str) -> bool:
+def _stated_digest(fields: Mapping[str, str]) -> tuple[str, str]:
+    return fields.get("warc-block-digest", "").lower().partition(":")[::2]
+
+
+def _has_digest(block: bytes, algorithm: str, stated: str) -> bool:
     """Whether the block has the stated digest, in base 16 or 32. No digest, or an unknown kind, passes."""
-    algorithm, _, stated = field.lower().partition(":")
     if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, block).digest()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank.llm.kernels.warc_records import Gap, Record, digest_field, format_record, salvage
-from shelfrank.llm.tables import prepared, text_or_empty
+from shelfrank.llm.tables import prepared, spare_name, text_or_empty
 from shelfrank.llm.task_files import new_folder, open_file, published
 from shelfrank.operators.partitioning import balanced_join
 from shelfrank.sources.store import Scratch
@@ -60,7 +60,8 @@ def write_archives(
     The payload is the html in UTF-8, empty for a null. Among equal payloads of at least `least_revisit_bytes`,
     the rows with the largest page_id are responses and the others revisits of them; a null page_id is the
     smallest. A null page_id or url leaves its field out, and blanks and control characters in a url are
-    percent-encoded. Repeated rows give repeated records. Other columns are ignored. No rows give no files.
+    percent-encoded. Pages and urls may have any length. Repeated rows give repeated records. Other columns are
+    ignored. No rows give no files.
     """
     folder = new_folder(pages.sparkSession, folder)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -86,19 +87,19 @@ def write_archives(
         scratch.keep(marked.mapInArrow(write, "file string"))
 
 
-def scan_archives(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20) -> DataFrame:
+def scan_archives(spark: SparkSession, path: str) -> DataFrame:
     """A row for each sound record and for each gap of the archives at or below a path.
 
-    Archives may be plain or have a gzip member for each record. `file`, `start` and `end` locate every row. A gap
-    has a `gap_reason` and nothing else; a record or member over `max_record_bytes` is reported as one too. A
-    record has record_type, record_id, url, page_id, refers_to_record, all its `fields` by lower-case name, and
-    the `payload`, which is its block without any HTTP head. Each file is streamed by one task.
+    Archives may be plain, or have gzip members with any number of records of any size. `file`, `start` and `end`
+    locate every row. A gap has a `gap_reason` and nothing else. A record has record_type, record_id, url, page_id,
+    refers_to_record, all its `fields` by lower-case name, and the `payload`, which is its block without any HTTP
+    head. Each file is streamed by one task, because a record inside another's payload looks like any other.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path)).select("path")
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for address in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            yield from _scan_file(address, max_record_bytes)
+            yield from _scan_file(address)
 
     entries = listing.repartitionByRange(max(1, listing.count()), "path").mapInArrow(scan, from_arrow_schema(_ENTRY))
     fields = F.col("fields")
@@ -133,7 +134,7 @@ def quarantine_gaps(entries: DataFrame, quarantine: str | None = None) -> Salvag
 def resolve_revisits(records: DataFrame, columns: Iterable[str] = ("payload",)) -> DataFrame:
     """Give each revisit the `columns` of the response that it names, and that page's id as `refers_to`.
 
-    They are null if the response was lost.
+    They are null if the response was lost. All other columns stay, whatever their names, and no rows give no rows.
     """
     columns, is_revisit = list(columns), F.col("record_type") == "revisit"
     responses = (
@@ -141,9 +142,13 @@ def resolve_revisits(records: DataFrame, columns: Iterable[str] = ("payload",))
         .groupBy(F.col("record_id").alias("refers_to_record"))
         .agg(F.max(F.struct("page_id", *columns)).alias("original"))
     )
-    revisits = balanced_join(records.where(is_revisit), responses, ["refers_to_record"], "start")
-    taken = {name: F.col("original")[name] for name in columns} | {"refers_to": F.col("original.page_id")}
-    return revisits.withColumns(taken).drop("original").unionByName(records.where(~is_revisit), True)
+    boxed = records.where(is_revisit).select("refers_to_record", "start", F.struct("*").alias("record"))
+    original = spare_name(records, "original")
+    revisits = balanced_join(boxed, responses, ["refers_to_record"], "start")
+    revisits = revisits.select("record.*", F.col("original").alias(original))
+    taken = {name: F.col(original)[name] for name in columns} | {"refers_to": F.col(original)["page_id"]}
+    others = records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("long"))
+    return revisits.withColumns(taken).drop(original).union(others)
 
 
 def _record_id(record_type: str, page_id: int | None, digest: str) -> str:
@@ -175,10 +180,10 @@ def _payload(record: Record) -> bytes:
     return record.block[head.end() :] if head else record.block
 
 
-def _scan_file(address: str, max_record_bytes: int) -> Iterator[pa.RecordBatch]:
+def _scan_file(address: str) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     with open_file(address) as source:
-        for item in salvage(io.BufferedReader(source, _BATCH_BYTES), source.size(), max_record_bytes):
+        for item in salvage(io.BufferedReader(source, _BATCH_BYTES), source.size()):
             row = {"file": address, "start": item.start, "end": item.end}
             if isinstance(item, Gap):
                 row["gap_reason"] = item.reason

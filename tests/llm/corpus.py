@@ -15,7 +15,7 @@ from shelfrank.llm.tables import SCHEMAS
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
     "block place key row_key finding lane size rows digest measures content task length offset start home "
-    "Secrets KEPT host count label node rank fold mention contaminated a.b group position segment hash state"
+    "Secrets KEPT host count label node rank fold mention contaminated a.b group position segment hash state original"
 ).split()
 _ARROW_TYPES = {"long": pa.int64(), "string": pa.string()}
 

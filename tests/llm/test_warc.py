@@ -1,8 +1,10 @@
 """Archives: the round trip, revisits, and salvage after damage that is made up for these tests."""
 
 import gzip
+import hashlib
 import io
 import logging
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -11,10 +13,19 @@ from hypothesis import strategies as st
 
 from shelfrank.llm import jobs, warc
 from shelfrank.llm.definitions import definition
+from shelfrank.llm.kernels import warc_records
 from shelfrank.llm.kernels.warc_records import Gap, Record, format_record, salvage
 from shelfrank.llm.tables import open_table
 from tests.compare import assert_same_rows
-from tests.llm.corpus import AWKWARD_CORPUS, prose, run_sql, tuples, with_clashing_columns
+from tests.llm.corpus import (
+    AWKWARD_CORPUS,
+    assert_extras_survive,
+    prose,
+    read_rows,
+    run_sql,
+    tuples,
+    with_clashing_columns,
+)
 
 
 def record(number: int, level: int | None, block: bytes | None = None) -> bytes:
@@ -22,12 +33,19 @@ def record(number: int, level: int | None, block: bytes | None = None) -> bytes:
     return format_record(fields, prose(number, 40).encode() if block is None else block, level)
 
 
-def read(content: bytes, max_bytes: int = 1 << 20) -> list[Record | Gap]:
-    return list(salvage(io.BytesIO(content), len(content), max_bytes))
+def read(content: bytes) -> list[Record | Gap]:
+    return list(salvage(io.BytesIO(content), len(content)))
 
 
-def test_the_report_equals_its_definition(spark, corpus):
-    assert_same_rows(jobs.archive_pages(spark, corpus).toArrow(), run_sql(corpus, definition("archived_pages")))
+def test_the_report_equals_its_definition_and_a_plain_version(spark, corpus):
+    report, expected = jobs.archive_pages(spark, corpus), Counter()
+    assert_same_rows(report.toArrow(), run_sql(corpus, definition("archived_pages")))
+    pages = [(page_id, (html or "").encode()) for page_id, html in read_rows(corpus, "pages", "page_id", "html")]
+    for page_id, payload in pages:
+        last = max((other for other, own in pages if own == payload and other is not None), default=None)
+        kind = ("revisit", last) if len(payload) >= 1000 and last != page_id else ("response", None)
+        expected[page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind] += 1
+    assert tuples(report) == expected
 
 
 @pytest.mark.parametrize("level", [None, 3])
@@ -40,6 +58,7 @@ def test_payloads_come_back_whole_also_for_revisits(spark, awkward, tmp_path, as
         expected, key=str
     )
     assert gaps.isEmpty()
+    assert_extras_survive(warc.resolve_revisits(with_clashing_columns(records.drop("start"))))
     assert records.where("page_id = 4").first().url == "https://c.example.org/line%0D%0Abreak"
     assert {row.payload for row in records.where("record_type = 'revisit'").collect()} == {b""}
     with pytest.raises(FileExistsError):
@@ -90,9 +109,9 @@ def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(level,
         (lambda part: part.replace(b"Content-Length: 5", b"Content-Length: 99999"), "truncated record"),
         (lambda part: part.replace(b"hello", b"jello"), "wrong block digest"),
         (lambda part: part[:25], "malformed header"),
-        (lambda part: gzip.compress(part)[:-6] + b"\0" * 6, "corrupt gzip member"),
+        (lambda part: gzip.compress(part, 0).replace(b"hello", b"jello"), "corrupt gzip member"),
         (lambda part: gzip.compress(b"no record"), "no version line"),
-        (lambda part: gzip.compress(b"\0" * (2 << 20)), "oversized gzip member"),
+        (lambda part: gzip.compress(b"\0" * (2 << 20)), "no version line"),
         (lambda part: b"\0" * 20_000, "no version line"),
     ],
 )
@@ -111,3 +130,22 @@ def test_records_inside_a_sound_payload_are_payload_and_a_member_may_hold_severa
         Gap,
         Record,
     ]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("cut", [0, 10, 30_000])
+def test_a_large_member_gives_every_record_that_lies_before_its_damage(monkeypatch, level, cut):
+    monkeypatch.setattr(warc_records, "_SEGMENT_BYTES", 20_000)
+    member = gzip.compress(b"".join(record(number, None) for number in range(1_000)), level)
+    found = read(member[: len(member) - cut] + record(1_000, 6))
+    *inside, last = [item.block for item in found if isinstance(item, Record)]
+    assert [*inside, last] == [prose(number, 40).encode() for number in (*range(len(inside)), 1_000)]
+    assert len(inside) >= 1_000 * (1 - cut / len(member)) - (5 if cut else 0)
+    assert sum(isinstance(item, Gap) for item in found) == bool(cut)
+
+
+def test_headers_and_blocks_may_be_longer_than_any_buffer(monkeypatch):
+    monkeypatch.setattr(warc_records, "_SEGMENT_BYTES", 20_000)
+    block = prose("block", 100_000).encode()
+    content = record(0, None, block).replace(b"WARC-Date", b"Note: " + b"x" * (3 << 20) + b"\r\nWARC-Date")
+    assert [(len(item.fields["note"]), item.block) for item in read(gzip.compress(content))] == [(3 << 20, block)]
