@@ -2,13 +2,15 @@
 
 Items and documents become templates, whose windows are joined on their hashes. Matches that lie at the same
 distance in item and document form an alignment. An alignment counts if its slots are filled consistently: one
-value of the item stays one value in the document, and two people stay two people.
+name or unit of the item stays one in the document, and two people stay two people. Two numbers may be equal by
+chance, so it is only reported when they become different.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.kernels.buffers import even_tables, offsets_of, to_list
-from shelfrank.llm.kernels.templates import NAME, WORD, Canonicaliser, Tokens
+from shelfrank.llm.kernels.templates import NAME, NUMBER, UNIT, WORD, Canonicaliser, Tokens
 from shelfrank.llm.tables import document_key, prepared, with_findings
 from shelfrank.operators.partitioning import balanced_join
 from shelfrank.sources.store import Scratch
@@ -32,14 +34,20 @@ _WINDOWS = "tokens long, position long, width long, hash long, slots array<struc
 class Matching:
     """When a document holds an item.
 
-    window: tokens in a window. A shorter item is one window; one below `shortest_item` tokens is never matched.
+    window: tokens in a window. A shorter item is one window.
+    shortest_template: an item with fewer tokens is found only as it is spelt.
+    shortest_quote: an item with fewer tokens is an everyday phrase, and is found only as a document's whole text.
+    least_words, word_share: where slots are changed, so many and so much of the found tokens must be plain words.
     share: how much of an item's tokens must be found, but at least `least_tokens` if it has so many, and at
         most `enough_tokens`.
-    conflict_share: how many of an alignment's slots, and of its names, may be filled inconsistently.
+    conflict_share: how many of an alignment's names, and of its units, may be filled inconsistently.
     """
 
     window: int = 8
-    shortest_item: int = 5
+    shortest_template: int = 5
+    shortest_quote: int = 3
+    least_words: int = 3
+    word_share: float = 0.25
     share: float = 0.4
     least_tokens: int = 13
     enough_tokens: int = 50
@@ -54,8 +62,9 @@ class Matching:
 def find_items(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row for each document (doc_id, text) and each benchmark item (item_id, text) that it holds.
 
-    The columns are the document's key, doc_id, item_id, matched_tokens, coverage (their share of the item) and
-    changed_slots, which is 0 for a quotation and more for a re-parameterised item. Case and punctuation are ignored.
+    The columns are the document's key, doc_id, item_id, matched_tokens, coverage (their share of the item),
+    changed_slots, which is 0 for a quotation and more for a re-parameterised item, and splits_numbers, which tells
+    whether equal numbers of the item have become different. Case and punctuation are ignored.
     """
     spark, scratch = documents.sparkSession, Scratch(documents.sparkSession)
     canonicaliser = Canonicaliser(StopWordsRemover.loadDefaultStopWords("english"))
@@ -67,17 +76,18 @@ def find_items(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     casings = F.posexplode(F.array_distinct(F.array("text", F.lower("text"), F.upper("text"))))
     items = benchmark.select("item_id", "text").distinct().select("*", casings.alias("casing", "cased"))
     items = items.select(F.struct("item_id", F.xxhash64("text", "casing").alias("form")).alias("item"), "cased")
-    widths = range(min(matching.shortest_item, matching.window), matching.window + 1)
-    item_windows = scratch.keep(_windows(items, canonicaliser, widths, is_item_window))
+    windows = partial(_windows, canonicaliser, min(matching.shortest_template, matching.window))
+    item_windows = scratch.keep(windows(items, range(1, matching.window + 1), is_item_window))
 
     widths = [width for (width,) in item_windows.select("width").distinct().collect()]
     hash_filter = spark.sparkContext.broadcast(_bloom_filter(item_windows))
 
     def may_match(hashes: np.ndarray, tokens: np.ndarray, width: int) -> np.ndarray:
-        return _may_hold(hash_filter.value, hashes)
+        is_listed = _may_hold(hash_filter.value, hashes)
+        return is_listed if width >= min(matching.shortest_quote, matching.window) else is_listed & (tokens == width)
 
     texts = prepared(documents).select(F.struct(document_key().alias("key"), "doc_id").alias("document"), "text")
-    found = scratch.keep(_windows(texts, canonicaliser, widths, may_match))
+    found = scratch.keep(windows(texts, widths, may_match))
     found = found.select("document", "hash", F.col("position").alias("found_at"), F.col("slots").alias("fillings"))
     telling = scratch.keep(_telling_windows(item_windows, matching))
     suspects = balanced_join(found, telling, ["hash"], "document", "inner").select("document", "item").distinct()
@@ -90,7 +100,7 @@ def mark_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 
     Null and empty texts hold nothing, and null and empty items are never found. Rows are judged by their text
     alone, whatever its length and whether doc_id is null or repeated. An item without an id contaminates but is
-    not listed. With an empty benchmark all documents are clean.
+    not listed. With an empty benchmark all documents are clean, and no documents give no rows.
     """
     findings = (
         find_items(documents, benchmark, matching)
@@ -110,8 +120,9 @@ def mark_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 
 
 def _windows(
-    texts: DataFrame,
     canonicaliser: Canonicaliser,
+    shortest_template: int,
+    texts: DataFrame,
     widths: Iterable[int],
     is_wanted: Callable[[np.ndarray, np.ndarray, int], np.ndarray],
 ) -> DataFrame:
@@ -123,7 +134,7 @@ def _windows(
             tokens = canonicaliser.tokens(table["text"].cast(pa.binary()).to_pylist())
             sizes = np.diff(tokens.offsets)
             for width in widths:
-                firsts, hashes = tokens.windows(width)
+                firsts, hashes = tokens.windows(width, as_templates=width >= shortest_template)
                 rows = np.repeat(np.arange(len(sizes)), np.maximum(sizes - width + 1, 0))
                 wanted = np.flatnonzero(is_wanted(hashes, sizes[rows], width))
                 firsts, rows = firsts[wanted], rows[wanted]
@@ -189,6 +200,9 @@ def _held_items(matches: DataFrame, matching: Matching) -> DataFrame:
         pairs = F.transform(slots, lambda slot: F.xxhash64(slot["was"], slot["now"]))
         return F.size(F.array_distinct(pairs)) - F.size(F.array_distinct(slots[side]))
 
+    def of_kind(slots: Column, kind: int) -> Column:
+        return F.filter(slots, lambda slot: slot["kind"] == kind)
+
     def union(lists: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(lists)))
 
@@ -198,24 +212,31 @@ def _held_items(matches: DataFrame, matching: Matching) -> DataFrame:
         union(F.sequence("position", F.col("position") + F.col("width") - 1)).alias("covered"),
         union(F.zip_with("slots", "fillings", filled)).alias("slots"),
     )
-    names = F.filter(slots, lambda slot: slot["kind"] == NAME)
-    keeps_values = conflicts(slots, "was") <= matching.conflict_share * F.size(slots)
+    names, units, numbers = (of_kind(slots, kind) for kind in (NAME, UNIT, NUMBER))
+    keeps_units = conflicts(units, "was") <= matching.conflict_share * F.size(units)
     keeps_people = conflicts(names, "was") + conflicts(names, "now") <= matching.conflict_share * F.size(names)
-    changed = F.filter(slots, lambda slot: slot["was"] != slot["now"])["place"]
     forms = (
-        alignments.where(keeps_values & keeps_people)
+        alignments.where(keeps_units & keeps_people)
         .groupBy("document", "item", "tokens")
-        .agg(F.size(union(F.col("covered"))).alias("matched"), F.size(union(changed)).alias("changed"))
+        .agg(
+            F.size(union(F.col("covered"))).alias("matched"),
+            F.size(union(slots["place"])).alias("matched_slots"),
+            F.size(union(F.filter(slots, lambda slot: slot["was"] != slot["now"])["place"])).alias("changed"),
+            F.bool_or(conflicts(numbers, "was") > 0).alias("splits_numbers"),
+        )
     )
 
-    tokens, matched = F.col("tokens"), F.col("matched")
-    best = F.max(F.struct((matched / tokens).alias("coverage"), (-F.col("changed")).alias("kept"), matched))
+    tokens, matched, changed = F.col("tokens"), F.col("matched"), F.col("changed")
+    words = matched - F.col("matched_slots")
+    has_words = (words >= matching.word_share * matched) & (words >= matching.least_words)
+    best = F.max(F.struct((matched / tokens).alias("coverage"), (-changed).alias("kept"), matched, "splits_numbers"))
     return (
-        forms.where(matched >= matching.needed(tokens))
+        forms.where((matched >= matching.needed(tokens)) & (has_words | (changed == 0)))
         .groupBy("document.key", "document.doc_id", "item.item_id")
         .agg(
             best["matched"].alias("matched_tokens"),
             best["coverage"].alias("coverage"),
             (-best["kept"]).alias("changed_slots"),
+            best["splits_numbers"].alias("splits_numbers"),
         )
     )

@@ -31,22 +31,26 @@ SHORT_UNITS = "mm cm m km ft yd mi mg g kg oz lb lbs ml l gal s sec min h hr hrs
 
 
 class Tokens(NamedTuple):
-    """The kind and the hash of each word or slot of some texts, and where each text's tokens start."""
+    """The kind and two hashes of each word or slot of some texts, and where each text's tokens start.
+
+    A spelling covers all parts of a token. So does its value, except that a person is known by the last word.
+    """
 
     kinds: np.ndarray
     values: np.ndarray
+    spellings: np.ndarray
     offsets: np.ndarray
 
-    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, length: int, as_templates: bool) -> tuple[np.ndarray, np.ndarray]:
         """The first token and the hash of every window of `length` tokens within a text.
 
-        A window that is mostly slots says too little as a template, and is hashed with its slots' values.
+        A window without any word says nothing as a template, and is always hashed as it is spelt.
         """
-        is_word, texts = self.kinds == WORD, owners_of(self.offsets)
-        templates = window_hashes(np.where(is_word, self.values, self.kinds), length)
-        words_before = offsets_of(is_word)
-        is_bare = 2 * (words_before[length:] - words_before[: len(templates)]) < length
-        hashes = np.where(is_bare, window_hashes(self.values, length), templates)
+        is_word, texts, hashes = self.kinds == WORD, owners_of(self.offsets), window_hashes(self.spellings, length)
+        if as_templates:
+            words_before = offsets_of(is_word)
+            has_word = words_before[length:] > words_before[: len(hashes)]
+            hashes = np.where(has_word, window_hashes(np.where(is_word, self.values, self.kinds), length), hashes)
         firsts = np.flatnonzero(texts[: len(hashes)] == texts[length - 1 :])
         return firsts, hashes[firsts]
 
@@ -89,10 +93,10 @@ class Canonicaliser:
         continues = np.zeros(len(kinds), bool)
         continues[1:] = (kinds[1:] == kinds[:-1]) & (kinds[1:] != WORD) & (starts[1:] - ends[:-1] <= 1)
         lasts = np.flatnonzero(~np.roll(continues, -1))
-        # A person is known by the last word of the name; other slots by all their parts.
         sums = np.diff(np.cumsum(values)[lasts], prepend=np.uint64(0))
         values = np.where(kinds[lasts] == NAME, values[lasts], sums)
-        return Tokens(kinds[lasts], values, np.searchsorted(starts[lasts], offsets_of(list(map(len, encoded))) // 2))
+        offsets = np.searchsorted(starts[lasts], offsets_of(list(map(len, encoded))) // 2)
+        return Tokens(kinds[lasts], values, sums, offsets)
 
     def _hashes(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return span_hashes(self._folded.take(codes).view(np.uint8), 2 * starts, 2 * ends)

@@ -1,12 +1,14 @@
 """Finding benchmark items. The questions are made up for these tests."""
 
+import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from shelfrank.llm import jobs
-from shelfrank.llm.decontamination import find_items, mark_contaminated
+from shelfrank.llm.decontamination import Matching, find_items, mark_contaminated
 from shelfrank.sources.store import Scratch
 from tests.llm.corpus import assert_extras_survive, edited, prose, read_rows, texts_frame, with_clashing_columns
 
@@ -21,6 +23,10 @@ ITEMS = {
     4: "小明有3个苹果，他又买了5个苹果，现在他一共有多少个苹果？",
     5: "17 + 25 * 3 - 8 / 2 + 41 - 6 + 9 = 128",
     6: prose("long item", 80),
+    7: "Who wrote Moby Dick?",
+    8: "Who founded Standard Oil Company?",
+    9: "Linda drives 20 miles in 4 hours. What is her speed?",
+    10: "Tom has 5 apples and buys 5 more. How many has he now?",
 }
 OTHER_TRIP = ("Wen Li", "Oskar", "Wen Li", "1,250.5", "forty two", "kilometers", "€", 7, "Wen Li", "Oskar")
 CASES = {
@@ -39,6 +45,10 @@ CASES = {
     "a few edits": (edited(ITEMS[6], 0, 2).replace(" ", " extra ", 1), [6], False),
     "half an item": (" ".join(ITEMS[6].split()[20:60]), [6], False),
     "a phrase of an item": (" ".join(ITEMS[6].split()[:12]), [], False),
+    "three tokens": (f"{ITEMS[7]} {ITEMS[8].lower()}", [7, 8], False),
+    "three tokens about others": ("Who wrote Oliver Twist? Who founded Acme Company?", [], False),
+    "mostly slots": ("Sarah drives 12 miles in 3 hours. What is her speed?", [9], True),
+    "equal numbers part": ("Tom has 7 apples and buys 9 more. How many has he now?", [10], True),
     "two items": (f"{ITEMS[2]} {ITEMS[6]}", [2, 6], False),
 }
 
@@ -76,11 +86,60 @@ def test_the_report_marks_exactly_the_documents_that_quote_an_item(spark, corpus
     def spaced(text: str | None) -> str:
         return " ".join(["", *re.findall(r"\w+", (text or "").casefold()), ""])
 
+    def quotes(text: str, item: str) -> bool:
+        return item in text if len(item.split()) >= 3 else item == text != " "
+
     items = {item: spaced(text) for item, text in read_rows(corpus, "benchmark", "item_id", "text")}
     expected = Counter(
-        (doc_id, tuple(item for item, words in items.items() if words.count(" ") > 5 and words in own_words))
+        (doc_id, tuple(item for item, words in items.items() if quotes(own_words, words)))
         for doc_id, own_words in ((row[0], spaced(row[1])) for row in read_rows(corpus, "documents", "doc_id", "text"))
     )
     report = jobs.benchmark_contamination(spark, corpus).collect()
     assert Counter((row.doc_id, tuple(row.item_ids)) for row in report) == expected
     assert all(row.contaminated == bool(row.item_ids) for row in report)
+
+
+FILLINGS = {"#": ["3", "14", "15"], "@": ["Tobin", "Oskar", "Nia"], "%": ["miles", "hours"]}
+
+
+def plain_finding(item: list[str], text: list[str]) -> tuple[int, int] | None:
+    """The found and the changed tokens of an item, by laying it over the text at every distance."""
+
+    def kind(token: str) -> str:
+        return next((mark for mark, values in FILLINGS.items() if token in values), token)
+
+    def is_consistent(pairs: list[tuple], mark: str, sides: list[int]) -> bool:
+        own = [pair for pair in pairs if kind(pair[0]) == mark]
+        return sum(len(set(own)) - len({pair[side] for pair in own}) for side in sides) <= 0.2 * len(own)
+
+    found, changed, template, kinds = set(), set(), list(map(kind, item)), list(map(kind, text))
+    for distance in range(-len(item), len(text)):
+        starts = range(max(-distance, 0), len(item) - 7)
+        fitting = [start for start in starts if template[start : start + 8] == kinds[start + distance :][:8]]
+        pairs = {place: (item[place], text[place + distance]) for start in fitting for place in range(start, start + 8)}
+        if is_consistent(list(pairs.values()), "@", [0, 1]) and is_consistent(list(pairs.values()), "%", [0]):
+            found |= pairs.keys()
+            changed |= {place for place, (was, now) in pairs.items() if was != now}
+    return (len(found), len(changed)) if len(found) >= min(len(item), max(0.4 * len(item), 13)) else None
+
+
+def test_random_reparameterisations_are_judged_as_by_trying_every_alignment(spark):
+    chance = random.Random(0)
+
+    def filled(template: list[str], like: list[str] | None = None, share: float = 1.0) -> list[str]:
+        anew = [chance.choice(FILLINGS.get(token, [token])) for token in template]
+        return [new if chance.random() < share else old for new, old in zip(anew, like or anew)]
+
+    phrases = ["@ buys", "# % of", "gives @ # each", "runs # %", "and then @ walks", "far"]
+    templates = [" ".join(["@ says", *chance.choices(phrases, k=chance.randint(5, 10))]).split() for _ in range(12)]
+    items, texts = [filled(template) for template in templates if len(template) >= 8], []
+    for template, item in chance.choices(list(zip(templates, items, strict=True)), k=150):
+        texts.append(filled(template, item, chance.choice([0, 0.1, 0.3, 1]))[chance.choice([0, 0, 5]) :] + ["end"])
+    documents, benchmark = (texts_frame(spark, enumerate(map(" ".join, own))) for own in (texts, items))
+    found = find_items(documents, benchmark.toDF("item_id", "text"), Matching(least_words=1, word_share=0)).collect()
+    expected = {}
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        if findings := [*filter(None, (plain_finding(form, text) for form in (item, [*map(str.lower, item)])))]:
+            expected[doc_id, item_id] = max(findings, key=lambda finding: (finding[0], -finding[1]))
+    assert {(row.doc_id, row.item_id): (row.matched_tokens, row.changed_slots) for row in found} == expected
+    assert 20 < sum(changed > 0 for _, changed in expected.values()) and len(dict(expected.keys())) < len(texts) - 10
