@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.binding import let
@@ -26,14 +26,17 @@ class QualityRules:
     """The limits of `judge_quality`.
 
     A line is boilerplate on a host if it is in more than `max_documents` of its documents, or in more than
-    `max_share` of them and more than `few_documents`. A document is depleted if less than `min_share_left` of its
-    characters remain. It fails the base rules with fewer than `min_words` words, or if more than
-    `max_repeat_percent` of them lie in `window` words that it holds twice.
+    `max_share` of them and more than `few_documents`. That must still hold for just the documents with at least
+    `own_share` of their characters outside such lines, since near copies share nearly all lines and would otherwise
+    deplete each other. A document is depleted if less than `min_share_left` of its characters remain. It fails the
+    base rules with fewer than `min_words` words, or if more than `max_repeat_percent` of them lie in `window` words
+    that it holds twice.
     """
 
     max_documents: int = 50
     max_share: float = 0.05
     few_documents: int = 5
+    own_share: float = 1 / 3
     min_share_left: float = 0.2
     min_words: int = 20
     max_repeat_percent: int = 30
@@ -126,8 +129,8 @@ def _removals(documents: DataFrame, host: str, rules: QualityRules, scratch: Scr
     text = text_or_empty()
     identities = (document_key(host).alias("key"), F.xxhash64(host).alias("host"), F.xxhash64(text).alias("content"))
     lines = scratch.keep(
-        documents.select(*identities, text.alias("text"))
-        .select("key", "host", "content", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        documents.select(*identities, F.length(text).alias("size"), text.alias("text"))
+        .select("key", "host", "content", "size", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(F.col("line").rlike(r"[\p{L}\p{N}]"))
         .withColumns({"chars": F.length("line") + 1, "line": F.xxhash64("host", normalise_line(F.col("line")))})
     )
@@ -137,15 +140,16 @@ def _removals(documents: DataFrame, host: str, rules: QualityRules, scratch: Scr
     common = scratch.keep(common.where(documents_with_line > min(rules.few_documents, rules.max_documents)))
     hosts = scratch.keep(lines.groupBy("host").agg(F.count_distinct("content").alias("host_documents")))
     limit = F.least(rules.max_share * F.col("host_documents"), F.lit(rules.max_documents))
-    boilerplate = balanced_join(common, hosts, ["host"], "line", "inner").where(documents_with_line > limit)
-
-    removed = balanced_join(lines, scratch.keep(boilerplate.select("line")), ["line"], "key", "semi")
-    return (
-        removed.select("key", "number", "chars")
-        .distinct()
-        .groupBy("key")
-        .agg(F.collect_list("number").alias("numbers"), F.sum("chars").alias("chars"))
-    )
+    suspects = balanced_join(common, hosts, ["host"], "line", "inner").withColumn("limit", limit)
+    suspects = scratch.keep(suspects.where("documents > limit").select("line", "limit"))
+
+    held = scratch.keep(balanced_join(lines, suspects, ["line"], "key", "inner").distinct())
+    own_chars = F.col("size") - F.sum("chars").over(Window.partitionBy("key"))
+    independent = held.withColumn("own", own_chars).where(F.col("own") >= rules.own_share * F.col("size"))
+    counts = independent.groupBy("line", "limit").agg(F.count_distinct("content").alias("documents"))
+    boilerplate = scratch.keep(counts.where("documents > limit").select("line"))
+    removed = balanced_join(held, boilerplate, ["line"], "key", "semi").groupBy("key")
+    return removed.agg(F.collect_list("number").alias("numbers"), F.sum("chars").alias("chars"))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfrank.llm import jobs
-from shelfrank.llm.tables import open_table
+from shelfrank.llm.tables import SCHEMAS, open_table
 from shelfrank.sources.store import Scratch
 from tests.llm.corpus import QUESTION, edited, prose, with_clashing_columns, write_corpus
 from tests.llm.test_tokens import BYTE_LEVEL, assert_gapless, ids_of, packed
@@ -30,11 +30,24 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
         assert docs.dtypes == open_table(spark, folder, "documents").dtypes
         assert sorted(docs.collect()) == [(doc_id, text, "en", "site", len(text)) for doc_id, text in expected.items()]
 
-    pieces = corpus_pipeline.run(spark, folder).collect()
-    assert {piece.doc_id: piece.ids for piece in pieces} == {
-        doc_id: packed(ids_of(BYTE_LEVEL, text, 0)) for doc_id, text in expected.items()
+    last_stage = corpus_pipeline.pack_sequences(spark, with_clashing_columns(docs), folder)
+    for pieces in (last_stage.collect(), corpus_pipeline.run(spark, folder).collect()):
+        assert {piece.doc_id: piece.ids for piece in pieces} == {
+            doc_id: packed(ids_of(BYTE_LEVEL, text, 0)) for doc_id, text in expected.items()
+        }
+        assert_gapless(pieces, jobs.SEQUENCE_TOKENS)
+
+
+def test_one_whole_document_survives_from_each_family_of_near_copies(spark):
+    texts = {
+        1_000 * size + number: "\n".join([*(prose((size, line), 20) for line in range(10)), prose((number, -size), 4)])
+        for size in (6, 60, 600)
+        for number in range(size)
     }
-    assert_gapless(pieces, jobs.SEQUENCE_TOKENS)
+    docs = spark.createDataFrame([(*own, "en", "site", 0) for own in texts.items()], SCHEMAS["documents"])
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = Scratch(spark).keep(stage(spark, docs, ""))
+    assert dict(docs.select("doc_id", "text").collect()) == {first: texts[first] for first in (6_000, 60_000, 600_000)}
 
 
 def test_awkward_rows_and_no_rows(spark, awkward, no_rows):
@@ -48,7 +61,9 @@ def filter_urls(spark, data_dir: str):
     return jobs.url_verdicts(pages, pages.select("url", F.lit(True).alias("blocked")))
 
 
-@pytest.mark.parametrize("job", [jobs.quality_report, jobs.pseudonymised_documents, filter_urls])
+@pytest.mark.parametrize(
+    "job", [jobs.quality_report, jobs.pseudonymised_documents, filter_urls, jobs.line_dedup_report]
+)
 def test_native_operators_run_no_python_on_the_executors(spark, awkward, monkeypatch, job):
     frames, keep = [], Scratch.keep
     monkeypatch.setattr(Scratch, "keep", lambda scratch, frame: frames.append(frame) or keep(scratch, frame))

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import regex
 
@@ -31,10 +32,20 @@ def plain_report(rows: list[tuple], rules: QualityRules = QualityRules()) -> Cou
         for line in filter(None, map(normalised, (text or "").split("\n"))):
             holders[host, line].add(text)
             hosts[host].add(text)
+    limits = {host: max(rules.few_documents, rules.max_share * len(texts)) for host, texts in hosts.items()}
+
+    def common_lines(text: str, host: str | None, counted: dict) -> list[int]:
+        limit = min(rules.max_documents, limits.get(host, 0))
+        return [len(line) + 1 for line in text.split("\n") if len(counted.get((host, normalised(line)), ())) > limit]
+
+    @cache
+    def is_independent(text: str, host: str | None) -> bool:
+        return len(text) - sum(common_lines(text, host, holders)) >= rules.own_share * len(text)
+
+    independent = {line: [text for text in texts if is_independent(text, line[0])] for line, texts in holders.items()}
     for doc_id, text, host in rows:
         text = text or ""
-        limit = min(rules.max_documents, max(rules.few_documents, rules.max_share * len(hosts[host])))
-        removed = [len(line) + 1 for line in text.split("\n") if len(holders[host, normalised(line)]) > limit]
+        removed = common_lines(text, host, independent)
         own = measures(text)
         failed = own[0] < 20 or 100 * own[4] > 30 * own[0]
         is_kept = not failed and len(text) - sum(removed) >= rules.min_share_left * len(text)
