@@ -5,34 +5,44 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfrank.functions.binding import let
+from shelfrank.functions.vectors import constant_array
 from shelfrank.llm import names
 
-GIVEN_NAME, SURNAME = "given_name", "surname"
+# The kinds of a name's words. That of a given name is its gender.
+GENDERS, SURNAME, INITIAL = tuple(names.TITLES), "surname", "initial"
 # From this attempt on, a surrogate may be longer than its original, so that even a crowded format finds room.
 ATTEMPTS_IN_FORMAT = 16
 
-_OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
+_OCTET, _HEXTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})", "[0-9A-Fa-f]{1,4}+"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
+_TIMESTAMP = "(?:19|20)[0-9]{2}[01][0-9][0-3][0-9][0-2][0-9](?:[0-5][0-9]){2}"
 # The shapes of identifiers, in the order in which they are tried.
 PATTERNS = {
-    "email": _MAILBOX + r"{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    # Only the search from a mailbox's very start is unbounded, which keeps long dotted texts linear.
+    "email": rf"(?:(?<![._%+-]){_MAILBOX}++|{_MAILBOX}{{1,64}}+)@(?:[\p{{L}}\p{{N}}-]++\.){{1,126}}\p{{L}}{{2,}}+",
     "ip": rf"(?<![0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.[0-9])",
-    "card": "[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
+    "card": f"(?!{_TIMESTAMP})" + "[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
     "ssn": "[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "phone": (
-        r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})"
+        r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4})"
         r"|\+[0-9](?:[ .-]?[0-9]){7,14}"
     ),
     "iban": "[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?",
+    "ipv6": (
+        f"(?=[A-Fa-f:]{{0,38}}+[0-9]){_HEXTET}"
+        f"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,6}}::(?:{_HEXTET}(?::{_HEXTET}){{0,6}})?)"
+    ),
 }
-_NAME = rf"\p{{Lu}}(?:['’]\p{{Lu}})?\p{{Ll}}{{1,30}}+(?:-?\p{{Lu}}\p{{Ll}}{{1,30}}+)?+(?!{_MAILBOX}{{0,63}}+@)"
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}+(])", r"(?![\p{L}\p{N}])"
+_INITIAL = r"\p{Lu}(?=\.)"
+_NAME = rf"\p{{Lu}}(?:['’]\p{{Lu}})?[\p{{L}}\p{{M}}]++(?:-\p{{Lu}}\p{{L}}++)*+{_AFTER}(?!{_MAILBOX}{{0,63}}+@)"
+_TITLES = {title: gender for gender, titles in names.TITLES.items() for title in titles}
+_BETWEEN_WORDS = rf"(?:(?<=\b(?:{'|'.join(_TITLES)}))\.)? (?:{_INITIAL}\. ?)*+(?:(?:{'|'.join(names.PARTICLES)}) )*+"
 _COUNTRY_CODE = r"^\+(?:[0-9]{1,3}(?=[ .(-])|[0-9])"
 
 
@@ -42,21 +52,40 @@ class Entities:
 
     given_names: Mapping[tuple[str, str], Sequence[str]]
 
-    def mentions(self, text: Column) -> Column:
-        """The different identifiers and name words of a text, as they are written."""
-        given = "|".join(re.escape(name) for name in self._all_given_names())
-        titled = rf"(?:(?:{'|'.join(names.TITLES)})\.? ){{1,3}}(?:(?:{given}) ){{0,2}}{_NAME}"
-        person = rf"(?=\p{{Lu}})(?:{titled}|(?=(?:{given}){_AFTER})(?:(?:{given}) ){{0,2}}{_NAME})"
+    def may_hold_entity(self, span: Column) -> Column:
+        """A quick test that is false for most spans in which `words` would find no kind."""
+        openers = [*_TITLES, *(name for listed in self.given_names.values() for name in listed)]
+        return span.rlike(f"(?iu)[0-9@]|(?<![^ .])(?:{'|'.join(map(re.escape, openers))}){_AFTER}")
+
+    def words(self, span: Column) -> Column:
+        """(mention, kind, is_full_name) for each word of one of the `spans`, or for the identifier that it is.
+
+        A name starts after a title or at a listed given name, and has all later words of its span. Its first word is
+        a given name unless it is the only one. Titles, and words before the name, have no kind.
+        """
+
+        def entry(mention: Column, kind: Column, is_full_name: Column) -> Column:
+            return F.struct(mention.alias("mention"), kind.alias("kind"), is_full_name.alias("is_full_name"))
+
+        def title_gender(word: Column) -> Column:
+            return F.coalesce(*(F.when(word.isin(titles), gender) for gender, titles in names.TITLES.items()))
+
+        def of_words(words: Column) -> Column:
+            def from_start(start: Column) -> Column:
+                def judged(word: Column, index: Column) -> Column:
+                    addressed_as, is_last = title_gender(F.get(words, index - 1)), index == F.size(words) - 1
+                    kind = F.coalesce(self._listed_gender(word), F.when(~is_last, addressed_as), later_kind(word))
+                    is_name = (start > 0) & (index + 1 >= start) & F.isnull(title_gender(word))
+                    return entry(word, F.when(is_name, kind), ~is_last | (F.isnull(addressed_as) & (index >= start)))
 
-        def words(mention: Column) -> Column:
-            name_words = F.array_except(F.regexp_extract_all(mention, F.lit(_NAME), 0), F.lit(names.TITLES))
-            return F.when(mention.rlike("[0-9@]"), F.array(mention)).otherwise(name_words)
+                return F.transform(words, judged)
 
-        return F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_any_of(person)), 0), words)))
+            opens = F.transform(words, lambda own: F.isnotnull(F.coalesce(title_gender(own), self._listed_gender(own))))
+            return let(F.array_position(opens, True), from_start)
 
-    def kind(self, mention: Column) -> Column:
-        shapes = (F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items())
-        return F.coalesce(*shapes, F.when(mention.isin(self._all_given_names()), GIVEN_NAME).otherwise(SURNAME))
+        shapes = (F.when(span.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items())
+        identifier = F.array(entry(span, F.coalesce(*shapes), F.lit(False)))
+        return F.when(span.rlike("[0-9@]"), identifier).otherwise(let(capitalised_words(span), of_words))
 
     def candidate(self, kind: Column, identity: Column, attempt: Column, seed_of: Callable[..., Column]) -> Column:
         """Another identity of the same kind and form. `seed_of` turns values into a secret seed."""
@@ -69,36 +98,59 @@ class Entities:
                 "ip": _ip_address(identity, extra > 0, seed),
                 "card": _card_number(padded, seed),
                 "iban": _iban(padded, seed),
-                GIVEN_NAME: self._given_name(identity, attempt, seed),
+                "ipv6": _hexadecimal(padded, seed),
+                **{gender: self._given_name(identity, gender, attempt, seed) for gender in GENDERS},
                 SURNAME: _surname(identity, attempt, seed),
             }
             return F.coalesce(*(F.when(kind == name, made) for name, made in makers.items()), _redrawn(padded, seed))
 
         return let(seed_of(kind, identity, attempt), drawn)
 
-    def _all_given_names(self) -> list[str]:
-        return list(chain.from_iterable(self.given_names.values()))
+    def _listed_gender(self, word: Column) -> Column:
+        lists = ((gender, "|".join(map(re.escape, own))) for (_, gender), own in self.given_names.items())
+        return F.coalesce(*(F.when(word.rlike(f"(?iu)^(?:{own})$"), gender) for gender, own in lists), F.lit(None))
 
-    def _given_name(self, name: Column, attempt: Column, seed: Column) -> Column:
+    def _given_name(self, name: Column, gender: str, attempt: Column, seed: Column) -> Column:
         """A listed name of the same script and gender, or an invented one when the list is used up."""
         choices = []
-        for group, listed in self.given_names.items():
-            real = F.get(F.lit(list(listed)), _draw(seed, F.lit(0), len(listed)))
-            invented = _invented_name(group[0], names.GIVEN_ENDINGS[group], attempt, seed)
-            choices.append(F.when(name.isin(list(listed)), F.when(attempt < 3, real).otherwise(invented)))
+        for script in names.SOUNDS:
+            drawn = _invented_name(script, names.GIVEN_ENDINGS[script, gender], attempt, seed)
+            if listed := self.given_names.get((script, gender)):
+                real = F.get(constant_array(listed, "string"), _draw(seed, F.lit(0), len(listed)))
+                drawn = F.when(attempt < 3, real).otherwise(drawn)
+            choices.append(F.when(_script_of(name) == script, drawn))
         return F.coalesce(*choices)
 
 
+def spans(text: Column) -> Column:
+    """The different identifiers of a text, and its runs of capitalised words with any initials and particles."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_any_of(f"{_NAME}(?:{_BETWEEN_WORDS}{_NAME})*+")), 0))
+
+
+def capitalised_words(span: Column) -> Column:
+    """The words and initials of one of the `spans`, or null if it is an identifier."""
+    return F.when(~span.rlike("[0-9@]"), F.regexp_extract_all(span, F.lit(f"{_NAME}|{_INITIAL}"), 0))
+
+
+def later_kind(word: Column) -> Column:
+    """The kind of a word that follows a given name."""
+    return F.when(F.length(word) == 1, INITIAL).otherwise(SURNAME)
+
+
+def redrawn_initial(initial: Column, seed: Column) -> Column:
+    return F.upper(_redrawn(initial, seed))
+
+
 def token_pattern() -> str:
-    """Matches everything that `Entities.mentions` can return, and other capitalised words besides."""
-    return _any_of(_NAME)
+    """Matches every mention that `Entities.words` can return."""
+    return _any_of(f"{_NAME}|{_INITIAL}")
 
 
 def identity_of(kind: Column, mention: Column) -> Column:
     """What is left of a mention without its formatting; equal identities are one entity."""
     return (
-        F.when(kind == "email", F.lower(mention))
-        .when(kind.isin("ip", GIVEN_NAME, SURNAME), mention)
+        F.when(kind.isin("email", "ip", "ipv6"), F.lower(mention))
+        .when(kind.isin(*GENDERS, SURNAME, INITIAL), F.initcap(mention))
         .otherwise(F.regexp_replace(mention, f"{_COUNTRY_CODE}|[^0-9A-Z]", ""))
     )
 
@@ -113,15 +165,16 @@ def in_format_of(kind: Column, mention: Column, identity: Column) -> Column:
         return F.when(F.substr(mention, index + 1, F.lit(1)).rlike(r"\p{Lu}"), F.upper(own)).otherwise(own)
 
     return (
-        F.when(kind == "email", F.array_join(F.transform(_characters(identity), cased), ""))
-        .when(kind.isin("ip", GIVEN_NAME, SURNAME), identity)
+        F.when(kind.isin("email", "ipv6"), F.array_join(F.transform(_characters(identity), cased), ""))
+        .when(kind.isin(*GENDERS, SURNAME) & (mention == F.upper(mention)), F.upper(identity))
+        .when(kind.isin("ip", *GENDERS, SURNAME, INITIAL), identity)
         .otherwise(F.concat(code, F.array_join(pieces, "")))
     )
 
 
 def _any_of(last_pattern: str) -> str:
-    email, *numeric, iban = PATTERNS.values()
-    return f"{_BEFORE}(?:{email}|(?=[0-9+(])(?:{'|'.join(numeric)})|{iban}|{last_pattern}){_AFTER}"
+    email, *numeric, iban, ipv6 = PATTERNS.values()
+    return f"{_BEFORE}(?:{email}|(?=[0-9+(])(?:{'|'.join(numeric)})|{iban}|{ipv6}|{last_pattern}){_AFTER}"
 
 
 def _characters(text: Column) -> Column:
@@ -167,6 +220,13 @@ def _ip_address(address: Column, is_free: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), redraw), ".")
 
 
+def _hexadecimal(text: Column, seed: Column) -> Column:
+    def redraw(own: Column, index: Column) -> Column:
+        return F.when(own == ":", own).otherwise(_pick("0123456789abcdef", seed, index))
+
+    return F.array_join(F.transform(_characters(text), redraw), "")
+
+
 def _card_number(number: Column, seed: Column) -> Column:
     """Keeps the first digit, which tells the card's network, and ends in a right Luhn digit."""
 
@@ -194,9 +254,13 @@ def _iban(number: Column, seed: Column) -> Column:
     return let(F.upper(_redrawn(F.substr(number, F.lit(5)), seed)), completed)
 
 
-def _surname(name: Column, attempt: Column, seed: Column) -> Column:
+def _script_of(name: Column) -> Column:
     scripts = (F.when(name.rlike(rf"^\p{{Is{script}}}"), script) for script in names.SOUNDS)
-    own_script = F.coalesce(*scripts, F.lit(names.LATIN))
+    return F.coalesce(*scripts, F.lit(names.LATIN))
+
+
+def _surname(name: Column, attempt: Column, seed: Column) -> Column:
+    own_script = _script_of(name)
     own_gender = F.when(name.rlike(names.FEMALE_SURNAME), names.FEMALE).otherwise(names.MALE)
     return F.coalesce(
         *(

@@ -1,7 +1,7 @@
 """Word lists for recognising and inventing personal names."""
 
 LATIN, CYRILLIC, GREEK = "Latin", "Cyrillic", "Greek"
-FEMALE, MALE = "female", "male"
+FEMALE, MALE, UNKNOWN = "female", "male", "unknown"
 
 # Common given names that are not also everyday words, by script and usual gender.
 GIVEN_NAMES = {
@@ -21,8 +21,14 @@ GIVEN_NAMES = {
     (GREEK, MALE): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης".split(),
 }
 
-# Forms of address after which a name follows.
-TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+# Forms of address after which a name follows, by the gender that they show.
+TITLES = {
+    FEMALE: "Frau Madame Miss Mlle Mme Mrs Ms Señora Sra".split(),
+    MALE: "Herr Monsieur Mr Señor Sr".split(),
+    UNKNOWN: "Dr Mx Prof".split(),
+}
+# Small words inside surnames.
+PARTICLES = "al bin da de del della den der di do dos du ibn la le ten ter van von zu".split()
 
 # The consonants and vowels from which names are invented.
 SOUNDS = {
@@ -35,10 +41,13 @@ SOUNDS = {
 GIVEN_ENDINGS = {
     (LATIN, FEMALE): "na",
     (LATIN, MALE): "rto",
+    (LATIN, UNKNOWN): "ly",
     (CYRILLIC, FEMALE): "на",
     (CYRILLIC, MALE): "мир",
+    (CYRILLIC, UNKNOWN): "ша",
     (GREEK, FEMALE): "νη",
     (GREEK, MALE): "νος",
+    (GREEK, UNKNOWN): "λι",
 }
 SURNAME_ENDINGS = {
     (LATIN, FEMALE): "ner",

@@ -15,7 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.binding import let
-from shelfrank.llm.entities import Entities, identity_of, in_format_of, token_pattern
+from shelfrank.llm.entities import (
+    GENDERS,
+    INITIAL,
+    SURNAME,
+    Entities,
+    capitalised_words,
+    identity_of,
+    in_format_of,
+    later_kind,
+    redrawn_initial,
+    spans,
+    token_pattern,
+)
 from shelfrank.llm.names import GIVEN_NAMES
 from shelfrank.llm.tables import document_key, with_findings
 from shelfrank.operators.partitioning import balanced_join
@@ -23,6 +35,8 @@ from shelfrank.sources.store import Scratch
 
 _ATTEMPTS_AT_ONCE = 4
 _MOST_ATTEMPTS = 256
+# A word is learned if it is part of a full name in this share of the documents that have it with a capital.
+_LEAST_SHARE_AS_NAME = 0.02
 # The block size of SHA-512 and the two pads of HMAC (RFC 2104).
 _HMAC_BLOCK, _INNER_PAD, _OUTER_PAD = 128, 0x36, 0x5C
 
@@ -33,8 +47,10 @@ def replace_personal_data(
     """Every row of `documents` (doc_id, text) with surrogates in its text, and `n_entities` added or replaced.
 
     E-mail and IP addresses, phone, card, social security and bank account numbers keep their format and check
-    digits. Names keep their script and gender. A name is found after a title or as one of the `given_names` with
-    the capitalised word after it, and is then replaced wherever the document has it, also on its own.
+    digits. Names keep their script and gender. A name starts after a title or at one of the `given_names`, and has
+    all capitalised words and initials that follow. Its words are replaced wherever the document has them. Those of
+    a full name are learned and replaced in all other documents too, unless they are far more often something else.
+    Initials are too few to be kept different from each other.
 
     The same key and corpus give the same surrogates. Without a key, one is derived from all entities of the corpus;
     it is as hard to guess as they are. Query plans show the padded key, so protect event logs as you do the key.
@@ -45,21 +61,19 @@ def replace_personal_data(
     scratch, entities = Scratch(documents.sparkSession), Entities(given_names)
     kind, mention = F.col("kind"), F.col("mention")
     # Stored before the explode, for which Spark would search each text twice to filter out those without mentions.
-    found = scratch.keep(
-        documents.select(document_key().alias("key"), entities.mentions(F.col("text")).alias("mentions"))
-    )
-    mentions = scratch.keep(
-        found.select("key", F.explode("mentions").alias("mention"))
-        .distinct()
-        .withColumn("kind", entities.kind(mention))
-        .withColumn("identity", identity_of(kind, mention))
-    )
-    identities = scratch.keep(mentions.select("kind", "identity").distinct())
+    found = scratch.keep(documents.select(document_key().alias("key"), spans(F.col("text")).alias("spans")))
+    mentions = _mentions(found.select("key", F.posexplode("spans").alias("number", "span")), entities, scratch)
+    # A word has one surrogate, even if it is a given name here and a surname there.
+    family = F.when(kind.isin(*GENDERS, SURNAME), "name").otherwise(kind)
+    identities = mentions.groupBy(family.alias("family"), "identity").agg(F.mode(kind, True).alias("kind"))
+    identities = scratch.keep(identities.select("kind", "identity"))
     surrogates = assign_surrogates(identities, entities, key or _corpus_key(identities), scratch)
+    surrogates = surrogates.withColumn("family", family)
+    mentions = mentions.select("key", mention, family.alias("family"), "identity").distinct()
 
     entry = F.struct(mention, in_format_of(kind, mention, F.col("surrogate")).alias("replacement"))
     dictionaries = (
-        balanced_join(mentions, surrogates, ["kind", "identity"], "key", "inner")
+        balanced_join(mentions, surrogates, ["family", "identity"], "key", "inner")
         .groupBy("key")
         .agg(F.collect_list(entry).alias("entries"), F.size(F.collect_set("surrogate")).alias("entities"))
     )
@@ -74,11 +88,34 @@ def replace_personal_data(
     )
 
 
+def _mentions(spanned: DataFrame, entities: Entities, scratch: Scratch) -> DataFrame:
+    """key, mention, kind and identity of all entities in the documents' numbered spans, stored."""
+    kind, mention, columns = F.col("kind"), F.col("mention"), ["key", "mention", "kind", "identity"]
+    telling = spanned.where(entities.may_hold_entity(F.col("span")))
+    evident = telling.select("key", F.inline_outer(entities.words(F.col("span")))).where(F.isnotnull(kind))
+    evident = scratch.keep(evident.withColumn("identity", identity_of(kind, mention)))
+    in_full_names = evident.where(F.col("is_full_name") & (kind != INITIAL)).groupBy("identity")
+    known = scratch.keep(in_full_names.agg(F.mode(kind, True).alias("kind"), F.count_distinct("key").alias("as_name")))
+    if known.isEmpty():
+        return evident.select(columns)
+
+    words = spanned.select("key", "number", F.posexplode(capitalised_words(F.col("span"))).alias("place", "mention"))
+    words = words.withColumn("identity", F.initcap(mention))
+    seen = scratch.keep(balanced_join(words, known, ["identity"], "key", "inner"))
+    uses = seen.groupBy("identity", "as_name").agg(F.count_distinct("key").alias("documents"))
+    learned = scratch.keep(uses.where(F.col("as_name") >= _LEAST_SHARE_AS_NAME * F.col("documents")).select("identity"))
+    names = scratch.keep(balanced_join(seen, learned, ["identity"], "key", "semi"))
+    starts = names.where(kind.isin(*GENDERS)).groupBy("key", "number").agg(F.min("place").alias("start"))
+    later = words.join(starts, ["key", "number"]).where("place > start").withColumn("kind", later_kind(mention))
+    return scratch.keep(evident.select(columns).union(names.select(columns)).union(later.select(columns)))
+
+
 def assign_surrogates(identities: DataFrame, entities: Entities, key: str, scratch: Scratch) -> DataFrame:
-    """kind, identity and surrogate for different entities (kind, identity). No value is used twice, or is real."""
+    """The different entities (kind, identity) with a surrogate. None is used twice or is real, bar initials."""
     kind, identity = F.col("kind"), F.col("identity")
     candidate = entities.candidate(kind, identity, F.col("attempt"), partial(keyed_hash, key))
-    pending, assigned = identities, identities.select(kind, identity, identity.alias("surrogate")).limit(0)
+    redrawn = redrawn_initial(identity, keyed_hash(key, kind, identity)).alias("surrogate")
+    pending, assigned = identities.where(kind != INITIAL), identities.where(kind == INITIAL).select("*", redrawn)
     for first in range(0, _MOST_ATTEMPTS, _ATTEMPTS_AT_ONCE):
         attempts = pending.withColumn("attempt", F.explode(F.lit(list(range(first, first + _ATTEMPTS_AT_ONCE)))))
         candidates = scratch.keep(attempts.withColumn("surrogate", candidate))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import jobs, names
 from shelfrank.llm.surrogates import keyed_hash, replace_personal_data
-from tests.llm.corpus import assert_extras_survive, read_rows, texts_frame, with_clashing_columns
+from tests.llm.corpus import assert_extras_survive, prose, read_rows, texts_frame, with_clashing_columns
 
 KEY = "made-up key"
 IDENTIFIER = re.compile(r"[\w.]+@[\w.]+\w|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+\b")
@@ -25,6 +25,10 @@ TEXTS = {
     "mail": "kim.77@mail.example.com KIM.77@MAIL.EXAMPLE.COM lee@mail.example.com юля@пример.рф Anna Lee@example.org",
     "phones": "+1 (415) 555-0134;415.555.0134;(415) 555-0135;+49 30 5550123",
     "numbers": "4111 1111 1111 1111;4111111111111111;078-05-1120;DE89 3704 0044 0532 0130 00;192.0.2.17",
+    "titled": "Mrs. Aisha Khan and Mr. Kevin Brown",
+    "long names": "John F. Kennedy, Anna van der Berg and Maria Garcia Lopez",
+    "learned": "Kevin Johnson; JOHN SMITH; Kowalski",
+    "more numbers": "415 555 0134; 2001:db8::1; order 20240101123045",
 }
 
 
@@ -51,6 +55,33 @@ def test_names_keep_their_gender_and_refer_to_the_same_people(replaced):
     assert replaced["no person"] == TEXTS["no person"]
 
 
+def test_whole_names_go_and_are_learned_for_other_documents(replaced):
+    aisha, _, kevin, _ = re.fullmatch(r"Mrs\. (\w+) (\w+) and Mr\. (\w+) (\w+)", replaced["titled"]).groups()
+    for name, group in ((aisha, (names.LATIN, names.FEMALE)), (kevin, (names.LATIN, names.MALE))):
+        assert name in names.GIVEN_NAMES[group] or name.endswith(names.GIVEN_ENDINGS[group])
+    john = re.fullmatch(r"(\w+) [A-Z]\. \w+, \w+ van der \w+ and \w+ \w+ \w+", replaced["long names"])[1]
+    assert re.fullmatch(rf"{kevin} \w+; {john.upper()} [A-Z]+; {replaced['people'].split()[1]}", replaced["learned"])
+    for case in ("titled", "long names", "learned"):
+        before, after = (set(re.findall(r"[A-Z]\w+", texts[case])) for texts in (TEXTS, replaced))
+        assert before & after <= {"Mr", "Mrs"}
+
+
+def test_spaced_phones_and_ipv6_go_and_a_timestamp_stays(replaced):
+    phone, address, order = replaced["more numbers"].split("; ")
+    assert phone == replaced["phones"].split(";")[1].replace(".", " ") and order == "order 20240101123045"
+    assert ipaddress.IPv6Address(address) != ipaddress.IPv6Address("2001:db8::1")
+
+
+def test_planted_unlisted_names_are_replaced_one_to_one_and_common_words_are_not_learned(spark):
+    people = [tuple(f"{word}ax".title() for word in prose(number, 2).split()) for number in range(60)]
+    forms = ["we met Dr. {} {} there", "later {} {} left", "so {1} said", "and {0} agreed"]
+    texts = [f"{form.format(*person)}. The end" for person in people for form in forms] + ["Anna And The Wolf"]
+    *changed, _ = (text.split() for _, text in sorted(surrogated(spark, dict(enumerate(texts))).items()))
+    pairs = {pair for text, own in zip(texts, changed) for pair in zip(text.split(), own, strict=True)}
+    assert {old for old, new in pairs if old != new} == {word for person in people for word in person}
+    assert len(pairs) == len(dict(pairs)) == len({new for _, new in pairs})
+
+
 @pytest.mark.parametrize(("case", "script"), [("russian", names.CYRILLIC), ("greek", names.GREEK)])
 def test_names_keep_their_script(replaced, case, script):
     words = replaced[case].split()
