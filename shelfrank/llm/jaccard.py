@@ -32,6 +32,7 @@ from shelfrank.sources.store import Scratch
 
 _SHINGLES_PER_BYTE = 0.2
 _PROBE_GROWTH = 64
+_FEW_MEMBERS = 16
 _PROFILE = (
     "place long, doc_id long, key string, size long, digest binary, "
     "shared long, prefix array<long>, segments array<array<long>>"
@@ -125,19 +126,48 @@ class JaccardJoin:
         rest = F.col("shared") - F.col("rank")
         return rows.select("shingle", "node", "size", rest.alias("rest"), F.col("node").alias("label"))
 
-    def _candidates(self, postings: DataFrame, probes: DataFrame) -> DataFrame:
-        """The pairs of a posting and a probe with other labels that could link if this shingle were their first."""
-        columns = ("node", "size", "rest", "label")
-        probes = probes.select("shingle", F.struct(*columns).alias("probe"))
-        best_overlap = F.least("rest", "probe.rest")
+    def _candidates(self, postings: DataFrame, probes: DataFrame, has_components: bool = False) -> DataFrame:
+        """The pairs of a posting and a probe with other labels that could link if this shingle were their first.
+
+        A probe meets a component with many postings as a whole first, and its members only if it could reach one.
+        """
+        probes = probes.select("shingle", F.struct("node", "size", "rest", "label").alias("probe"))
+        if has_components and not (crowds := self._crowds(postings)).isEmpty():
+            keys = ["shingle", "label"]
+            few = balanced_join(postings, crowds, keys, "node", "anti")
+            many = balanced_join(postings, self._in_reach(postings, crowds, probes), keys, "node", "inner")
+            met = balanced_join(few, probes, ["shingle"], "node", "inner").unionByName(many)
+        else:
+            met = balanced_join(postings, probes, ["shingle"], "node", "inner")
         pairs = (
-            balanced_join(postings, probes, ["shingle"], "node", "inner")
-            .where(F.col("label") != F.col("probe.label"))
-            .where(self._similarity.is_reached(best_overlap, F.col("size"), F.col("probe.size")))
+            met.where(F.col("label") != F.col("probe.label"))
+            .where(self._similarity.is_reached(F.least("rest", "probe.rest"), F.col("size"), F.col("probe.size")))
             .select(F.greatest("node", "probe.node").alias("node"), F.least("node", "probe.node").alias("other"))
         )
         return self._scratch.keep(pairs.distinct())
 
+    def _crowds(self, postings: DataFrame) -> DataFrame:
+        """shingle, label and the `smallest` size, wherever a component has many of a shingle's postings."""
+        groups = postings.groupBy("shingle", "label").agg(F.count("*").alias("rows"), F.min("size").alias("smallest"))
+        return self._scratch.keep(groups.where(F.col("rows") > _FEW_MEMBERS).drop("rows"))
+
+    def _in_reach(self, postings: DataFrame, crowds: DataFrame, probes: DataFrame) -> DataFrame:
+        """shingle, label and probe, unless the probe has too few shingles that any member of the crowd has."""
+
+        def shingles_of(nodes: DataFrame) -> DataFrame:
+            own = F.explode(F.flatten("segments")).alias("own")
+            return nodes.join(self._nodes, "node").select("node", "label", own)
+
+        meetings = balanced_join(probes, crowds, ["shingle"], "probe", "inner").where("label != probe.label")
+        meetings = self._scratch.keep(meetings.withColumn("node", F.col("probe.node")))
+        members = balanced_join(postings, crowds, ["shingle", "label"], "node", "semi")
+        held, asked = (shingles_of(rows.select("node", "label").distinct()) for rows in (members, meetings))
+        held = self._scratch.keep(held.drop("node").distinct())
+        common = balanced_join(asked, held, ["label", "own"], "node", "semi").groupBy("node", "label").count()
+        could_link = self._similarity.is_reached(F.col("count"), F.col("probe.size"), F.greatest("smallest", "count"))
+        reaching = meetings.join(common, ["node", "label"]).where(could_link)
+        return self._scratch.keep(reaching.select("shingle", "label", "probe"))
+
     def _linked(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose partial overlaps, counted fragment by fragment, add up to a link."""
         segments = self._nodes.select("node", "size", F.posexplode("segments").alias("fragment", "segment"))
@@ -188,7 +218,7 @@ class JaccardJoin:
             # One outsider more than is tried shows which shingles need another step.
             ranked = scratch.keep(top_per_group(outsiders, ["shingle"], promise, probe_count + 1))
             probes, waiting = ranked.where(F.col("place") <= probe_count), ranked.where(F.col("place") > probe_count)
-            pairs = self._candidates(postings, probes)
+            pairs = self._candidates(postings, probes, has_components=probe_count > 1)
             if not pairs.isEmpty():
                 links = scratch.keep(self._linked(pairs).select("node", "other").union(roots))
                 roots = component_roots(_contracted(links), scratch)

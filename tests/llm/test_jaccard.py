@@ -89,6 +89,15 @@ def test_a_large_group_of_near_copies_costs_about_one_pair_for_each_member(spark
     assert sum(tried) < 5 * len(rows)
 
 
+def test_large_groups_that_just_fail_to_link_do_not_cost_their_product(spark, monkeypatch):
+    tried, linked = [], JaccardJoin._linked
+    monkeypatch.setattr(JaccardJoin, "_linked", lambda join, pairs: tried.append(pairs.count()) or linked(join, pairs))
+    rows = [(number, f"{prose('article', 170)} {prose(number % 3, 30)} copy{number}") for number in range(1_200)]
+    groups = JaccardJoin(texts_frame(spark, rows)).components().collect()
+    assert all(row.component_id == row.doc_id % 3 for row in groups)
+    assert sum(tried) < 5 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose("stays", 200)
     rows = [(5, text), (5, text), (9, edited(text, 0, 1)), (None, text), (1, None), (2, None), (None, "alone")]
