@@ -8,7 +8,6 @@ from array import array
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from shelfrank.kernels.arrays import ArrowColumn
 from shelfrank.llm.kernels.buffers import byte_view, from_binary, to_binary
@@ -56,6 +55,9 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Only the jobs that tokenise need this library.
+        from tokenizers import Tokenizer
+
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -28,7 +28,7 @@ def cut_pieces(documents: DataFrame, tokenization: Tokenization, capacity: int)
 
     Only a document that exceeds the capacity is cut; all its pieces but the first are full. A null or empty text
     is one piece with the end id. Every row is a document of its own, also if its doc_id is null or repeated.
-    Other columns are ignored.
+    Other columns are ignored, and no rows give no rows.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +78,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:
-    """sequence_id, doc_ids, lengths and ids of each sequence of pieces from `cut_pieces` and `pack`."""
+    """sequence_id, doc_ids, lengths and ids of each sequence of pieces from `cut_pieces` and `pack`.
+
+    Null and repeated doc_ids are listed like any other. Other columns are ignored, and no pieces give no sequences.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return placed.groupBy("sequence_id").agg(
         pieces["doc_id"].alias("doc_ids"),

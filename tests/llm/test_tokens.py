@@ -127,6 +127,14 @@ def test_sequences_hold_their_pieces_ids_in_order(spark, as_if_large):
         assert sequence.ids == b"".join(packed(ids_of(BYTE_LEVEL, texts[doc_id], 0)) for doc_id in sequence.doc_ids)
 
 
+def test_sequences_list_null_and_repeated_ids(spark):
+    rows = [(0, 2, 7, 1, b"cccc"), (0, 0, None, 1, b"aaaa"), (0, 1, 7, 1, b"bbbb")]
+    placed = spark.createDataFrame(rows, "sequence_id long, offset long, doc_id long, length long, ids binary")
+    (sequence,) = packing.join_sequences(placed.selectExpr("*", "1 AS doc_ids", "2 AS lengths")).collect()
+    assert sequence == (0, [None, 7, 7], [1, 1, 1], b"aaaabbbbcccc")
+    assert packing.join_sequences(placed.limit(0)).isEmpty()
+
+
 def test_packing_carries_any_columns_and_rejects_impossible_lengths(spark):
     pieces = with_clashing_columns(spark.range(500)).drop("length").selectExpr("*", "if(id < 400, 3, 7) AS length")
     placed = packing.pack(pieces, 10)
