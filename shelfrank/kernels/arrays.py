@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -44,6 +45,20 @@ def unpack(column: ArrowColumn, width: int, dtype: type) -> np.ndarray:
     return values.reshape(-1, width)[rows.offset :]
 
 
+def unpack_floats(column: ArrowColumn, width: int) -> np.ndarray:
+    """In double precision, rows that `pack` was given in single or double precision."""
+    is_single, matrix = is_single_precision(column, width), np.empty((len(column), width))
+    if not is_single.any():
+        return unpack(column, width, np.float64)
+    for chosen, dtype in ((is_single, np.float32), (~is_single, np.float64)):
+        matrix[chosen] = unpack(column.filter(chosen), width, dtype)
+    return matrix
+
+
+def is_single_precision(column: ArrowColumn, width: int) -> np.ndarray:
+    return pc.binary_length(column).to_numpy() == 4 * width
+
+
 def pack_arrays(arrays: Iterable[np.ndarray]) -> bytes:
     """Arrays of any shapes and number types as one binary value."""
     stream = io.BytesIO()
@@ -63,6 +78,14 @@ def unpack_arrays(packed: pa.Scalar) -> list[np.ndarray]:
     return arrays
 
 
+def random_vectors(keys: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """Vectors of about unit length that depend only on the key, so that all tasks draw a key's vector alike."""
+    mixers = np.random.default_rng(seed).integers(2**64, size=(2, size), dtype=np.uint64) | 1
+    state = (keys.astype(np.uint64)[:, None] + 1) * mixers[0]
+    state = (state ^ (state >> 32)) * mixers[1]
+    return ((state >> 40).astype(np.float32) / 2**24 - 0.5) * math.sqrt(12 / size)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1; an all-zero row stays zero."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -156,6 +156,22 @@ def rank_across_tasks(
     return ranked.join(shifts, [key, "task"]).select(*frame.columns, rank, "key_rows")
 
 
+def running_totals(frame: DataFrame, key: str, order: str, amounts: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add each amount's sum over the rows of a non-null key: AMOUNT_so_far up to this `order`, and AMOUNT_total.
+
+    A window over the key would send all its rows to one task. Here each task continues from the sums of those before.
+    """
+    ranges = frame.repartitionByRange(task_count(frame), key, order)
+    ranges = scratch.keep(ranges.withColumn("task", F.spark_partition_id()))
+    of_key, in_task = Window.partitionBy(key), Window.partitionBy(key, "task").orderBy(order)
+    tasks = ranges.groupBy(key, "task").agg(*(F.sum(name).alias(name) for name in amounts))
+    for name in amounts:
+        earlier = F.sum(name).over(of_key.orderBy("task")) - F.col(name)
+        tasks = tasks.withColumns({f"{name}_so_far": earlier, f"{name}_total": F.sum(name).over(of_key)})
+    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_task) for name in amounts}
+    return ranges.join(tasks.drop(*amounts), [key, "task"]).withColumns(so_far).drop("task")
+
+
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """Each group's first rows, with their `place` from 1.
 
@@ -165,11 +181,11 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column
     return frame.withColumn("place", place).where(F.col("place") <= count)
 
 
-def with_ids(frame: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-    """Give rows with different `keys` different non-negative numbers, whatever their order and partitioning.
+def with_ids(frame: DataFrame, name: str, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Give rows with different `keys` different non-negative numbers `within` a group, whatever their partitioning.
 
     The low bits are a hash of the keys, and the high ones count the few rows that share this hash.
     """
     hashed = frame.withColumn(name, F.pmod(F.xxhash64(*keys), F.lit(_ID_HASHES)))
-    earlier = F.row_number().over(Window.partitionBy(name).orderBy(*keys)) - 1
+    earlier = F.row_number().over(Window.partitionBy(name, *within).orderBy(*keys)) - 1
     return hashed.repartition(task_count(frame), name).withColumn(name, earlier * _ID_HASHES + F.col(name))

@@ -46,10 +46,11 @@ class WordVectors:
     larger one the rows are cut into shards, and each shard is sent just the words that it uses.
     """
 
-    def __init__(self, table: DataFrame, size: int, unit_length: bool = True):
+    def __init__(self, table: DataFrame, size: int, unit_length: bool = True, shard_rows: int = 10_000):
         self.table = table.select("word", "embedding")
         self.size = size
         self.unit_length = unit_length
+        self.shard_rows = shard_rows
 
     def map(
         self, rows: DataFrame, keep: Sequence[str], texts: Mapping[str, Column], compute: Computation, added: str
@@ -84,7 +85,7 @@ class WordVectors:
     def _sharded(self, rows: DataFrame, texts: Sequence[str]) -> PandasCogroupedOps:
         """Pair runs of neighbouring rows, which tend to share their product's words, with those words."""
         spark = rows.sparkSession
-        run = F.expr(f"monotonically_increasing_id() div {GROUP_ROWS.of(spark)}")
+        run = F.expr(f"monotonically_increasing_id() div {min(self.shard_rows, GROUP_ROWS.of(spark))}")
         rows = Scratch(spark).keep(rows.withColumn("shard", run))
         word = F.explode(words(F.concat_ws(" ", *texts)))
         wanted = rows.select(F.col("shard").alias("wanted_by"), word.alias("word")).distinct()

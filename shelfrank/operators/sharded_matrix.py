@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -11,11 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.kernels.arrays import sparse_product, to_lists, unpack
-from shelfrank.operators.partitioning import balanced_join, shard_count
+from shelfrank.kernels.arrays import random_vectors, sparse_product, to_lists, unpack_floats
+from shelfrank.operators.partitioning import balanced_join, running_totals, shard_count
 from shelfrank.operators.reduction import sum_batches
-from shelfrank.operators.shards import Shards, ShardWork, Sums, contribution
-from shelfrank.session import SHARD_ENTRIES
+from shelfrank.operators.shards import Shards, Sums, contribution
+from shelfrank.session import SHARD_ENTRIES, SHUFFLED_SHARDS
 from shelfrank.sources.store import Scratch
 
 _SMALLEST_SHARD = 20_000
@@ -42,29 +42,32 @@ class Product(NamedTuple):
 class ShardedMatrix:
     """The entries (row, column, value) in shards of whole rows, for vectors of `width` numbers.
 
-    Shards exchange a vector per shared column. If the entries have few rows, M is therefore their transpose.
-    A row that is too long for a shard, such as that of a word found everywhere, is scattered over all of
+    Shards exchange a vector per shared column, so beyond a handful of shards, rows with common columns are put
+    together. A row that is too long for a shard, such as that of a word found everywhere, is scattered over all of
     them, and its pieces are added up in a step of their own.
+
+    The columns' vectors only have to span a good subspace, and travel in single precision; all that is computed from
+    them is exact. If the entries have few rows, M is their transpose. Its vectors are then results, and few.
     """
 
     def __init__(self, entries: DataFrame, width: int, scratch: Scratch):
         spark, self._width = entries.sparkSession, width
         size, rows, columns = entries.agg(F.count("*"), *map(F.approx_count_distinct, ("row", "column"))).first()
-        longest = SHARD_ENTRIES.of(spark) // 4
+        longest, count = SHARD_ENTRIES.of(spark) // 4, shard_count(size, _SMALLEST_SHARD, SHARD_ENTRIES.of(spark))
         self.transposed = rows <= min(columns, longest)
+        self._precision = np.float64 if self.transposed else np.float32
         if self.transposed:
             entries = entries.select("column", "row", "value").toDF("row", "column", "value")
 
-        lengths = entries.groupBy("row").agg(F.count("*").alias("length")).where(F.col("length") > longest)
-        self._has_long_rows = min(rows, columns) > longest and not lengths.isEmpty()
-        if self._has_long_rows:
-            entries = balanced_join(entries, scratch.keep(lengths), ["row"], spread_by="column")
+        if count > SHUFFLED_SHARDS.of(spark) or min(rows, columns) > longest:
+            homes = scratch.keep(_homes(entries, count, longest, scratch))
+            entries = balanced_join(entries, homes, ["row"], spread_by="column")
+            self._has_long_rows = not homes.where(F.isnotnull("length")).isEmpty()
         else:
-            entries = entries.withColumn("length", F.lit(None).cast("long"))
-
-        count = shard_count(size, _SMALLEST_SHARD, SHARD_ENTRIES.of(spark))
-        shard = F.pmod(F.hash("row", F.when(F.col("length").isNotNull(), F.col("column"))), count)
-        self._shards = Shards(entries.withColumn("shard", shard), count, _column_keys, scratch)
+            entries = entries.withColumns({"home": F.pmod(F.hash("row"), count), "length": F.lit(None).cast("long")})
+            self._has_long_rows = False
+        shard = F.when(F.isnull("length"), F.col("home")).otherwise(F.pmod(F.hash("column"), count)).alias("shard")
+        self._shards = Shards(entries.select(shard, "row", "column", "value", "length"), count, _column_keys, scratch)
 
     def random_product(self, seed: int) -> Product:
         """The product with a random matrix in place of the image."""
@@ -75,7 +78,7 @@ class ShardedMatrix:
         columns = _of_kind(product.sums, _COLUMN)
         if not self._has_long_rows:
             return columns
-        long_rows = self._shards.step(partial(_long_row_step, width=self._width), columns, self._width, np.float64)
+        long_rows = self._shards.step(partial(_long_row_step, width=self._width), columns, self._width)
         return columns.union(long_rows)
 
     def product(self, basis: Sums, transforms: Transforms) -> Product:
@@ -96,13 +99,27 @@ class ShardedMatrix:
         """Free the space of a product that nothing will read again."""
         self._shards.release(product.sums)
 
-    def _product(self, work: ShardWork, basis: Sums | None) -> Product:
+    def _product(self, work: Callable[..., pa.Table], basis: Sums | None) -> Product:
         width = self._width
-        sums = self._shards.step(work, basis, width, np.float64)
+        sums = self._shards.step(partial(work, precision=self._precision), basis, width)
         summary = sum_batches(sums.table(), partial(_summary, width=width), (2 * width + 1, width))
         return Product(sums, summary[:width], summary[width:-1], summary[-1])
 
 
+def _homes(entries: DataFrame, count: int, longest: int, scratch: Scratch) -> DataFrame:
+    """Each row's `home` shard, and its `length` if it is too long for one.
+
+    Rows are sorted by the least hashes of their columns, which two rows share the more likely the more columns they
+    have in common (Chierichetti et al., 2009). That order is cut into shards of equally many entries.
+    """
+    least_hashes = (F.min(F.xxhash64("column", F.lit(seed))) for seed in range(2))
+    rows = entries.groupBy("row").agg(F.count("*").alias("length"), F.struct(*least_hashes, "row").alias("order"))
+    rows = scratch.keep(rows.withColumn("is_long", F.col("length") > longest))
+    home = ((F.col("length_so_far") - 1) / F.col("length_total") * count).cast("int").alias("home")
+    in_order = running_totals(rows, "is_long", "order", ["length"], scratch)
+    return in_order.select("row", home, F.when(F.col("is_long"), F.col("length")).alias("length"))
+
+
 def _keys(ids: np.ndarray, kind: int) -> np.ndarray:
     return ids * len(_KINDS) + kind
 
@@ -116,7 +133,7 @@ def _of_kind(sums: Sums, kind: int) -> Sums:
 
 
 def _transformed(packed: pa.Array, transforms: Transforms) -> np.ndarray:
-    return reduce(np.matmul, transforms, unpack(packed, len(transforms[0]), np.float64))
+    return reduce(np.matmul, transforms, unpack_floats(packed, len(transforms[0])))
 
 
 def _unpacked(sums: Sums, kind: int, transforms: Transforms) -> DataFrame:
@@ -129,7 +146,7 @@ def _unpacked(sums: Sums, kind: int, transforms: Transforms) -> DataFrame:
 
 
 def _summary(sums: pa.RecordBatch, width: int) -> np.ndarray:
-    (ids, kinds), vectors = np.divmod(sums["key"].to_numpy(), len(_KINDS)), unpack(sums["vector"], width, np.float64)
+    (ids, kinds), vectors = np.divmod(sums["key"].to_numpy(), len(_KINDS)), unpack_floats(sums["vector"], width)
     columns, image_gram = vectors[kinds == _COLUMN], np.zeros((width, width))
     image_gram[ids[kinds == _GRAM_ROW]] = vectors[kinds == _GRAM_ROW]
     return np.vstack([columns.T @ columns, image_gram, (2 + np.sin(ids[kinds == _COLUMN])) @ columns])
@@ -157,31 +174,31 @@ class _Block:
         image[self.is_long] = vectors[~is_column]
         return image
 
-    def product(self, image: np.ndarray) -> pa.Table:
+    def product(self, image: np.ndarray, precision: type) -> pa.Table:
         """This shard's part of M' times the image, and of the image's Gram matrix."""
         columns = sparse_product(self._columns, self._rows, self._values, image, len(self._column_ids))
         gram = (image.T * self._shares) @ image
         return pa.concat_tables(
             [
-                contribution(self._entries, _keys(self._column_ids, _COLUMN), columns),
+                contribution(self._entries, _keys(self._column_ids, _COLUMN), columns.astype(precision, copy=False)),
                 contribution(self._entries, _keys(np.arange(len(gram)), _GRAM_ROW), gram, reply=False),
             ]
         )
 
 
-def _random_step(entries: pa.Table, _: None, width: int, seed: int) -> pa.Table:
-    block, random = _Block(entries), np.random.default_rng([seed, entries["shard"][0].as_py()])
-    return block.product(random.random((len(block.ids), width)) - 0.5)
+def _random_step(entries: pa.Table, _: None, width: int, seed: int, precision: type) -> pa.Table:
+    block = _Block(entries)
+    return block.product(random_vectors(block.ids, width, seed).astype(float), precision)
 
 
-def _power_step(entries: pa.Table, basis: pa.Table, transforms: Transforms) -> pa.Table:
+def _power_step(entries: pa.Table, basis: pa.Table, transforms: Transforms, precision: type) -> pa.Table:
     block = _Block(entries)
-    return block.product(block.image(basis, transforms))
+    return block.product(block.image(basis, transforms), precision)
 
 
 def _long_row_step(entries: pa.Table, columns: pa.Table, width: int) -> pa.Table:
     block = _Block(entries)
-    pieces = block.times(unpack(columns["vector"], width, np.float64))[block.is_long]
+    pieces = block.times(unpack_floats(columns["vector"], width))[block.is_long]
     return contribution(entries, _keys(block.ids[block.is_long], _LONG_ROW), pieces)
 
 

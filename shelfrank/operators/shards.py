@@ -4,13 +4,17 @@ In each step every shard works on its rows and contributes a vector for each key
 shard uses is private, and its vector stays with the shard. The others are summed by key, and each sum goes back
 only to the shards that use it. Rows and private vectors lie in bucketed tables, so only shared vectors are shuffled.
 A handful of shards simply shuffle all their vectors, which gives the same sums in fewer jobs.
+
+Vectors may also last from step to step. Shards then send updates only for the keys that they have touched, and are
+sent only the vectors that they have asked for.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from typing import NamedTuple
+from functools import partial
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +22,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfrank.kernels.arrays import contiguous, pack, sparse_product, to_lists, unpack
+from shelfrank.kernels.arrays import contiguous, is_single_precision, pack, sparse_product, unpack_floats
 from shelfrank.session import GROUP_ROWS, SHUFFLED_SHARDS
 from shelfrank.sources.store import Scratch
 
 ShardWork = Callable[[pa.Table, pa.Table | None], pa.Table]
+Merge = Callable[[pa.Table], pa.Table]
 
 _SUMS = "shard int, key long, shards array<int>, vector binary"
-# The fewest buckets in which Spark's hash keeps eight shards apart, and the most that Spark allows.
-_BUCKETS = (22, 100_000)
+# Shards are numbered from here on, where Spark's hash gives the first 2, 4 and 8 numbers one of as many buckets each.
+_FIRST_SHARD = 1404
+_MOST_BUCKETS = 1 << 16
+# In place of a sender, this marks a key's vector from before the updates.
+_STORED = -1
+
+
+class UpdateRule(Protocol):
+    """How packed updates add up. `owners` has, for each update, the position of its key."""
+
+    def combine(self, keys: np.ndarray, owners: np.ndarray, updates: pa.Array) -> pa.Array:
+        """One update for each key."""
+
+    def apply(self, keys: np.ndarray, stored: pa.Array, owners: np.ndarray, updates: pa.Array) -> pa.Array:
+        """Each key's vector after the updates. `stored` is null for a new key."""
 
 
 class Sums(NamedTuple):
@@ -49,18 +67,23 @@ class Sums(NamedTuple):
 class Shards:
     """Rows with an int column `shard` from 0 to count - 1, laid out once as one packed block for each shard.
 
-    `keys_of` tells which keys a shard's rows use. A contribution to any other key counts as shared.
+    `keys_of` tells which keys a shard's rows use. A contribution to any other key counts as shared. Shards that
+    are too small for a task each may be given a lower number of `tasks`.
     """
 
-    def __init__(self, rows: DataFrame, count: int, keys_of: Callable[[pa.Table], np.ndarray], scratch: Scratch):
-        self.count, self._scratch, self._buckets = count, scratch, int(np.clip(count, *_BUCKETS))
+    def __init__(
+        self, rows: DataFrame, count: int, keys_of: Callable[[pa.Table], np.ndarray], scratch: Scratch, tasks: int = 0
+    ):
+        self.count, self._scratch, self._owners = count, scratch, min(tasks or count, count)
+        self._buckets = min(1 << (self._owners - 1).bit_length(), _MOST_BUCKETS)
         self._keeps_private = keeps_private = count > SHUFFLED_SHARDS.of(scratch.spark)
 
         def lay_out(own: pa.Table) -> pa.Table:
             keys = pa.array([keys_of(own) if keeps_private else []], pa.list_(pa.int64()))
             return pa.table({"shard": own["shard"][:1], "rows": [_serialised(own)], "keys": keys})
 
-        blocks = self._bucketed(rows).applyInArrow(lay_out, "shard int, rows binary, keys array<long>")
+        numbered = rows.withColumn("shard", F.col("shard") + _FIRST_SHARD)
+        blocks = self._bucketed(numbered).applyInArrow(lay_out, "shard int, rows binary, keys array<long>")
         blocks = scratch.keep_bucketed(blocks, "shard", self._buckets)
         self._layout = blocks.withColumnRenamed("keys", "private_keys")
         if keeps_private:
@@ -74,29 +97,52 @@ class Shards:
         """Call `work` with each shard's rows and its part of `sums` (key, vector), sorted by key."""
         return self._apply(lambda rows, vectors, _: work(rows, vectors), sums, schema)
 
-    def step(self, work: ShardWork, sums: Sums | None, width: int, dtype: type) -> Sums:
+    def step(self, work: ShardWork, sums: Sums | None, width: int) -> Sums:
         """The next sums, stored, from the `contribution` that `work` returns for each shard.
 
-        With very many shards, a key's vectors are first summed within groups of senders.
+        A sum has the precision of its terms. With very many shards, these are first summed within groups of senders.
         """
 
         def contribute(rows: pa.Table, vectors: pa.Table | None, private_keys: pa.Array) -> pa.Table:
             added = work(rows, vectors)
             return added.append_column("is_private", pc.is_in(added["key"], private_keys))
 
-        def add_up(contributions: pa.Table) -> pa.Table:
-            return _add_by_key(contributions, width, dtype)
+        add_up = partial(_merged, partial(_totals, width))
+        return self._exchange(contribute, sums, add_up, add_up)
+
+    def update(self, work: ShardWork, state: Sums | None, rule: UpdateRule) -> Sums:
+        """All vectors, stored, after the `sparse_updates` that `work` returns for each shard."""
+        combine, apply = (partial(_merged, partial(merge, rule)) for merge in (_combined, _updated))
+
+        def contribute(rows: pa.Table, vectors: pa.Table | None, private_keys: pa.Array) -> pa.Table:
+            sent = work(rows, vectors)
+            is_private = pc.is_in(sent["key"], private_keys)
+            own = [sent.filter(is_private)]
+            if vectors is not None:
+                kept = vectors.filter(pc.is_in(vectors["key"], private_keys))
+                own.append(_addressed(_STORED, kept["key"].to_numpy(), contiguous(kept["vector"]), False))
+            result = pa.concat_tables([apply(pa.concat_tables(own)), sent.filter(pc.invert(is_private))])
+            return result.append_column("is_private", pc.is_in(result["key"], private_keys))
+
+        nobody = {"shard": F.lit(_STORED), "shards": F.array().cast("array<int>")}
+        return self._exchange(contribute, state, combine, apply, state and state.shared.withColumns(nobody))
+
+    def _exchange(
+        self, contribute: Callable, sums: Sums | None, partly: Merge, wholly: Merge, stored: DataFrame | None = None
+    ) -> Sums:
+        def by_owner(rows: DataFrame, groups: int, merge: Merge) -> DataFrame:
+            owned = rows.withColumn("owner", F.pmod(F.hash("key", F.col("shard") % groups), self._owners))
+            grouped = owned.repartitionById(self._owners, "owner").groupBy("owner")
+            return grouped.applyInArrow(lambda own: merge(own), _SUMS)
 
         contributions = self._apply(contribute, sums, f"{_SUMS}, is_private boolean")
         own = contributions.limit(0)
         if self._keeps_private:
             own = contributions = self._scratch.keep_bucketed(contributions, "shard", self._buckets)
         shared, groups = contributions.where("NOT is_private").drop("is_private"), self.count
-        while groups > 1:
-            groups = math.ceil(groups / self._fan)
-            owned = shared.withColumn("owner", F.pmod(F.hash("key", F.col("shard") % groups), self.count))
-            shared = owned.repartitionById(self.count, "owner").groupBy("owner").applyInArrow(add_up, _SUMS)
-        return Sums(own, self._scratch.keep(shared))
+        while (groups := math.ceil(groups / self._fan)) > 1:
+            shared = by_owner(shared, groups, partly)
+        return Sums(own, self._scratch.keep(by_owner(shared if stored is None else shared.union(stored), 1, wholly)))
 
     def release(self, sums: Sums) -> None:
         """Free the space of a step's sums that nothing will read again."""
@@ -140,9 +186,21 @@ class Shards:
 
 def contribution(rows: pa.Table, keys: np.ndarray, vectors: np.ndarray, reply: bool = True) -> pa.Table:
     """What the shard that holds `rows` adds to some different keys, and whether it wants their sums."""
-    sender = np.full((len(keys), 1), rows["shard"][0].as_py(), np.int32)
-    recipients = to_lists(sender if reply else sender[:, :0])
-    return pa.table({"shard": sender.ravel(), "key": keys, "shards": recipients, "vector": pack(vectors)})
+    return _addressed(rows["shard"][0].as_py(), keys, pack(vectors), reply)
+
+
+def sparse_updates(rows: pa.Table, keys: np.ndarray, updates: pa.Array, wanted: np.ndarray) -> pa.Table:
+    """The updates that the shard of `rows` has for some different keys, and the keys whose vectors it needs next."""
+    every_key = np.concatenate([keys, np.setdiff1d(wanted, keys, assume_unique=True)])
+    padded = pa.concat_arrays([updates, pa.nulls(len(every_key) - len(keys), updates.type)])
+    return _addressed(rows["shard"][0].as_py(), every_key, padded, np.isin(every_key, wanted))
+
+
+def _addressed(sender: int, keys: np.ndarray, vectors: pa.Array, reply: np.ndarray | bool) -> pa.Table:
+    senders = np.full(len(keys), sender, np.int32)
+    offsets = np.cumulative_sum(np.broadcast_to(reply, len(keys)), dtype=np.int32, include_initial=True)
+    recipients = pa.ListArray.from_arrays(offsets, senders[: offsets[-1]])
+    return pa.table({"shard": senders, "key": keys, "shards": recipients, "vector": vectors})
 
 
 def _serialised(table: pa.Table) -> bytes:
@@ -152,12 +210,43 @@ def _serialised(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _add_by_key(contributions: pa.Table, width: int, dtype: type) -> pa.Table:
-    keys, senders = contributions["key"].to_numpy(), contributions["shard"].to_numpy()
+class _Terms(NamedTuple):
+    """Different keys, and for the rows of a table in order of key and sender: their places and their key's position."""
+
+    keys: np.ndarray
+    places: np.ndarray
+    owners: np.ndarray
+    table: pa.Table
+
+    def where(self, condition: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+        """The owners and the vectors of the rows that meet the condition and have one."""
+        chosen = pc.and_(condition, self.table["vector"].is_valid()).to_numpy()[self.places]
+        return self.owners[chosen], contiguous(self.table["vector"].take(self.places[chosen]))
+
+
+def _merged(merge: Callable[[_Terms], pa.Array], rows: pa.Table) -> pa.Table:
+    """One row for each key, with all who want its vector."""
+    keys, senders = rows["key"].to_numpy(), rows["shard"].to_numpy()
     order = np.lexsort((senders, keys))
-    distinct, starts, row = np.unique(keys[order], return_index=True, return_inverse=True)
-    vectors = unpack(contributions["vector"], width, dtype)
-    totals = sparse_product(row, order, np.ones(len(order)), vectors, len(distinct))
-    lists = contiguous(contributions["shards"]).take(order)
+    distinct, starts, owners = np.unique(keys[order], return_index=True, return_inverse=True)
+    vectors, lists = merge(_Terms(distinct, order, owners, rows)), contiguous(rows["shards"]).take(order)
     recipients = pa.ListArray.from_arrays(lists.offsets.take(np.append(starts, len(order))), lists.values)
-    return pa.table({"shard": senders[order[starts]], "key": distinct, "shards": recipients, "vector": pack(totals)})
+    return pa.table({"shard": senders[order[starts]], "key": distinct, "shards": recipients, "vector": vectors})
+
+
+def _totals(width: int, terms: _Terms) -> pa.Array:
+    packed, count = terms.table["vector"], len(terms.keys)
+    totals = sparse_product(terms.owners, terms.places, np.ones(len(packed)), unpack_floats(packed, width), count)
+    is_single = np.bincount(terms.owners, is_single_precision(packed, width)[terms.places], count) > 0
+    return pc.if_else(is_single, pack(np.float32(totals)), pack(totals)) if is_single.any() else pack(totals)
+
+
+def _combined(rule: UpdateRule, terms: _Terms) -> pa.Array:
+    return rule.combine(terms.keys, *terms.where(pc.not_equal(terms.table["shard"], _STORED)))
+
+
+def _updated(rule: UpdateRule, terms: _Terms) -> pa.Array:
+    is_stored = pc.equal(terms.table["shard"], _STORED)
+    owners, vectors = terms.where(is_stored)
+    stored = vectors.take(pc.index_in(np.arange(len(terms.keys)), pa.array(owners)))
+    return rule.apply(terms.keys, stored, *terms.where(pc.invert(is_stored)))

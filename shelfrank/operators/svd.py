@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from shelfrank.operators.sharded_matrix import ShardedMatrix
 from shelfrank.sources.store import Scratch
 
+TOLERANCE = 0.03
+
 _OVERSAMPLING = 50
 _NEGLIGIBLE = 1e-12
 
@@ -32,7 +34,9 @@ class Decomposition:
     directions: DataFrame
 
 
-def truncated_svd(entries: DataFrame, rank: int, seed: int, scratch: Scratch, tolerance: float = 0.03) -> Decomposition:
+def truncated_svd(
+    entries: DataFrame, rank: int, seed: int, scratch: Scratch, tolerance: float = TOLERANCE
+) -> Decomposition:
     """Decompose the uncentred matrix with the entries (row, column, value); ids must not be negative.
 
     It iterates until the captured energy grows by less than `tolerance`, and no singular value by more

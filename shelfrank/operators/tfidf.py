@@ -1,6 +1,7 @@
 """TF-IDF over words and runs of words, as tables. The vocabulary is never capped, hashed or collected.
 
 Each field is fitted on its own. A distinct text is one row of `documents` and counts `copies` times.
+Ids are unique within a field and do not depend on its name, so the same texts always give the same model.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ _TOKEN = r"[\p{L}\p{N}]{2,}"
 
 def documents(texts: DataFrame, stop_words: DataFrame, term_lengths: Sequence[int] = TERM_LENGTHS) -> DataFrame:
     """`distinct_texts` rows with a text_id and, in place of the text, its terms."""
-    return with_terms(with_ids(texts, "text_id", ["field", "text_key"]), stop_words, term_lengths).drop("text")
+    return with_terms(with_ids(texts, "text_id", ["text_key"], ["field"]), stop_words, term_lengths).drop("text")
 
 
 def with_terms(texts: DataFrame, stop_words: DataFrame, term_lengths: Sequence[int] = TERM_LENGTHS) -> DataFrame:
@@ -87,7 +88,7 @@ def vocabulary(docs: DataFrame) -> DataFrame:
     )
     idf = F.log((1 + F.col("documents")) / (1 + F.col("document_count"))) + 1
     terms = counts.join(F.broadcast(one_row_per_field), "field").withColumn("idf", idf).drop("documents")
-    return with_ids(terms, "term_id", ["term", "field"])
+    return with_ids(terms, "term_id", ["term"], ["field"])
 
 
 def weights(docs: DataFrame, terms: DataFrame, keep: Sequence[str] = ("text_id", "text_key", "copies")) -> DataFrame:

@@ -22,10 +22,10 @@ STAGES = {
     "fuzzy": (1, ["processed"]),
     "catalogue_texts": (1, ["processed_*"]),
     "open_vocabulary": (1, ["processed"]),
-    "*_documents": (2, ["processed", "catalogue_texts"]),
-    "*_vocabulary": (2, ["*_documents"]),
+    "*_documents": (3, ["processed", "catalogue_texts"]),
+    "*_vocabulary": (3, ["*_documents"]),
     "*_weights": (1, ["*_vocabulary"]),
-    "*_space": (2, ["*_weights"]),
+    "*_space": (3, ["*_weights"]),
     "postings": (1, ["*_vocabulary"]),
     "term_cosines": (1, ["*_weights", "text_keys"]),
     "lsa": (1, ["*_space", "text_keys"]),
@@ -34,13 +34,14 @@ STAGES = {
     "word_counts": (2, ["corpus"]),
     "encoded_corpus": (2, ["word_counts"]),
     "cooccurrence*": (1, ["encoded_corpus"]),
-    "*ppmi_*_model": (2, ["cooccurrence*"]),
+    "*ppmi_*_model": (3, ["cooccurrence*"]),
     "ridge_model": (1, ["lexical"]),
-    "*_model": (2, ["encoded_corpus"]),
+    "concept_*": (1, ["*_space"]),
+    "*_model": (3, ["encoded_corpus"]),
     "saved_vector_features": (1, ["processed"]),
     "pair_features": (1, ["lexical", "fuzzy", "term_cosines", "saved_vector_features"]),
     "*_features": (1, ["*_model", "text_keys"]),
-    "*_fit": (2, ["fuzzy", "lsa", "attribute_lsa", "*_features"]),
+    "*_fit": (3, ["lsa", "attribute_lsa", "pair_features", "*_features"]),
     "winner*": (1, ["*_fit"]),
     "scores": (1, ["ridge_model"]),
     "current_descriptions": (1, ["typed_*"]),

@@ -81,16 +81,17 @@ def test_a_step_shuffles_only_the_vectors_that_shards_share(spark, plan, configu
     configure(SHUFFLED_SHARDS.key, 2)
 
     def keys_of(rows):
-        return np.array([0, 1 + rows["shard"][0].as_py()])
+        return np.array([0, 1 + rows["id"][0].as_py()])
 
     def count_up(rows, sums):
         return contribution(rows, keys_of(rows), np.ones((2, 1)))
 
     with Scratch(spark) as scratch:
-        shards = Shards(spark.range(3).selectExpr("int(id) AS shard"), 3, keys_of, scratch)
-        sums = shards.step(count_up, None, 1, np.float64)
+        shards = Shards(spark.range(3).selectExpr("id", "int(id) AS shard"), 3, keys_of, scratch)
+        sums = shards.step(count_up, None, 1)
         assert [row.key for row in sums.shared.collect()] == [0]
         seen = shards.apply(lambda rows, own: own, sums, "key long, vector binary")
         assert plan(seen).count("Exchange") == 1
+        assert seen.select(F.spark_partition_id()).distinct().count() == 3
         received = sorted((key, *np.frombuffer(own)) for key, own in seen.collect())
         assert received == [(0, 3)] * 3 + [(1, 1), (2, 1), (3, 1)]
