@@ -63,6 +63,17 @@ class Store:
                 logger.info("%s %s", action, name)
         return json.loads(files.read_text(self.spark, path))
 
+    def saved_by(self, name: str, key: str, save: Callable[[str], None]) -> str:
+        """The folder that is stored under the name and key. If there is none, `save` is first given a new path."""
+        folder = self.folder(name, key)
+
+        def write() -> dict:
+            attempt = files.unique_name("attempt")
+            save(f"{folder}/{attempt}")
+            return {"data": attempt}
+
+        return f"{folder}/{self.document(name, key, write)['data']}"
+
     def table(self, name: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table stored under the name and key, built first if there is none."""
         folder = self.folder(name, key)
