@@ -19,12 +19,12 @@ from pyspark.sql.types import StructType
 
 from shelfrank.kernels.arrays import row_dots, sparse_product, to_lists, to_matrix, unit_rows
 from shelfrank.operators.partitioning import balanced_join, top_per_group
+from shelfrank.operators.reduction import sum_batches
 from shelfrank.session import GROUP_ROWS
 from shelfrank.sources.store import Scratch
 
 _ROWS_PER_PRODUCT = 256
 _LLOYD_STEPS = 6
-_FIRST_CELLS = 8
 
 
 def exact_neighbours(
@@ -47,46 +47,51 @@ class CellTree:
     gains cells and levels as the items grow in number.
     """
 
-    def __init__(self, items: DataFrame, scratch: Scratch, cell_items: int = 16, branches: int = 1024):
-        self._scratch, self._levels = scratch, []
+    def __init__(self, items: DataFrame, scratch: Scratch, cell_items: int = 48, branches: int = 1024):
+        self._scratch, self.levels = scratch, []
         cells = max(1.0, items.count() / cell_items)
         depth, filed = max(1, math.ceil(math.log(cells, branches))), _in_root(items.select("item", "embedding"))
-        for level in range(1, depth + 1):
-            members = filed.withColumnRenamed("item", "query")
-            centres = scratch.keep(_fit_centres(members, round(cell_items * cells ** (1 - level / depth)), scratch))
+        for level in range(depth):
+            members, size = filed.withColumnRenamed("item", "query"), cell_items * cells ** (1 - (level + 1) / depth)
+            centres = scratch.keep(_fit_centres(members, round(size), scratch))
             nearest = _best(_search_cells(members, centres, 1, scratch), 1).select("query", "item").toDF("item", "cell")
-            filed = scratch.keep(filed.drop("cell").join(nearest, "item"))
-            self._levels.append(scratch.keep(centres.join(filed.select("cell").distinct().toDF("item"), "item")))
-        self._items, self._cells = filed, self._levels[-1].count()
+            filed = scratch.keep(filed.drop("cell").join(nearest, "item").withColumn(f"cell_{level}", F.col("cell")))
+            self.levels.append(scratch.keep(centres.join(filed.select("cell").distinct().toDF("item"), "item")))
+        self._items = filed
 
-    def neighbours(self, queries: DataFrame, count: int, tolerance: float = 0.1) -> DataFrame:
+    def neighbours(self, queries: DataFrame, count: int, recall: float = 0.97, trials: int = 300) -> DataFrame:
         """query, item, true similarity and place of about the nearest items.
 
-        Each query searches its nearest cells and then twice as many, again and again. It stops for itself, as soon
-        as it has `count` items and no more than the share `tolerance` of them came from the added cells.
+        Each query goes down the tree once, keeping its nearest cells on every level. How many it keeps is measured
+        first: `trials` of the queries are searched exactly, and enough cells are kept to find the share `recall` of
+        their true neighbours. So the recall holds however deep the tree and however spread out the items are.
         """
-        scratch, active, width = self._scratch, queries.select("query", "embedding"), _FIRST_CELLS
-        found = searched = None
-        while True:
-            wanted = self._nearest_cells(active, width)
-            fresh = scratch.keep(wanted if searched is None else wanted.join(searched, ["query", "cell"], "anti"))
-            more = _best(_search_cells(fresh, self._items, count, scratch), count).withColumn("width", F.lit(width))
-            found = scratch.keep(more if found is None else _best(found.union(more), count))
-            searched = fresh if searched is None else searched.union(fresh)
-            is_open = (F.count_if(F.col("width") == width) > tolerance * count) | (F.count("*") < count)
-            unsettled = found.groupBy("query").agg(is_open.alias("is_open")).where("is_open")
-            active = scratch.keep(active.join(unsettled, "query", "semi"))
-            if width >= self._cells or active.isEmpty():
-                return found.drop("width")
-            width *= 2
-
-    def _nearest_cells(self, queries: DataFrame, width: int) -> DataFrame:
-        """Each query once for each of its nearest lowest cells, found by going down the tree with that many at once."""
+        scratch, queries = self._scratch, queries.select("query", "embedding")
+        tried = scratch.keep(queries.orderBy(F.xxhash64("query"), "query").limit(trials))
+        truth = _best(_search_cells(_in_root(tried), _in_root(self._items), count, scratch), count)
+        truth = scratch.keep(truth.join(self._items.drop("embedding"), "item").join(tried, "query"))
         probes = _in_root(queries)
-        for level, centres in enumerate(self._levels):
-            nearest = _search_cells(self._scratch.keep(probes) if level else probes, centres, width, self._scratch)
-            probes = _best(nearest, width).select("query", "item").toDF("query", "cell").join(queries, "query")
-        return probes
+        for level, centres in enumerate(self.levels):
+            ranks = _ranks_of_cells(truth.select("embedding", F.col(f"cell_{level}").alias("item")), centres)
+            needed = np.quantile(ranks, 1 - (1 - recall) / len(self.levels), method="higher") if len(ranks) else 0
+            # No cell is empty, so `count` cells hold enough items.
+            width = max(int(needed), count)
+            nearest = _best(_search_cells(probes, centres, width, scratch), width).select("query", "item")
+            probes = scratch.keep(nearest.toDF("query", "cell")).join(queries, "query")
+        return _best(_search_cells(probes, self._items, count, scratch), count)
+
+
+def _ranks_of_cells(wanted: DataFrame, centres: DataFrame) -> np.ndarray:
+    """For a few pairs of a query's embedding and a centre's item: how many centres are at least as near as that one."""
+    pairs = wanted.join(centres.select("item", F.col("embedding").alias("centre")), "item").toArrow()
+    sources = unit_rows(to_matrix(pairs["embedding"]))
+    least = row_dots(sources, unit_rows(to_matrix(pairs["centre"]))) - 1e-9
+
+    def as_near(batch: pa.RecordBatch) -> np.ndarray:
+        pieces = np.array_split(unit_rows(to_matrix(batch["embedding"])), 1 + len(batch) // _ROWS_PER_PRODUCT)
+        return sum((piece @ sources.T >= least).sum(axis=0) for piece in pieces)
+
+    return sum_batches(centres.select("embedding"), as_near, least.shape) if len(least) else least
 
 
 def _in_root(frame: DataFrame) -> DataFrame:

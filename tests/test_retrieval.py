@@ -75,8 +75,28 @@ def test_a_tree_of_several_levels_and_split_cells_finds_the_nearest(spark, confi
         return small_table(spark, enumerate(vectors.tolist()), f"{key} long, embedding array<double>")
 
     with Scratch(spark) as scratch:
-        index = CellTree(table("item", points[100:]), scratch, branches=12)
+        index = CellTree(table("item", points[100:]), scratch, cell_items=16, branches=12)
         found = index.neighbours(table("query", points[:100]), 5).collect()
     fifth = np.sort(points[:100] @ points[100:].T)[:, -5]
     assert len({(row.query, row.item) for row in found}) == 500
     assert np.mean([row.similarity >= fifth[row.query] - 1e-9 for row in found]) >= 0.95
+
+
+@pytest.mark.parametrize(("branches", "levels"), [(16, 2), (6, 3)])
+def test_deeper_trees_keep_their_recall_on_pooled_texts(spark, medium, branches, levels):
+    words = unit_rows(np.array([vector for _, vector in read_rows(medium, SAVED_VECTORS) if any(vector)]))
+    chance, frequency = np.random.default_rng(0), 1 / np.arange(10, len(words) + 10)
+    texts, searches = (
+        unit_rows(words[chance.choice(len(words), shape, p=frequency / frequency.sum())].sum(axis=1))
+        for shape in ((3_000, 40), (600, 3))
+    )
+    with Scratch(spark) as scratch:
+        items, queries = (
+            scratch.keep(small_table(spark, enumerate(own.tolist()), f"{key} long, embedding array<double>"))
+            for key, own in (("item", texts), ("query", searches))
+        )
+        index = CellTree(items, scratch, cell_items=16, branches=branches)
+        found = index.neighbours(queries, 10, trials=100).collect()
+    tenth = np.sort(searches @ texts.T)[:, -10]
+    assert len(index.levels) == levels and len({(row.query, row.item) for row in found}) == 6_000
+    assert np.mean([row.similarity >= tenth[row.query] - 1e-9 for row in found]) >= 0.93
