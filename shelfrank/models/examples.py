@@ -53,6 +53,13 @@ class Examples:
         """The training rows alone, with their first fold in the place of the test rows."""
         return Examples(self.train, self.names, ValidationSplit(*astuple(self.split)))
 
+    @cached_property
+    def without_test_rows(self) -> Examples:
+        """What a regressor is shown, so that it cannot learn from test labels even by mistake."""
+        shown = replace(self, rows=self.train)
+        vars(shown).update(train=self.train, _training_summary=self._training_summary)
+        return shown
+
     @cached_property
     def train(self) -> DataFrame:
         return self.rows.where(~self.split.is_test(F.col("id")))

@@ -6,7 +6,7 @@ also serves every penalty, fold and subset of features, and a stream can keep a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,11 +67,15 @@ class Moments:
 
     def fit(self, penalty: float = PENALTY) -> RidgeModel:
         """Minimise summed squared errors plus `penalty` times the squared coefficients, unscaled."""
+        return self.linear_model(lambda scatter, own: np.linalg.solve(scatter + penalty * np.eye(len(own)), own))
+
+    def linear_model(self, solve: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> RidgeModel:
+        """The model whose slopes `solve` finds from the centred products among features and with the label."""
         if not self.rows:
             return RidgeModel(self.names, [0.0] * len(self.names), None)
         means = self.sums[0, 1:] / self.rows
         scatter = self.sums[1:, 1:] - self.rows * np.outer(means, means)
-        slopes = np.linalg.solve(scatter[:-1, :-1] + penalty * np.eye(len(self.names)), scatter[:-1, -1])
+        slopes = solve(scatter[:-1, :-1], scatter[:-1, -1])
         return RidgeModel(self.names, slopes.tolist(), float(means[-1] - means[:-1] @ slopes))
 
     def rmse(self, model: RidgeModel) -> float | None:

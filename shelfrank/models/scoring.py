@@ -10,10 +10,15 @@ from shelfrank.operators import assemble, lexical
 from shelfrank.operators.partitioning import top_per_group
 
 
-def score_results(results: DataFrame, processed_products: DataFrame, model: Model) -> DataFrame:
-    """Treat each result, which must be there once, like a judgement; average over its brand rows."""
+def describe_results(results: DataFrame, processed_products: DataFrame) -> DataFrame:
+    """Treat each result, which must be there once, like a judgement: a row with `features` for each brand row."""
     pairs = lexical.with_features(assemble.merge_processed(results, processed_products, key="result_id"))
-    predicted = model.predict(pairs.withColumn("features", feature_array(lexical.FEATURES)))
+    return pairs.withColumn("features", feature_array(lexical.FEATURES))
+
+
+def score_results(results: DataFrame, processed_products: DataFrame, model: Model) -> DataFrame:
+    """The mean prediction over each result's rows of `describe_results`."""
+    predicted = model.predict(describe_results(results, processed_products))
     per_result = predicted.groupBy("result_id", "search_id", "shown_at", "product_uid")
     return per_result.agg(F.avg("prediction").alias("score"))
 

@@ -5,21 +5,25 @@ from __future__ import annotations
 import statistics
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from functools import reduce
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.holdout import BUCKETS, Split
 from shelfrank.models import evaluation, ridge
+from shelfrank.models.calibration import Calibrated
+from shelfrank.models.elastic_net import ElasticNet
 from shelfrank.models.examples import LABEL, Examples
-from shelfrank.models.regressors import Regressor, Ridge, Stumps, fit_all
+from shelfrank.models.regressors import Regressor, Regressors, Ridge, Stumps
 from shelfrank.models.stumps import fit_stumps, learning_curve
 from shelfrank.models.trees import DeepBoosting, Forest
 from shelfrank.operators import assemble, fuzzy, lexical, pooling
 from shelfrank.operators.assemble import ROW_KEY
 from shelfrank.plans.stages import rows, terms, vectors
+from shelfrank.plans.study import Study
 from shelfrank.plans.workspace import Workspace
 from shelfrank.session import concurrently
 from shelfrank.sources.reports import small_table
@@ -31,6 +35,24 @@ FAMILIES = {
     "tfidf": tuple(terms.COSINE_COLUMNS.values()),
     "vector": pooling.FEATURES,
 }
+LINEAR_REGRESSORS: Regressors = {"ridge": Ridge(), "elastic_net": ElasticNet(), "calibrated_ridge": Calibrated(Ridge())}
+
+
+@dataclass(frozen=True)
+class Family:
+    """A study's representation by some of the features of all families."""
+
+    names: tuple[str, ...] = sum(FAMILIES.values(), ())
+    reads: ClassVar = (*terms.WEIGHED, SAVED_VECTORS)
+
+    def examples(self, workspace: Workspace) -> Examples:
+        def build() -> DataFrame:
+            stages = (rows.lexical_table, rows.fuzzy_table, terms.cosine_table, vectors.saved_vector_table)
+            tables = concurrently(workspace.spark, lambda stage: stage(workspace), stages)
+            joined = reduce(lambda left, right: left.join(right.drop(LABEL), list(ROW_KEY)), tables)
+            return joined.select(*ROW_KEY, LABEL, *Family.names)
+
+        return Examples.of(workspace.stage("pair_features", self.reads, build), self.names)
 
 
 def _examples(spark: SparkSession, data_dir: str, split: Split) -> Examples:
@@ -38,8 +60,7 @@ def _examples(spark: SparkSession, data_dir: str, split: Split) -> Examples:
 
 
 def _test_predictions(examples: Examples, regressor: Regressor) -> DataFrame:
-    (model,) = fit_all(regressor, [examples])
-    return model.predict(examples.test).select(*ROW_KEY, LABEL, "prediction")
+    return regressor.fit(examples).predict(examples.test).select(*ROW_KEY, LABEL, "prediction")
 
 
 def holdout_split(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
@@ -113,25 +134,12 @@ def forest_feature_importance(
 ) -> DataFrame:
     """The lexical features, ranked by their share of the error that the forest's splits remove."""
     examples = _examples(spark, data_dir, split)
-    gains = fit_all(forest, [examples])[0].gains if examples.train_rows else []
+    gains = forest.fit(examples).gains if examples.train_rows else []
     ranked = sorted(zip(examples.names, gains), key=lambda entry: -entry[1])
     placed = ((place, name, gain / (sum(gains) or 1)) for place, (name, gain) in enumerate(ranked, 1))
     return small_table(spark, placed, "place int, feature string, importance double")
 
 
-def _family_examples(workspace: Workspace) -> Examples:
-    """The features of all families in one stored table."""
-    names = sum(FAMILIES.values(), ())
-
-    def build() -> DataFrame:
-        stages = (rows.lexical_table, rows.fuzzy_table, terms.cosine_table, vectors.saved_vector_table)
-        tables = concurrently(workspace.spark, lambda stage: stage(workspace), stages)
-        joined = reduce(lambda left, right: left.join(right.drop(LABEL), list(ROW_KEY)), tables)
-        return joined.select(*ROW_KEY, LABEL, *names)
-
-    return Examples.of(workspace.stage("pair_features", (*terms.WEIGHED, SAVED_VECTORS), build), names)
-
-
 def _family_errors(train: ridge.Moments, test: ridge.Moments) -> list[tuple]:
     """For each family and for all together: the name, the number of features, and the training and test error."""
     results = []
@@ -143,12 +151,32 @@ def _family_errors(train: ridge.Moments, test: ridge.Moments) -> list[tuple]:
 
 def feature_family_comparison(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """The ridge errors with each family of pair features alone and with all of them together."""
-    examples = _family_examples(Workspace.open(spark, data_dir))
+    examples = Family().examples(Workspace.open(spark, data_dir))
     sides = ridge.moments(examples.rows, examples.names, split.is_test(F.col("id")), groups=2)
     schema = "family string, feature_count int, train_rmse double, test_rmse double"
     return small_table(spark, _family_errors(*sides), schema)
 
 
+def custom_regressor_grid(
+    spark: SparkSession, data_dir: str, regressors: Regressors = LINEAR_REGRESSORS, split: Split = Split()
+) -> DataFrame:
+    """The errors of any regressors on each feature family; by default ridge, an elastic net and a calibrated ridge."""
+    workspace = Workspace.open(spark, data_dir)
+    families = {**{name: Family(names) for name, names in FAMILIES.items()}, "all": Family()}
+    grid = Study(workspace, families, regressors, split).run()
+
+    def row(cell: tuple[str, str]) -> tuple:
+        (model, errors, *_), train = grid[cell], families[cell[0]].examples(workspace).split_by(split).train
+        train_rmse = model.predict(train).agg(evaluation.rmse()).first()[0]
+        return *cell, errors.train_rows, errors.test_rows, train_rmse, errors.rmse
+
+    fitted = [cell for cell, outcome in grid.items() if outcome.errors.train_rows]
+    schema = "family string, model string, train_rows long, test_rows long, train_rmse double, test_rmse double"
+    result = small_table(spark, concurrently(spark, row, fitted), schema)
+    workspace.report("regressor_grid", result, len(grid))
+    return result
+
+
 def family_ranking_stability(
     spark: SparkSession, data_dir: str, test_percents: Sequence[int] = (10, 30, 50), seeds: Sequence[int] = range(10)
 ) -> DataFrame:
@@ -157,7 +185,7 @@ def family_ranking_stability(
     One pass for each seed sums the rows by bucket, and every test share is put together from those sums.
     """
     workspace = Workspace.open(spark, data_dir)
-    examples, outcomes = _family_examples(workspace), defaultdict(list)
+    examples, outcomes = Family().examples(workspace), defaultdict(list)
 
     def by_bucket(seed: int) -> list[ridge.Moments]:
         return ridge.moments(examples.rows, examples.names, Split(seed=seed).bucket(F.col("id")), BUCKETS)

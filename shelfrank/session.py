@@ -16,10 +16,12 @@ Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 STORE_DIR = "spark.shelfrank.store.dir"
+_POOL, _OWN_POOLS = "spark.scheduler.pool", "shelfrank/"
 
 # Settings that only a new session can take. The last two cut the cost of planning many short jobs.
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -100,7 +102,17 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent chains of Spark jobs side by side, so that one fills the gaps of another."""
-    with ThreadPoolExecutor(CONCURRENT_CHAINS.of(spark)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    """Submit independent chains of Spark jobs side by side, so that one fills the gaps of another.
+
+    Under fair scheduling each chain has a pool, so that one of many short jobs is not queued behind the long tasks
+    of another. If the caller has chosen a pool, all chains stay in it.
+    """
+    parent = spark.sparkContext.getLocalProperty(_POOL) or _OWN_POOLS
+
+    def in_pool(number: int, item: Item) -> Result:
+        spark.sparkContext.setLocalProperty(_POOL, f"{parent}{number}/" if parent.startswith(_OWN_POOLS) else parent)
+        return work(item)
+
+    with ThreadPoolExecutor(CONCURRENT_CHAINS.of(spark)) as threads:
+        futures = [threads.submit(inheritable_thread_target(spark)(in_pool), *own) for own in enumerate(items)]
         return [future.result() for future in futures]

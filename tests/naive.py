@@ -151,6 +151,42 @@ def boosted_stumps(features: np.ndarray, labels: np.ndarray, is_train: np.ndarra
     return steps
 
 
+def best_split(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, least_rows: int = 1) -> tuple:
+    """The greatest fall in weighted squared error over all midpoints, and which rows then go left."""
+
+    def error(side: np.ndarray) -> float:
+        return side @ (labels - np.average(labels, weights=side)) ** 2
+
+    best = (0.0, None)
+    for column in features.T:
+        values = np.unique(column[weights > 0])
+        for goes_left in (column <= threshold for threshold in (values[:-1] + values[1:]) / 2):
+            sides = weights * goes_left, weights * ~goes_left
+            if min(map(np.sum, sides)) >= least_rows:
+                best = max(best, (error(weights) - sum(map(error, sides)), goes_left), key=lambda split: split[0])
+    return best
+
+
+def regression_tree(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
+    """All rows' predictions by a tree of `best_split`s."""
+    goes_left = best_split(features, labels, weights)[1] if depth else None
+    if goes_left is None:
+        return np.full(len(labels), np.average(labels, weights=weights))
+    sides = (regression_tree(features, labels, weights * side, depth - 1) for side in (goes_left, ~goes_left))
+    return np.where(goes_left, *sides)
+
+
+def isotonic(values: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values, and the non-decreasing levels closest to their labels, by pooling neighbours."""
+    knots, owners, counts = np.unique(values, return_inverse=True, return_counts=True)
+    pools = []
+    for pool in np.column_stack([np.bincount(owners, labels), counts, np.ones(len(knots))]):
+        while pools and pools[-1][0] / pools[-1][1] > pool[0] / pool[1]:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    return knots, np.concatenate([np.full(int(width), total / rows) for total, rows, width in pools])
+
+
 def transport_cost(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> float:
     """The exact least cost of moving `supply` onto `demand`, by successive shortest paths."""
     supply, demand, flow = supply.astype(float), demand.astype(float), np.zeros(cost.shape)
