@@ -122,6 +122,7 @@ class Shards:
                 kept = vectors.filter(pc.is_in(vectors["key"], private_keys))
                 own.append(_addressed(_STORED, kept["key"].to_numpy(), contiguous(kept["vector"]), False))
             result = pa.concat_tables([apply(pa.concat_tables(own)), sent.filter(pc.invert(is_private))])
+            result = result.set_column(0, "shard", pa.repeat(rows["shard"][0], len(result)))
             return result.append_column("is_private", pc.is_in(result["key"], private_keys))
 
         nobody = {"shard": F.lit(_STORED), "shards": F.array().cast("array<int>")}
