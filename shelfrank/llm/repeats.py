@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.kernels.arrays import contiguous
 from shelfrank.llm.blocks import BLOCK_BYTES, Blocks, Tally, read_census
 from shelfrank.llm.kernels import burrows_wheeler
 from shelfrank.llm.kernels.anchors import find_anchors
@@ -66,7 +67,7 @@ def remove_repeats(documents: DataFrame, window: int = 400) -> DataFrame:
     `kept` holds the other bytes, so a cut may fall inside a character.
 
     A null text is empty. Every row is a document of its own, also if its doc_id is null or repeated, so repeated
-    rows remove each other. Texts may have any length. Other columns are ignored.
+    rows remove each other. Texts may have any length. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < window <= 1 << 20:
         raise ValueError("the window must have between one byte and one megabyte")
@@ -87,9 +88,9 @@ def remove_repeats(documents: DataFrame, window: int = 400) -> DataFrame:
 
     occurrences = passages.select("home", "digest", "block", "place", "start")
     found = balanced_join(occurrences, repeats, ["home", "digest"], "place", "inner")
-    spans = found.select("block", "place", "start", F.explode("spans").alias("span")).select(
-        "block", "place", *((F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "end"))
-    )
+    edges = F.struct(*((F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "end")))
+    by_document = found.withColumn("span", F.explode("spans")).groupBy("block", "place")
+    spans = by_document.agg(F.collect_list(edges).alias("spans"))
     return blocks.map_with(spans, _cut, f"doc_id long, n_bytes long, removed {_SPANS}, kept binary")
 
 
@@ -175,9 +176,11 @@ def _repeated_spans(passages: pa.Table, window: int) -> pa.Array:
     return _span_lists(starts - shifts, ends + window - 1 - shifts, np.searchsorted(starts, offsets))
 
 
-def _cut(block: int, rows: pa.Table, spans: pa.Table) -> pa.Table:
+def _cut(block: int, rows: pa.Table, notes: pa.Table) -> pa.Table:
     """The documents of a block without the union of their spans."""
     data, offsets = byte_view(rows["text"])
+    lists = contiguous(notes["spans"])
+    spans = pa.table(lists.flatten()).append_column("place", notes["place"].take(lists.value_parent_indices()))
     spans = spans.sort_by([("place", "ascending"), ("start", "ascending")])
     texts = spans["place"].to_numpy() - block
     starts = offsets[texts] + spans["start"].to_numpy()
