@@ -11,9 +11,10 @@ import pytest
 
 from shelfrank.llm import jobs
 from shelfrank.llm.conversations import FAULTS, SEGMENT_TURNS, ConversationRepair
+from shelfrank.llm.definitions import definition
 from shelfrank.llm.kernels.edit_tables import UNUSABLE, Costs, EditTables
 from shelfrank.llm.tables import SCHEMAS
-from tests.llm.corpus import read_rows, tuples, with_clashing_columns
+from tests.llm.corpus import read_rows, run_sql, tuples, with_clashing_columns
 
 
 def cheapest(turns: list[tuple], costs: Costs = Costs()) -> tuple[int, str, tuple]:
@@ -68,9 +69,10 @@ def plain_report(rows: list[tuple], expected=()) -> Counter:
     return report
 
 
-def test_the_report_equals_a_search_through_all_edits(spark, corpus):
+def test_the_report_equals_a_search_through_all_edits_and_its_sql(spark, corpus):
     rows = read_rows(corpus, "conversations", "conv_id", "turn", "role", "text")
-    assert tuples(jobs.conversation_report(spark, corpus)) == plain_report(rows)
+    by_sql = Counter(tuple(row.values()) for row in run_sql(corpus, definition("conversation_report")).to_pylist())
+    assert tuples(jobs.conversation_report(spark, corpus)) == plain_report(rows) == by_sql
 
 
 @pytest.mark.parametrize("segment_turns", [1, 7, 512])
