@@ -1,7 +1,7 @@
 """Jobs that bring stored tables up to date when descriptions change.
 
-A table belongs to the sources that it started from. Whenever the feed of changes has grown, only the changes that
-the table does not hold yet are worked in, as its next batch.
+A table belongs to the sources that it started from. Whenever the feed of changes has grown, only its new files are
+read, and only the changes that the table does not hold yet are worked in, as its next batch.
 """
 
 from __future__ import annotations
@@ -28,18 +28,17 @@ def upsert_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = workspace.folder("current_descriptions", [DESCRIPTIONS])
     table = IncrementalTable(spark, folder, ["product_uid"], changes.deciding_updates)
     table.create(lambda: changes.as_unchanged(workspace.source(DESCRIPTIONS)))
-    feed = workspace.dataset[UPDATES]
-    table.follow(feed.signature, lambda: changes.unapplied(feed.frame, table.read()))
+    table.follow(workspace.dataset[UPDATES], lambda news: changes.unapplied(news, table.read()))
     return changes.live_rows(table.read())
 
 
 def refresh_lexical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lexical features after recomputing only the rows of products whose description changed."""
     workspace = Workspace.open(spark, data_dir)
-    columns, feed = [*ROW_KEY, LABEL, *lexical.FEATURES, *changes.ORDER], workspace.dataset[UPDATES]
+    columns = [*ROW_KEY, LABEL, *lexical.FEATURES, *changes.ORDER]
 
-    def recomputed() -> DataFrame:
-        updates = scratch.keep(changes.unapplied(feed.frame, table.read()))
+    def recomputed(news: DataFrame) -> DataFrame:
+        updates = scratch.keep(changes.unapplied(news, table.read()))
         updated = updates.select("product_uid", *changes.ORDER)
         judgements = balanced_join(workspace.source(JUDGEMENTS), updated, ["product_uid"], "id", "inner")
         attributes = balanced_join(workspace.source(ATTRIBUTES), updated, ["product_uid"], "value", "left_semi")
@@ -51,5 +50,5 @@ def refresh_lexical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     table = IncrementalTable(spark, workspace.folder("current_lexical", rows.JUDGED), ROW_KEY, fold)
     table.create(lambda: changes.as_unchanged(rows.lexical_table(workspace)).select(columns))
     with Scratch(spark) as scratch:
-        table.follow(feed.signature, recomputed)
+        table.follow(workspace.dataset[UPDATES], recomputed)
     return table.read().withColumn("refreshed", F.isnotnull("update_id")).drop(*changes.ORDER)

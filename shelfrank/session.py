@@ -53,6 +53,7 @@ GROUP_ROWS = Limit("spark.shelfrank.group.maxRows", 10_000)
 SHARD_ENTRIES = Limit("spark.shelfrank.shard.maxEntries", 500_000)
 SHUFFLED_SHARDS = Limit("spark.shelfrank.shard.maxShuffled", 8)
 SHARD_ROWS = Limit("spark.shelfrank.shard.maxRows", 100_000)
+BATCH_FILES = Limit("spark.shelfrank.batch.maxFiles", 1_000)
 CONCURRENT_CHAINS = Limit("spark.shelfrank.concurrent.maxChains", 8)
 
 

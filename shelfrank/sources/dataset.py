@@ -17,11 +17,12 @@ MULTI_LINE_SETTING = "spark.shelfrank.csv.multiLine"
 
 
 class Source(NamedTuple):
-    """A table, a text that changes whenever its content does, and whether reading it means parsing."""
+    """A table, a text that changes whenever its content does, whether reading it means parsing, and its Parquet."""
 
     frame: DataFrame
     signature: str
     is_text: bool = False
+    parquet_path: str | None = None
 
 
 def read_csv(
@@ -67,7 +68,7 @@ class Dataset:
     def _open(self, name: str) -> Source:
         spark, schema, path = self.spark, SCHEMAS[name], f"{self.folder}/{name}.parquet"
         if files.exists(spark, path):
-            return Source(spark.read.schema(schema).parquet(path), files.signature(spark, path))
+            return Source(spark.read.schema(schema).parquet(path), files.signature(spark, path), parquet_path=path)
         if name in CSV_NAMES and files.exists(spark, csv_path := f"{self.folder}/{CSV_NAMES[name]}.csv"):
             encoding = spark.conf.get(f"{ENCODING_SETTING}.{name}", DEFAULT_ENCODING)
             multi_line = spark.conf.get(f"{MULTI_LINE_SETTING}.{name}", "true").lower() == "true"

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LISTING = "file_path string, file_size long, file_modification_time timestamp"
+
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
@@ -66,6 +68,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     return system.rename(draft, location)
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """A row of `LISTING` for each file at or below the path, spelt as in `_metadata`. No file is opened."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return found.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """Text that changes when a file at or below the path is added, removed or rewritten.
 
@@ -75,6 +83,6 @@ def signature(spark: SparkSession, path: str) -> str:
     status = system.getFileStatus(location)
     if status.isFile():
         return f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    found = listing(spark, path)
+    count, digest = found.agg(F.count("*"), F.bit_xor(F.xxhash64(*found.columns))).first()
     return f"{status.getPath().toString()} {count} {digest}"

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfrank.session import BATCH_FILES
 from shelfrank.sources import files
+from shelfrank.sources.dataset import Source
 
 
 class VersionLog:
@@ -38,26 +41,40 @@ class VersionLog:
 
 
 class AppendOnlyTable:
-    """Batches of rows that never change, for one writer at a time. Each is written once and then only listed."""
+    """Batches of rows that never change, for one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    Every `compact_after` parts of one tier are copied into one part of the next. The parts that a reader opens, and
+    the times that a row is written, thus both grow only with the logarithm of the number of batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, compact_after: int = 64):
+        if compact_after < 2:
+            raise ValueError("compact_after must be at least 2")
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.compact_after = compact_after
         self._versions = VersionLog(spark, f"{path}/versions")
 
     def append(self, batch_no: int, build: Callable[[], DataFrame]) -> bool:
         """Add a batch. A batch number that is not above the last one is skipped."""
-        last, name = self._versions.latest(), files.unique_name("data")
+        last = self._versions.latest()
         if is_new := last is None or batch_no > last["last_batch"]:
-            build().write.parquet(f"{self.path}/{name}")
-            self._versions.publish({"last_batch": batch_no, "data": name}, after=last)
+            tiers = self._with_part(last["tiers"] if last else [], _write_part(self.path, build()))
+            self._versions.publish({"last_batch": batch_no, "tiers": tiers}, after=last)
         return is_new
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        batches = self._versions.latest() and self.spark.read.json(self._versions.folder, "data string").collect()
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{batch.data}" for batch in batches or []))
+        last = self._versions.latest()
+        return _read_parts(self.spark, self.path, self.schema, chain.from_iterable(last["tiers"] if last else []))
+
+    def _with_part(self, tiers: list[list[str]], part: str) -> list[list[str]]:
+        lowest, *higher = tiers or [[]]
+        if len(parts := [*lowest, part]) < self.compact_after:
+            return [parts, *higher]
+        joined = _write_part(self.path, _read_parts(self.spark, self.path, self.schema, parts))
+        return [[], *self._with_part(higher, joined)]
 
 
 class IncrementalTable:
@@ -88,7 +105,8 @@ class IncrementalTable:
         """Store the starting rows, one per key, unless the table exists already."""
         if self._versions.latest() is None:
             rows = build()
-            self._versions.publish({**_empty_version(rows.schema), "snapshot": self._write(rows)}, after=None)
+            version = {**_empty_version(rows.schema), "snapshot": _write_part(self.path, rows)}
+            self._versions.publish(version, after=None)
 
     def create_empty(self, schema: str) -> None:
         """Start without rows, unless the table exists already."""
@@ -102,28 +120,45 @@ class IncrementalTable:
             self._merge({**version, "last_batch": batch_no}, build())
         return is_new
 
-    def follow(self, signature: str, build: Callable[[], DataFrame]) -> bool:
-        """Merge changes from a source as the next batch, unless the source still has the last one's signature."""
-        version = self._current()
-        if is_new := signature != version.get("signature"):
-            self._merge({**version, "last_batch": version["last_batch"] + 1, "signature": signature}, build())
-        return is_new
+    def follow(self, feed: Source, build: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge the changes that `build` makes of the feed's new rows, in batches of a bounded number of files.
+
+        Each version records the Parquet files that it has taken in, and these are not opened again. A file that is
+        rewritten comes again as a whole, as does a feed without such files, so `fold` must not mind repeats.
+        """
+        while (version := self._current()).get("signature") != feed.signature:
+            rows, progress = self._unread(feed, version.get("consumed", []))
+            self._merge({**version, **progress, "last_batch": version["last_batch"] + 1}, build(rows))
 
     def read(self) -> DataFrame:
         """The rows of the latest version, one per key."""
         return self._rows(self._current())
 
+    def _unread(self, feed: Source, consumed: list[str]) -> tuple[DataFrame, dict]:
+        """The rows of the feed's next files, and what the version that holds them has to record."""
+        if feed.parquet_path is None:
+            return feed.frame, {"signature": feed.signature}
+        known, most = _read_parts(self.spark, self.path, files.LISTING, consumed), BATCH_FILES.of(self.spark)
+        unknown = files.listing(self.spark, feed.parquet_path).join(known, known.columns, "left_anti")
+        consumed = [_write_part(self.path, known.union(unknown.orderBy("file_modification_time").limit(most)))]
+        taken = _read_parts(self.spark, self.path, files.LISTING, consumed).join(known, known.columns, "left_anti")
+        paths = [row.file_path for row in taken.select("file_path").collect()]
+        # Opened after the listing, so that it has every file that is about to count as consumed.
+        rows = self.spark.read.schema(feed.frame.schema).parquet(feed.parquet_path)
+        progress = {"consumed": consumed, "signature": feed.signature if len(paths) < most else None}
+        return rows.where(F.col("_metadata.file_path").isin(paths)), progress
+
     def _merge(self, version: dict, batch: DataFrame) -> None:
-        merged = {**version, "changes": [*version["changes"], self._write(self.fold(batch))]}
+        merged = {**version, "changes": [*version["changes"], _write_part(self.path, self.fold(batch))]}
         if len(merged["changes"]) >= self.compact_after:
-            merged = {**merged, "snapshot": self._write(self._rows(merged)), "changes": []}
+            merged = {**merged, "snapshot": _write_part(self.path, self._rows(merged)), "changes": []}
         self._versions.publish(merged, after=version)
 
     def _rows(self, version: dict) -> DataFrame:
         schema = StructType.fromJson(version["schema"])
 
-        def scan(*folders: str) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        def scan(*parts: str) -> DataFrame:
+            return _read_parts(self.spark, self.path, schema, parts)
 
         if version["snapshot"] is None:
             return self.fold(scan(*version["changes"])).select(*schema.names)
@@ -135,11 +170,6 @@ class IncrementalTable:
         merged = self.fold(snapshot.join(changed, is_changed, "left_semi").unionByName(changes))
         return snapshot.join(changed, is_changed, "left_anti").unionByName(merged)
 
-    def _write(self, rows: DataFrame) -> str:
-        name = files.unique_name("data")
-        rows.write.parquet(f"{self.path}/{name}")
-        return name
-
     def _current(self) -> dict:
         version = self._versions.latest()
         if version is None:
@@ -149,3 +179,13 @@ class IncrementalTable:
 
 def _empty_version(schema: StructType) -> dict:
     return {"last_batch": -1, "schema": schema.jsonValue(), "snapshot": None, "changes": []}
+
+
+def _write_part(path: str, rows: DataFrame) -> str:
+    name = files.unique_name("data")
+    rows.write.parquet(f"{path}/{name}")
+    return name
+
+
+def _read_parts(spark: SparkSession, path: str, schema: StructType | str, parts: Iterable[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*(f"{path}/{name}" for name in parts))

@@ -1,8 +1,10 @@
 """Stored stages, scratch tables and incremental tables, also when a run is stopped half-way."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfrank.plans import maintenance, versions
 from shelfrank.plans.stages import rows
 from shelfrank.plans.workspace import Workspace
-from shelfrank.session import STORE_DIR, concurrently, shared_folder
+from shelfrank.session import BATCH_FILES, STORE_DIR, concurrently, shared_folder
 from shelfrank.sources import files
 from shelfrank.sources.dataset import Dataset, Source
 from shelfrank.sources.incremental import AppendOnlyTable, IncrementalTable, VersionLog
@@ -114,6 +116,58 @@ def test_appending_never_rewrites_a_batch_and_ignores_a_stopped_or_repeated_one(
     assert first_files < set(table.read().inputFiles())
 
 
+def test_many_appended_batches_are_read_from_few_parts(spark, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path), "id long", compact_after=2)
+    for number in range(6):
+        table.append(number, lambda: spark.range(number, number + 1, numPartitions=1))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) == (number + 1).bit_count()
+    assert_rows(AppendOnlyTable(spark, str(tmp_path), "id long").read().toArrow(), [(key,) for key in range(6)])
+
+
+def test_a_followed_feed_file_is_opened_until_its_merge_succeeds_and_never_after(spark, tmp_path, configure):
+    configure(BATCH_FILES.key, 2)
+    feed, batches = tmp_path / "the feed", []
+    table = IncrementalTable(spark, str(tmp_path / "table"), ["id"], lambda frame: frame.distinct())
+    table.create_empty("id long")
+    feed.mkdir()
+
+    def deliver(*keys: int) -> Source:
+        for key in keys:
+            pq.write_table(pa.table({"id": [key]}), feed / f"{key} %.parquet")
+        frame = spark.read.schema("id long").parquet(str(feed))
+        return Source(frame, files.signature(spark, str(feed)), parquet_path=str(feed))
+
+    def noted(news):
+        batches.append(sorted(row.id for row in news.collect()))
+        return news
+
+    table.follow(deliver(1, 2, 3), noted)
+    assert list(map(len, batches)) == [2, 1]
+    # The consumed files are corrupted for the test, in a way that a listing does not show.
+    for file in feed.iterdir():
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    with pytest.raises(SparkRuntimeException, match="stopped on purpose"):
+        table.follow(deliver(4), lambda news: failing(spark.range(1)))
+    table.follow(deliver(), noted)
+    table.follow(deliver(), pytest.fail)
+    table.follow(Source(spark.range(4, 6), "rows without files"), noted)
+    assert batches[2:] == [[4], [4, 5]]
+    assert_rows(table.read().toArrow(), [(key,) for key in range(1, 6)])
+
+
+def test_a_feed_that_arrives_newest_first_gives_the_same_descriptions(spark, small, tmp_path):
+    feed = tmp_path / f"{UPDATES}.parquet"
+    feed.mkdir()
+    pq.write_table(arrow_table(DESCRIPTIONS, read_rows(small, DESCRIPTIONS)), tmp_path / f"{DESCRIPTIONS}.parquet")
+    updates = sorted(read_rows(small, UPDATES), key=lambda update: update[2])
+    for number, own in enumerate([updates[len(updates) // 2 :], updates[: len(updates) // 2]]):
+        pq.write_table(arrow_table(UPDATES, own), feed / f"{number}.parquet")
+        current = maintenance.upsert_descriptions(spark, str(tmp_path))
+    assert_same_rows(current.toArrow(), defined(small, "upsert_descriptions"))
+
+
 def test_a_second_feed_file_changes_only_its_products_in_the_same_tables(spark, small, tmp_path, configure):
     configure(STORE_DIR, tmp_path / "store")
     tables = {table: read_rows(small, table) for table in SCHEMAS}
