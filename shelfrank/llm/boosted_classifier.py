@@ -2,15 +2,18 @@
 
 Trees grow level by level from histograms of the logistic loss's gradients (Chen and Guestrin, 2016). A level is one
 aggregation over all examples, whose result has a row for each node, feature and bin however many examples there are.
+Bins come from exact counts and gradients add up exactly, so a model depends neither on the files nor on the cluster.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +21,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.sources.store import Scratch
 
+_CELLS_PER_OCTAVE = 64
+# Gradients are rounded to multiples of this, so that their sums are the same in whatever order tasks add them.
+_RESOLUTION = 2.0**-20
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -72,15 +79,11 @@ def fit_classifier(
     with Scratch(examples.sparkSession) as scratch:
         values = F.array(*(F.col(name).cast("double") for name in features)).alias("values")
         examples = scratch.keep(examples.where(F.isnotnull(label)).select(values, F.col(label).cast("int").alias("y")))
-        shares = F.expr(f"array({', '.join(str(step / boosting.bins) for step in range(1, boosting.bins))})")
-        quantiles = F.array(*(F.percentile_approx(F.col("values")[index], shares) for index in range(len(features))))
-        count, positives, quantiles = examples.agg(F.count("*"), F.count_if(F.col("y") == 1), quantiles).first()
+        count, positives = examples.agg(F.count("*"), F.count_if(F.col("y") == 1)).first()
+        limits = _thresholds(examples, boosting.bins)
 
         # Each value is rounded up to its bin's threshold, and examples that then agree are one weighted row.
-        binned = (
-            _rounded_up(F.col("values")[index], quantiles[index] or []).alias(name)
-            for index, name in enumerate(features)
-        )
+        binned = (_rounded_up(F.col("values")[index], limits[index]).alias(name) for index, name in enumerate(features))
         weights = F.struct(F.count("*").alias("rows"), F.sum("y").alias("positives")).alias(label)
         cells = scratch.keep(examples.groupBy(*binned).agg(weights))
 
@@ -93,6 +96,30 @@ def fit_classifier(
         return model
 
 
+def _thresholds(examples: DataFrame, bins: int) -> defaultdict[int, list[float]]:
+    """For each feature, values of its own that cut all examples into about equal bins.
+
+    Values are counted in the cells of a fixed logarithmic grid, which bounds what is collected.
+    """
+    value = F.col("value")
+    values = examples.select(F.posexplode("values").alias("feature", "value")).where(F.abs(value) < math.inf)
+    cells = values.groupBy("feature", F.signum(value), F.floor(_CELLS_PER_OCTAVE * F.log2(F.abs(value))))
+    counted = cells.agg(F.max(value).alias("top"), F.count("*").alias("rows")).select("feature", "top", "rows")
+    thresholds = defaultdict(list)
+    for feature, own in groupby(sorted(counted.collect()), itemgetter(0)):
+        _, tops, rows = zip(*own)
+        # A very common value fills one bin and leaves the others to the rest.
+        most = sum(rows) / bins
+        through = list(accumulate(min(count, most) for count in rows))
+        quantiles = [tops[bisect_left(through, step * through[-1] / bins)] for step in range(1, bins)]
+        thresholds[feature] = quantiles if len(tops) > bins else list(tops)
+    return thresholds
+
+
+def _exactly_summable(value: Column) -> Column:
+    return F.rint(value / _RESOLUTION) * _RESOLUTION
+
+
 def _rounded_up(value: Column, thresholds: list[float]) -> Column:
     listed = F.expr(f"array({', '.join(f'{threshold!r}D' for threshold in sorted(set(thresholds)))})")
     above = F.filter(listed.cast("array<double>"), lambda threshold: threshold >= value)
@@ -108,14 +135,14 @@ def _grow_tree(
         sums = (
             cells.select(
                 F.expr(tree.sql()).alias("node"),
-                model.probability().alias("probability"),
+                _exactly_summable(model.probability()).alias("probability"),
                 weights.alias("weights"),
                 F.array(*features).alias("values"),
             )
             .where(F.col("node").isin(open_nodes))
             .select("*", F.posexplode("values").alias("feature", "value"))
             .groupBy("node", "feature", "value")
-            .agg(F.sum(positives - rows * probability), F.sum(rows * probability * (1 - probability)))
+            .agg(F.sum(positives - rows * probability), F.sum(rows * _exactly_summable(probability * (1 - probability))))
         )
         histograms = defaultdict(lambda: defaultdict(list))
         for node, feature, *own_bin in sorted(sums.collect()):

@@ -11,12 +11,13 @@ from shelfrank.llm.decontamination import mark_contaminated
 from shelfrank.llm.jaccard import JaccardJoin
 from shelfrank.llm.line_dedup import drop_repeated_lines
 from shelfrank.llm.manifest import siblings, write_manifest
+from shelfrank.llm.page_labels import SpamRule, label_pages
 from shelfrank.llm.quality import MEASURES, judge_quality
 from shelfrank.llm.repeats import remove_repeats
 from shelfrank.llm.surrogates import replace_personal_data
 from shelfrank.llm.tables import open_table
 from shelfrank.llm.tokenizing import Tokenization
-from shelfrank.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls
+from shelfrank.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, held_out_accuracy, judge_urls
 from shelfrank.sources.store import Scratch
 
 SEQUENCE_TOKENS = 2048
@@ -118,6 +119,17 @@ def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     return judge_urls(pages.select("page_id", "url"), URL_RULES, UrlModel.fit(labelled)).drop("url")
 
 
+def filter_page_urls(spark: SparkSession, data_dir: str, spam: SpamRule = SpamRule()) -> DataFrame:
+    """Judge every page's URL by the standing rules, or else by trees that learn which URLs lead to spam pages."""
+    pages = open_table(spark, data_dir, "pages")
+    return url_verdicts(pages, label_pages(pages, spam))
+
+
+def url_filter_accuracy(spark: SparkSession, data_dir: str, spam: SpamRule = SpamRule()) -> DataFrame:
+    """Precision and recall of the URL filter's trees on hosts that they have not seen, beside constant verdicts."""
+    return held_out_accuracy(label_pages(open_table(spark, data_dir, "pages"), spam))
+
+
 def manifest_audit(original: DataFrame, copy: DataFrame) -> DataFrame:
     """Write the manifest of some documents, and report for each whether a copy of them still has it unchanged."""
     checked = write_manifest(original, Scratch(original.sparkSession).new_path("manifest")).verify(copy)

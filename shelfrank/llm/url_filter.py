@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from shelfrank.functions.binding import let
 from shelfrank.llm.boosted_classifier import BoostedClassifier, Boosting, fit_classifier
 from shelfrank.llm.tables import columns_except, text_or_empty
 from shelfrank.operators.partitioning import balanced_join
+from shelfrank.session import concurrently
 from shelfrank.sources.store import Scratch
 
 ALLOW, BLOCK = "allow", "block"
@@ -85,8 +87,8 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
 class UrlModel:
     """Boosted trees, and the statistics of host suffixes that they use besides the lexical features.
 
-    `suffixes` counts the labelled and the blocked URLs of each suffix, in folds by URL. A URL's features leave out
-    its own fold, so that no example sees its own label in them.
+    `suffixes` counts the labelled and the blocked URLs of each suffix, in folds by host. A URL's features leave out
+    its own fold, so that every example looks like one from a host that has not been seen.
     """
 
     classifier: BoostedClassifier
@@ -97,7 +99,7 @@ class UrlModel:
     def fit(cls, labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
         """Learn from all rows (url, blocked) whose label is not null. Repeated rows weigh more."""
         scratch = Scratch(labelled.sparkSession)
-        urls = scratch.keep(_parsed(labelled.where(F.isnotnull("blocked")), F.col("blocked").cast("boolean")))
+        urls = scratch.keep(_parsed(labelled, F.col("blocked").cast("boolean"))).where(F.isnotnull("blocked"))
         blocked_share = urls.agg(F.avg(F.col("blocked").cast("int"))).first()[0] or 0.0
 
         def per_fold(is_counted: Column) -> Column:
@@ -119,7 +121,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, thresho
     Of the rules that fit, the one with the longest host and path together decides, and of equally long ones the
     first. Where none fits, `rule` is null and a URL is blocked if its probability exceeds the threshold; a model
     fitted on nothing blocks nothing. A null URL counts as empty, and one without `://` has an empty host and path.
-    Rows are judged by their whole URL alone, so repeated rows are repeated and other columns may hold anything.
+    Rows are judged by their whole URL alone, so repeated rows are repeated and other columns may hold anything. No rows
+    give no rows.
     """
     added = ("host", "path", "rule", "verdict", "block_probability")
     urls = _parsed(pages, F.struct(*columns_except(pages, *added)).alias("page"))
@@ -131,11 +134,40 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, thresho
     return judged.select("page.*", *added)
 
 
+def held_out_accuracy(labelled: DataFrame, boosting: Boosting = Boosting(), folds: int = 3) -> DataFrame:
+    """How well the labelled URLs (url, blocked) are judged by models that have seen no URL of their host.
+
+    One row each for the `judge` trees, allow and block, the last two being constant verdicts: its urls, precision,
+    recall and accuracy. A ratio of nothing is null. Rows without a label are left out, and repeated rows count.
+    """
+    if folds < 2:
+        raise ValueError("holding out hosts needs at least two folds")
+    fold = F.pmod(F.xxhash64(host_of(text_or_empty("url"))), F.lit(folds))
+    urls = Scratch(labelled.sparkSession).keep(labelled.select("url", F.col("blocked").cast("boolean")))
+
+    def judged(number: int) -> DataFrame:
+        return judge_urls(urls.where(fold == number), [], UrlModel.fit(urls.where(fold != number), boosting))
+
+    def figures(judge: str, verdict: Column) -> Column:
+        blocks, blocked, count = verdict == BLOCK, F.col("blocked"), F.count("blocked")
+        return F.struct(
+            F.lit(judge).alias("judge"),
+            count.alias("urls"),
+            F.try_divide(F.count_if(blocks & blocked), F.count_if(blocks & blocked.isNotNull())).alias("precision"),
+            F.try_divide(F.count_if(blocks & blocked), F.count_if(blocked)).alias("recall"),
+            F.try_divide(F.count_if(blocks == blocked), count).alias("accuracy"),
+        )
+
+    judges = {"trees": F.col("verdict"), ALLOW: F.lit(ALLOW), BLOCK: F.lit(BLOCK)}
+    verdicts = reduce(DataFrame.union, concurrently(labelled.sparkSession, judged, range(folds)))
+    return verdicts.agg(F.array(*map(figures, judges, judges.values())).alias("judges")).select(F.inline("judges"))
+
+
 def _parsed(rows: DataFrame, carried: Column) -> DataFrame:
     url = text_or_empty("url")
     urls = rows.select(carried, url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
     suffixes = {name: F.substring_index("host", ".", -labels) for name, labels in _SUFFIXES.items()}
-    return urls.withColumns(suffixes | {"fold": F.pmod(F.hash("url"), F.lit(_FOLDS))})
+    return urls.withColumns(suffixes | {"fold": F.pmod(F.hash("host"), F.lit(_FOLDS))})
 
 
 def _with_features(urls: DataFrame, suffixes: DataFrame, blocked_share: float) -> tuple[DataFrame, list[str]]:

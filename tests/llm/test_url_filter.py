@@ -1,4 +1,4 @@
-"""URL rules against a plain version, and the learned filter by held-out accuracy. All URLs are made up."""
+"""URL rules and trees against plain versions, and the filter by held-out accuracy. URLs and pages are made up."""
 
 import math
 import random
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import jobs
 from shelfrank.llm.boosted_classifier import Boosting, Split, fit_classifier
+from shelfrank.llm.page_labels import label_pages
 from shelfrank.llm.tables import open_table
-from shelfrank.llm.url_filter import UrlModel, host_of, judge_urls, lexical_features, path_of
+from shelfrank.llm.url_filter import UrlModel, held_out_accuracy, host_of, judge_urls, lexical_features, path_of
 from tests.llm.corpus import assert_extras_survive, read_rows, tuples, with_clashing_columns
 
 LABELLED = "url string, blocked boolean"
@@ -97,3 +98,93 @@ def test_a_tree_takes_the_newton_step_of_a_hand_worked_case(spark):
     (tree,) = fit_classifier(examples, ["x"], "y", Boosting(trees=1, rate=0.5)).trees
     assert tree.splits == {1: Split("x", 1.0)}
     assert tree.values == pytest.approx({2: -0.5 * 5 / 3.5, 3: 0.5 * 5 / 3.5})
+
+
+def plainly_boosted(rows: list[tuple], boosting: Boosting) -> list[float]:
+    """Each row's probability after boosting that tries every value of every feature. A row ends with its label."""
+    positives = sum(row[-1] for row in rows)
+    margins = [math.log((positives + 0.5) / (len(rows) - positives + 0.5))] * len(rows)
+
+    def step_and_score(members: list[int]) -> tuple[float, float]:
+        gradient = sum(rows[member][-1] - chances[member] for member in members)
+        step = gradient / (sum(chances[member] * (1 - chances[member]) for member in members) + boosting.penalty)
+        return step, step * gradient
+
+    def leaves(members: list[int], depth: int) -> list[list[int]]:
+        best, sides = step_and_score(members)[1] + boosting.least_gain, None
+        for feature in range(len(rows[0]) - 1) if depth else ():
+            for limit in sorted({rows[member][feature] for member in members})[:-1]:
+                own = [[member for member in members if (rows[member][feature] > limit) == side] for side in (0, 1)]
+                if (score := sum(step_and_score(side)[1] for side in own)) > best:
+                    best, sides = score, own
+        return [leaf for side in sides for leaf in leaves(side, depth - 1)] if sides else [members]
+
+    for _ in range(boosting.trees):
+        chances = [1 / (1 + math.exp(-margin)) for margin in margins]
+        for leaf in leaves(list(range(len(rows))), boosting.depth):
+            step = boosting.rate * step_and_score(leaf)[0]
+            for member in leaf:
+                margins[member] += step
+    return [1 / (1 + math.exp(-margin)) for margin in margins]
+
+
+def test_trees_equal_an_exhaustive_search(spark):
+    chance, boosting = random.Random(3), Boosting(trees=3, depth=2)
+    points = [(chance.randint(-9, 9) / 4, chance.randint(0, 20) * 1e3) for _ in range(300)]
+    rows = [(x, z, chance.random() < (0.85 if (x > 0.3) == (z < 13_500) else 0.1)) for x, z in points]
+    examples = spark.createDataFrame(rows, "x double, z double, y boolean")
+    model = fit_classifier(examples, ["x", "z"], "y", boosting)
+    found = [probability for (probability,) in examples.select(model.probability()).collect()]
+    assert len(model.trees) == 3 and found == pytest.approx(plainly_boosted(rows, boosting), abs=1e-5)
+
+
+def test_trees_do_not_depend_on_the_layout_of_their_examples(spark):
+    x, noise = F.sin("id") * F.sqrt("id"), F.hash("id") % 7 == 0
+    examples = spark.range(30_000).select(x.alias("x"), ((F.abs(x) > 41) != noise).alias("y"))
+    layouts = examples.coalesce(1), examples.repartition(7)
+    first, second = (fit_classifier(own, ["x"], "y", Boosting(trees=2, depth=2)) for own in layouts)
+    assert first == second and len(first.trees) == 2
+
+
+def test_pages_are_labelled_by_what_they_show(spark):
+    prose = "plain words " * 100
+    labels = {
+        f"<title>Best CASINO</title>{prose}": True,
+        f"{prose}<footer class=x>&copy; <b>cheap-pills</b>": True,
+        f"<h1>Cards</h1>{prose * 2_000}{' poker' * 9_000}": True,
+        f"<h1>Cards</h1>{prose} poker": False,
+        "<title>Spills of adulthood</title><a href='/casino'>x</a>": False,
+        "<script>var a = '<h1>casino';</script><!-- viagra --><style>.porn {}": False,
+        "<" * 50_000: False,
+        "": None,
+        None: None,
+    }
+    rows = [(f"http://casino.example/{number}" if number else None, html) for number, html in enumerate(labels)] * 2
+    pages = spark.createDataFrame(rows, "url string, html string").withColumn("blocked", F.lit("a caller's own"))
+    assert tuples(label_pages(pages)) == Counter((url, labels[html]) for url, html in rows)
+
+
+def test_the_job_judges_every_page_and_never_overrules_a_rule(spark, corpus):
+    judged = jobs.filter_page_urls(spark, corpus).drop("block_probability")
+    by_rule = judged.withColumn("verdict", F.when(F.isnull("rule"), "allow").otherwise(F.col("verdict")))
+    pages = read_rows(corpus, "pages", "page_id", "url")
+    assert tuples(by_rule) == Counter((page_id, *by_rules(url)) for page_id, url in pages)
+
+
+def test_the_job_blocks_unfetched_urls_like_those_of_spam_pages(spark, tmp_path):
+    fetched, unfetched = labelled_urls(4, 2_000), labelled_urls(5, 500)
+    pages = [(url, f"<h1>{'Jackpot' if is_spam else 'Recipes'}</h1>") for url, is_spam in fetched]
+    pages = [(number, *page) for number, page in enumerate([(url, None) for url, _ in unfetched] + pages)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    verdicts = dict(jobs.filter_page_urls(spark, str(tmp_path)).select("page_id", "verdict").collect())
+    assert sum((verdicts[number] == "block") == is_spam for number, (_, is_spam) in enumerate(unfetched)) > 0.9 * 500
+
+
+def test_trees_beat_constant_verdicts_on_held_out_hosts(spark):
+    rows = labelled_urls(6, 1_500)
+    labelled = spark.createDataFrame([*rows, ("https://unlabelled.example/", None)], LABELLED)
+    figures = {row.judge: row for row in held_out_accuracy(labelled, Boosting(trees=2, rate=1.0), folds=2).collect()}
+    share = sum(blocked for _, blocked in rows) / len(rows)
+    assert figures["allow"][1:] == (1_500, None, 0, pytest.approx(1 - share))
+    assert figures["block"][1:] == (1_500, share, 1, share)
+    assert min(figures["trees"][2:]) > 0.9
