@@ -19,7 +19,7 @@ from shelfrank.kernels.lexicon import Lexicon
 from shelfrank.kernels.transport import movers_distances
 from shelfrank.operators.assemble import ROW_KEY
 from shelfrank.operators.fields import distinct_texts, field_texts
-from shelfrank.operators.partitioning import task_count
+from shelfrank.operators.partitioning import balanced_join, task_count
 from shelfrank.operators.reduction import sum_batches
 from shelfrank.session import BROADCAST_BYTES, GROUP_ROWS, parallelism
 from shelfrank.sources.store import Scratch
@@ -88,9 +88,10 @@ class WordVectors:
         run = F.expr(f"monotonically_increasing_id() div {min(self.shard_rows, GROUP_ROWS.of(spark))}")
         rows = Scratch(spark).keep(rows.withColumn("shard", run))
         word = F.explode(words(F.concat_ws(" ", *texts)))
-        wanted = rows.select(F.col("shard").alias("wanted_by"), word.alias("word")).distinct()
+        used = rows.select(F.col("shard").alias("wanted_by"), word.alias("word"))
+        wanted = balanced_join(used.distinct(), self.table, ["word"], "wanted_by", "inner", keys_from=used)
         tasks = max(task_count(rows), _TASKS_PER_CORE * parallelism(spark))
-        vectors = wanted.join(self.table, "word").repartition(tasks, "wanted_by").groupBy("wanted_by")
+        vectors = wanted.repartition(tasks, "wanted_by").groupBy("wanted_by")
         return rows.repartition(tasks, "shard").groupBy("shard").cogroup(vectors)
 
 
