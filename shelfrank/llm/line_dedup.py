@@ -32,7 +32,8 @@ _PLACE = ["doc_id", "content", "position"]
 class LineRule:
     """A key of at least `min_chars` code points that is in at least `min_documents` documents loses its lines.
 
-    With `keep_first`, its first line by doc_id and position stays. `LineRule(1, keep_first=True)` thus leaves
+    A line's key is the line without ASCII white space at its ends and with A-Z, but no other letters, in lower case.
+    With `keep_first`, a key's first line by doc_id and position stays. `LineRule(1, keep_first=True)` thus leaves
     every line exactly once.
     """
 
@@ -41,13 +42,6 @@ class LineRule:
     keep_first: bool = False
 
 
-def line_key(line: Column) -> Column:
-    """The line without ASCII white space at its ends and with A-Z, but no other letters, in lower case."""
-    letter_by_letter = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
-    folded = F.when(F.length(line) == F.octet_length(line), F.lower(line)).otherwise(letter_by_letter)
-    return F.btrim(folded, F.lit(string.whitespace))
-
-
 def keep_bitmaps(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """doc_id, `content` (a hash of the text) and the bitmap `keep` of each document that loses a line.
 
@@ -89,11 +83,26 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 def _hashed_lines(documents: DataFrame, rule: LineRule) -> DataFrame:
     """The place and a 128-bit hash of the key of every line that is long enough to be dropped."""
-    text, key = text_or_empty(), F.col("key")
+    text, line = text_or_empty(), F.btrim("line", F.lit(string.whitespace))
     texts = documents.select("doc_id", F.xxhash64(text).alias("content"), text.alias("text"))
-    keys = F.posexplode_outer(F.transform(F.split("text", "\n"), line_key)).alias("position", "key")
-    lines = texts.select("doc_id", "content", keys).where(F.length(key) >= rule.min_chars)
-    return lines.select(*_PLACE, F.xxhash64(key), F.xxhash64(F.lit(1), key)).toDF(*_PLACE, *_HASH)
+    lines = texts.select("doc_id", "content", F.posexplode_outer(F.split("text", "\n")).alias("position", "line"))
+    is_long_enough = F.length(F.substring(line, 1, rule.min_chars)) >= rule.min_chars
+    keys = lines.where(is_long_enough).select(*_PLACE, _without_ascii_case(line).alias("key"))
+    return keys.select(*_PLACE, F.xxhash64("key"), F.xxhash64(F.lit(1), "key")).toDF(*_PLACE, *_HASH)
+
+
+def _without_ascii_case(line: Column) -> Column:
+    """A value that two lines share exactly if they differ only in the case of A-Z.
+
+    `lower` would change other letters too, and `translate` is several times slower. So all other characters are
+    set aside, and line feeds, which no line holds, mark their places.
+    """
+
+    def parts(ascii_only: Column, others: Column) -> Column:
+        return F.struct(F.lower(ascii_only).alias("folded"), others.alias("others"))
+
+    separated = parts(F.regexp_replace(line, r"\P{ASCII}", "\n"), F.regexp_replace(line, r"\p{ASCII}+", ""))
+    return F.when(F.length(line) == F.octet_length(line), parts(line, F.lit(""))).otherwise(separated)
 
 
 def _dropped_lines(lines: DataFrame, rule: LineRule, scratch: Scratch) -> DataFrame:
