@@ -21,7 +21,7 @@ from shelfrank.sources.store import Scratch
 _SMALLEST_SHARD = 20_000
 _VECTORS = "id long, vector array<double>"
 # Shards sum three kinds of vectors. A vector's key is its id times the number of kinds, plus its kind.
-_KINDS = _COLUMN, _LONG_ROW, _GRAM_ROW = range(3)
+_KINDS = _COLUMN, _LONG_ROW, _GRAM_DIAGONAL = range(3)
 
 # Small matrices to apply one after the other. Multiplied together first, they would blur weak directions.
 Transforms = Sequence[np.ndarray]
@@ -145,10 +145,17 @@ def _unpacked(sums: Sums, kind: int, transforms: Transforms) -> DataFrame:
     return _of_kind(sums, kind).table().mapInArrow(multiply, _VECTORS)
 
 
+def _wrapped_diagonals(width: int) -> np.ndarray:
+    """The rows and columns of half of a square's diagonals, continued around its edge. They fix a symmetric one."""
+    offsets, rows = np.indices((width // 2 + 1, width))
+    return np.array([rows, (rows + offsets) % width])
+
+
 def _summary(sums: pa.RecordBatch, width: int) -> np.ndarray:
     (ids, kinds), vectors = np.divmod(sums["key"].to_numpy(), len(_KINDS)), unpack_floats(sums["vector"], width)
     columns, image_gram = vectors[kinds == _COLUMN], np.zeros((width, width))
-    image_gram[ids[kinds == _GRAM_ROW]] = vectors[kinds == _GRAM_ROW]
+    down, across = _wrapped_diagonals(width)[:, ids[kinds == _GRAM_DIAGONAL]]
+    image_gram[down, across] = image_gram[across, down] = vectors[kinds == _GRAM_DIAGONAL]
     return np.vstack([columns.T @ columns, image_gram, (2 + np.sin(ids[kinds == _COLUMN])) @ columns])
 
 
@@ -177,11 +184,11 @@ class _Block:
     def product(self, image: np.ndarray, precision: type) -> pa.Table:
         """This shard's part of M' times the image, and of the image's Gram matrix."""
         columns = sparse_product(self._columns, self._rows, self._values, image, len(self._column_ids))
-        gram = (image.T * self._shares) @ image
+        gram = ((image.T * self._shares) @ image)[tuple(_wrapped_diagonals(image.shape[1]))]
         return pa.concat_tables(
             [
                 contribution(self._entries, _keys(self._column_ids, _COLUMN), columns.astype(precision, copy=False)),
-                contribution(self._entries, _keys(np.arange(len(gram)), _GRAM_ROW), gram, reply=False),
+                contribution(self._entries, _keys(np.arange(len(gram)), _GRAM_DIAGONAL), gram, reply=False),
             ]
         )
 
