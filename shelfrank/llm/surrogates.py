@@ -29,7 +29,7 @@ from shelfrank.llm.entities import (
     token_pattern,
 )
 from shelfrank.llm.names import GIVEN_NAMES
-from shelfrank.llm.tables import document_key, with_findings
+from shelfrank.llm.tables import document_key, with_rare_findings
 from shelfrank.operators.partitioning import balanced_join
 from shelfrank.sources.store import Scratch
 
@@ -77,10 +77,10 @@ def replace_personal_data(
         .groupBy("key")
         .agg(F.collect_list(entry).alias("entries"), F.size(F.collect_set("surrogate")).alias("entities"))
     )
-    return with_findings(
+    return with_rare_findings(
         documents,
         document_key(),
-        dictionaries,
+        scratch.keep(dictionaries),
         lambda own: {
             "text": F.when(own.isNull(), F.col("text")).otherwise(_rewritten(F.col("text"), own["entries"])),
             "n_entities": F.coalesce(own["entities"], F.lit(0)).cast("long"),

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.session import apply_runtime_defaults
+from shelfrank.operators.partitioning import fits_broadcast
+from shelfrank.session import Limit, apply_runtime_defaults
+from shelfrank.sources.store import Scratch
+
+SCREEN_WORDS = Limit("spark.shelfrank.screen.maxWords", 1 << 19)
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -20,6 +25,8 @@ SCHEMAS = {
 _RUNTIME_DEFAULTS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
+# A key sets four bits of one 64-bit word. About one other key in 200 passes at 4 keys a word, and one in 6 at 16.
+_BITS_PER_KEY, _KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 4, 16
 
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +75,39 @@ def with_findings(
     findings = findings.select(F.col("key").alias(own_key), F.struct(*details).alias(finding))
     joined = rows.withColumn(own_key, key).join(findings, own_key, "left")
     return joined.withColumns(dict(columns(F.col(finding)))).drop(own_key, finding)
+
+
+def with_rare_findings(
+    rows: DataFrame, key: Column, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
+) -> DataFrame:
+    """The result of `with_findings`, for a stored table of findings that many rows have no part in.
+
+    Findings that are too large to broadcast are screened by a blocked Bloom filter of at most SCREEN_WORDS words
+    (Putze, Sanders and Singler, 2007). The rows are then read twice, but only those that pass it are shuffled.
+    With so many findings that the filter would pass most rows, all are joined.
+    """
+    if fits_broadcast(findings):
+        return with_findings(rows, key, findings, columns)
+    count, most_words = findings.count(), SCREEN_WORDS.of(rows.sparkSession)
+    if count > most_words * _MOST_KEYS_PER_WORD:
+        return with_findings(rows, key, findings, columns)
+
+    word, bits, size = spare_name(rows, "word"), spare_name(rows, "bits"), min(count // _KEYS_PER_WORD + 1, most_words)
+    found_word, found_bits = _screen_place(F.xxhash64("key"), size)
+    screen = findings.groupBy(found_word.alias(word)).agg(F.bit_or(found_bits).alias(bits))
+    screen = Scratch(rows.sparkSession).keep(screen)
+
+    digest = spare_name(rows, "digest")
+    own_word, own_bits = _screen_place(F.col(digest), size)
+    screened = rows.withColumn(digest, F.xxhash64(key)).join(F.broadcast(screen), own_word == F.col(word), "left")
+    passes = F.coalesce(bits, F.lit(0)).bitwiseAND(own_bits) == own_bits
+    likely, clear = (screened.where(condition).drop(digest, word, bits) for condition in (passes, ~passes))
+    nothing = F.lit(None).cast(findings.drop("key").schema)
+    return with_findings(likely, key, findings, columns).union(clear.withColumns(dict(columns(nothing))))
+
+
+def _screen_place(digest: Column, size: int) -> tuple[Column, Column]:
+    """Which of `size` words a key's hash belongs to, and its bits there."""
+    one, places = F.lit(1).cast("long"), (F.pmod(F.hash(digest, F.lit(own)), 64) for own in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    return F.pmod(digest, F.lit(size)), reduce(lambda some, more: some.bitwiseOR(more), bits)
