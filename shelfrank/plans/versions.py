@@ -37,7 +37,7 @@ STAGES = {
     "*ppmi_*_model": (3, ["cooccurrence*"]),
     "ridge_model": (1, ["lexical"]),
     "concept_*": (1, ["*_space"]),
-    "*_model": (4, ["encoded_corpus"]),
+    "*_model": (5, ["encoded_corpus"]),
     "saved_vector_features": (1, ["processed"]),
     "pair_features": (1, ["lexical", "fuzzy", "term_cosines", "saved_vector_features"]),
     "*_features": (1, ["*_model", "text_keys"]),
