@@ -88,9 +88,10 @@ def remove_repeats(documents: DataFrame, window: int = 400) -> DataFrame:
 
     occurrences = passages.select("home", "digest", "block", "place", "start")
     found = balanced_join(occurrences, repeats, ["home", "digest"], "place", "inner")
-    edges = F.struct(*((F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "end")))
-    by_document = found.withColumn("span", F.explode("spans")).groupBy("block", "place")
-    spans = by_document.agg(F.collect_list(edges).alias("spans"))
+    edges = ((F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "end"))
+    # A task sends one row to a block, which has at most a span for each of its bytes.
+    by_block = found.withColumn("span", F.explode("spans")).groupBy("block")
+    spans = by_block.agg(F.collect_list(F.struct("place", *edges)).alias("spans"))
     return blocks.map_with(spans, _cut, f"doc_id long, n_bytes long, removed {_SPANS}, kept binary")
 
 
@@ -179,9 +180,7 @@ def _repeated_spans(passages: pa.Table, window: int) -> pa.Array:
 def _cut(block: int, rows: pa.Table, notes: pa.Table) -> pa.Table:
     """The documents of a block without the union of their spans."""
     data, offsets = byte_view(rows["text"])
-    lists = contiguous(notes["spans"])
-    spans = pa.table(lists.flatten()).append_column("place", notes["place"].take(lists.value_parent_indices()))
-    spans = spans.sort_by([("place", "ascending"), ("start", "ascending")])
+    spans = pa.table(contiguous(notes["spans"]).flatten()).sort_by([("place", "ascending"), ("start", "ascending")])
     texts = spans["place"].to_numpy() - block
     starts = offsets[texts] + spans["start"].to_numpy()
     reach = np.maximum.accumulate(offsets[texts] + spans["end"].to_numpy())
