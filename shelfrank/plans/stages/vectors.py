@@ -100,9 +100,7 @@ def compare_rows(workspace: Workspace, training: Training, processed: DataFrame,
     saved, texts = model(workspace, training), field_texts(pooling.FIELDS)
     if training.objective in WORD_OBJECTIVES:
         return pooling.cosine_features(processed, pooling.WordVectors(saved, training.size))
-    different = scratch.keep(distinct_texts(processed, texts).join(embedding.text_vectors(saved), "text_key", "left"))
-    inferred = embedding.infer(different.where(F.isnull("embedding")), saved, training)
-    by_text = scratch.keep(inferred.union(different.where(F.isnotnull("embedding")).select(inferred.columns)))
+    by_text = scratch.keep(embedding.trained_or_inferred(distinct_texts(processed, texts), saved, training, scratch))
     return embedding.cosine_features(keyed_rows(processed, texts, [*ROW_KEY, LABEL]), by_text, training.size)
 
 
