@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.binding import let
-from shelfrank.llm.tables import document_key, spare_name, text_or_empty, with_findings
+from shelfrank.llm.tables import document_key, spare_name, text_or_empty, with_rare_findings
 from shelfrank.operators.partitioning import balanced_join
 from shelfrank.sources.store import Scratch
 
@@ -63,14 +63,16 @@ def judge_quality(documents: DataFrame, host: str = "source", rules: QualityRule
             "base_failed": base_failed,
             "n_lines_removed": F.coalesce(F.array_size(removal["numbers"]), F.lit(0)).cast("long"),
             "clean_text": F.when(removal.isNull(), F.col("text")).otherwise(_without_lines(text, removal["numbers"])),
-            # As one condition, which a filter cannot split and push below the measuring to repeat it there.
-            "kept": ~F.greatest(base_failed, is_depleted),
+            "kept": ~(base_failed | is_depleted),
         }
 
+    def measured(rows: DataFrame) -> DataFrame:
+        # Spark cannot push a filter on a generated column below the measuring, which would repeat it there.
+        return rows.withColumn(measures, F.explode_outer(F.array(measure(text, rules.window))))
+
     with Scratch(documents.sparkSession, frees_shuffles=True) as scratch:
         removals = Scratch(documents.sparkSession).keep(_removals(documents, host, rules, scratch))
-    measured = documents.withColumn(measures, measure(text, rules.window))
-    return with_findings(measured, document_key(host), removals, verdict).drop(measures)
+    return with_rare_findings(documents, document_key(host), removals, verdict, measured).drop(measures)
 
 
 def measure(text: Column, window: int = 8) -> Column:

@@ -78,19 +78,25 @@ def with_findings(
 
 
 def with_rare_findings(
-    rows: DataFrame, key: Column, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
+    rows: DataFrame,
+    key: Column,
+    findings: DataFrame,
+    columns: Callable[[Column], Mapping[str, Column]],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """The result of `with_findings`, for a stored table of findings that many rows have no part in.
 
     Findings that are too large to broadcast are screened by a blocked Bloom filter of at most SCREEN_WORDS words
     (Putze, Sanders and Singler, 2007). The rows are then read twice, but only those that pass it are shuffled.
     With so many findings that the filter would pass most rows, all are joined.
+
+    prepare: adds costly columns. It sees each row once, after the screening and before any shuffle.
     """
     if fits_broadcast(findings):
-        return with_findings(rows, key, findings, columns)
+        return with_findings(prepare(rows), key, findings, columns)
     count, most_words = findings.count(), SCREEN_WORDS.of(rows.sparkSession)
     if count > most_words * _MOST_KEYS_PER_WORD:
-        return with_findings(rows, key, findings, columns)
+        return with_findings(prepare(rows), key, findings, columns)
 
     word, bits, size = spare_name(rows, "word"), spare_name(rows, "bits"), min(count // _KEYS_PER_WORD + 1, most_words)
     found_word, found_bits = _screen_place(F.xxhash64("key"), size)
@@ -101,7 +107,7 @@ def with_rare_findings(
     own_word, own_bits = _screen_place(F.col(digest), size)
     screened = rows.withColumn(digest, F.xxhash64(key)).join(F.broadcast(screen), own_word == F.col(word), "left")
     passes = F.coalesce(bits, F.lit(0)).bitwiseAND(own_bits) == own_bits
-    likely, clear = (screened.where(condition).drop(digest, word, bits) for condition in (passes, ~passes))
+    likely, clear = (prepare(screened.where(condition).drop(digest, word, bits)) for condition in (passes, ~passes))
     nothing = F.lit(None).cast(findings.drop("key").schema)
     return with_findings(likely, key, findings, columns).union(clear.withColumns(dict(columns(nothing))))
 

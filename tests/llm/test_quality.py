@@ -80,3 +80,12 @@ def test_boilerplate_is_counted_per_host_and_by_different_texts(spark, as_if_lar
     assert found[20] == (prose(0, 40), True)
     assert judged.count() == len(rows) + 1
     assert_extras_survive(judged, "kept")
+
+
+def test_a_filter_on_the_verdict_measures_no_text_twice(spark, as_if_large):
+    rows = [(number, f"menu\n{prose(number, 40)}", "a" if number < 8 else str(number)) for number in range(20)]
+    kept = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("kept")
+    steps = kept._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # Once for the texts that may lose lines, and once for those that bypass the join.
+    assert ["Generate" in step for step in steps if "regexp_extract_all" in step] == [True, True]
+    assert sorted(row.n_lines_removed for row in kept.collect()) == [0] * 12 + [1] * 8
