@@ -17,14 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.kernels.arrays import row_dots, sparse_product, to_lists, to_matrix, unit_rows
-from shelfrank.operators.partitioning import balanced_join, top_per_group
+from shelfrank.kernels.arrays import equal_runs, row_dots, sparse_product, to_lists, to_matrix, unit_rows
+from shelfrank.operators.partitioning import all_tiles, balanced_join, top_per_group
 from shelfrank.operators.reduction import sum_batches
-from shelfrank.session import GROUP_ROWS
+from shelfrank.session import GROUP_ROWS, SHARD_ROWS, parallelism
 from shelfrank.sources.store import Scratch
 
 _ROWS_PER_PRODUCT = 256
+_CELLS_PER_PRODUCT = 64
+_PAIRS_PER_PRODUCT = 1 << 16
 _LLOYD_STEPS = 6
+_DECIMALS = 12
 
 
 def exact_neighbours(
@@ -62,23 +65,95 @@ class CellTree:
     def neighbours(self, queries: DataFrame, count: int, recall: float = 0.97, trials: int = 300) -> DataFrame:
         """query, item, true similarity and place of about the nearest items.
 
-        Each query goes down the tree once, keeping its nearest cells on every level. How many it keeps is measured
-        first: `trials` of the queries are searched exactly, and enough cells are kept to find the share `recall` of
-        their true neighbours. So the recall holds however deep the tree and however spread out the items are.
+        Each query searches its nearest cells of the lowest level. How many is measured first: `trials` of the queries
+        are searched exactly, and enough cells are taken to find the share `recall` of their true neighbours. So the
+        recall holds however deep the tree and however spread out the items are.
+
+        That may be thousands of cells. A query is therefore not copied to each, but once to each tile of many cells,
+        along with its reach: the similarity down to which a cell's centre counts as near.
         """
         scratch, queries = self._scratch, queries.select("query", "embedding")
         tried = scratch.keep(queries.orderBy(F.xxhash64("query"), "query").limit(trials))
         truth = _best(_search_cells(_in_root(tried), _in_root(self._items), count, scratch), count)
         truth = scratch.keep(truth.join(self._items.drop("embedding"), "item").join(tried, "query"))
-        probes = _in_root(queries)
-        for level, centres in enumerate(self.levels):
-            ranks = _ranks_of_cells(truth.select("embedding", F.col(f"cell_{level}").alias("item")), centres)
-            needed = np.quantile(ranks, 1 - (1 - recall) / len(self.levels), method="higher") if len(ranks) else 0
-            # No cell is empty, so `count` cells hold enough items.
-            width = max(int(needed), count)
-            nearest = _best(_search_cells(probes, centres, width, scratch), width).select("query", "item")
-            probes = scratch.keep(nearest.toDF("query", "cell")).join(queries, "query")
-        return _best(_search_cells(probes, self._items, count, scratch), count)
+        centres = self.levels[-1]
+        ranks = _ranks_of_cells(truth.select("embedding", F.col("cell").alias("item")), centres)
+        needed = np.quantile(ranks, recall, method="higher") if len(ranks) else 0
+        # No cell is empty, so `count` cells hold enough items.
+        reaches = _reaches(queries, centres, max(int(needed), count), scratch)
+        probes = scratch.keep(queries.join(reaches, "query"))
+        return _best(_search_within_reach(probes, self._items, centres, count, scratch), count)
+
+
+def _reaches(queries: DataFrame, centres: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+    """For each query, a similarity that its `width` nearest centres reach. Each tile vouches for its share of them."""
+    total = centres.count()
+
+    def reach_in_tile(probes: pa.Table, own: pa.Table) -> pa.Table:
+        targets = unit_rows(to_matrix(own["item_embedding"])).T
+        share, reaches = min(math.ceil(width * len(own) / total), len(own)), []
+        for batch in probes.to_batches(_ROWS_PER_PRODUCT):
+            scores = unit_rows(to_matrix(batch["embedding"])) @ targets
+            reaches.append(np.partition(scores, -share, axis=1)[:, -share] - 10.0**-_DECIMALS)
+        return pa.table({"query": probes["query"], "reach": np.concatenate(reaches)})
+
+    schema = StructType([queries.schema["query"]]).add("reach", "double").toNullable()
+    found = _on_tiles(_in_root(queries), _in_root(centres), reach_in_tile, schema, scratch)
+    return found.groupBy("query").agg(F.min("reach").alias("reach"))
+
+
+def _search_within_reach(
+    probes: DataFrame, items: DataFrame, centres: DataFrame, count: int, scratch: Scratch
+) -> DataFrame:
+    """query, item and similarity of each tile's best items in the cells that are within a probe's reach.
+
+    A tile holds whole cells with their centres. Only a crowded cell is cut into pieces for several tiles.
+    """
+    spark, side = items.sparkSession, SHARD_ROWS.of(items.sparkSession) / 2
+    lanes = max(1, math.ceil(probes.count() / side))
+    parts = math.ceil(max(items.count() / side, parallelism(spark) / lanes))
+    pieces = F.least(F.ceil(F.count("*") / GROUP_ROWS.of(spark)), F.lit(parts)).alias("pieces")
+    sizes = scratch.keep(items.groupBy("cell").agg(pieces))
+    members = balanced_join(items, sizes, ["cell"], "item", "inner")
+    members = members.select("cell", "embedding", F.pmod(F.hash("item"), "pieces").alias("piece"), "item")
+    heads = centres.select(F.col("item").alias("cell"), "embedding").join(sizes, "cell")
+    heads = heads.select("cell", "embedding", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
+    cells = members.unionByName(heads, allowMissingColumns=True)
+    cells = cells.withColumn("part", F.pmod(F.hash("cell") + F.col("piece"), F.lit(parts))).drop("piece")
+    probes = probes.withColumn("lane", F.pmod(F.hash("query"), F.lit(lanes)))
+    schema = StructType([probes.schema["query"], items.schema["item"]]).add("similarity", "double").toNullable()
+    return all_tiles(probes, lanes, cells, parts).applyInArrow(lambda tile: _search_near_cells(tile, count), schema)
+
+
+def _search_near_cells(tile: pa.Table, count: int) -> pa.Table:
+    is_probe, is_item = (tile[name].is_valid().to_numpy() for name in ("reach", "item"))
+    vectors, tile = unit_rows(to_matrix(tile["embedding"])), tile.drop_columns("embedding")
+    tile = tile.append_column("row", pa.array(np.arange(len(tile))))
+    probes, items = tile.filter(is_probe), tile.filter(is_item).sort_by("item")
+    centres = vectors[tile.filter(~is_probe & ~is_item).sort_by("cell")["row"].to_numpy()]
+    sources, targets, reaches = vectors[is_probe], vectors[items["row"].to_numpy()], probes["reach"].to_numpy()
+
+    best, best_scores = np.zeros((len(probes), count), np.intp), np.full((len(probes), count), -np.inf)
+    cells = list(equal_runs(items["cell"].to_numpy()))
+    for first in range(0, len(cells), _CELLS_PER_PRODUCT):
+        some = slice(first, first + _CELLS_PER_PRODUCT)
+        for members, is_near in zip(cells[some], centres[some] @ sources.T >= reaches, strict=True):
+            near = np.flatnonzero(is_near)
+            for own in np.array_split(near, 1 + len(near) * len(members) // _PAIRS_PER_PRODUCT):
+                scores = (sources[own] @ targets[members].T).round(_DECIMALS)
+                gains = scores.max(axis=1) >= best_scores[own, -1]
+                own, scores = own[gains], scores[gains]
+                rivals = np.hstack([best[own], np.broadcast_to(members, scores.shape)])
+                scores = np.hstack([best_scores[own], scores])
+                order = np.lexsort((rivals, -scores))[:, :count]
+                best[own], best_scores[own] = (np.take_along_axis(both, order, 1) for both in (rivals, scores))
+
+    similarities = np.zeros(best.shape)
+    for place in range(count if len(items) else 0):
+        similarities[:, place] = np.clip(row_dots(sources, targets[best[:, place]]), -1, 1)
+    filled = np.nonzero(np.isfinite(best_scores))
+    pairs = {"query": probes["query"].take(filled[0]), "item": items["item"].take(best[filled])}
+    return pa.table({**pairs, "similarity": similarities[filled]})
 
 
 def _ranks_of_cells(wanted: DataFrame, centres: DataFrame) -> np.ndarray:
