@@ -39,6 +39,18 @@ def test_alignments_match_the_textbook_table(pairs):
         assert result == [naive.common_length(pattern, text), max(windows), windows.index(max(windows))]
 
 
+@pytest.mark.parametrize(("letters", "length"), [("ab\0", 30), ("abcdefgh😀", 256), ("abcdefgÿ", 300)])
+def test_many_pairs_of_like_sizes_advance_side_by_side_with_the_same_results(monkeypatch, letters, length):
+    chance = random.Random(length)
+    patterns, texts = (
+        pa.array(["".join(chance.choices(letters, k=chance.randint(*sizes))) for _ in range(300)])
+        for sizes in ((9, 16), (length - 6, length))
+    )
+    one_by_one = [align(patterns[row : row + 1], texts[row : row + 1])[:, 0].tolist() for row in range(300)]
+    monkeypatch.delattr("shelfrank.kernels.subsequence._advance")
+    assert align(patterns, texts).T.tolist() == one_by_one
+
+
 def test_ratios_of_known_pairs(spark):
     expected = {
         ("kitten", "sitting"): (0.62, 0.67),
