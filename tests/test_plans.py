@@ -57,6 +57,11 @@ def test_edit_and_vector_features_need_no_shuffle(workspace, plan):
     assert "Exchange" not in plan(pooling.cosine_features(processed, vectors.saved_vectors(workspace)))
 
 
+def test_rows_meet_whole_texts_before_these_are_split_into_weights(spark, small, plan):
+    text = plan(term_weights.tfidf_weights(spark, small))
+    assert 0 <= text.find("Generate inline(arrays_zip") < text.find("Join")
+
+
 def test_a_large_word_model_is_not_broadcast(workspace, plan, configure):
     configure(BROADCAST_BYTES.key, 1_000)
     assert "CoGroups" in plan(pooling.cosine_features(rows.processed(workspace), vectors.saved_vectors(workspace)))
