@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.text import or_missing, process_text
-from shelfrank.operators.partitioning import balanced_join, number_within, spread
+from shelfrank.functions.text import or_missing, process_text, text_key
+from shelfrank.operators.partitioning import balanced_join, number_within, spread, task_count
+from shelfrank.sources.store import Scratch
 
 BRAND_ATTRIBUTE = "MFG Brand Name"
 ROW_KEY = ("id", "brand_no")
@@ -50,20 +51,43 @@ def process_products(raw_products: DataFrame) -> DataFrame:
     return transform_columns(spread(raw_products), process_text, ["product_description", "brand"])
 
 
-def merge(pairs: DataFrame, product_rows: DataFrame, key: str = "id") -> DataFrame:
+def merge(pairs: DataFrame, product_rows: DataFrame, key: str = "id", keys_from: DataFrame | None = None) -> DataFrame:
     """One row per pair and brand row of its product; a pair without either stays, with nulls."""
-    merged = balanced_join(pairs, product_rows, ["product_uid"], key, numbered_by="brand_no", use_all_cores=True)
+    merged = balanced_join(
+        pairs, product_rows, ["product_uid"], key, numbered_by="brand_no", keys_from=keys_from, use_all_cores=True
+    )
     rest = [column for column in pairs.columns if column != key]
     brand_no = F.coalesce("brand_no", F.lit(1)).alias("brand_no")
     return merged.select(key, brand_no, *rest, "product_description", "brand")
 
 
-def merge_processed(pairs: DataFrame, processed_products: DataFrame, key: str = "id") -> DataFrame:
-    """`merge` with all four texts processed; those of a product once, however many pairs it has."""
-    merged = transform_columns(merge(pairs, processed_products, key), process_text, ["product_title", "search_term"])
+def merge_processed(
+    pairs: DataFrame, processed_products: DataFrame, key: str = "id", scratch: Scratch | None = None
+) -> DataFrame:
+    """`merge` with all four texts processed; those of a product once, however many pairs it has.
+
+    With a `scratch`, every different title and search is processed only once as well. That takes further jobs,
+    which pay for a whole table but not for a batch of a stream.
+    """
+    own_texts = ["search_term", "product_title"]
+    if scratch is None:
+        merged = transform_columns(merge(pairs, processed_products, key), process_text, own_texts)
+    else:
+        merged = merge(_processed_once(pairs, own_texts, key, scratch), processed_products, key, keys_from=pairs)
     return transform_columns(merged, or_missing, ["product_description", "brand"])
 
 
+def _processed_once(pairs: DataFrame, columns: Sequence[str], key: str, scratch: Scratch) -> DataFrame:
+    """The pairs with some columns processed, by way of a table of each column's different texts."""
+    frame = keyed = transform_columns(pairs, text_key, columns)
+    for column in columns:
+        raw, different = F.col(column), pairs.select(column).dropna().distinct().repartition(task_count(pairs))
+        texts = scratch.keep(different.select(text_key(raw).alias(column), process_text(raw).alias("processed")))
+        frame = balanced_join(frame, texts, [column], key, keys_from=keyed)
+        frame = frame.withColumn(column, or_missing(F.col("processed"))).drop("processed")
+    return frame.select(pairs.columns)
+
+
 def with_row_counts(pairs: DataFrame, attributes: DataFrame) -> DataFrame:
     """Every pair with `copies`, the number of rows that `merge` would make of it."""
     counts = brands(attributes).groupBy("product_uid").agg(F.count("*").alias("copies"))

@@ -12,6 +12,7 @@ from shelfrank.operators.assemble import ROW_KEY
 from shelfrank.operators.partitioning import spread
 from shelfrank.plans.workspace import Workspace
 from shelfrank.sources.schemas import ATTRIBUTES, DESCRIPTIONS, JUDGEMENTS
+from shelfrank.sources.store import Scratch
 
 CATALOGUE = (DESCRIPTIONS, ATTRIBUTES)
 JUDGED = (JUDGEMENTS, *CATALOGUE)
@@ -35,9 +36,12 @@ def products(workspace: Workspace) -> DataFrame:
 
 def processed(workspace: Workspace) -> DataFrame:
     """The rows of `merged` with their four texts processed."""
-    return workspace.stage(
-        "processed", JUDGED, lambda: assemble.merge_processed(workspace.source(JUDGEMENTS), products(workspace))
-    )
+
+    def build() -> DataFrame:
+        return assemble.merge_processed(workspace.source(JUDGEMENTS), products(workspace), scratch=scratch)
+
+    with Scratch(workspace.spark) as scratch:
+        return workspace.stage("processed", JUDGED, build)
 
 
 def keyed(workspace: Workspace) -> DataFrame:

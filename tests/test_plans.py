@@ -45,6 +45,16 @@ def test_lexical_features_take_one_join_and_no_python(workspace, plan, configure
     assert "Python" not in text and "Broadcast" not in text
 
 
+def test_stored_rows_get_their_titles_and_searches_from_the_different_texts(spark, shop, plan, configure):
+    workspace = Workspace.open(spark, shop)
+    sources = workspace.source(JUDGEMENTS), rows.products(workspace)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    with Scratch(spark) as scratch:
+        merged = assemble.merge_processed(*sources, scratch=scratch)
+        assert TEXT_PROCESSING not in plan(merged)
+        assert sorted(merged.collect()) == sorted(assemble.merge_processed(*sources).collect())
+
+
 def test_term_weights_process_each_text_once(workspace, plan):
     columns = {"field": F.lit("title"), "text": process_text(F.col("search_term"))}
     analysed = tfidf.with_terms(workspace.source(JUDGEMENTS).withColumns(columns), workspace.source(STOP_WORDS))
