@@ -5,11 +5,13 @@ Repeated texts are kept once with their number of `copies`; every count below in
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.text import words
 from shelfrank.functions.vectors import or_zeros
+from shelfrank.operators.lookup import Matches, look_up
 from shelfrank.operators.lsa import repeated_rows, text_projections
 from shelfrank.operators.partitioning import balanced_join, with_ids
 from shelfrank.operators.svd import truncated_svd
@@ -36,17 +38,14 @@ def encode(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     Words outside the vocabulary are removed and the gaps closed; a text that loses all has no row.
     """
-    occurrences = (
-        texts.groupBy("text_key", "text")
-        .agg(F.sum("copies").alias("copies"))
-        .select("text_key", "copies", F.posexplode(words(F.col("text"))).alias("position", "word"))
-    )
-    encoded = (
-        balanced_join(occurrences, vocabulary, ["word"], spread_by="text_key", how="inner")
-        .groupBy("text_key", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "word_id")))["word_id"].alias("word_ids"))
-    )
-    return with_ids(encoded, "text_id", ["text_key"])
+
+    def word_ids(_: pa.Table, matches: Matches) -> list[pa.Array]:
+        return [matches.per_row(matches.values["word_id"])]
+
+    different = texts.groupBy("text_key", "text").agg(F.sum("copies").alias("copies"))
+    listed, keep = different.select("text_key", "copies", words(F.col("text")).alias("word")), ["text_key", "copies"]
+    encoded = look_up(listed, vocabulary.select("word", "word_id"), "word", keep, word_ids, "word_ids array<long>")
+    return with_ids(encoded.where(F.size("word_ids") > 0), "text_id", ["text_key"])
 
 
 def cooccurrences(encoded: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -75,12 +74,18 @@ def pair_totals(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def pair_ppmi(pairs: DataFrame, totals: DataFrame) -> DataFrame:
-    """`cooccurrences` with word, context_word and their positive pointwise mutual information."""
+    """`cooccurrences` with word, context_word and their positive pointwise mutual information.
+
+    A pair has the same figures in both orders, so only one passes through the joins and is mirrored afterwards.
+    """
     ppmi = _ppmi("pair_count", totals.agg(F.sum("total")).scalar(), "total", "context_total")
-    contexts = totals.toDF("context_id", "context_word", "context_total")
-    named = balanced_join(pairs, totals, ["word_id"], spread_by="context_id", how="inner")
-    named = balanced_join(named, contexts, ["context_id"], spread_by="word_id", how="inner", keys_from=pairs)
-    return named.select("word_id", "context_id", "word", "context_word", "pair_count", ppmi)
+    half, contexts = pairs.where("word_id <= context_id"), totals.toDF("context_id", "context_word", "context_total")
+    named = balanced_join(half, totals, ["word_id"], spread_by="context_id", how="inner")
+    named = balanced_join(named, contexts, ["context_id"], spread_by="word_id", how="inner", keys_from=half)
+    others = {"word_id": "context_id", "context_id": "word_id", "word": "context_word", "context_word": "word"}
+    pair, mirrored = F.struct(*others), F.struct(*(F.col(other).alias(name) for name, other in others.items()))
+    orders = F.when(F.col("word_id") == F.col("context_id"), F.array(pair)).otherwise(F.array(pair, mirrored))
+    return named.withColumn("ppmi", ppmi).select(F.inline_outer(orders), "pair_count", "ppmi")
 
 
 def text_ppmi(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
