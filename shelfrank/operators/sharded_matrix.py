@@ -21,6 +21,8 @@ from shelfrank.session import SHARD_ENTRIES, SHUFFLED_SHARDS
 from shelfrank.sources.store import Scratch
 
 _SMALLEST_SHARD = 20_000
+# Wide rows have so many entries for each shard. They are scattered if their pieces are large and hold much of a matrix.
+_WIDE_PIECE, _LEAST_MEAN_PIECE, _LEAST_WIDE_SHARE = 8, 24, 1 / 3
 # Shards sum four kinds of vectors. A vector's key is its id times the number of kinds, plus its kind.
 _KINDS = _COLUMN, _LONG_ROW, _GRAM_DIAGONAL, _BEARING = range(4)
 
@@ -45,7 +47,8 @@ class ShardedMatrix:
 
     Shards exchange a vector per shared column, so beyond a handful of shards, rows with common columns are put
     together. A row that is too long for a shard, such as that of a word found everywhere, is scattered over all of
-    them, and its pieces are added up in a step of their own.
+    them, and its pieces are added up in a step of their own. Shorter rows are scattered too where a vector for each
+    piece is far less to exchange than one for each of their columns.
 
     Columns whose only entry is in the same row, as are most terms of a corpus, have parallel vectors. Beyond a handful
     of shards they are bundled into one column of their joint length, which leaves M M' as it is.
@@ -64,7 +67,7 @@ class ShardedMatrix:
             entries = entries.select("column", "row", "value").toDF("row", "column", "value")
 
         if count > SHUFFLED_SHARDS.of(spark) or min(rows, columns) > longest:
-            homes = scratch.keep(_homes(entries, count, longest, scratch))
+            homes = scratch.keep(_homes(entries, count, longest, self.transposed, scratch))
             entries = balanced_join(entries, homes, ["row"], spread_by="column")
             self._has_long_rows = not homes.where(F.isnotnull("length")).isEmpty()
         else:
@@ -112,20 +115,33 @@ class ShardedMatrix:
         return Product(sums, summary[:width], summary[width:-1], summary[-1])
 
 
-def _homes(entries: DataFrame, count: int, longest: int, scratch: Scratch) -> DataFrame:
-    """Each row's `home` shard, and its `length` if it is too long for one.
+def _homes(entries: DataFrame, count: int, longest: int, has_few_columns: bool, scratch: Scratch) -> DataFrame:
+    """Each row's `home` shard, and its `length` if it is to be scattered instead.
 
     Rows are sorted by the least hashes of their columns, which two rows share the more likely the more columns they
     have in common (Chierichetti et al., 2009). That order is cut into shards of equally many entries.
     """
     least_hashes = (F.min(F.xxhash64("column", F.lit(seed))) for seed in range(2))
     rows = entries.groupBy("row").agg(F.count("*").alias("length"), F.struct(*least_hashes, "row").alias("order"))
-    rows = scratch.keep(rows.withColumn("is_long", F.col("length") > longest))
+    rows = scratch.keep(rows)
+    limit = longest if has_few_columns else _longest_whole_row(rows, count, longest)
+    rows = rows.withColumn("is_long", F.col("length") > limit)
     home = ((F.col("length_so_far") - 1) / F.col("length_total") * count).cast("int").alias("home")
     in_order = running_totals(rows, "is_long", "order", ["length"], scratch)
     return in_order.select("row", home, F.when(F.col("is_long"), F.col("length")).alias("length"))
 
 
+def _longest_whole_row(rows: DataFrame, count: int, longest: int) -> int:
+    """The `length` up to which rows stay in one shard. Scattering brings the entries of a rare column together."""
+    limit, length = _WIDE_PIECE * count, F.col("length")
+    if limit >= longest or count <= SHUFFLED_SHARDS.of(rows.sparkSession):
+        return longest
+    in_wide = F.sum(F.when(length > limit, length).otherwise(0))
+    entries, wide_rows, wide_entries = rows.agg(F.sum(length), F.count_if(length > limit), in_wide).first()
+    pays = wide_entries >= max(_LEAST_MEAN_PIECE * wide_rows * count, _LEAST_WIDE_SHARE * entries)
+    return limit if pays else longest
+
+
 def _keys(ids: np.ndarray, kind: int) -> np.ndarray:
     return ids * len(_KINDS) + kind
 
