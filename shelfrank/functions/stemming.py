@@ -10,8 +10,9 @@ that is too short to stem, `!` marks one that has just lost -ed or -ing, and `Y`
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from os.path import commonprefix
 
 from pyspark.sql import Column
@@ -100,6 +101,7 @@ _PASSES = (
     _STEP_5A,
     _STEP_5B,
 )
+_UNMARK = (("#", ""), ("Y", "y"))
 
 
 def stem_tokens(text: Column) -> Column:
@@ -110,4 +112,16 @@ def stem_tokens(text: Column) -> Column:
     """
     reversed_tokens = F.concat(F.lit(" "), F.reverse(F.regexp_replace(text, *_CONSONANT_Y)))
     stems = F.reverse(F.substr(replace_patterns(reversed_tokens, _PASSES), F.lit(2)))
-    return replace_literals(stems, (("#", ""), ("Y", "y")))
+    return replace_literals(stems, _UNMARK)
+
+
+def stem_list(tokens: Sequence[str]) -> list[str]:
+    """The stems that `stem_tokens` gives, by the same passes, for tokens that a task holds."""
+
+    def replaced(text: str, pattern: str, replacement: str) -> str:
+        return re.sub(pattern, replacement.replace("$", "\\"), text)
+
+    text = " " + replaced(" ".join(tokens), *_CONSONANT_Y)[::-1]
+    for rule in (*_PASSES, *_UNMARK):
+        text = replaced(text, *rule)
+    return text[::-1].split(" ")[: len(tokens)]

@@ -8,14 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfrank.functions.normalize import clean_markup, normalize_units, replace_patterns
-from shelfrank.functions.stemming import stem_tokens
+from shelfrank.functions.stemming import stem_list, stem_tokens
+from shelfrank.kernels.arrays import contiguous
 
 MISSING_TEXT = "null"
 
 _WHITE_SPACE = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
 # Until the very end, an underscore stands for a blanked character, so that spaces only separate tokens.
 _BLANK = "_"
-_TOKEN_RULES = ((f"{_WHITE_SPACE}(?:{_WHITE_SPACE}+|(?<! ))", " "), ("[^a-z0-9./ -]", _BLANK))
+_BLANKING = ("[^a-z0-9./ -]", _BLANK)
+_TOKEN_RULES = ((f"{_WHITE_SPACE}(?:{_WHITE_SPACE}+|(?<! ))", " "), _BLANKING)
 
 
 def _spaced_tokens(text: Column) -> Column:
@@ -42,6 +44,20 @@ def process_text(text: Column, strict: bool = False) -> Column:
     return or_missing(_show_blanks(stem_tokens(_spaced_tokens(cleaned))))
 
 
+def process_in_batches(text: Column) -> Column:
+    """`process_text` for whole tables: a Python worker blanks and stems each different token of a batch once."""
+
+    @F.arrow_udf("string")
+    def stemmed(texts: pa.Array) -> pa.Array:
+        pieces = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(contiguous(texts)))
+        different = pieces.values.dictionary_encode()
+        stems = stem_list(pc.replace_substring_regex(different.dictionary, *_BLANKING).to_pylist())
+        shown = pc.replace_substring(pa.array(stems, pa.string()), _BLANK, " ")
+        return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, shown.take(different.indices)), " ")
+
+    return stemmed(or_missing(F.lower(clean_markup(normalize_units(text)))))
+
+
 def or_missing(text: Column) -> Column:
     """The text, or the word that stands for a missing one."""
     return F.coalesce(text, F.lit(MISSING_TEXT))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.text import or_missing, process_text, text_key
+from shelfrank.functions.text import or_missing, process_in_batches, process_text, text_key
 from shelfrank.operators.partitioning import balanced_join, number_within, spread, task_count
 from shelfrank.sources.store import Scratch
 
@@ -48,7 +48,7 @@ def products(descriptions: DataFrame, attributes: DataFrame) -> DataFrame:
 
 def process_products(raw_products: DataFrame) -> DataFrame:
     """`products` with description and brand processed."""
-    return transform_columns(spread(raw_products), process_text, ["product_description", "brand"])
+    return transform_columns(spread(raw_products), process_in_batches, ["product_description", "brand"])
 
 
 def merge(pairs: DataFrame, product_rows: DataFrame, key: str = "id", keys_from: DataFrame | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def _processed_once(pairs: DataFrame, columns: Sequence[str], key: str, scratch:
     frame = keyed = transform_columns(pairs, text_key, columns)
     for column in columns:
         raw, different = F.col(column), pairs.select(column).dropna().distinct().repartition(task_count(pairs))
-        texts = scratch.keep(different.select(text_key(raw).alias(column), process_text(raw).alias("processed")))
+        texts = scratch.keep(different.select(text_key(raw).alias(column), process_in_batches(raw).alias("processed")))
         frame = balanced_join(frame, texts, [column], key, keys_from=keyed)
         frame = frame.withColumn(column, or_missing(F.col("processed"))).drop("processed")
     return frame.select(pairs.columns)
