@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.holdout import Split, ValidationSplit
-from shelfrank.sources.store import SharedScratch
+from shelfrank.sources.store import SharedScratch, fingerprint
 
 LABEL = "relevance"
 # The columns that tell the rows of one judgement apart.
@@ -29,6 +29,15 @@ def feature_array(numbers: Sequence[str], vectors: Sequence[str] = ()) -> Column
     return F.concat(*([scalars] if numbers else []), *vectors)
 
 
+def stored_side(split: Split) -> Column:
+    """A column to store with a table that is read many times, so that its `Examples` need not hash every id again."""
+    return split.is_test(F.col("id")).alias(_side_name(split))
+
+
+def _side_name(split: Split) -> str:
+    return f"is_test_{fingerprint(split)}"
+
+
 @dataclass(frozen=True)
 class Examples:
     """A table with id, relevance and a `features` array, and the name of each feature.
@@ -65,11 +74,16 @@ class Examples:
 
     @cached_property
     def train(self) -> DataFrame:
-        return self.rows.where(~self.split.is_test(F.col("id")))
+        return self.rows.where(~self._is_test)
 
     @cached_property
     def test(self) -> DataFrame:
-        return self.rows.where(self.split.is_test(F.col("id")))
+        return self.rows.where(self._is_test)
+
+    @property
+    def _is_test(self) -> Column:
+        name = _side_name(self.split)
+        return F.col(name) if name in self.rows.columns else self.split.is_test(F.col("id"))
 
     @property
     def row_hash(self) -> Column:

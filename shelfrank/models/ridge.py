@@ -22,6 +22,8 @@ from shelfrank.operators.reduction import sum_batches
 from shelfrank.sources.reports import small_table
 
 PENALTY = 0.1
+# A sum of up to so many terms is written out, since Spark compiles that but interprets a loop over an array.
+_MOST_SPELT_OUT = 32
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,9 @@ class RidgeModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         slope = dot(F.col("features"), constant_array(self.coefficients, "double"))
+        if len(self.coefficients) <= _MOST_SPELT_OUT:
+            terms = (f"get(features, {place}) * double('{own}')" for place, own in enumerate(self.coefficients))
+            slope = F.expr(" + ".join(["0D", *terms]))
         return rows.withColumn("prediction", F.lit(self.intercept).cast("double") + slope)
 
     def table(self, spark: SparkSession) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfrank.functions.holdout import BUCKETS, Split
 from shelfrank.models import evaluation, ridge
 from shelfrank.models.calibration import Calibrated
 from shelfrank.models.elastic_net import ElasticNet
-from shelfrank.models.examples import LABEL, Examples
+from shelfrank.models.examples import LABEL, Examples, stored_side
 from shelfrank.models.regressors import Regressor, Regressors, Ridge, Stumps
 from shelfrank.models.stumps import fit_stumps, learning_curve
 from shelfrank.models.trees import DeepBoosting, Forest
@@ -40,9 +40,10 @@ LINEAR_REGRESSORS: Regressors = {"ridge": Ridge(), "elastic_net": ElasticNet(),
 
 @dataclass(frozen=True)
 class Family:
-    """A study's representation by some of the features of all families."""
+    """A study's representation by some of the features of all families. The sides of `split` are stored with them."""
 
     names: tuple[str, ...] = sum(FAMILIES.values(), ())
+    split: Split = Split()
     reads: ClassVar = (*terms.WEIGHED, SAVED_VECTORS)
 
     def examples(self, workspace: Workspace) -> Examples:
@@ -50,9 +51,9 @@ class Family:
             stages = (rows.lexical_table, rows.fuzzy_table, terms.cosine_table, vectors.saved_vector_table)
             tables = concurrently(workspace.spark, lambda stage: stage(workspace), stages)
             joined = reduce(lambda left, right: left.join(right.drop(LABEL), list(ROW_KEY)), tables)
-            return joined.select(*ROW_KEY, LABEL, *Family.names)
+            return joined.select(*ROW_KEY, LABEL, *Family.names, stored_side(self.split))
 
-        return Examples.of(workspace.stage("pair_features", self.reads, build), self.names)
+        return Examples.of(workspace.stage("pair_features", self.reads, build, self.split), self.names)
 
 
 def _examples(spark: SparkSession, data_dir: str, split: Split) -> Examples:
@@ -162,7 +163,7 @@ def custom_regressor_grid(
 ) -> DataFrame:
     """The errors of any regressors on each feature family; by default ridge, an elastic net and a calibrated ridge."""
     workspace = Workspace.open(spark, data_dir)
-    families = {**{name: Family(names) for name, names in FAMILIES.items()}, "all": Family()}
+    families = {name: Family(names, split) for name, names in {**FAMILIES, "all": Family.names}.items()}
     grid = Study(workspace, families, regressors, split).run()
 
     def row(cell: tuple[str, str]) -> tuple:

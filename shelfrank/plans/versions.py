@@ -39,7 +39,7 @@ STAGES = {
     "concept_*": (1, ["*_space"]),
     "*_model": (5, ["encoded_corpus"]),
     "saved_vector_features": (1, ["processed"]),
-    "pair_features": (1, ["lexical", "fuzzy", "term_cosines", "saved_vector_features"]),
+    "pair_features": (2, ["lexical", "fuzzy", "term_cosines", "saved_vector_features"]),
     "*_features": (1, ["*_model", "text_keys"]),
     "*_fit": (3, ["lsa", "attribute_lsa", "pair_features", "*_features"]),
     "winner*": (1, ["*_fit"]),
